@@ -7,8 +7,14 @@ from importlib.resources import files
 
 
 def sql_definition(package: str, name: str) -> str:
-    """A self-contained query over the raw tables. Definitions may use the ``current_*`` views."""
-    root = files("cratebook")
-    views = root.joinpath("sources", "sql", "current_rows.sql").read_text(encoding="utf-8")
-    query = root.joinpath(package, "sql", f"{name}.sql").read_text(encoding="utf-8")
-    return f"{views}SELECT * FROM (\n{query})" if "current_" in query else query
+    """The definition of a job, as a self-contained query over the raw tables."""
+    return with_current_views(_read(package, name))
+
+
+def with_current_views(query: str) -> str:
+    """Give ``query`` the views ``current_orders``, ``current_lines``, ...: each key's latest-loaded row."""
+    return f"{_read('sources', 'current_rows')}SELECT * FROM (\n{query})" if "current_" in query else query
+
+
+def _read(package: str, name: str) -> str:
+    return files("cratebook").joinpath(package, "sql", f"{name}.sql").read_text(encoding="utf-8")

@@ -37,9 +37,6 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
-    def file_count(self, folder: str) -> int:
-        return self._system.getContentSummary(self._path(folder)).getFileCount()
-
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 

@@ -15,6 +15,9 @@ from cratebook.sources.dimensions import with_nation
 GROUP = ("O_MONTH", "N_NAME", "O_ORDERPRIORITY")
 # The column that counts each status: finished, open, partly finished.
 STATUS_COUNTS = {"f_order_status": "F", "o_order_status": "O", "p_order_status": "P"}
+TOTALS_COLUMNS = """O_MONTH string, N_NAME string, O_ORDERPRIORITY string, orders_count bigint, priced_count bigint,
+    sum_order_price double, min_order_price double, max_order_price double, f_order_status bigint,
+    o_order_status bigint, p_order_status bigint"""
 
 
 def customer_weights(customers: DataFrame, nations: DataFrame) -> DataFrame:
