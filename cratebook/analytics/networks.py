@@ -1,11 +1,12 @@
 """The supply base and its trade, seen as networks."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratebook.operators.components import linked_groups
 from cratebook.operators.cover import small_cover
 from cratebook.operators.joins import lookup
+from cratebook.operators.unions import union_all
 from cratebook.operators.walks import hops_from, page_rank
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import LINEITEM, ORDERS, PARTSUPP
@@ -51,15 +52,13 @@ def supplier_outage_reach(spark: SparkSession, raw_dir: str, supplier: int | Non
 def trade_network_rank(spark: SparkSession, raw_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Rank suppliers and customers by PageRank in the network of who buys from whom, weighted by lines."""
     raw = RawLayer(spark, raw_dir)
-
-    def party(kind: str, key: str) -> Column:
-        return F.struct(F.lit(kind).alias("party_type"), F.col(key).alias("party_key"))
-
     lines, orders = raw.current(LINEITEM, "l_suppkey").dropna(), raw.current(ORDERS, "o_custkey").dropna()
     links = lookup(lines, orders, {"l_orderkey": "o_orderkey"}, "inner").groupBy("o_custkey", "l_suppkey").count()
-    edges = links.select(party("customer", "o_custkey"), party("supplier", "l_suppkey"), "count")
-    ranks = page_rank(edges.toDF("a", "b", "weight"), iterations, damping)
-    return ranks.selectExpr("node.*", "strength AS line_count", "score")
+    parties = ("customer", "supplier")
+    return union_all(
+        ranks.selectExpr(f"'{party}' AS party_type", f"{party} AS party_key", "strength AS line_count", "score")
+        for party, ranks in page_rank(links.toDF(*parties, "weight"), parties, iterations, damping).items()
+    )
 
 
 def supplier_consolidation(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratebook import files
 from cratebook.operators.joins import lookup
 from cratebook.operators.sampling import stratified_sample
-from cratebook.sinks.folders import replace_folder
+from cratebook.sinks.folders import replace_folders
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import LINEITEM, ORDERS
 from cratebook.workspace import materialize, output_dir
@@ -27,8 +26,7 @@ def orders_stratified_sample(
 
     orders = lookup(raw.read(ORDERS), drawn, version, "inner").dropDuplicates(version)
     lines = lookup(raw.read(LINEITEM), drawn, {"l_orderkey": "o_orderkey"}, "left_semi")
-    orders = replace_folder(orders, files.join(out_dir, "sample_orders"))
-    lines = replace_folder(lines, files.join(out_dir, "sample_lineitems"))
+    orders, lines = replace_folders(spark, out_dir, sample_orders=orders, sample_lineitems=lines)
 
     line_rows = lines.groupBy(F.col("l_orderkey").alias("o_orderkey")).count()
     return orders.join(line_rows, "o_orderkey", "left").selectExpr(

@@ -12,6 +12,7 @@ from cratebook import files
 from cratebook.jobs import JOBS, Job
 from cratebook.marts.batch import BatchFailedError
 from cratebook.sinks.folders import replace_folder
+from cratebook.workspace import discard_scratch
 
 LOCATION_PARAMETERS = ("spark", "raw_dir", "out_dir")
 
@@ -66,4 +67,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Master, catalog and object-store settings all come from the Spark configuration."""
     arguments = build_parser().parse_args(argv)
     with SparkSession.builder.appName(f"cratebook {arguments.job}").getOrCreate() as spark:
-        return run(spark, arguments)
+        try:
+            return run(spark, arguments)
+        finally:
+            discard_scratch(spark)

@@ -52,3 +52,6 @@ class Files:
         self.make_folder(split(target)[0])
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
+
+    def remove(self, folder: str) -> None:
+        self._system.delete(self._path(folder), True)

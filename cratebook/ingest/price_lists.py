@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratebook import files
-from cratebook.sinks.folders import replace_folder
+from cratebook.sinks.folders import replace_folders
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import OFFER_RECORDS
 from cratebook.workspace import output_dir
@@ -60,10 +59,8 @@ def offers_stage_load(spark: SparkSession, raw_dir: str, out_dir: str | None = N
 
     Both folders are replaced, so a rerun adds nothing twice. Returns the verdict on every record.
     """
-    out_dir = output_dir(spark, out_dir)
     parsed = parse_offers(RawLayer(spark, raw_dir).read(OFFER_RECORDS))
     accepted = parsed.where("reject_reason IS NULL").selectExpr(*FIELD_TYPES, "st_loaded_at AS ps_loaded_at")
     rejected = parsed.where("reject_reason IS NOT NULL").drop(*FIELD_TYPES)
-    replace_folder(accepted, files.join(out_dir, "offers_accepted"))
-    replace_folder(rejected, files.join(out_dir, "offers_quarantine"))
+    replace_folders(spark, output_dir(spark, out_dir), offers_accepted=accepted, offers_quarantine=rejected)
     return parsed.select("st_recordkey", *FIELD_TYPES, "reject_reason")

@@ -2,10 +2,8 @@
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from enum import StrEnum
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from cratebook import files
 from cratebook.files import Files
 from cratebook.marts.reports import MARTS, MAX_FILES, Mart
 from cratebook.operators.unions import union_all
+from cratebook.parallel import attempt_each
 from cratebook.sinks.catalog import MART_SCHEMA, ExternalTable
 from cratebook.sources.raw import RawLayer
 from cratebook.workspace import output_dir, unique_name
@@ -85,8 +84,7 @@ def run_batch(
         ledger.record(mart, Outcome.PUBLISHED)
         return Outcome.PUBLISHED
 
-    with ThreadPoolExecutor(len(marts)) as pool:
-        chains = {mart.name: pool.submit(inheritable_thread_target(raw.spark)(run_chain), mart) for mart in marts}
+    chains = dict(zip((mart.name for mart in marts), attempt_each(raw.spark, run_chain, marts), strict=True))
     outcomes = {name: Outcome.FAILED if chain.exception() else chain.result() for name, chain in chains.items()}
     if errors := [chain.exception() for chain in chains.values() if chain.exception()]:
         raise BatchFailedError(batch_id, outcomes) from errors[0]

@@ -18,7 +18,7 @@ from cratebook.sinks.buckets import BUCKET, BucketedTable
 from cratebook.sinks.catalog import MART_SCHEMA, ExternalTable
 from cratebook.sinks.folders import replace_folder, replace_partitions
 from cratebook.sources.raw import RawLayer
-from cratebook.sources.tables import CUSTOMER, LINEITEM, NATION, ORDERS
+from cratebook.sources.tables import LINEITEM
 from cratebook.workspace import materialize, output_dir
 
 DELIVERY_START = "2025-01-01"
@@ -38,19 +38,19 @@ def orders_report_incremental(
     """
     raw = RawLayer(spark, raw_dir)
     folder = files.join(output_dir(spark, out_dir), "orders_by_month")
-    orders, customers, nations = raw.read(ORDERS), raw.read(CUSTOMER), raw.read(NATION)
+    orders, customers, nations = raw.read_all(ORDERS_MART.inputs).values()
     delivered = F.col("o_loaded_at") >= moment(since)
 
     def report(selected: Column, refreshed: bool) -> DataFrame:
         rows = summarise_orders(orders.where(selected), customers, nations).to(ORDERS_MART.row_type)
         return rows.withColumn("refreshed", F.lit(refreshed))
 
+    table = ExternalTable(spark, schema, "orders_by_month")
     if not Files(spark, folder).exists(folder):
-        replace_folder(report(~delivered, refreshed=False), folder, "O_MONTH", ORDERS_MART.sort_by)
+        first = replace_folder(report(~delivered, refreshed=False), folder, "O_MONTH", ORDERS_MART.sort_by)
+        table.recreate(folder, first.schema, partition_by="O_MONTH")
     months = report(_in_months_of(orders.where(delivered)), refreshed=True)
     replace_partitions(months, folder, "O_MONTH", ORDERS_MART.sort_by)
-
-    table = ExternalTable(spark, schema, "orders_by_month")
     table.recreate(folder, months.schema, partition_by="O_MONTH")
     return table.read().select(*months.columns)
 
@@ -79,11 +79,11 @@ def lineitems_report_upsert(
     raw = RawLayer(spark, raw_dir)
     folder = files.join(output_dir(spark, out_dir), "lineitems_by_order")
     mart = BucketedTable(spark, folder, f"{LINEITEMS_MART.columns}, origin string", key="L_ORDERKEY")
+    table = ExternalTable(spark, schema, "lineitems_by_order")
     if not mart.exists():
         mart.create(LINEITEMS_MART.report(raw.as_of(since)).withColumn("origin", F.lit("kept")))
+        table.recreate(folder, mart.schema, partition_by=BUCKET)
     mart.merge(materialize(_touched_orders(raw.read(LINEITEM), since)), _replace_orders)
-
-    table = ExternalTable(spark, schema, "lineitems_by_order")
     table.recreate(folder, mart.schema, partition_by=BUCKET)
     return table.read().drop(BUCKET)
 

@@ -40,7 +40,7 @@ class Mart:
 
     def report(self, raw: RawLayer) -> DataFrame:
         """The report's rows, in the declared column order and types."""
-        return self.plan(*map(raw.read, self.inputs)).to(self.row_type)
+        return self.plan(*raw.read_all(self.inputs).values()).to(self.row_type)
 
     def in_file_order(self, rows: DataFrame, max_files: int | None = MAX_FILES) -> DataFrame:
         """Sort ``rows`` into at most ``max_files`` consecutive ranges.

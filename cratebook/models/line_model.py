@@ -22,7 +22,7 @@ from cratebook.operators.joins import lookup
 from cratebook.sinks.folders import COMMIT_MARKER, write_new
 from cratebook.workspace import materialize, unique_name
 
-HASHED_FEATURES = 1 << 12
+HASHED_FEATURES = 1 << 10
 # A track record of this many lines counts as much as the overall mean.
 PRIOR_LINES = 10
 PENALTY = 0.003
@@ -44,7 +44,7 @@ class ModelSpec:
         return Pipeline(
             stages=[
                 FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES),
-                regression(regParam=PENALTY, maxIter=MAX_ITERATIONS, tol=1e-4, aggregationDepth=3),
+                regression(weightCol="count", regParam=PENALTY, maxIter=MAX_ITERATIONS, tol=1e-4, aggregationDepth=3),
             ]
         )
 
@@ -73,7 +73,7 @@ class LineModel:
             training = lookup(training, stored, key).withColumn(f"{key}_record", others).drop("total", "lines")
 
         if variance:
-            regression = spec.estimator().fit(materialize(training))
+            regression = spec.estimator().fit(materialize(_merge_alike(training.drop(*spec.tracked_keys))))
         else:
             constant = SQLTransformer(statement=f"SELECT *, double({mean!r}) AS prediction FROM __THIS__")
             regression = PipelineModel([constant])
@@ -103,6 +103,16 @@ class LineModel:
         return scored.select(*lines.columns, estimate.alias("estimate"))
 
 
+def _merge_alike(examples: DataFrame) -> DataFrame:
+    """``count`` the examples that agree in label and, to one decimal, in all features.
+
+    The fit passes many times over these cells, whose number levels off as the lines grow.
+    """
+    numbers = [name for name, kind in examples.dtypes if kind == "double" and name != "label"]
+    rounded = examples.withColumns({name: F.rint(F.col(name) * 10) / 10 for name in numbers})
+    return rounded.groupBy(*examples.columns).count()
+
+
 def _track_record(spec: ModelSpec, mean: float, total: Column, lines: Column) -> Column:
     """How far the shrunk mean label lies from the overall ``mean``, in log odds for a classifier."""
     shrunk = (total + PRIOR_LINES * mean) / (lines + PRIOR_LINES)

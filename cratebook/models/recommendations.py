@@ -24,7 +24,7 @@ MARKET_WEIGHT = 3
 
 
 def ranked_ranges(purchases: DataFrame) -> DataFrame:
-    """Each product in its two ranges, with its ``place`` there by buyers and its ``share`` of them."""
+    """Each product in its two ranges, with their ``length``, its ``place`` by buyers and its ``share`` of them."""
     buyers = purchases.groupBy("l_partkey").agg(F.count_distinct("o_custkey").alias("buyers"))
     sellers = (
         purchases.groupBy("l_partkey", "l_suppkey")
@@ -35,10 +35,9 @@ def ranked_ranges(purchases: DataFrame) -> DataFrame:
     listed = buyers.join(sellers, "l_partkey").selectExpr(
         "l_partkey", "buyers", "-buyers AS descending", "stack(2, true, 0L, false, seller) AS (is_market, l_suppkey)"
     )
-    ranked = sliced_window(
-        listed.dropna(), RANGE, ["descending", "l_partkey"], place=position(), total=group_sum(F.col("buyers"))
-    )
-    return ranked.selectExpr(*RANGE, "place", "l_partkey", "buyers / total AS share")
+    measures = {"place": position(), "length": group_sum(F.lit(1)), "total": group_sum(F.col("buyers"))}
+    ranked = sliced_window(listed.dropna(), RANGE, ["descending", "l_partkey"], **measures)
+    return ranked.selectExpr(*RANGE, "length", "place", "l_partkey", "buyers / total AS share")
 
 
 def recommend(purchases: DataFrame, top: int) -> DataFrame:
@@ -46,14 +45,16 @@ def recommend(purchases: DataFrame, top: int) -> DataFrame:
     ranges = materialize(ranked_ranges(purchases))
     shelf = ["o_custkey", *RANGE]
     owned = lookup(purchases.select("o_custkey", "l_partkey").distinct(), ranges, "l_partkey", "inner")
-    owned = materialize(owned.select(*shelf, "place"))
-    affinities = owned.groupBy(*shelf).agg(F.count("*").alias("products"))
+    owned = materialize(owned.select(*shelf, "length", "place"))
+    affinities = owned.groupBy(*shelf).agg(F.count("*").alias("products"), F.max("length").alias("length"))
 
     # A range's first ``top`` free places lie within ``top`` steps of its start or of an early owned place.
-    early = lookup(owned, affinities, shelf).where(F.col("place") < F.col("products") + top)
+    early = lookup(owned.drop("length"), affinities, shelf).where(F.col("place") < F.col("products") + top)
     places = (
         early.unionByName(affinities.withColumn("place", F.lit(0)))
-        .withColumn("place", F.expr(f"explode(sequence(place + 1, least(place, products) + {top:d}))"))
+        .where("place < length")
+        .withColumn("place", F.expr(f"explode(sequence(place + 1, least(length, least(place, products) + {top:d})))"))
+        .drop("length")
         .distinct()
         .join(owned, [*shelf, "place"], "left_anti")
     )

@@ -1,4 +1,4 @@
-"""Exact quantiles: actual values at exact ranks, for groups of any size."""
+"""Quantiles that are actual values, for groups of any size and rows that stand for many."""
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cratebook.functions.medians import SKETCH_ACCURACY
 from cratebook.operators.joins import lookup
 from cratebook.workspace import materialize
 
@@ -14,6 +15,7 @@ from cratebook.workspace import materialize
 Rank = Callable[[Column, Column], Column]
 
 BANDS_PER_E_FOLD = 512
+SHARDS_PER_GROUP = 64
 
 
 def percentile(percent: int) -> Rank:
@@ -36,10 +38,13 @@ def with_cumulative_counts(histogram: DataFrame, group: Sequence[str], value: st
 
     One task sees a group's whole histogram, so ``value`` must have a small domain, such as days.
     """
-    ascending = Window.partitionBy(*group).orderBy(value)
-    so_far = ascending.rowsBetween(Window.unboundedPreceding, 0)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return histogram.withColumns({"counted": F.sum("weight").over(so_far), "value_count": F.sum("weight").over(whole)})
+    columns = ", ".join(f"`{name}`" for name in group)
+    from_least = f"PARTITION BY {columns} ORDER BY `{value}` ROWS BETWEEN UNBOUNDED PRECEDING"
+    return histogram.selectExpr(
+        "*",
+        f"sum(weight) OVER ({from_least} AND CURRENT ROW) AS counted",
+        f"sum(weight) OVER ({from_least} AND UNBOUNDED FOLLOWING) AS value_count",
+    )
 
 
 def values_at(value: str, ranks: Mapping[str, Rank]) -> list[Column]:
@@ -48,36 +53,52 @@ def values_at(value: str, ranks: Mapping[str, Rank]) -> list[Column]:
     return [F.min(F.when(reached(counted, total), F.col(value))).alias(name) for name, reached in ranks.items()]
 
 
-def exact_quantiles(
-    rows: DataFrame, group: Sequence[str], value: str, ranks: Mapping[str, Rank], weight: str | None = None
-) -> DataFrame:
+def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, ranks: Mapping[str, Rank]) -> DataFrame:
     """Per group that has a non-null ``value``: ``value_count`` and the value at each named rank.
 
-    A row stands for ``weight`` equal values. The first pass counts values in bands about 0.2% wide,
-    of which a group has few whatever its size, and finds the bands in which the ranks fall. The
-    second pass sorts only those. ``rows`` is read twice, so materialize it if it is costly.
+    The first pass counts values in bands about 0.2% wide, of which a group has few whatever its size,
+    and finds the bands in which the ranks fall. The second pass sorts only the distinct values of
+    those. ``rows`` is read twice, so materialize it if it is costly.
     """
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_E_FOLD)
-    banded = rows.where(F.col(value).isNotNull()).select(
-        *group, value, band.alias("band"), (F.col(weight) if weight else F.lit(1)).alias("weight")
-    )
+    banded = rows.where(F.isnotnull(value)).select(*group, value, band.alias("band"))
     place = [*group, "band"]
-    total_weight = F.sum("weight").alias("weight")
+    weight = F.count("*").alias("weight")
 
-    bands = with_cumulative_counts(banded.groupBy(*place).agg(total_weight), group, "band")
+    bands = with_cumulative_counts(banded.groupBy(*place).agg(weight), group, "band")
     counted, total = F.col("counted"), F.col("value_count")
     below = counted - F.col("weight")
     holds_rank = reduce(operator.or_, (reached(counted, total) & ~reached(below, total) for reached in ranks.values()))
     wanted = materialize(bands.where(holds_rank).select(*place, below.alias("below"), "value_count"))
 
-    histogram = (
-        lookup(banded, wanted, place, "inner", null_safe=True)
-        .groupBy(*place, "below", "value_count", value)
-        .agg(total_weight)
-    )
+    near_ranks = lookup(banded, wanted, place, "inner", null_safe=True)
+    histogram = near_ranks.groupBy(*place, "below", "value_count", value).agg(weight)
     in_band = Window.partitionBy(*place).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     return (
         histogram.withColumn("counted", F.col("below") + F.sum("weight").over(in_band))
         .groupBy(*group, "value_count")
         .agg(*values_at(value, ranks))
     )
+
+
+def weighted_runs(rows: DataFrame, group: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
+    """Summarise each group's ``value``, which stands for ``weight`` equal values, in one pass.
+
+    A group's distinct values are dealt into shards, and each shard is sorted and cut into at most
+    10,000 runs of similar weight. A run has its ``least`` and ``greatest`` value, their ``weight`` and
+    ``weighted_sum``, and the sums of the ``totals`` columns. Runs come with cumulative counts by
+    ``least``, from which :func:`values_at` picks values whose rank is off by less than n / 10,000.
+    """
+    sums = [F.expr(f"sum(`{name}`) AS `{name}`") for name in totals]
+    histogram = (
+        rows.groupBy(*group, "value")
+        .agg(F.expr("sum(weight) FILTER (WHERE value IS NOT NULL) AS weight"), *sums)
+        .selectExpr("*", f"pmod(xxhash64(value), {SHARDS_PER_GROUP}) AS shard")
+    )
+    figures = {"least": "min(value)", "greatest": "max(value)", "weighted_sum": "sum(value * weight)"}
+    runs = (
+        with_cumulative_counts(histogram, [*group, "shard"], "value")
+        .groupBy(*group, "shard", F.expr(f"ceil(double(counted) * {SKETCH_ACCURACY} / value_count) AS run"))
+        .agg(F.expr("sum(weight) AS weight"), *(F.expr(f"{of} AS {name}") for name, of in figures.items()), *sums)
+    )
+    return with_cumulative_counts(runs, group, "least")

@@ -1,10 +1,13 @@
 """Walks through a graph: distances from a source, and PageRank."""
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.operators.joins import lookup
 from cratebook.operators.unions import union_all
+from cratebook.parallel import run_each
 from cratebook.workspace import materialize
 
 STEPS_PER_CHECKPOINT = 5
@@ -27,22 +30,29 @@ def hops_from(sources: DataFrame, memberships: DataFrame, member: str, link: str
     return union_all(levels)
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Weighted PageRank after exactly ``iterations`` steps from equal scores.
+def page_rank(links: DataFrame, sides: tuple[str, str], iterations: int, damping: float) -> dict[str, DataFrame]:
+    """Weighted PageRank of a two-sided network after exactly ``iterations`` steps from equal scores.
 
-    ``edges`` holds each undirected edge once, as ``a``, ``b`` and ``weight``. Returns each ``node``
-    with its ``strength`` (the weight of its edges) and ``score``; scores add up to 1.
+    ``links`` has one ``weight`` per pair of keys in the two columns ``sides``. Returns for each side its
+    keys with their ``strength`` (the weight of their links) and ``score``; all scores add up to 1.
     """
-    arcs = materialize(edges.selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight"))
-    nodes = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("strength")))
-    equal_share = 1 / max(nodes.count(), 1)
-    inflow = F.expr("sum(score * weight / strength)")
-    figures = F.sum("weight").alias("strength"), ((1 - damping) * equal_share + damping * inflow).alias("score")
 
-    scores = nodes.withColumn("score", F.lit(equal_share))
+    def stored(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return dict(zip(frames, run_each(links.sparkSession, materialize, frames.values()), strict=True))
+
+    links = materialize(links)
+    strength = F.sum("weight").alias("strength")
+    nodes = stored({side: links.groupBy(side).agg(strength) for side in sides})
+    equal_share = 1 / max(union_all(nodes.values()).count(), 1)
+    score = ((1 - damping) * equal_share + damping * F.expr("sum(score * weight / strength)")).alias("score")
+
+    scores = {side: keys.withColumn("score", F.lit(equal_share)) for side, keys in nodes.items()}
     for step in range(1, iterations + 1):
-        # Between checkpoints, all steps read one shuffle of the arcs; only the scores move.
-        scores = lookup(arcs, scores, "node", "inner").groupBy(F.col("target").alias("node")).agg(*figures)
+        # Between checkpoints, all steps in one direction read one shuffle of the links; only the scores move.
+        scores = {
+            target: lookup(links, scores[source], source, "inner").groupBy(target).agg(strength, score)
+            for source, target in permutations(sides)
+        }
         if step % STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+            scores = stored(scores)
     return scores

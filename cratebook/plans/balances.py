@@ -1,12 +1,10 @@
 """The customers and suppliers reports: account balances by geography."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.functions.medians import sketched_median
-from cratebook.operators.joins import lookup
+from cratebook.operators.unions import union_all
 from cratebook.sources.dimensions import with_geography
 
 
@@ -24,14 +22,15 @@ def summarise_suppliers(suppliers: DataFrame, nations: DataFrame, regions: DataF
     return _summarise_accounts(accounts, ["r_name", "n_name"], "s_suppkey", "s_acctbal", "unique_supplers_count")
 
 
-def _summarise_accounts(accounts: DataFrame, group: Sequence[str], key: str, balance: str, count_name: str) -> DataFrame:
+def _summarise_accounts(accounts: DataFrame, group: list[str], key: str, balance: str, count_name: str) -> DataFrame:
     """Balances cover every row, copies and earlier versions too. ``mean_acctbal`` is a median.
 
-    The distinct count is a separate aggregate: in a shared one, Spark would build and shuffle a
-    median sketch for every account.
+    The distinct keys are stacked on the balances and counted plainly. Beside a distinct count, Spark
+    would build and shuffle a median sketch for every account.
     """
-    grouped = accounts.groupBy(*group)
-    counts = grouped.agg(F.count_distinct(key).alias(count_name))
+    keys_and_balances = union_all([accounts.select(*group, key).distinct(), accounts.select(*group, balance)])
     statistics = {"avg": F.avg, "mean": sketched_median, "min": F.min, "max": F.max}
-    balances = grouped.agg(*(statistic(balance).alias(f"{name}_acctbal") for name, statistic in statistics.items()))
-    return lookup(counts, balances, group, null_safe=True).withColumnsRenamed({name: name.upper() for name in group})
+    return keys_and_balances.groupBy(*(F.col(name).alias(name.upper()) for name in group)).agg(
+        F.count(key).alias(count_name),
+        *(statistic(balance).alias(f"{name}_acctbal") for name, statistic in statistics.items()),
+    )

@@ -20,30 +20,26 @@ TOTALS_COLUMNS = """O_MONTH string, N_NAME string, O_ORDERPRIORITY string, order
     o_order_status bigint, p_order_status bigint"""
 
 
-def customer_weights(customers: DataFrame, nations: DataFrame) -> DataFrame:
-    """How many rows (``weight``) each ``c_custkey`` has under each ``n_name``."""
-    placed = with_nation(customers, "c_nationkey", nations)
-    return placed.groupBy("c_custkey", "n_name").agg(F.count("*").alias("weight"))
+def customer_weights(customers: DataFrame) -> DataFrame:
+    """The ``customer_rows`` that each ``c_custkey`` has under each ``c_nationkey``."""
+    return customers.groupBy("c_custkey", "c_nationkey").agg(F.expr("count(*) AS customer_rows"))
 
 
-def order_totals(orders: DataFrame, weights: DataFrame) -> DataFrame:
+def order_totals(orders: DataFrame, weights: DataFrame, nations: DataFrame) -> DataFrame:
     """The report's figures in a form that :func:`merge_totals` can add up across deliveries."""
-    weight, price = F.coalesce("weight", F.lit(1)), F.col("o_totalprice")
-    weighted = lookup(orders, weights, {"o_custkey": "c_custkey"})
-    return weighted.groupBy(
+    placed = with_nation(lookup(orders, weights, {"o_custkey": "c_custkey"}), "c_nationkey", nations)
+    weight = "coalesce(customer_rows, 1)"
+    return placed.groupBy(
         month_key("o_orderdate").alias("O_MONTH"),
         F.col("n_name").alias("N_NAME"),
         F.col("o_orderpriority").alias("O_ORDERPRIORITY"),
     ).agg(
-        F.sum(weight).alias("orders_count"),
-        F.sum(F.when(price.isNotNull(), weight)).alias("priced_count"),
-        money_sum(price * weight).alias("sum_order_price"),
-        F.min(price).alias("min_order_price"),
-        F.max(price).alias("max_order_price"),
-        *(
-            F.sum(weight * F.col("o_orderstatus").eqNullSafe(status).cast("int")).alias(name)
-            for name, status in STATUS_COUNTS.items()
-        ),
+        F.expr(f"sum({weight}) AS orders_count"),
+        F.expr(f"sum({weight}) FILTER (WHERE o_totalprice IS NOT NULL) AS priced_count"),
+        money_sum(F.expr(f"o_totalprice * {weight}")).alias("sum_order_price"),
+        F.expr("min(o_totalprice) AS min_order_price"),
+        F.expr("max(o_totalprice) AS max_order_price"),
+        *(F.expr(f"sum(if(o_orderstatus = '{code}', {weight}, 0)) AS {name}") for name, code in STATUS_COUNTS.items()),
     )
 
 
@@ -71,4 +67,4 @@ def report_from_totals(totals: DataFrame) -> DataFrame:
 
 def summarise_orders(orders: DataFrame, customers: DataFrame, nations: DataFrame) -> DataFrame:
     """Count, prices and statuses per group. Orders without a known customer or nation have a null nation."""
-    return report_from_totals(order_totals(orders, customer_weights(customers, nations)))
+    return report_from_totals(order_totals(orders, customer_weights(customers), nations))

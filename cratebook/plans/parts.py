@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.operators.joins import lookup
-from cratebook.operators.quantiles import exact_quantiles, percentile
+from cratebook.operators.quantiles import weighted_runs
+from cratebook.operators.unions import union_all
 from cratebook.sources.dimensions import with_nation
-from cratebook.workspace import materialize
 
 KIND = ("p_type", "p_container")
 GROUP = ("n_name", *KIND)
@@ -21,50 +21,37 @@ AMOUNTS = ("retailprice", "supplycost")
 def summarise_parts(offers: DataFrame, parts: DataFrame, suppliers: DataFrame, nations: DataFrame) -> DataFrame:
     """Distinct products, total size, list prices and supply costs per group.
 
-    Offers without a known product, supplier or nation stay, under nulls. The ``mean_`` columns are
-    exact medians.
+    Offers without a known product, supplier or nation stay, under nulls. The ``mean_`` columns are medians.
     """
-    amounts = materialize(_weighted_amounts(offers, parts, suppliers, nations))
-    medians = exact_quantiles(amounts, [*GROUP, "amount"], "value", {"median": percentile(50)}, weight="weight")
-    totals = amounts.groupBy(*GROUP, "amount").agg(
-        F.sum("products").alias("products"),
-        F.sum("size").alias("size"),
-        F.expr("sum(value * weight) / sum(weight) FILTER (WHERE value IS NOT NULL)").alias("avg"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    statistics = {"avg": "avg", "mean": "median", "min": "min", "max": "max"}
-    return (
-        lookup(totals, medians, [*GROUP, "amount"], null_safe=True)
-        .groupBy(*(F.col(name).alias(name.upper()) for name in GROUP))
-        .agg(
-            F.coalesce(F.sum("products"), F.lit(0)).alias("parts_count"),
-            F.sum("size").alias("size"),
-            *(
-                F.expr(f"max({column}) FILTER (WHERE amount = '{amount}') AS {prefix}_{amount}")
-                for amount in AMOUNTS
-                for prefix, column in statistics.items()
-            ),
-        )
-    )
+    amounts = _weighted_amounts(offers, parts, suppliers, nations)
+    figures = ["coalesce(sum(products), 0) AS parts_count", "sum(size) AS size"]
+    for amount in AMOUNTS:
+        own = f"amount = '{amount}'"
+        figures += [
+            f"sum(weighted_sum) FILTER (WHERE {own}) / sum(weight) FILTER (WHERE {own}) AS avg_{amount}",
+            f"min(least) FILTER (WHERE {own} AND counted * 2 >= value_count) AS mean_{amount}",
+            f"min(least) FILTER (WHERE {own}) AS min_{amount}",
+            f"max(greatest) FILTER (WHERE {own}) AS max_{amount}",
+        ]
+    runs = weighted_runs(amounts, [*GROUP, "amount"], totals=["products", "size"])
+    return runs.groupBy(*(F.col(name).alias(name.upper()) for name in GROUP)).agg(*map(F.expr, figures))
 
 
 def _weighted_amounts(offers: DataFrame, parts: DataFrame, suppliers: DataFrame, nations: DataFrame) -> DataFrame:
     """Per group, each list price and supply cost with the number of combined rows that carry it."""
-    supplier_rows = with_nation(suppliers, "s_nationkey", nations).groupBy("s_suppkey", "n_name").count()
-    placed = lookup(offers, supplier_rows, {"ps_suppkey": "s_suppkey"}).selectExpr(
+    supplier_rows = suppliers.groupBy("s_suppkey", "s_nationkey").count()
+    placed = with_nation(lookup(offers, supplier_rows, {"ps_suppkey": "s_suppkey"}), "s_nationkey", nations).selectExpr(
         "ps_partkey", "n_name", "ps_supplycost", "coalesce(count, 1) AS offer_rows"
     )
-    by_product = {"ps_partkey": "p_partkey"}
-
     kinds = parts.groupBy("p_partkey", *KIND).count()
-    costs = lookup(placed, kinds, by_product).selectExpr(
+    costs = lookup(placed, kinds, {"ps_partkey": "p_partkey"}).selectExpr(
         *GROUP, "'supplycost' AS amount", "ps_supplycost AS value", "offer_rows * coalesce(count, 1) AS weight"
     )
 
-    offered = placed.groupBy("ps_partkey", "n_name").agg(F.sum("offer_rows").alias("offer_rows"))
-    products = kinds.selectExpr("p_partkey", *KIND, "1 AS products")
-    listings = parts.select("p_partkey", *KIND, "p_retailprice", "p_size").unionByName(products, True)
+    offered = placed.groupBy("ps_partkey", "n_name").agg(F.expr("sum(offer_rows) AS offer_rows"))
+    # One extra row per product and kind, without a price, counts the distinct products.
+    products = kinds.selectExpr("p_partkey", *KIND, "least(count, 1) AS products")
+    listings = union_all([parts.select("p_partkey", *KIND, "p_retailprice", "p_size"), products])
     prices = lookup(listings, offered, {"p_partkey": "ps_partkey"}, "inner").selectExpr(
         *GROUP,
         "'retailprice' AS amount",
@@ -73,4 +60,4 @@ def _weighted_amounts(offers: DataFrame, parts: DataFrame, suppliers: DataFrame,
         "offer_rows * p_size AS size",
         "products",
     )
-    return prices.unionByName(costs, allowMissingColumns=True)
+    return union_all([prices, costs])

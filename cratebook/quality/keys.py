@@ -38,8 +38,7 @@ def _counts(**aggregates: str) -> list[Column]:
 
 def join_key_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Show per foreign key how many rows find no parent and how many are multiplied by repeated parents."""
-    raw = RawLayer(spark, raw_dir)
-    rows = {table: raw.read(table) for table in (*VERSIONED_TABLES, NATION, REGION)}
+    rows = RawLayer(spark, raw_dir).read_all((*VERSIONED_TABLES, NATION, REGION))
     # Both ends of all links are counted per key in one shuffle; no row is ever joined.
     ends = [
         rows[table].selectExpr(f"'{column}' AS child_column", f"bigint({key}) AS key", f"{is_child} AS is_child")
@@ -85,5 +84,5 @@ def audit_repeats(rows: DataFrame, table: RawTable) -> DataFrame:
 
 def repeated_key_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Count the exact copies and superseded versions in each raw table, since both inflate the reports."""
-    raw = RawLayer(spark, raw_dir)
-    return union_all(audit_repeats(raw.read(table), table) for table in VERSIONED_TABLES)
+    tables = RawLayer(spark, raw_dir).read_all(VERSIONED_TABLES)
+    return union_all(audit_repeats(rows, table) for table, rows in tables.items())

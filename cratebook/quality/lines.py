@@ -7,7 +7,7 @@ from cratebook import files
 from cratebook.functions.money import cents, from_cents
 from cratebook.operators.joins import lookup
 from cratebook.operators.quantiles import exact_quantiles, percentile
-from cratebook.sinks.folders import replace_folder
+from cratebook.sinks.folders import replace_folders
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import LINEITEM, ORDERS
 from cratebook.workspace import materialize, output_dir
@@ -24,21 +24,24 @@ RULES = {
 
 
 def validate_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add ``reasons``: the names of all rules that a line breaks, joined by commas; empty if none."""
+    """Add ``is_valid`` and ``reasons``: the names of all rules that a line breaks, joined by commas."""
     # Orphans are found among the bare keys. They are few as a rule, so whole lines need not be shuffled.
     keys = lines.select("l_orderkey").distinct()
     orphans = materialize(keys.join(orders.select("o_orderkey").distinct(), F.expr("l_orderkey = o_orderkey"), "anti"))
     marked = lookup(lines, orphans.withColumn("is_orphan", F.lit(True)), "l_orderkey")
     reasons = F.concat_ws(",", *(F.when(F.expr(broken), name) for name, broken in RULES.items()))
-    return marked.select(*lines.columns, reasons.alias("reasons"))
+    is_valid = F.expr(" AND ".join(f"({broken}) IS NOT TRUE" for broken in RULES.values()))
+    return marked.select(*lines.columns, is_valid.alias("is_valid"), reasons.alias("reasons"))
 
 
 def lineitems_quarantine(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the raw lines into ``lineitems_clean`` and ``lineitems_quarantine``, and list the latter."""
     raw, out_dir = RawLayer(spark, raw_dir), output_dir(spark, out_dir)
     validated = validate_lines(raw.read(LINEITEM), raw.read(ORDERS))
-    replace_folder(validated.where("reasons = ''").drop("reasons"), files.join(out_dir, "lineitems_clean"))
-    quarantined = replace_folder(validated.where("reasons != ''"), files.join(out_dir, "lineitems_quarantine"))
+    passing, failing = validated.where("is_valid").drop("reasons"), validated.where("NOT is_valid")
+    _, quarantined = replace_folders(
+        spark, out_dir, lineitems_clean=passing.drop("is_valid"), lineitems_quarantine=failing.drop("is_valid")
+    )
     return quarantined.select(*LINEITEM.key, LINEITEM.loaded_at, "reasons")
 
 

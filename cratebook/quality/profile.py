@@ -62,19 +62,17 @@ def _column_profile(field: StructField) -> Column:
 
 def raw_column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Profile every column of the six large raw tables: nulls, distinct values, blanks, lengths and range."""
-    raw = RawLayer(spark, raw_dir)
     return union_all(
-        profile_columns(raw.read(table)).select(F.lit(table.name).alias("table_name"), "*")
-        for table in VERSIONED_TABLES
+        profile_columns(rows).select(F.lit(table.name).alias("table_name"), "*")
+        for table, rows in RawLayer(spark, raw_dir).read_all(VERSIONED_TABLES).items()
     )
 
 
 def code_value_census(spark: SparkSession, raw_dir: str) -> DataFrame:
     """List every spelling of the codes that reports group or count by, with its share and first day."""
-    raw = RawLayer(spark, raw_dir)
     codes = union_all(
-        raw.read(table).unpivot(F.to_date(table.loaded_at).alias("day"), columns, "column_name", "raw_value")
-        for table, columns in CODE_COLUMNS.items()
+        rows.unpivot(F.to_date(table.loaded_at).alias("day"), CODE_COLUMNS[table], "column_name", "raw_value")
+        for table, rows in RawLayer(spark, raw_dir).read_all(CODE_COLUMNS).items()
     )
     census = materialize(
         codes.groupBy("column_name", "raw_value")
@@ -89,9 +87,9 @@ def code_value_census(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def exact_amount_medians(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Give the exact quartiles and both medians of every money and rate column, for audits."""
-    raw = RawLayer(spark, raw_dir)
     amounts = union_all(
-        raw.read(table).unpivot([], columns, "column_name", "amount") for table, columns in AMOUNT_COLUMNS.items()
+        rows.unpivot([], AMOUNT_COLUMNS[table], "column_name", "amount")
+        for table, rows in RawLayer(spark, raw_dir).read_all(AMOUNT_COLUMNS).items()
     )
     # A column without any value has no quartiles, but still gets its row.
     names = F.lit([name for columns in AMOUNT_COLUMNS.values() for name in columns])
@@ -109,9 +107,10 @@ def heavy_values(rows: DataFrame, columns: list[str], one_in: int) -> DataFrame:
     counted = []
     for column in columns:
         values = rows.select(F.col(column).alias("key_value")).dropna()
-        candidates = values.freqItems(["key_value"], support=1 / (2 * one_in)).scalar()
-        candidate = F.when(F.array_contains(candidates, F.col("key_value")), F.col("key_value"))
-        counted.append(values.select(F.lit(column).alias("column_name"), candidate.alias("key_value")))
+        frequent = values.freqItems(["key_value"], support=1 / (2 * one_in)).toDF("candidates")
+        candidates = frequent.select(F.explode("candidates").alias("candidate")).selectExpr("*", "candidate AS key_value")
+        marked = lookup(values, F.broadcast(candidates), "key_value")  # at most 2 * one_in rows
+        counted.append(marked.selectExpr(f"'{column}' AS column_name", "candidate AS key_value"))
     counts = union_all(counted).groupBy("column_name", "key_value").agg(F.count("*").alias("estimated_rows"))
     return (
         counts.withColumn("total_rows", F.expr("sum(estimated_rows) OVER (PARTITION BY column_name)"))

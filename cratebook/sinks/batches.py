@@ -4,8 +4,9 @@ Every attempt at a batch writes a folder of its own, which counts only once it h
 A batch that Spark replays after a crash is skipped if it was committed, and written afresh if not.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,20 @@ from cratebook.operators.versions import latest
 from cratebook.sinks.folders import COMMIT_MARKER, write_new
 from cratebook.workspace import unique_name
 
-FOLDER_NAME = re.compile(r"(?P<kind>batch|snapshot)-(?P<batch>\d+)-.+")
+# The two kinds of folder. A batch's snapshot includes what it appended, and its name sorts after that.
+APPENDED = "appended"
+SNAPSHOT = "snapshot"
+BATCHES_PER_SNAPSHOT = 100
+
+
+class Commit(NamedTuple):
+    batch: int
+    kind: str
+    folder: str
 
 
 class BatchLog:
-    """The rows that all batches have appended."""
+    """The newest snapshot, and the rows that later batches have appended."""
 
     def __init__(self, spark: SparkSession, folder: str, columns: str):
         self._spark = spark
@@ -29,64 +39,61 @@ class BatchLog:
         self._schema = StructType.fromDDL(columns)
         self._files = Files(spark, folder)
 
-    def append(self, batch: int, rows: DataFrame) -> None:
-        self._commit("batch", batch, rows)
+    def append(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` as ``batch`` and return them as stored."""
+        return self._scan([self._commit(batch, APPENDED, rows)])
 
     def replace(self, batch: int, rows: DataFrame) -> str:
         """Make ``rows`` the whole content as of ``batch``, and return the folder that holds them."""
-        return self._commit("snapshot", batch, rows)
+        return self._commit(batch, SNAPSHOT, rows)
+
+    def compact_if_due(self, batch: int, condense: Callable[[DataFrame], DataFrame]) -> None:
+        """Now and then store ``condense(content)`` as a snapshot, which bounds the folders that a reader opens."""
+        if (batch + 1) % BATCHES_PER_SNAPSHOT == 0:
+            self.replace(batch, condense(self.read()))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The content now, or as batch ``before`` found it."""
-        return self._scan(list(self._live_folders(before).values()))
-
-    def read_batch(self, batch: int) -> DataFrame:
-        return self._scan([self._live_folders(before=batch + 1)[batch]])
+        folders = []
+        for commit in self._newest_commits():
+            if before is None or commit.batch < before:
+                folders.append(commit.folder)
+                if commit.kind == SNAPSHOT:
+                    break
+        return self._scan(folders)
 
-    def _commit(self, kind: str, batch: int, rows: DataFrame) -> str:
-        if committed := self._live_folders(before=batch + 1).get(batch):
-            return committed
-        folder = files.join(self._folder, f"{kind}-{batch:010d}-{unique_name()}")
+    def _commit(self, batch: int, kind: str, rows: DataFrame) -> str:
+        for commit in takewhile(lambda commit: commit.batch >= batch, self._newest_commits()):
+            if (commit.batch, commit.kind) == (batch, kind):
+                return commit.folder
+        folder = files.join(self._folder, f"{batch:010d}-{kind}-{unique_name()}")
         write_new(rows.to(self._schema), folder)
         return folder
 
-    def _live_folders(self, before: int | None) -> dict[int, str]:
-        """The committed folders by batch, back to the newest snapshot."""
-        attempts = filter(None, map(FOLDER_NAME.fullmatch, self._files.names(self._folder)))
-        live = {}
-        for attempt in sorted(attempts, key=lambda match: match["batch"], reverse=True):
-            batch, folder = int(attempt["batch"]), files.join(self._folder, attempt[0])
-            if (before is None or batch < before) and self._files.exists(files.join(folder, COMMIT_MARKER)):
-                live[batch] = folder
-                if attempt["kind"] == "snapshot":
-                    break
-        return live
+    def _newest_commits(self) -> Iterator[Commit]:
+        for name in reversed(self._files.names(self._folder)):
+            folder = files.join(self._folder, name)
+            if self._files.exists(files.join(folder, COMMIT_MARKER)):
+                batch, kind, _ = name.split("-", 2)
+                yield Commit(int(batch), kind, folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self._spark.range(0).to(self._schema)
+            return self._spark.range(0).limit(0).to(self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
 
 class UpsertTable:
-    """One row per ``key``. A batch writes only the rows it changes, and a reader takes each key's newest.
-
-    Every ``snapshot_every`` batches the whole table is written, which bounds what a reader must merge.
-    """
+    """One row per ``key``. A batch writes only the rows it changes, and a reader takes each key's newest."""
 
-    def __init__(self, spark: SparkSession, folder: str, columns: str, key: Sequence[str], snapshot_every: int = 100):
+    def __init__(self, spark: SparkSession, folder: str, columns: str, key: Sequence[str]):
         self._log = BatchLog(spark, folder, f"{columns}, batch bigint")
         self._key = key
         self._values = [name for name in StructType.fromDDL(columns).names if name not in key]
-        self._snapshot_every = snapshot_every
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
-        changed = rows.withColumn("batch", F.lit(batch))
-        if (batch + 1) % self._snapshot_every:
-            self._log.append(batch, changed)
-        else:
-            whole = self._newest(self._log.read(before=batch).unionByName(changed))
-            self._log.replace(batch, whole.withColumn("batch", F.lit(batch)))
+        self._log.append(batch, rows.withColumn("batch", F.lit(batch)))
+        self._log.compact_if_due(batch, lambda logged: self._newest(logged).withColumn("batch", F.lit(batch)))
 
     def read(self) -> DataFrame:
         return self._newest(self._log.read())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratebook import files
 from cratebook.files import Files
+from cratebook.parallel import run_each
 from cratebook.workspace import unique_name
 
 # Spark skips folders whose name starts with an underscore when it lists a table.
@@ -18,7 +19,13 @@ REPLACED = "_replaced"
 COMMIT_MARKER = "_SUCCESS"
 
 
-def write_new(rows: DataFrame, folder: str, partition_by: str | None = None, sort_by: Sequence[str] = ()) -> None:
+def write_new(
+    rows: DataFrame,
+    folder: str,
+    partition_by: str | None = None,
+    sort_by: Sequence[str] = (),
+    rows_per_file: int | None = None,
+) -> None:
     """Write a folder that does not exist yet; it holds a commit marker once it is complete.
 
     With ``partition_by``, files are of even size even for a hot value, and ascend by ``sort_by``.
@@ -28,20 +35,32 @@ def write_new(rows: DataFrame, folder: str, partition_by: str | None = None, sor
         writer = clustered.write.partitionBy(partition_by)
     else:
         writer = rows.write
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 
 
 def replace_folder(
-    rows: DataFrame, folder: str, partition_by: str | None = None, sort_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    partition_by: str | None = None,
+    sort_by: Sequence[str] = (),
+    rows_per_file: int | None = None,
 ) -> DataFrame:
     """Make ``rows`` the whole content of ``folder`` and return them as stored."""
     spark = rows.sparkSession
     parent, name = files.split(folder)
     version = unique_name()
     staged = files.join(parent, STAGED, name, version)
-    write_new(rows, staged, partition_by, sort_by)
+    write_new(rows, staged, partition_by, sort_by, rows_per_file)
     _promote(Files(spark, folder), staged, folder, keep_at=files.join(parent, REPLACED, name, version))
-    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    return stored.select(*rows.columns) if partition_by else stored
+
+
+def replace_folders(spark: SparkSession, out_dir: str, **tables: DataFrame) -> list[DataFrame]:
+    """:func:`replace_folder` for each named folder of ``out_dir``, side by side."""
+    return run_each(spark, lambda name: replace_folder(tables[name], files.join(out_dir, name)), tables)
 
 
 def replace_partitions(rows: DataFrame, folder: str, partition_by: str, sort_by: Sequence[str] = ()) -> None:

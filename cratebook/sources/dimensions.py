@@ -18,8 +18,8 @@ def with_nation(rows: DataFrame, nation_key: str, nations: DataFrame) -> DataFra
 
 def with_geography(rows: DataFrame, nation_key: str, nations: DataFrame, regions: DataFrame) -> DataFrame:
     """Add ``n_name`` and ``r_name``, each null where a key on the way is null or unknown."""
-    places = nations.join(regions, nations.n_regionkey == regions.r_regionkey, "left")
-    return lookup(rows, places.select("n_nationkey", "n_name", "r_name"), {nation_key: "n_nationkey"})
+    in_nation = lookup(rows, nations.select("n_nationkey", "n_name", "n_regionkey"), {nation_key: "n_nationkey"})
+    return lookup(in_nation, regions.select("r_regionkey", "r_name"), {"n_regionkey": "r_regionkey"})
 
 
 def customer_nations(raw: RawLayer, *columns: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reading the raw layer of the lake."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cratebook import files
 from cratebook.functions.dates import moment
 from cratebook.operators.versions import latest
+from cratebook.parallel import run_each
 from cratebook.sources.tables import RawTable
 
 TABLE_PLACEHOLDER = "{table}"
@@ -53,6 +54,10 @@ class RawLayer:
             return rows.where(F.col(table.loaded_at) < moment(self.loaded_before))
         return rows
 
+    def read_all(self, tables: Collection[RawTable]) -> dict[RawTable, DataFrame]:
+        """:meth:`read` for several tables, whose files are listed and inspected side by side."""
+        return dict(zip(tables, run_each(self.spark, self.read, tables), strict=True))
+
     def current(self, table: RawTable, *columns: str) -> DataFrame:
         """The key and ``columns`` of each key's latest-loaded row. Rows without a key are left out."""
         keyed = self.read(table).where(" AND ".join(f"{name} IS NOT NULL" for name in table.key))

@@ -44,7 +44,7 @@ def stream_order_changes(spark: SparkSession, raw_dir: str, out_dir: str | None
     def store(batch: int, changes: DataFrame) -> None:
         orders.upsert(batch, order_states(record_and_recall(history, batch, changes, "ch_orderkey")))
 
-    job.run(job.arrivals(ORDER_CHANGES), store)
+    job.run(job.arrivals(ORDER_CHANGES, "ch_orderkey", "ch_seq", "ch_op", "ch_orderstatus", "ch_totalprice"), store)
     return orders.read()
 
 

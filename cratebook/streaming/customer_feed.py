@@ -31,5 +31,6 @@ def stream_customer_balances(spark: SparkSession, raw_dir: str, out_dir: str | N
         summary.replace(batch, groups.agg(F.count("*").alias("customers"), *balances))
 
     tracked = ["c_nationkey", "c_mktsegment", "c_acctbal"]
-    job.run(latest(job.arrivals(CUSTOMER), CUSTOMER.key, CUSTOMER.loaded_at, tracked), store, "complete")
+    exports = job.arrivals(CUSTOMER, *CUSTOMER.key, CUSTOMER.loaded_at, *tracked)
+    job.run(latest(exports, CUSTOMER.key, CUSTOMER.loaded_at, tracked), store, "complete")
     return summary.read()

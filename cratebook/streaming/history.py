@@ -15,8 +15,10 @@ def record_and_recall(history: BatchLog, batch: int, rows: DataFrame, key: str)
     """Append ``rows`` to ``history`` and return everything it holds for their values of ``key``.
 
     Files are sorted by ``key``, so the scan skips whatever lies outside the batch's key range.
+    Equal rows may come back once or several times.
     """
-    history.append(batch, rows.sortWithinPartitions(key))
-    touched = history.read_batch(batch).select(key)
-    in_range = F.col(key).between(touched.agg(F.min(key)).scalar(), touched.agg(F.max(key)).scalar())
-    return lookup(history.read().where(in_range), touched.distinct(), key, "left_semi")
+    arrived = history.append(batch, rows.sortWithinPartitions(key))
+    history.compact_if_due(batch, lambda logged: logged.distinct().orderBy(key, F.xxhash64(*logged.columns)))
+    in_range = F.col(key).between(arrived.agg(F.min(key)).scalar(), arrived.agg(F.max(key)).scalar())
+    earlier = lookup(history.read(before=batch).where(in_range), arrived.select(key).distinct(), key, "left_semi")
+    return arrived.unionByName(earlier)

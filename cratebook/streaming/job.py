@@ -9,6 +9,7 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cratebook import files
 from cratebook.files import Files
@@ -18,11 +19,15 @@ from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import RawTable
 from cratebook.workspace import output_dir
 
-MIN_BATCHES = 3
+# A first run works off its backlog in about this many batches, so that a failure does not lose all of it.
+BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
+MAX_ROWS_PER_REPLAYED_FILE = 25_000
 
 
 class StreamJob:
+    """The sources and the stored tables of the streaming job ``name``."""
+
     def __init__(self, spark: SparkSession, raw_dir: str, out_dir: str | None, name: str):
         self.raw = RawLayer(spark, raw_dir)
         self._spark = spark
@@ -37,19 +42,16 @@ class StreamJob:
     def table(self, name: str, columns: str, key: Sequence[str]) -> UpsertTable:
         return UpsertTable(self._spark, self.path(name), columns, key)
 
-    def arrivals(self, table: RawTable) -> DataFrame:
-        """The files in a raw table's folder as a stream. A backlog is taken in several bounded batches."""
-        reader = self._spark.read.schema(table.schema)
-        inbox = self.raw.path(table)
-        if Files(self._spark, inbox).is_file(inbox):
-            # A stream watches a folder, so a table that is one file is first cut into deliveries.
-            whole, inbox = reader.parquet(inbox), self.path(f"{table.name}_deliveries")
-            if not Files(self._spark, inbox).exists(inbox):
-                replace_folder(whole.repartition(MIN_BATCHES), inbox)
-        per_batch = math.ceil(len(reader.parquet(inbox).inputFiles()) / MIN_BATCHES)
-        stream = self._spark.readStream.option("maxFilesPerTrigger", min(max(per_batch, 1), MAX_FILES_PER_BATCH))
+    def arrivals(self, table: RawTable, *columns: str) -> DataFrame:
+        """The ``columns`` (by default all) of the files in a raw table's folder, as a stream."""
+        declared = StructType.fromDDL(table.schema)
+        schema = StructType([declared[name] for name in columns]) if columns else declared
+        inbox = self._inbox(table, schema)
+        waiting = len(self._spark.read.schema(schema).parquet(inbox).inputFiles())
+        per_batch = min(max(round(waiting / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
         # By default Spark ignores a file dated a week before the newest one that it has seen.
-        return stream.option("maxFileAge", "36500d").schema(table.schema).parquet(inbox)
+        stream = self._spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+        return stream.schema(schema).parquet(inbox)
 
     def run(self, stream: DataFrame, store: Callable[[int, DataFrame], object], mode: str = "append") -> None:
         """Call ``store(batch, rows)`` for every new micro-batch of ``stream``, and return after the last."""
@@ -64,3 +66,15 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _inbox(self, table: RawTable, schema: StructType) -> str:
+        """The folder to watch. A table that was exported as one file is replayed from a copy in pieces."""
+        path = self.raw.path(table)
+        if not Files(self._spark, path).is_file(path):
+            return path
+        pieces = self.path(f"{table.name}_replay")
+        if not Files(self._spark, pieces).exists(pieces):
+            export = self._spark.read.schema(schema).parquet(path)
+            rows_per_file = min(math.ceil(export.count() / BACKLOG_BATCHES), MAX_ROWS_PER_REPLAYED_FILE)
+            replace_folder(export, pieces, rows_per_file=rows_per_file)
+        return pieces

@@ -14,7 +14,7 @@ from cratebook.streaming.history import record_and_recall
 from cratebook.streaming.job import StreamJob
 
 ROW_IDENTITY = [*LINEITEM.key, LINEITEM.loaded_at]
-PROGRESS_INPUTS = ("l_shipdate", "l_receiptdate", "returned", "l_extendedprice")
+PROGRESS_INPUTS = ("l_shipdate", "l_receiptdate", "l_returnflag", "l_extendedprice")
 
 
 class LineLake:
@@ -37,7 +37,7 @@ class LineLake:
         first, last = map(moment, lines.agg(F.min(loaded_at).cast("string"), F.max(loaded_at).cast("string")).first())
         in_span = F.col("load_month").between(month_key(first), month_key(last)) & loaded_at.between(first, last)
         stored = self.read().where(in_span).select(*ROW_IDENTITY)
-        new = lookup(lines.dropDuplicates(ROW_IDENTITY), stored, ROW_IDENTITY, "left_anti", null_safe=True)
+        new = lookup(lines.distinct(), stored, ROW_IDENTITY, "left_anti", null_safe=True)
         by_month = new.withColumn("load_month", month_key(loaded_at)).hint("rebalance", "load_month")
         by_month.write.partitionBy("load_month").mode("append").parquet(self._folder)
 
@@ -53,8 +53,10 @@ def stream_lineitems_ingest(spark: SparkSession, raw_dir: str, out_dir: str | No
 
 def order_progress(versions: DataFrame) -> DataFrame:
     """Totals and delivery progress per order, over the latest version of each line."""
+    # Without a text among the values, Spark can pick the latest version by hashing instead of sorting.
+    values = ["l_shipdate", "l_receiptdate", "l_extendedprice", "returned"]
     return (
-        latest(versions, LINEITEM.key, LINEITEM.loaded_at, PROGRESS_INPUTS)
+        latest(versions.withColumn("returned", is_returned()), LINEITEM.key, LINEITEM.loaded_at, values)
         .groupBy("l_orderkey")
         .agg(
             F.count("*").alias("line_count"),
@@ -73,7 +75,7 @@ def stream_order_line_progress(spark: SparkSession, raw_dir: str, out_dir: str |
     history = job.log(
         "versions",
         """l_orderkey bigint, l_linenumber int, l_loaded_at timestamp_ntz, l_shipdate date, l_receiptdate date,
-        returned boolean, l_extendedprice double""",
+        l_returnflag string, l_extendedprice double""",
     )
     orders = job.table(
         "progress",
@@ -85,8 +87,7 @@ def stream_order_line_progress(spark: SparkSession, raw_dir: str, out_dir: str |
     def store(batch: int, versions: DataFrame) -> None:
         orders.upsert(batch, order_progress(record_and_recall(history, batch, versions, "l_orderkey")))
 
-    lines = job.arrivals(LINEITEM).where("l_orderkey IS NOT NULL").withColumn("returned", is_returned())
-    job.run(lines.select(*ROW_IDENTITY, *PROGRESS_INPUTS), store)
+    job.run(job.arrivals(LINEITEM, *ROW_IDENTITY, *PROGRESS_INPUTS).where("l_orderkey IS NOT NULL"), store)
     return orders.read()
 
 
@@ -103,7 +104,7 @@ def stream_shipping_windows(spark: SparkSession, raw_dir: str, out_dir: str | No
         key=["window_start", "l_shipmode"],
     )
     volumes = (
-        job.arrivals(LINEITEM)
+        job.arrivals(LINEITEM, "l_shipdate", "l_shipmode", "l_quantity", "l_extendedprice", "l_returnflag")
         .groupBy(F.window(F.col("l_shipdate").cast("timestamp_ntz"), "7 days", "1 day"), "l_shipmode")
         .agg(
             F.count("*").alias("row_count"),

@@ -1,6 +1,6 @@
 """Streams over arriving orders."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratebook.marts.reports import ORDERS_MART
@@ -27,29 +27,29 @@ def stream_orders_report(
     job = StreamJob(spark, raw_dir, out_dir, "stream_orders_report")
     totals, mart = job.log("totals", TOTALS_COLUMNS), job.log("mart", ORDERS_MART.columns)
     table = ExternalTable(spark, schema, "orders_live")
-    weights = materialize(customer_weights(job.raw.read(CUSTOMER), job.raw.read(NATION)))
+    weights, nations = materialize(customer_weights(job.raw.read(CUSTOMER))), job.raw.read(NATION)
 
     def store(batch: int, orders: DataFrame) -> None:
-        totals.replace(batch, merge_totals(order_totals(orders, weights).unionByName(totals.read(before=batch))))
+        arrived = order_totals(orders, weights, nations)
+        totals.replace(batch, merge_totals(arrived.unionByName(totals.read(before=batch))))
         table.serve(mart.replace(batch, report_from_totals(totals.read())), ORDERS_MART.row_type)
 
-    job.run(job.arrivals(ORDERS), store)
+    job.run(job.arrivals(ORDERS, "o_custkey", "o_orderdate", "o_orderpriority", "o_orderstatus", "o_totalprice"), store)
     return mart.read()
 
 
+def _period(day: str) -> Column:
+    """The calendar cut into periods as long as the shipping deadline."""
+    return F.floor(F.unix_date(day) / SHIPPING_DEADLINE_DAYS)
+
+
 def match_shipments(events: DataFrame) -> DataFrame:
     """For each order key and date among ``events``, count the lines shipped from that day to the deadline."""
     orders = events.select("o_orderkey", "o_orderdate").dropna().distinct()
-    lines = events.select("o_orderkey", "l_linenumber", "l_shipdate").dropna()
-    # The calendar is cut into periods as long as the deadline, and a line meets only the dates of two of them.
-    period_of = f"floor(unix_date({{}}) / {SHIPPING_DEADLINE_DAYS})".format
-    reach = F.expr(f"explode(array({period_of('o_orderdate')}, {period_of('o_orderdate')} + 1))")
-    candidates = lookup(
-        lines.withColumn("period", F.expr(period_of("l_shipdate"))),
-        orders.withColumn("period", reach),
-        ["o_orderkey", "period"],
-        "inner",
-    )
+    lines = events.select("o_orderkey", "l_linenumber", "l_shipdate", _period("l_shipdate").alias("period")).dropna()
+    # A deadline reaches into one more period, so a line meets few of its order's dates, however many there are.
+    reach = F.explode(F.array(_period("o_orderdate"), _period("o_orderdate") + 1))
+    candidates = lookup(lines, orders.withColumn("period", reach), ["o_orderkey", "period"], "inner")
     matches = candidates.where(F.datediff("l_shipdate", "o_orderdate").between(0, SHIPPING_DEADLINE_DAYS))
     return (
         union_all([matches, orders])
@@ -70,11 +70,11 @@ def stream_order_shipment_match(spark: SparkSession, raw_dir: str, out_dir: str
     matches = job.table("matches", columns, key=["o_orderkey", "o_orderdate"])
 
     def store(batch: int, events: DataFrame) -> None:
-        matches.upsert(batch, match_shipments(record_and_recall(history, batch, events.distinct(), "o_orderkey")))
+        matches.upsert(batch, match_shipments(record_and_recall(history, batch, events, "o_orderkey")))
 
-    orders = job.arrivals(ORDERS).select("o_orderkey", "o_orderdate")
-    lines = job.arrivals(LINEITEM).selectExpr("l_orderkey AS o_orderkey", "l_linenumber", "l_shipdate")
-    job.run(union_all([orders.dropna(), lines.dropna(subset="l_shipdate")]), store)
+    orders = job.arrivals(ORDERS, "o_orderkey", "o_orderdate").dropna()
+    lines = job.arrivals(LINEITEM, *LINEITEM.key, "l_shipdate").where("l_shipdate IS NOT NULL")
+    job.run(union_all([orders, lines.withColumnRenamed("l_orderkey", "o_orderkey")]), store)
 
     days_waited = F.datediff(history.read().agg(F.max("l_shipdate")).scalar(), "o_orderdate")
     state = F.when(F.col("shipped_lines") > 0, "shipped").when(days_waited > SHIPPING_DEADLINE_DAYS, "overdue")
@@ -115,5 +115,5 @@ def stream_order_bursts(spark: SparkSession, raw_dir: str, out_dir: str | None =
         listed = F.collect_list(F.struct("first_day", "last_day", "orders_count")).alias("bursts")
         customers.upsert(batch, bursts.groupBy("o_custkey").agg(listed))
 
-    job.run(job.arrivals(ORDERS).select("o_custkey", "o_orderkey", "o_orderdate").dropna(), store)
+    job.run(job.arrivals(ORDERS, "o_custkey", "o_orderkey", "o_orderdate").dropna(), store)
     return customers.read().select("o_custkey", F.inline("bursts"))

@@ -7,16 +7,20 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cratebook import files
+from cratebook.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that ``materialize`` has made in this process and that are not yet discarded.
+_scratch_tables: list[str] = []
+
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cratebook-"))
     return context.getCheckpointDir()
@@ -41,4 +45,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = files.join(shared_dir(spark), "cratebook", "scratch", unique_name())
     rows.write.parquet(folder)
+    _scratch_tables.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the tables that :func:`materialize` has made in this process.
+
+    A job's result may still read from them, so call this only once all results are stored or consumed.
+    """
+    while _scratch_tables:
+        folder = _scratch_tables.pop()
+        Files(spark, folder).remove(folder)
