@@ -78,7 +78,9 @@ def approx_line_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     values = materialize(typed).selectExpr(both_levels, "l_extendedprice")
     tail = {f"p{percent}": percentile(percent) for percent in (50, 90, 99)}
     ranks = {"min_value": least_value, **tail, "max_value": percentile(100)}
-    return exact_quantiles(values, ["level", "p_type"], "l_extendedprice", ranks)
+    quantiles = exact_quantiles(values, ["level", "p_type"], "l_extendedprice", ranks)
+    # The total gets its row even if there is no value.
+    return quantiles.join(spark.sql("SELECT 'total' AS level"), "level", "full").fillna(0, ["value_count"])
 
 
 def parts_bought_together(spark: SparkSession, raw_dir: str, min_baskets: int = 5) -> DataFrame:

@@ -8,6 +8,7 @@ from cratebook.functions.dates import month_key, month_start
 from cratebook.functions.money import from_cents, money_sum, wide_cents
 from cratebook.operators.joins import lookup
 from cratebook.operators.ordered import top_per_group
+from cratebook.operators.unions import union_all
 from cratebook.operators.versions import value_on_day
 from cratebook.plans.orders import STATUS_COUNTS
 from cratebook.sources.dimensions import customer_nations, with_geography, with_nation
@@ -66,10 +67,13 @@ def orders_geography_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
     customers = raw.current(CUSTOMER, "c_nationkey")
     placed = yearly.join(customers, yearly.o_custkey == customers.c_custkey, "left")
+    placed = with_geography(placed, "c_nationkey", raw.read(NATION), raw.read(REGION))
+    # A rollup over no rows has no total, so it always gets one row that adds nothing.
+    no_orders = spark.sql("SELECT 0L AS orders_count")
     level = F.expr("CASE grouping_id() WHEN 0 THEN 'year' WHEN 1 THEN 'nation' WHEN 3 THEN 'region' ELSE 'total' END")
     group = ("r_name", "n_name", "order_year")
     return (
-        with_geography(placed, "c_nationkey", raw.read(NATION), raw.read(REGION))
+        union_all([placed, no_orders])
         .rollup(*group)
         .agg(
             level.alias("level"),
@@ -78,6 +82,7 @@ def orders_geography_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
             F.count_if(F.col("is_first") & F.isnotnull("o_custkey")).alias("first_years"),
             money_sum("revenue").alias("revenue"),
         )
+        .where("orders_count > 0 OR level = 'total'")
         .selectExpr("level", *group, "orders_count", "if(level = 'year', buyer_years, first_years) buyers", "revenue")
     )
 

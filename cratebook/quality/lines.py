@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratebook import files
 from cratebook.functions.money import cents, from_cents
 from cratebook.operators.joins import lookup
 from cratebook.operators.quantiles import exact_quantiles, percentile

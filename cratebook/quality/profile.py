@@ -1,11 +1,14 @@
 """What the raw columns hold: fill, spread, spellings, exact quartiles and hot keys."""
 
+from collections.abc import Mapping
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from cratebook.functions.codes import clean_code
-from cratebook.operators.joins import with_group_totals
+from cratebook.operators.joins import lookup, with_group_totals
 from cratebook.operators.quantiles import exact_quantiles, percentile, upper_median
 from cratebook.operators.unions import union_all
 from cratebook.sources.raw import RawLayer
@@ -98,28 +101,30 @@ def exact_amount_medians(spark: SparkSession, raw_dir: str) -> DataFrame:
     return audited.join(quartiles, "column_name", "left").fillna(0, ["value_count"])
 
 
-def heavy_values(rows: DataFrame, columns: list[str], one_in: int) -> DataFrame:
-    """The values that make up at least ``1 / one_in`` of a column's non-null values, with their counts.
+def heavy_values(columns: Mapping[str, DataFrame], one_in: int) -> DataFrame:
+    """The values that make up at least ``1 / one_in`` of the non-null values of each named column, with counts.
 
     A first pass keeps ``2 * one_in`` counters per column (Misra and Gries, 1982), which cannot miss
     such a value. A second counts those candidates exactly. Neither shuffles the column's other values.
     """
-    counted = []
-    for column in columns:
-        values = rows.select(F.col(column).alias("key_value")).dropna()
-        frequent = values.freqItems(["key_value"], support=1 / (2 * one_in)).toDF("candidates")
-        candidates = frequent.select(F.explode("candidates").alias("candidate")).selectExpr("*", "candidate AS key_value")
-        marked = lookup(values, F.broadcast(candidates), "key_value")  # at most 2 * one_in rows
-        counted.append(marked.selectExpr(f"'{column}' AS column_name", "candidate AS key_value"))
-    counts = union_all(counted).groupBy("column_name", "key_value").agg(F.count("*").alias("estimated_rows"))
+
+    def candidates_or_null(column: str, rows: DataFrame) -> DataFrame:
+        values = rows.select(F.col(column).alias("value")).dropna()
+        counters = values.freqItems(["value"], support=1 / (2 * one_in)).toDF("values")
+        candidates = counters.selectExpr("explode(values) AS value").withColumn("key_value", F.col("value"))
+        marked = lookup(values, F.broadcast(candidates), "value")  # at most 2 * one_in rows
+        return marked.select(F.lit(column).alias("column_name"), "key_value")
+
     return (
-        counts.withColumn("total_rows", F.expr("sum(estimated_rows) OVER (PARTITION BY column_name)"))
-        .where("key_value IS NOT NULL")
-        .where(F.col("estimated_rows") * one_in >= F.col("total_rows"))
+        union_all(starmap(candidates_or_null, columns.items()))
+        .groupBy("column_name", "key_value")
+        .agg(F.count("*").alias("estimated_rows"))
+        .withColumn("total_rows", F.expr("sum(estimated_rows) OVER (PARTITION BY column_name)"))
+        .where(F.isnotnull("key_value") & (F.col("estimated_rows") * one_in >= F.col("total_rows")))
     )
 
 
 def approx_heavy_keys(spark: SparkSession, raw_dir: str, one_in: int = 200) -> DataFrame:
     """Find the suppliers, products and customers that hold at least one in ``one_in`` lines, offers or orders."""
-    raw = RawLayer(spark, raw_dir)
-    return union_all(heavy_values(raw.read(table), columns, one_in) for table, columns in JOIN_KEY_COLUMNS.items())
+    tables = RawLayer(spark, raw_dir).read_all(JOIN_KEY_COLUMNS)
+    return heavy_values({name: rows for table, rows in tables.items() for name in JOIN_KEY_COLUMNS[table]}, one_in)
