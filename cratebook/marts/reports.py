@@ -45,10 +45,12 @@ class Mart:
     def in_file_order(self, rows: DataFrame, max_files: int | None = MAX_FILES) -> DataFrame:
         """Sort ``rows`` into at most ``max_files`` consecutive ranges.
 
-        Each file is written by one task, so lift the cap (0 or None) for a report of many gigabytes.
+        Each file is written by one task, so lift the cap (0 or None) for a report of many gigabytes:
+        Spark then sizes the ranges. Coalescing a sort would not do, as it joins ranges that are not neighbours.
         """
-        ordered = rows.orderBy(*self.sort_by)
-        return ordered.coalesce(max_files) if max_files else ordered
+        if not max_files:
+            return rows.orderBy(*self.sort_by)
+        return rows.repartitionByRange(max_files, *self.sort_by).sortWithinPartitions(*self.sort_by)
 
     def publish(
         self, raw: RawLayer, out_dir: str, schema: str = MART_SCHEMA, max_files: int | None = MAX_FILES

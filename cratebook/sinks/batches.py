@@ -1,11 +1,11 @@
 """Parquet tables that a stream writes exactly once per micro-batch.
 
 Every attempt at a batch writes a folder of its own, which counts only once it holds a commit marker.
-A batch that Spark replays after a crash is skipped if it was committed, and written afresh if not.
+Readers take one attempt per batch. A batch that Spark replays after a crash is therefore simply written
+again. Skipping it would not do: a stream's state moves on only if all rows of the batch are computed.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,27 +54,31 @@ class BatchLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The content now, or as batch ``before`` found it."""
+        return self._scan(self.folders(before))
+
+    def folders(self, before: int | None = None) -> list[str]:
+        """The folders that :meth:`read` reads, newest first."""
         folders = []
         for commit in self._newest_commits():
             if before is None or commit.batch < before:
                 folders.append(commit.folder)
                 if commit.kind == SNAPSHOT:
                     break
-        return self._scan(folders)
+        return folders
 
     def _commit(self, batch: int, kind: str, rows: DataFrame) -> str:
-        for commit in takewhile(lambda commit: commit.batch >= batch, self._newest_commits()):
-            if (commit.batch, commit.kind) == (batch, kind):
-                return commit.folder
         folder = files.join(self._folder, f"{batch:010d}-{kind}-{unique_name()}")
         write_new(rows.to(self._schema), folder)
         return folder
 
     def _newest_commits(self) -> Iterator[Commit]:
+        """The last committed attempt at each batch and kind, newest first."""
+        taken = None
         for name in reversed(self._files.names(self._folder)):
+            batch, kind, _ = name.split("-", 2)
             folder = files.join(self._folder, name)
-            if self._files.exists(files.join(folder, COMMIT_MARKER)):
-                batch, kind, _ = name.split("-", 2)
+            if (batch, kind) != taken and self._files.exists(files.join(folder, COMMIT_MARKER)):
+                taken = (batch, kind)
                 yield Commit(int(batch), kind, folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:

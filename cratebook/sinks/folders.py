@@ -6,7 +6,7 @@ job leaves what readers see untouched. Nothing is deleted: the old content is ke
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cratebook import files
 from cratebook.files import Files
@@ -30,14 +30,15 @@ def write_new(
 
     With ``partition_by``, files are of even size even for a hot value, and ascend by ``sort_by``.
     """
-    if partition_by:
-        clustered = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
-        writer = clustered.write.partitionBy(partition_by)
-    else:
-        writer = rows.write
+    writer = _writer(rows, partition_by, sort_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+    writer.parquet(folder)
+
+
+def append_rows(rows: DataFrame, folder: str, partition_by: str, sort_by: Sequence[str] = ()) -> None:
+    """Add ``rows`` to the partitions of ``folder``, in files like those of :func:`write_new`."""
+    _writer(rows, partition_by, sort_by).mode("append").parquet(folder)
 
 
 def replace_folder(
@@ -82,6 +83,13 @@ def finish_replacing_partitions(spark: SparkSession, folder: str) -> None:
             _promote(system, files.join(staged, partition), files.join(folder, partition), keep_at)
 
 
+def _writer(rows: DataFrame, partition_by: str | None, sort_by: Sequence[str]) -> DataFrameWriter:
+    if not partition_by:
+        return rows.write
+    clustered = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
+    return clustered.write.partitionBy(partition_by)
+
+
 def _promote(system: Files, staged: str, folder: str, keep_at: str) -> None:
     occupied = system.exists(folder)
     if occupied:

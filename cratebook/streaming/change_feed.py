@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cratebook.functions.dates import hour_start
 from cratebook.operators.ordered import previous, sliced_window
+from cratebook.operators.unions import union_all
 from cratebook.sources.tables import ORDER_CHANGES
 from cratebook.streaming.history import record_and_recall
 from cratebook.streaming.job import StreamJob
@@ -14,10 +15,10 @@ OPERATION_COUNTS = {"inserts": "I", "updates": "U", "deletes": "D"}
 
 
 def order_states(changes: DataFrame) -> DataFrame:
-    """Each order's last change, and how often its status moved between changes other than deletes."""
+    """From distinct changes: each order's last one, and how often its status moved among those other than deletes."""
     deleted = F.col("ch_op") == "D"
     status = F.when(~deleted, F.struct("ch_orderstatus"))
-    sequenced = sliced_window(changes.distinct(), ["ch_orderkey"], ["ch_seq"], status_before=previous(status))
+    sequenced = sliced_window(changes, ["ch_orderkey"], ["ch_seq"], status_before=previous(status))
     return sequenced.groupBy("ch_orderkey").agg(
         F.count("*").alias("change_count"),
         F.max("ch_seq").alias("last_seq"),
@@ -42,39 +43,44 @@ def stream_order_changes(spark: SparkSession, raw_dir: str, out_dir: str | None
     )
 
     def store(batch: int, changes: DataFrame) -> None:
-        orders.upsert(batch, order_states(record_and_recall(history, batch, changes, "ch_orderkey")))
+        known = record_and_recall(history, batch, changes, "ch_orderkey")
+        orders.upsert(batch, order_states(known.select(*changes.columns).distinct()))
 
     job.run(job.arrivals(ORDER_CHANGES, "ch_orderkey", "ch_seq", "ch_op", "ch_orderstatus", "ch_totalprice"), store)
     return orders.read()
 
 
-def hourly_counts(changes: DataFrame) -> DataFrame:
-    """Operations and orders per ``hour_start`` among the timely changes, and the number of late ones."""
-    timely = ~F.col("is_late")
-    return changes.groupBy("hour_start").agg(
-        *(F.count_if(timely & (F.col("ch_op") == code)).alias(name) for name, code in OPERATION_COUNTS.items()),
-        F.count_distinct(F.when(timely, F.col("ch_orderkey"))).alias("orders_touched"),
-        F.count_if("is_late").alias("late_changes"),
+def hourly_increments(changes: DataFrame) -> DataFrame:
+    """What the distinct changes marked ``is_new`` add to the counts of their hour, order by order.
+
+    An order is newly touched in an hour if it has timely changes there and all of them are new.
+    """
+    timely = "is_new AND NOT is_late"
+    return changes.groupBy("hour_start", "ch_orderkey").agg(
+        *(F.expr(f"count_if({timely} AND ch_op = '{code}') AS {name}") for name, code in OPERATION_COUNTS.items()),
+        F.expr("coalesce(bigint(every(is_new) FILTER (WHERE NOT is_late)), 0) AS orders_touched"),
+        F.expr("count_if(is_new AND is_late) AS late_changes"),
     )
 
 
 def stream_hourly_change_counts(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count order changes per hour as they arrive, setting aside in ``late_changes`` those over a day late."""
+    """Count order changes per hour as they arrive, setting aside in ``late_changes`` those over a day late.
+
+    A batch is compared only with the earlier changes of the same orders in the same hours, and adds
+    what is new to the stored counts.
+    """
     job = StreamJob(spark, raw_dir, out_dir, "stream_hourly_change_counts")
-    logged = f"{ORDER_CHANGES.schema}, hour_start timestamp_ntz, is_late boolean, batch bigint"
-    history, quarantine = job.log("changes", logged), job.log("late_changes", ORDER_CHANGES.schema)
-    hours = job.table(
-        "hours",
-        """hour_start timestamp_ntz, inserts bigint, updates bigint, deletes bigint, orders_touched bigint,
-        late_changes bigint""",
-        key=["hour_start"],
-    )
+    counts = [*OPERATION_COUNTS, "orders_touched", "late_changes"]
+    history = job.log("changes", f"{ORDER_CHANGES.schema}, hour_start timestamp_ntz, is_late boolean")
+    quarantine = job.log("late_changes", ORDER_CHANGES.schema)
+    hours = job.log("hours", ", ".join(["hour_start timestamp_ntz", *(f"{name} bigint" for name in counts)]))
 
     def store(batch: int, changes: DataFrame) -> None:
-        known = record_and_recall(history, batch, changes.withColumn("batch", F.lit(batch)), "hour_start")
-        once = known.groupBy(*changes.columns).agg(F.min("batch").alias("first_batch"))
-        quarantine.append(batch, once.where(F.col("is_late") & (F.col("first_batch") == batch)))
-        hours.upsert(batch, hourly_counts(once))
+        known = record_and_recall(history, batch, changes, "hour_start", "ch_orderkey")
+        once = known.groupBy(*changes.columns).agg(F.every("is_arrival").alias("is_new"))
+        quarantine.append(batch, once.where("is_new AND is_late"))
+        added = union_all([hours.read(before=batch), hourly_increments(once)])
+        hours.replace(batch, added.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counts)))
 
     timing = {"hour_start": hour_start("ch_changed_at"), "is_late": F.expr(IS_LATE)}
     job.run(job.arrivals(ORDER_CHANGES).withColumns(timing), store)

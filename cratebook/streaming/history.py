@@ -1,7 +1,8 @@
 """Per-key history for results that a late row can change in any way.
 
 Without a watermark nothing is ever final, so the history lives in Parquet rather than in the state
-store, where it could never be evicted and a hot key would sit in one task.
+store, where it could never be evicted, a hot key would sit in one task, and every scheduled run would
+begin by loading all of it.
 """
 
 from pyspark.sql import DataFrame
@@ -11,14 +12,22 @@ from cratebook.operators.joins import lookup
 from cratebook.sinks.batches import BatchLog
 
 
-def record_and_recall(history: BatchLog, batch: int, rows: DataFrame, key: str) -> DataFrame:
-    """Append ``rows`` to ``history`` and return everything it holds for their values of ``key``.
+def record_and_recall(history: BatchLog, batch: int, rows: DataFrame, *key: str) -> DataFrame:
+    """Append ``rows`` to ``history`` and return everything it holds for their non-null ``key``.
 
-    Files are sorted by ``key``, so the scan skips whatever lies outside the batch's key range.
-    Equal rows may come back once or several times.
+    ``is_arrival`` marks the rows of this batch. Equal rows may come back once or several times.
+    Files are sorted by the key, so the scan skips whatever lies outside the batch's range of its
+    first column.
     """
-    arrived = history.append(batch, rows.sortWithinPartitions(key))
-    history.compact_if_due(batch, lambda logged: logged.distinct().orderBy(key, F.xxhash64(*logged.columns)))
-    in_range = F.col(key).between(arrived.agg(F.min(key)).scalar(), arrived.agg(F.max(key)).scalar())
-    earlier = lookup(history.read(before=batch).where(in_range), arrived.select(key).distinct(), key, "left_semi")
-    return arrived.unionByName(earlier)
+    arrived = history.append(batch, rows.sortWithinPartitions(*key))
+    history.compact_if_due(batch, lambda logged: logged.distinct().orderBy(*key, F.xxhash64(*logged.columns)))
+    earlier = history.read(before=batch)
+    if batch > 0:
+        in_range = earlier.where(F.col(key[0]).between(*value_range(arrived, key[0])))
+        earlier = lookup(in_range, arrived.select(*key).distinct(), key, "left_semi")
+    return arrived.selectExpr("*", "true AS is_arrival").unionByName(earlier.selectExpr("*", "false AS is_arrival"))
+
+
+def value_range(rows: DataFrame, column: str) -> tuple[str | None, str | None]:
+    """A column's least and greatest value as text, in which no time zone can shift them."""
+    return tuple(rows.selectExpr(f"string(min(`{column}`))", f"string(max(`{column}`))").first())

@@ -48,7 +48,7 @@ class StreamJob:
         schema = StructType([declared[name] for name in columns]) if columns else declared
         inbox = self._inbox(table, schema)
         waiting = len(self._spark.read.schema(schema).parquet(inbox).inputFiles())
-        per_batch = min(max(round(waiting / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
+        per_batch = min(max(math.ceil(waiting / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
         # By default Spark ignores a file dated a week before the newest one that it has seen.
         stream = self._spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
         return stream.schema(schema).parquet(inbox)

@@ -1,16 +1,20 @@
 """Streams over arriving order lines."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratebook import files
 from cratebook.files import Files
 from cratebook.functions.codes import is_returned
-from cratebook.functions.dates import delivery_days, moment, month_key
+from cratebook.functions.dates import delivery_days, month_key
 from cratebook.functions.money import money_sum
-from cratebook.operators.joins import lookup
+from cratebook.operators.unions import union_all
 from cratebook.operators.versions import latest
+from cratebook.sinks.folders import append_rows
 from cratebook.sources.tables import LINEITEM
-from cratebook.streaming.history import record_and_recall
+from cratebook.streaming.history import record_and_recall, value_range
 from cratebook.streaming.job import StreamJob
 
 ROW_IDENTITY = [*LINEITEM.key, LINEITEM.loaded_at]
@@ -23,7 +27,8 @@ class LineLake:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        Files(spark, folder).make_folder(folder)
+        self._files = Files(spark, folder)
+        self._files.make_folder(folder)
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(f"{LINEITEM.schema}, load_month string").parquet(self._folder)
@@ -32,14 +37,29 @@ class LineLake:
         """Append the lines that are not stored yet, so that redelivered and replayed rows add nothing.
 
         Copies share their load time. Only that span of the table is searched, and no state is kept.
+        One aggregate drops both the copies within ``lines`` and those of stored lines.
         """
-        loaded_at = F.col(LINEITEM.loaded_at)
-        first, last = map(moment, lines.agg(F.min(loaded_at).cast("string"), F.max(loaded_at).cast("string")).first())
-        in_span = F.col("load_month").between(month_key(first), month_key(last)) & loaded_at.between(first, last)
-        stored = self.read().where(in_span).select(*ROW_IDENTITY)
-        new = lookup(lines.distinct(), stored, ROW_IDENTITY, "left_anti", null_safe=True)
-        by_month = new.withColumn("load_month", month_key(loaded_at)).hint("rebalance", "load_month")
-        by_month.write.partitionBy("load_month").mode("append").parquet(self._folder)
+        first, last = value_range(lines, LINEITEM.loaded_at)
+        if first is None:
+            return
+        values = F.struct(*(name for name in lines.columns if name not in ROW_IDENTITY))
+        new = (
+            union_all([lines.select(*ROW_IDENTITY, values.alias("line")), *self._stored_between(first, last)])
+            .groupBy(*ROW_IDENTITY)
+            .agg(F.first("line").alias("line"), F.every(F.isnotnull("line")).alias("is_new"))
+            .where("is_new")
+            .select(*ROW_IDENTITY, "line.*")
+            .select(*lines.columns, month_key(LINEITEM.loaded_at).alias("load_month"))
+        )
+        append_rows(new, self._folder, "load_month", [LINEITEM.loaded_at])
+
+    def _stored_between(self, first: str, last: str) -> Iterator[DataFrame]:
+        """The identities of the lines loaded in a span, if any. The files of other months are not even listed."""
+        earliest, newest = (f"load_month={time[:7]}" for time in (first, last))
+        months = [name for name in self._files.names(self._folder) if earliest <= name <= newest]
+        if months:
+            stored = self._spark.read.schema(LINEITEM.schema).parquet(*(files.join(self._folder, m) for m in months))
+            yield stored.where(F.col(LINEITEM.loaded_at).between(first, last)).select(*ROW_IDENTITY)
 
 
 def stream_lineitems_ingest(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,7 +73,6 @@ def stream_lineitems_ingest(spark: SparkSession, raw_dir: str, out_dir: str | No
 
 def order_progress(versions: DataFrame) -> DataFrame:
     """Totals and delivery progress per order, over the latest version of each line."""
-    # Without a text among the values, Spark can pick the latest version by hashing instead of sorting.
     values = ["l_shipdate", "l_receiptdate", "l_extendedprice", "returned"]
     return (
         latest(versions.withColumn("returned", is_returned()), LINEITEM.key, LINEITEM.loaded_at, values)

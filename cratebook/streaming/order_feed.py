@@ -35,6 +35,9 @@ def stream_orders_report(
         table.serve(mart.replace(batch, report_from_totals(totals.read())), ORDERS_MART.row_type)
 
     job.run(job.arrivals(ORDERS, "o_custkey", "o_orderdate", "o_orderpriority", "o_orderstatus", "o_totalprice"), store)
+    # A catalog that lives in the session has lost the table, and no new file may have brought it back.
+    if not table.exists() and (versions := mart.folders()):
+        table.serve(versions[0], ORDERS_MART.row_type)
     return mart.read()
 
 
