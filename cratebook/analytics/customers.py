@@ -28,9 +28,9 @@ def customer_order_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     day_before = F.lag("day").over(Window.partitionBy("c_custkey").orderBy("day"))
     # One row per customer and day keeps the window as short as the calendar.
     habits = materialize(
-        raw.current(ORDERS, "o_custkey", "o_orderdate", "o_orderstatus", "o_totalprice")
+        raw.current(ORDERS, "o_custkey", "o_orderdate", "o_totalprice", open=open_price)
         .groupBy(F.col("o_custkey").alias("c_custkey"), F.col("o_orderdate").alias("day"))
-        .agg(F.count("*").alias("orders"), money_sum("o_totalprice").alias("paid"), money_sum(open_price).alias("open"))
+        .agg(F.count("*").alias("orders"), money_sum("o_totalprice").alias("paid"), money_sum("open").alias("open"))
         .withColumn("gap", F.datediff("day", day_before))
         .groupBy("c_custkey")
         .agg(

@@ -44,16 +44,16 @@ def order_fulfilment_by_priority(spark: SparkSession, raw_dir: str) -> DataFrame
 def nation_trade_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Measure yearly shipped value and delivery time between supplier nations and customer nations."""
     raw = RawLayer(spark, raw_dir)
-    lines = raw.current(LINEITEM, "l_suppkey", "l_extendedprice", "l_discount", "l_shipdate", "l_receiptdate")
+    lines = raw.current(LINEITEM, "l_suppkey", ship_year=F.year("l_shipdate"), net=net_amount(), days=delivery_days())
     # An order has one customer, so each of these rows is one distinct order of its flow.
     shipments = (
-        lookup(lines.where("l_shipdate IS NOT NULL"), supplier_nations(raw), {"l_suppkey": "s_suppkey"})
-        .groupBy("l_orderkey", F.col("n_name").alias("supplier_nation"), F.year("l_shipdate").alias("ship_year"))
+        lookup(lines.where("ship_year IS NOT NULL"), supplier_nations(raw), {"l_suppkey": "s_suppkey"})
+        .groupBy("l_orderkey", F.col("n_name").alias("supplier_nation"), "ship_year")
         .agg(
             F.count("*").alias("lines"),
-            money_sum(net_amount(), places=4).alias("net"),
-            F.sum(delivery_days()).alias("days"),
-            F.count("l_receiptdate").alias("received"),
+            money_sum("net", places=4).alias("net"),
+            F.sum("days").alias("days"),
+            F.count("days").alias("received"),
         )
     )
     buyers = lookup(raw.current(ORDERS, "o_custkey"), customer_nations(raw), {"o_custkey": "c_custkey"})
@@ -72,18 +72,21 @@ def nation_trade_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
 def supplier_delivery_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Score every supplier on volume, delivery time, punctuality and returns, beside its nation's punctuality."""
     raw = RawLayer(spark, raw_dir)
-    on_time = F.col("l_receiptdate") <= F.col("l_commitdate")
-    records = (
-        raw.current(LINEITEM, "l_suppkey", "l_shipdate", "l_receiptdate", "l_commitdate", "l_returnflag")
-        .groupBy(F.col("l_suppkey").alias("s_suppkey"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count("l_receiptdate").alias("received_lines"),
-            F.avg(delivery_days()).alias("mean_delivery_days"),
-            F.count(on_time).alias("promised"),
-            F.count_if(on_time).alias("on_time"),
-            F.count_if(is_returned() & F.isnotnull("l_receiptdate")).alias("returned"),
-        )
+    lines = raw.current(
+        LINEITEM,
+        "l_suppkey",
+        days=delivery_days(),
+        is_on_time=F.col("l_receiptdate") <= F.col("l_commitdate"),
+        is_received=F.isnotnull("l_receiptdate"),
+        is_returned=is_returned(),
+    )
+    records = lines.groupBy(F.col("l_suppkey").alias("s_suppkey")).agg(
+        F.count("*").alias("line_count"),
+        F.count_if("is_received").alias("received_lines"),
+        F.avg("days").alias("mean_delivery_days"),
+        F.count("is_on_time").alias("promised"),
+        F.count_if("is_on_time").alias("on_time"),
+        F.expr("count_if(is_received AND is_returned) AS returned"),
     )
     counts = ["line_count", "received_lines"]
     suppliers = materialize(supplier_nations(raw).join(records, "s_suppkey", "left").fillna(0, counts))

@@ -22,13 +22,13 @@ def returns_by_type_container(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Show which product types and containers come back most often, and what the returns are worth."""
     raw = RawLayer(spark, raw_dir)
     per_product = (
-        raw.current(LINEITEM, "l_partkey", "l_receiptdate", "l_returnflag", "l_extendedprice", "l_discount")
+        raw.current(LINEITEM, "l_partkey", "l_receiptdate", refund=F.when(is_returned(), net_amount()))
         .where("l_receiptdate IS NOT NULL")
         .groupBy(F.col("l_partkey").alias("p_partkey"))
         .agg(
             F.count("*").alias("received"),
-            F.count_if(is_returned()).alias("returned"),
-            money_sum(F.when(is_returned(), net_amount()), places=4).alias("value"),
+            F.count("refund").alias("returned"),
+            money_sum("refund", places=4).alias("value"),
         )
     )
     return (
@@ -55,9 +55,8 @@ def parts_abc_classes(spark: SparkSession, raw_dir: str) -> DataFrame:
         .agg(F.sum(wide_cents("l_extendedprice")).alias("cents"))
         .withColumn("descending", -value)
     )
-    ranked = sliced_window(
-        products, [], ["descending", "l_partkey"], position=position(), so_far=running_sum(value), total=group_sum(value)
-    )
+    measures = {"position": position(), "so_far": running_sum(value), "total": group_sum(value)}
+    ranked = sliced_window(products, [], ["descending", "l_partkey"], **measures)
     ahead, total = (F.col("so_far") - value) * 100, F.col("total")
     abc_class = F.when(ahead < total * CLASS_A_PERCENT, "A").when(ahead < total * CLASS_B_PERCENT, "B").otherwise("C")
     return ranked.select(

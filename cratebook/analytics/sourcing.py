@@ -126,22 +126,19 @@ def stock_cover(spark: SparkSession, raw_dir: str, period_days: int = 90, short_
     )
 
 
-def open_lines(raw: RawLayer) -> DataFrame:
-    """The lines that wait to be shipped, with their order's date and customer."""
-    lines = raw.current(LINEITEM, *BY_OFFER, "l_quantity", "l_shipdate", "l_receiptdate")
-    waiting = lines.where("l_shipdate IS NULL AND l_receiptdate IS NULL AND l_quantity > 0")
-    return (
-        lookup(waiting, raw.current(ORDERS, "o_orderdate", "o_custkey"), {"l_orderkey": "o_orderkey"})
-        .withColumn("is_undated", F.isnull("o_orderdate"))
-        .drop("l_shipdate", "l_receiptdate")
-    )
+def open_lines(raw: RawLayer, *order_columns: str) -> DataFrame:
+    """The lines that wait to be shipped, with their order's date and ``order_columns``."""
+    is_open = F.expr("l_shipdate IS NULL AND l_receiptdate IS NULL AND l_quantity > 0")
+    waiting = raw.current(LINEITEM, *BY_OFFER, "l_quantity", is_open=is_open).where("is_open").drop("is_open")
+    orders = raw.current(ORDERS, "o_orderdate", *order_columns)
+    return lookup(waiting, orders, {"l_orderkey": "o_orderkey"}).withColumn("is_undated", F.isnull("o_orderdate"))
 
 
 def open_demand_allocation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Hand each offer's stock to its unshipped lines, oldest order first, and show what remains short."""
     raw = RawLayer(spark, raw_dir)
     wanted = cents("l_quantity")
-    queued = sliced_window(open_lines(raw).drop("o_custkey"), [*BY_OFFER], OLDEST_ORDER_FIRST, asked=running_sum(wanted))
+    queued = sliced_window(open_lines(raw), [*BY_OFFER], OLDEST_ORDER_FIRST, asked=running_sum(wanted))
     stock_left = F.coalesce(F.col("ps_availqty").cast("bigint"), F.lit(0)) * 100 - (F.col("asked") - wanted)
     allocated = F.greatest(F.least(wanted, stock_left), F.lit(0))
     return lookup(queued, raw.current(PARTSUPP, "ps_availqty"), BY_OFFER).select(

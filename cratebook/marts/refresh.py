@@ -95,7 +95,7 @@ def _touched_orders(lines: DataFrame, since: str) -> DataFrame:
     return (
         lookup(lines, materialize(touched), "l_orderkey", "left_semi", null_safe=True)
         .groupBy(F.col("l_orderkey").alias("L_ORDERKEY"))
-        .agg(*line_measures(), origin.alias("origin"))
+        .agg(*line_measures(lines), origin.alias("origin"))
     )
 
 

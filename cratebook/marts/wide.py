@@ -26,9 +26,7 @@ def widen_lines(raw: RawLayer) -> DataFrame:
     orders = lookup(orders, customers, {"o_custkey": "c_custkey"}).withColumn("o_month", month_key("o_orderdate"))
     suppliers = supplier_nations(raw).withColumnRenamed("n_name", "supplier_nation")
 
-    lines = raw.current(
-        LINEITEM, "l_suppkey", "l_partkey", "l_extendedprice", "l_discount", "l_shipdate", "l_receiptdate"
-    ).withColumns({"net_amount": net_amount(), "delivery_days": delivery_days()})
+    lines = raw.current(LINEITEM, "l_suppkey", "l_partkey", net_amount=net_amount(), delivery_days=delivery_days())
     # The order's columns are the widest, so they join last and pass through the fewest shuffles.
     lines = lookup(lines, suppliers, {"l_suppkey": "s_suppkey"})
     lines = lookup(lines, raw.current(PART, "p_type", "p_container"), {"l_partkey": "p_partkey"})

@@ -32,13 +32,13 @@ MIN_SPREAD = 0.05
 def order_traits(raw: RawLayer) -> DataFrame:
     """One row per current order with its customer's ``segment`` and the :data:`TRAITS`."""
     contents = (
-        raw.current(LINEITEM, "l_quantity", "l_extendedprice", "l_discount", "l_tax")
+        raw.current(LINEITEM, "l_quantity", "l_discount", charge=net_amount() * F.expr("1 + coalesce(l_tax, 0)"))
         .groupBy(F.col("l_orderkey").alias("o_orderkey"))
         .agg(
             F.count("*").alias("lines"),
             F.sum("l_quantity").alias("units"),
             F.max("l_discount").alias("top_discount"),
-            F.sum(net_amount() * F.expr("1 + coalesce(l_tax, 0)")).alias("charged"),
+            F.sum("charge").alias("charged"),
         )
     )
     orders = raw.current(ORDERS, "o_custkey", "o_totalprice").join(contents, "o_orderkey", "left")
@@ -56,30 +56,37 @@ def _moments(orders: DataFrame, key: str, prefix: str) -> DataFrame:
     return orders.groupBy(key).agg(*map(F.expr, sums))
 
 
-def _deviation(trait: str) -> Column:
-    """Standard deviations from the customer's norm, which leaves the order itself out."""
+def _norm(trait: str, moment: str, value: str) -> Column:
+    """The mean of ``value`` over the customer's other orders, blended with the mean of its segment."""
     own, segment = f"own_{trait}", f"segment_{trait}"
-    orders = f"(coalesce({own}.n - 1, 0) + {PRIOR_ORDERS})"
+    prior = f"{PRIOR_ORDERS} * try_divide({segment}.{moment}, {segment}.n)"
+    others = f"greatest({own}.n - 1, 0)"
+    return F.expr(f"(coalesce({own}.{moment} - {value}, 0) + {prior}) / ({others} + {PRIOR_ORDERS})")
 
-    def blended(moment: str, value: str) -> str:
-        prior = f"{PRIOR_ORDERS} * try_divide({segment}.{moment}, {segment}.n)"
-        return f"(coalesce({own}.{moment} - {value}, 0) + {prior}) / nullif({orders}, 0)"
 
-    mean, mean_square = blended("total", trait), blended("squares", f"{trait} * {trait}")
-    return F.expr(f"({trait} - {mean}) / sqrt(greatest({mean_square} - pow({mean}, 2), {MIN_SPREAD**2}))")
+def _deviation(trait: str) -> Column:
+    """Standard deviations from the norm; 0 for a trait that the order lacks."""
+    variance = f"greatest(square_{trait} - mean_{trait} * mean_{trait}, {MIN_SPREAD**2}D)"
+    return F.expr(f"coalesce(({trait} - mean_{trait}) / sqrt({variance}), 0)")
 
 
 def score_orders(orders: DataFrame) -> DataFrame:
     """Give each order of :func:`order_traits` an ``anomaly_score`` and the ``reason`` that weighs most."""
     compared = lookup(orders, _moments(orders, "o_custkey", "own"), "o_custkey")
-    compared = lookup(compared, materialize(_moments(orders, "segment", "segment")), "segment", null_safe=True)
-    deviations = compared.withColumns({trait: _deviation(trait) for trait in TRAITS}).fillna(0, list(TRAITS))
-    findings = (f"struct(abs({t}) AS size, concat('{t}', if({t} < 0, ' low', ' high')) AS reason)" for t in TRAITS)
+    deviations = (
+        lookup(compared, materialize(_moments(orders, "segment", "segment")), "segment", null_safe=True)
+        .withColumns({f"mean_{trait}": _norm(trait, "total", trait) for trait in TRAITS})
+        .withColumns({f"square_{trait}": _norm(trait, "squares", f"{trait} * {trait}") for trait in TRAITS})
+        .withColumns({trait: _deviation(trait) for trait in TRAITS})
+    )
+    distance = f"sqrt({' + '.join(f'{trait} * {trait}' for trait in TRAITS)})"
+    findings = (f"struct(abs({t}) AS size, if({t} < 0, '{t} low', '{t} high') AS reason)" for t in TRAITS)
     return deviations.selectExpr(
         "o_orderkey",
         "o_custkey",
         "o_totalprice",
-        f"bround(sqrt({' + '.join(f'{trait} * {trait}' for trait in TRAITS)}), 6) AS anomaly_score",
+        # Rounded, so that noise in the last bits of a sum does not reorder equal orders between runs.
+        f"rint({distance} * 1e6) / 1e6 AS anomaly_score",
         f"greatest({', '.join(findings)}).reason AS reason",
     )
 

@@ -78,7 +78,8 @@ def _score(
     out_dir = output_dir(spark, out_dir)
     roles = (learn_from & F.isnotnull("label")).alias("is_example"), score.alias("is_scored")
     lines = materialize(lines.select(*LINEITEM.key, *spec.features, *spec.tracked_keys, "outcome", "label", *roles))
-    model = LineModel.train(spec, lines.where("is_example"), out_dir) if retrain else LineModel.load(spark, spec, out_dir)
+    examples = lines.where("is_example")
+    model = LineModel.train(spec, examples, out_dir) if retrain else LineModel.load(spark, spec, out_dir)
     return model.score(lines.where("is_scored").drop("label"))
 
 
@@ -117,11 +118,10 @@ def return_risk_model(
     """Predict, when goods arrive, which lines will be returned."""
     raw = RawLayer(spark, raw_dir)
     returned = F.expr("CASE WHEN l_returnflag IN ('A', 'R', 'N') THEN l_returnflag = 'R' END")
-    lines = raw.current(LINEITEM, "l_partkey", "l_suppkey", "l_returnflag", *DATES)
+    lines = raw.current(LINEITEM, "l_partkey", "l_suppkey", *DATES, outcome=returned)
     lines = lookup(lines, raw.current(PART, "p_type", "p_container"), {"l_partkey": "p_partkey"}).withColumns(
         {
-            "outcome": returned,
-            "label": returned,
+            "label": F.col("outcome"),
             "product_type": clean_code("p_type"),
             "container": clean_code("p_container"),
             "punctuality": F.expr("string(l_receiptdate <= l_commitdate)"),

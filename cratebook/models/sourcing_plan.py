@@ -21,7 +21,7 @@ from cratebook.operators.ordered import following, previous, running_sum, sliced
 from cratebook.operators.unions import union_all
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import CUSTOMER, LINEITEM, PARTSUPP, SUPPLIER
-from cratebook.workspace import materialize
+from cratebook.workspace import materialize, materialize_all
 
 OFFER = ["l_partkey", "planned_suppkey"]
 # The mean delay of all suppliers counts as much as this many of a supplier's own deliveries.
@@ -148,9 +148,13 @@ def backlog_sourcing_plan(
     Returns one row per line and planned supplier, plus one without a supplier for what stays short.
     """
     raw = RawLayer(spark, raw_dir)
-    backlog = materialize(lookup(open_lines(raw), raw.current(CUSTOMER, "c_nationkey"), {"o_custkey": "c_custkey"}))
-    offers = materialize(stocked_offers(raw, daily_delay_rate))
-    plan = plan_backlog(backlog, offers, shipment_cost).join(backlog.select(*LINEITEM.key, "l_suppkey"), [*LINEITEM.key])
+    customers = raw.current(CUSTOMER, "c_nationkey")
+    backlog, offers = materialize_all(
+        lookup(open_lines(raw, "o_custkey"), customers, {"o_custkey": "c_custkey"}),
+        stocked_offers(raw, daily_delay_rate),
+    )
+    named_suppliers = backlog.select(*LINEITEM.key, "l_suppkey")
+    plan = lookup(plan_backlog(backlog, offers, shipment_cost), named_suppliers, LINEITEM.key)
     return lookup(plan, offers, OFFER).select(
         *LINEITEM.key,
         "l_partkey",

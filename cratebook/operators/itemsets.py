@@ -21,7 +21,7 @@ class Baskets:
 
     def __init__(self, rows: DataFrame, basket: str, item: str, min_support: int):
         self._min_support = min_support
-        self._all = materialize(rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct())
+        self._all = materialize(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
         supports = self._frequent(self._all, "item")
         self._contents = materialize(lookup(self._all, supports, "item", "inner"))
 
@@ -37,18 +37,16 @@ class Baskets:
         then set aside by neither item, so the pair is still found; the baskets set aside are only
         probed for the pairs found.
         """
-        contents = self._contents
-        wide = materialize(_wide_baskets(contents))
+        wide = materialize(_tiles_per_basket(self._contents).where("tiles > 1"))
+        in_narrow = lookup(self._contents, wide, "basket", "left_anti").withColumn("tiles", F.lit(1))
         if wide.isEmpty():
-            pairs = _count_pairs(contents.withColumn("tiles", F.lit(1)))
+            pairs = _count_pairs(in_narrow)
         else:
-            widest_first = [F.desc("tiles"), "basket"]
-            in_wide = lookup(contents, wide, "basket", "inner")
-            aside = top_per_group(in_wide, ["item"], widest_first, self._min_support - 1)
-            aside = materialize(aside.select("basket", "item"))
-            rest = lookup(contents, aside, ["basket", "item"], "left_anti")
-            tiled = lookup(rest, materialize(_wide_baskets(rest)), "basket").fillna(1, ["tiles"])
-            pairs = self._add_baskets_aside(_count_pairs(tiled), aside)
+            in_wide = materialize(lookup(self._contents, wide, "basket", "inner"))
+            aside = top_per_group(in_wide, ["item"], [F.desc("tiles"), "basket"], self._min_support - 1)
+            rest = lookup(in_wide.drop("tiles"), aside, ["basket", "item"], "left_anti")
+            tiled = materialize(lookup(rest, _tiles_per_basket(rest), "basket"))
+            pairs = self._add_baskets_aside(_count_pairs(in_narrow.unionByName(tiled)), aside, in_wide)
         return pairs.where(F.col("support") >= self._min_support)
 
     def larger_frequent_sets(self) -> DataFrame:
@@ -80,7 +78,7 @@ class Baskets:
             "basket", "array_append(items, item) AS items"
         )
 
-    def _add_baskets_aside(self, pairs: DataFrame, aside: DataFrame) -> DataFrame:
+    def _add_baskets_aside(self, pairs: DataFrame, aside: DataFrame, in_wide: DataFrame) -> DataFrame:
         """Raise each pair's support by the baskets that hold both items though either set them aside."""
         lists = aside.groupBy("item").agg(F.collect_list("basket"))  # fewer than min_support each
         probes = pairs
@@ -91,35 +89,30 @@ class Baskets:
             .where(F.col("support") + F.size("aside") >= self._min_support)
             .select(*pairs.columns, F.explode_outer("aside").alias("basket"))
         )
-        held = lookup(self._contents, aside.select("basket").distinct(), "basket", "left_semi")
         for side in "ab":
-            holds = held.selectExpr("basket", f"item AS item_{side}", f"true AS holds_{side}")
+            holds = in_wide.selectExpr("basket", f"item AS item_{side}", f"true AS holds_{side}")
             probes = lookup(probes, holds, ["basket", f"item_{side}"])
         return probes.groupBy("item_a", "item_b", "support_a", "support_b").agg(
             F.expr("max(support) + count_if(holds_a AND holds_b) AS support")
         )
 
 
-def _wide_baskets(contents: DataFrame) -> DataFrame:
-    return contents.groupBy("basket").agg(F.ceil(F.count("*") / TILE_ITEMS).alias("tiles")).where("tiles > 1")
+def _tiles_per_basket(contents: DataFrame) -> DataFrame:
+    return contents.groupBy("basket").agg(F.ceil(F.count("*") / TILE_ITEMS).alias("tiles"))
 
 
 def _count_pairs(contents: DataFrame) -> DataFrame:
-    """Count co-occurrences on a grid of ``tiles`` by ``tiles`` cells per basket, each cell a join key."""
-
-    def side(name: str, other: str) -> DataFrame:
-        return contents.selectExpr(
-            "basket",
-            f"item AS item_{name}",
-            f"support AS support_{name}",
-            f"pmod(xxhash64(item), tiles) AS tile_{name}",
-            f"explode(sequence(0L, tiles - 1)) AS tile_{other}",
-        )
-
+    """Count co-occurrences cell by cell. A basket's items are dealt into its ``tiles``, and two tiles make a cell.
+
+    Both sides of the join are the same rows under the same key, so they are shuffled only once.
+    """
+    cell = ["basket", "low_tile", "high_tile"]
+    dealt = contents.selectExpr("*", "pmod(xxhash64(item), tiles) AS tile", "explode(sequence(0L, tiles - 1)) AS other")
+    cells = dealt.selectExpr("basket", "least(tile, other)", "greatest(tile, other)", "item", "support", "tile")
+    first, second = (cells.toDF(*cell, f"item_{side}", f"support_{side}", f"tile_{side}") for side in "ab")
     return (
-        side("a", "b")
-        .join(side("b", "a"), ["basket", "tile_a", "tile_b"])
-        .where("item_a < item_b")
+        first.join(second, cell)
+        .where("item_a < item_b AND tile_a + tile_b = low_tile + high_tile")
         .groupBy("item_a", "item_b", "support_a", "support_b")
         .agg(F.count("*").alias("support"))
     )

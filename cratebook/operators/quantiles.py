@@ -36,7 +36,7 @@ def upper_median(counted: Column, total: Column) -> Column:
 def with_cumulative_counts(histogram: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """To one ``weight`` per group and value, add ``counted`` (up to this value) and ``value_count``.
 
-    One task sees a group's whole histogram, so ``value`` must have a small domain, such as days.
+    One task sees a group's whole histogram, so ``value`` must have a bounded domain, such as days.
     """
     columns = ", ".join(f"`{name}`" for name in group)
     from_least = f"PARTITION BY {columns} ORDER BY `{value}` ROWS BETWEEN UNBOUNDED PRECEDING"
@@ -86,8 +86,8 @@ def weighted_runs(rows: DataFrame, group: Sequence[str], totals: Sequence[str] =
 
     A group's distinct values are dealt into shards, and each shard is sorted and cut into at most
     10,000 runs of similar weight. A run has its ``least`` and ``greatest`` value, their ``weight`` and
-    ``weighted_sum``, and the sums of the ``totals`` columns. Runs come with cumulative counts by
-    ``least``, from which :func:`values_at` picks values whose rank is off by less than n / 10,000.
+    ``weighted_sum``, and the sums of the ``totals`` columns. As a histogram of ``least``, the runs give
+    quantiles whose rank is off by less than n / 10,000.
     """
     sums = [F.expr(f"sum(`{name}`) AS `{name}`") for name in totals]
     histogram = (
@@ -96,9 +96,8 @@ def weighted_runs(rows: DataFrame, group: Sequence[str], totals: Sequence[str] =
         .selectExpr("*", f"pmod(xxhash64(value), {SHARDS_PER_GROUP}) AS shard")
     )
     figures = {"least": "min(value)", "greatest": "max(value)", "weighted_sum": "sum(value * weight)"}
-    runs = (
+    return (
         with_cumulative_counts(histogram, [*group, "shard"], "value")
         .groupBy(*group, "shard", F.expr(f"ceil(double(counted) * {SKETCH_ACCURACY} / value_count) AS run"))
         .agg(F.expr("sum(weight) AS weight"), *(F.expr(f"{of} AS {name}") for name, of in figures.items()), *sums)
     )
-    return with_cumulative_counts(runs, group, "least")

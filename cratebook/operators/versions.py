@@ -2,23 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_values(columns: Sequence[str], order: str) -> list[Column]:
-    """Aggregates that take ``columns``, nulls included, from the row with the greatest ``order``."""
-    return [F.expr(f"max_by(`{name}`, `{order}`) AS `{name}`") for name in columns]
-
-
 def latest(rows: DataFrame, key: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
-    """``key`` and ``columns`` of the row with the greatest ``order`` per key. Ties must be copies.
+    """``key`` and ``columns``, nulls included, of the row with the greatest ``order`` per key.
 
-    As an aggregate this is reduced before the shuffle, however many versions one key has.
+    Ties must be copies. As an aggregate this is reduced before the shuffle, however many versions one
+    key has. It is fastest without text among ``columns``, because Spark then hashes instead of sorting.
     """
     if not columns:
         return rows.select(*key).distinct()
-    return rows.groupBy(*key).agg(*latest_values(columns, order))
+    versions, types = rows.groupBy(*key), dict(rows.dtypes)
+    if any(types[name] == "string" for name in columns):
+        return versions.agg(F.max_by(F.struct(*columns), order).alias("_latest")).select(*key, "_latest.*")
+    return versions.agg(*(F.expr(f"max_by(`{name}`, `{order}`) AS `{name}`") for name in columns))
 
 
 def daily_versions(rows: DataFrame, key: Sequence[str], loaded_at: str, value: str) -> DataFrame:

@@ -1,13 +1,10 @@
 """Walks through a graph: distances from a source, and PageRank."""
 
-from itertools import permutations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.operators.joins import lookup
 from cratebook.operators.unions import union_all
-from cratebook.parallel import run_each
 from cratebook.workspace import materialize
 
 STEPS_PER_CHECKPOINT = 5
@@ -35,24 +32,31 @@ def page_rank(links: DataFrame, sides: tuple[str, str], iterations: int, damping
 
     ``links`` has one ``weight`` per pair of keys in the two columns ``sides``. Returns for each side its
     keys with their ``strength`` (the weight of their links) and ``score``; all scores add up to 1.
-    """
-
-    def stored(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        return dict(zip(frames, run_each(links.sparkSession, materialize, frames.values()), strict=True))
 
+    A side's scores depend only on the other side's scores one step before. So the sides take turns,
+    each handing on its scores of two consecutive steps, and a step crosses the links once, not twice.
+    """
     links = materialize(links)
+    source, target = sides
     strength = F.sum("weight").alias("strength")
-    nodes = stored({side: links.groupBy(side).agg(strength) for side in sides})
-    equal_share = 1 / max(union_all(nodes.values()).count(), 1)
-    score = ((1 - damping) * equal_share + damping * F.expr("sum(score * weight / strength)")).alias("score")
+    equal_share = 1 / max(union_all(links.select(side).distinct() for side in sides).count(), 1)
+
+    def received(score: str) -> Column:
+        return (1 - damping) * equal_share + damping * F.expr(f"sum({score} * weight / strength)")
 
-    scores = {side: keys.withColumn("score", F.lit(equal_share)) for side, keys in nodes.items()}
-    for step in range(1, iterations + 1):
+    ranks = {source: links.groupBy(source).agg(strength, F.lit(equal_share).alias("next_score"))}
+    for step in range(iterations + 1):
+        score = received("score") if step else F.lit(equal_share)
         # Between checkpoints, all steps in one direction read one shuffle of the links; only the scores move.
-        scores = {
-            target: lookup(links, scores[source], source, "inner").groupBy(target).agg(strength, score)
-            for source, target in permutations(sides)
-        }
-        if step % STEPS_PER_CHECKPOINT == 0:
-            scores = stored(scores)
-    return scores
+        ranks[target] = (
+            lookup(links, ranks[source], source, "inner")
+            .groupBy(target)
+            .agg(strength, score.alias("score"), received("next_score").alias("next_score"))
+        )
+        if (iterations - step) % STEPS_PER_CHECKPOINT == 1:
+            ranks[target] = materialize(ranks[target])
+        source, target = target, source
+    return {
+        source: ranks[source].drop("next_score"),
+        target: ranks[target].selectExpr(target, "strength", "next_score AS score"),
+    }

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratebook.functions.codes import count_code
-from cratebook.functions.dates import month_key
+from cratebook.functions.dates import delivery_days, month_key
+from cratebook.functions.medians import counted_median
 from cratebook.functions.money import money_sum, net_amount
 from cratebook.operators.joins import lookup
-from cratebook.plans.lineitems import summarise_lines
 from cratebook.plans.orders import STATUS_COUNTS
 from cratebook.sources.dimensions import with_nation
 from cratebook.sources.raw import RawLayer
@@ -83,19 +83,18 @@ def line_amounts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def median_discount_per_order(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each order's median line discount."""
-    return _per_order(spark, raw_dir, "mean_discount AS median_discount")
+    lines = RawLayer(spark, raw_dir).read(LINEITEM)
+    return lines.groupBy("l_orderkey").agg(counted_median(lines, "l_discount").alias("median_discount"))
 
 
 def delivery_days_per_order(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each order's mean days from shipping to receipt."""
-    return _per_order(spark, raw_dir, "delivery_days")
+    orders = RawLayer(spark, raw_dir).read(LINEITEM).groupBy("l_orderkey")
+    return orders.agg(F.avg(delivery_days()).alias("delivery_days"))
 
 
 def order_values_by_key(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each order's line rows and gross value, ascending by order key with the keyless group first."""
-    return _per_order(spark, raw_dir, "count AS line_rows", "sum_extendprice").orderBy("l_orderkey")
-
-
-def _per_order(spark: SparkSession, raw_dir: str, *figures: str) -> DataFrame:
-    """Some figures of the line items report. Spark prunes the others, and their columns, from the plan."""
-    return summarise_lines(RawLayer(spark, raw_dir).read(LINEITEM)).selectExpr("L_ORDERKEY AS l_orderkey", *figures)
+    orders = RawLayer(spark, raw_dir).read(LINEITEM).groupBy("l_orderkey")
+    values = orders.agg(F.count("l_orderkey").alias("line_rows"), money_sum("l_extendedprice").alias("sum_extendprice"))
+    return values.orderBy("l_orderkey")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.operators.joins import lookup
-from cratebook.operators.quantiles import weighted_runs
+from cratebook.operators.quantiles import weighted_runs, with_cumulative_counts
 from cratebook.operators.unions import union_all
 from cratebook.sources.dimensions import with_nation
 
@@ -34,6 +34,8 @@ def summarise_parts(offers: DataFrame, parts: DataFrame, suppliers: DataFrame, n
             f"max(greatest) FILTER (WHERE {own}) AS max_{amount}",
         ]
     runs = weighted_runs(amounts, [*GROUP, "amount"], totals=["products", "size"])
+    # One shuffle by the report's group serves both the window and the aggregate.
+    runs = with_cumulative_counts(runs.repartition(*GROUP), [*GROUP, "amount"], "least")
     return runs.groupBy(*(F.col(name).alias(name.upper()) for name in GROUP)).agg(*map(F.expr, figures))
 
 

@@ -1,6 +1,6 @@
 """Checks on single order lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratebook.functions.money import cents, from_cents
@@ -44,15 +44,15 @@ def lineitems_quarantine(spark: SparkSession, raw_dir: str, out_dir: str | None
     return quarantined.select(*LINEITEM.key, LINEITEM.loaded_at, "reasons")
 
 
+def _unit_cents() -> Column:
+    """A line's price over its quantity in whole cents, halves going up; null unless both are above 0."""
+    price, quantity = cents("l_extendedprice"), cents("l_quantity")
+    return F.when((price > 0) & (quantity > 0), F.call_function("div", 200 * price + quantity, 2 * quantity))
+
+
 def unit_price_outliers(spark: SparkSession, raw_dir: str, factor: int = 3, min_lines: int = 5) -> DataFrame:
     """Find lines whose unit price is over ``factor`` times off the median of a product with ``min_lines``."""
-    lines = RawLayer(spark, raw_dir).current(LINEITEM, "l_partkey", "l_quantity", "l_extendedprice")
-    priced = materialize(
-        lines.where("l_partkey IS NOT NULL AND l_quantity > 0 AND l_extendedprice > 0")
-        .withColumns({"price": cents("l_extendedprice"), "quantity": cents("l_quantity")})
-        # Price over quantity in whole cents, halves going up.
-        .selectExpr(*LINEITEM.key, "l_partkey", "(200 * price + quantity) div (2 * quantity) AS unit")
-    )
+    priced = materialize(RawLayer(spark, raw_dir).current(LINEITEM, "l_partkey", unit=_unit_cents()).dropna())
     medians = exact_quantiles(priced, ["l_partkey"], "unit", {"median": percentile(50)})
     unit, median = F.col("unit"), F.col("median")
     return (

@@ -3,9 +3,9 @@
 from collections.abc import Mapping
 from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import NumericType, StringType
 
 from cratebook.functions.codes import clean_code
 from cratebook.operators.joins import lookup, with_group_totals
@@ -17,6 +17,7 @@ from cratebook.workspace import materialize
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 SKETCH_PRECISION = 14
+PROFILE_SHARDS = 1024
 
 CODE_COLUMNS = {
     LINEITEM: ["l_returnflag"],
@@ -41,34 +42,55 @@ QUARTILES = {
 }
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row of statistics per column of ``rows``, from a single pass. Only the distinct count is an estimate."""
-    return rows.agg(F.array(*map(_column_profile, rows.schema)).alias("columns")).select(F.inline("columns"))
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row of statistics per column of each named table, from a single pass.
 
+    Only the distinct count is an estimate. The sketches of all input partitions are merged in two
+    steps, since together they would be too much for one task.
+    """
+    return (
+        union_all(_shard_profiles(rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.expr("sum(row_count - filled) AS null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+            F.sum("blank_count").alias("blank_count"),
+            F.max("max_length").alias("max_length"),
+            F.min("min_number").alias("min_number"),
+            F.max("max_number").alias("max_number"),
+        )
+    )
 
-def _column_profile(field: StructField) -> Column:
-    column = f"`{field.name}`"
-    is_text, is_number = isinstance(field.dataType, StringType), isinstance(field.dataType, NumericType)
-    sketch = f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_PRECISION})"
-    statistics = {
-        "row_count": "count(*)",
-        "null_count": f"count(*) - count({column})",
-        "distinct_estimate": f"hll_sketch_estimate({sketch})",
-        "blank_count": f"count_if(trim({column}) = '')" if is_text else "bigint(NULL)",
-        "max_length": f"max(length({column}))" if is_text else "int(NULL)",
-        "min_number": f"double(min({column}))" if is_number else "double(NULL)",
-        "max_number": f"double(max({column}))" if is_number else "double(NULL)",
-    }
-    named = (F.expr(f"{statistic} AS {name}") for name, statistic in statistics.items())
-    return F.struct(F.lit(field.name).alias("column_name"), *named)
+
+def _shard_profiles(rows: DataFrame) -> DataFrame:
+    """The statistics of each column within each shard of the input partitions."""
+    measured, profiles = [], []
+    for index, field in enumerate(rows.schema):
+        column = f"`{field.name}`"
+        is_text, is_number = isinstance(field.dataType, StringType), isinstance(field.dataType, NumericType)
+        measured.append(f"nvl2({column}, xxhash64({column}), NULL) AS _hash_{index}")
+        statistics = {
+            "row_count": "count(_is_row)",
+            "filled": f"count(_hash_{index})",
+            "sketch": f"hll_sketch_agg(_hash_{index}, {SKETCH_PRECISION})",
+            "blank_count": f"count_if(trim({column}) = '')" if is_text else "bigint(NULL)",
+            "max_length": f"max(length({column}))" if is_text else "int(NULL)",
+            "min_number": f"double(min({column}))" if is_number else "double(NULL)",
+            "max_number": f"double(max({column}))" if is_number else "double(NULL)",
+        }
+        profiles.append(f"struct({', '.join(f'{statistic} AS {name}' for name, statistic in statistics.items())})")
+    sharded = rows.selectExpr("*", *measured, f"spark_partition_id() % {PROFILE_SHARDS} AS _shard", "true AS _is_row")
+    # One shard always exists, so that the columns of an empty table get their rows.
+    shards = union_all([sharded, rows.sparkSession.sql("SELECT 0 AS _shard")]).groupBy("_shard")
+    by_column = F.map_from_arrays(F.lit(rows.columns), F.array(*map(F.expr, profiles)))
+    return shards.agg(F.explode(by_column).alias("column_name", "profile")).select("column_name", "profile.*")
 
 
 def raw_column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Profile every column of the six large raw tables: nulls, distinct values, blanks, lengths and range."""
-    return union_all(
-        profile_columns(rows).select(F.lit(table.name).alias("table_name"), "*")
-        for table, rows in RawLayer(spark, raw_dir).read_all(VERSIONED_TABLES).items()
-    )
+    tables = RawLayer(spark, raw_dir).read_all(VERSIONED_TABLES)
+    return profile_columns({table.name: rows for table, rows in tables.items()})
 
 
 def code_value_census(spark: SparkSession, raw_dir: str) -> DataFrame:

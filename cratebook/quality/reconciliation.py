@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratebook.functions.codes import count_code
 from cratebook.functions.dates import month_key
 from cratebook.functions.money import money_total, wide_cents
 from cratebook.marts.reports import ORDERS_MART
@@ -21,14 +20,14 @@ MILLIONTHS_PER_CENT = 10_000
 def order_line_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Check each order's header total, to within a cent, and its status against its lines."""
     raw = RawLayer(spark, raw_dir)
-    lines = raw.current(LINEITEM, "l_extendedprice", "l_discount", "l_tax", "l_linestatus")
+    lines = raw.current(LINEITEM, "l_extendedprice", "l_discount", "l_tax", is_finished=F.col("l_linestatus") == "F")
     charge = wide_cents("l_extendedprice") * (100 - wide_cents("l_discount")) * (100 + wide_cents("l_tax"))
     from_lines = (
         lines.fillna(0, ["l_discount", "l_tax"])
         .groupBy(F.col("l_orderkey").alias("orderkey"))
         .agg(
             F.count("*").alias("line_count"),
-            count_code("l_linestatus", "F").alias("finished"),
+            F.count_if("is_finished").alias("finished"),
             F.sum(charge).alias("charged"),
         )
     )

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratebook import files
@@ -58,7 +58,11 @@ class RawLayer:
         """:meth:`read` for several tables, whose files are listed and inspected side by side."""
         return dict(zip(tables, run_each(self.spark, self.read, tables), strict=True))
 
-    def current(self, table: RawTable, *columns: str) -> DataFrame:
-        """The key and ``columns`` of each key's latest-loaded row. Rows without a key are left out."""
+    def current(self, table: RawTable, *columns: str, **derived: Column) -> DataFrame:
+        """The key, ``columns`` and ``derived`` values of each key's latest-loaded row.
+
+        Rows without a key are left out. Values are derived before the shuffle, so a flag or a number
+        of days can travel in place of the text or dates that it comes from.
+        """
         keyed = self.read(table).where(" AND ".join(f"{name} IS NOT NULL" for name in table.key))
-        return latest(keyed, table.key, table.loaded_at, columns)
+        return latest(keyed.withColumns(derived), table.key, table.loaded_at, [*columns, *derived])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratebook import files
 from cratebook.files import Files
+from cratebook.parallel import run_each
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -49,6 +50,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` for frames that do not depend on each other, side by side."""
+    return run_each(frames[0].sparkSession, materialize, frames)
+
+
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the tables that :func:`materialize` has made in this process.
 
