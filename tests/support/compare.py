@@ -61,3 +61,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, lake: str) -> None:
     wanted = list(zip(expected.columns, map(str, expected.types), strict=True))
     assert declared == wanted, f"{declared} != {wanted}"
     assert_rows(actual, expected.fetchall())
+
+
+def is_close_count(estimate: int, exact: int) -> bool:
+    """Whether an estimated count is within 5% or 2 of the exact one, whichever is wider."""
+    return abs(estimate - exact) <= max(0.05 * exact, 2)

@@ -159,10 +159,11 @@ class AwkwardTables:
         return self._random.choice(EDGE_TIMES) if self._random.random() < 0.2 else some_time
 
     def _customer(self) -> dict:
+        other_phones = (f"555-02{number}" for number in range(10, 30))
         return {
             "c_name": self._one_of("Ann & Kin", "Žofie"),
             "c_address": self._one_of("", " ", "1 Élm Row", " 1 élm row ", "1 elm row", *map(str, range(30))),
-            "c_phone": self._one_of("n/a", "555-010", "(555) 0100", "555 01 00", *(f"555-02{n}" for n in range(10, 30))),
+            "c_phone": self._one_of("n/a", "555-010", "(555) 0100", "555 01 00", *other_phones),
             "c_nationkey": self._key(range(6)),
             "c_acctbal": self._amount(),
             "c_mktsegment": self._one_of("RETAIL", "RETAIL", "retail", " RETAIL", ""),

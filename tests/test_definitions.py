@@ -1,25 +1,15 @@
 """Every job that has a SQL definition returns what that SQL does, and every job copes with empty tables."""
 
-import inspect
-import uuid
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-from importlib.resources import files
+from concurrent.futures import Future
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
 
-from cratebook.definitions import sql_definition
-from cratebook.jobs import JOBS
 from tests.support.compare import assert_matches_sql
+from tests.support.jobs import DEFINITIONS, LAKE_JOBS, run_job
 from tests.support.lakes import write_lake
+from tests.support.parallel import start_selected
 
-PACKAGES = {name: job.__module__.split(".")[1] for name, job in JOBS.items()}
-DEFINITIONS = {
-    name: sql_definition(package, name)
-    for name, package in PACKAGES.items()
-    if files("cratebook").joinpath(package, "sql", f"{name}.sql").is_file()
-} | {"stream_orders_report": sql_definition("marts", "orders_report")}
 ROWS_WITHOUT_INPUT = {
     "report_batch": 5,
     "raw_column_profile": 60,
@@ -31,23 +21,14 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-def run_job(name: str, spark: SparkSession, lake: str) -> DataFrame:
-    publishes = "schema" in inspect.signature(JOBS[name]).parameters
-    return JOBS[name](spark, lake, **({"schema": f"mart_{uuid.uuid4().hex}"} if publishes else {}))
-
-
 @pytest.fixture(scope="module")
 def results(request, spark, shuffling, lake, tmp_path_factory) -> Iterator[dict[str, Future]]:
-    """The work of this module's selected tests, run side by side because small jobs mostly wait on planning."""
     empty_lake = write_lake(tmp_path_factory.mktemp("empty"), {})
     work = {
         test_job_matches_its_sql: lambda job: assert_matches_sql(run_job(job, shuffling, lake), DEFINITIONS[job], lake),
         test_job_runs_on_empty_tables: lambda job: run_job(job, spark, empty_lake).collect(),
     }
-    pool = ThreadPoolExecutor(6)
-    selected = [test for test in request.session.items if test.function in work]
-    yield {test.name: pool.submit(work[test.function], test.callspec.params["job"]) for test in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from start_selected(request, work)
 
 
 @pytest.mark.parametrize("job", DEFINITIONS)
@@ -55,6 +36,6 @@ def test_job_matches_its_sql(job, results, request):
     results[request.node.name].result()
 
 
-@pytest.mark.parametrize("job", [name for name in JOBS if name != "load_order_deliveries"])
+@pytest.mark.parametrize("job", LAKE_JOBS)
 def test_job_runs_on_empty_tables(job, results, request):
     assert len(results[request.node.name].result()) == ROWS_WITHOUT_INPUT.get(job, 0)

@@ -18,6 +18,7 @@ from tests.support.compare import assert_rows, fetch, rows_of
 from tests.support.lakes import records, sample_lake, write_lake
 
 CUTOFF = date(2024, 1, 1)
+WAS_RETURNED = "if(l_returnflag IN ('A', 'R', 'N'), l_returnflag = 'R', NULL)"
 PURCHASES = """SELECT DISTINCT o_custkey, l_partkey FROM current_lines JOIN current_orders ON o_orderkey = l_orderkey
     WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL AND o_orderdate {} DATE '2024-01-01'"""
 
@@ -49,7 +50,7 @@ def test_delivery_days_are_much_closer_than_the_training_median(spark, sample):
     "job, label, scored_from, least_area, calibration",
     [
         (late_delivery_model, "l_receiptdate > l_commitdate", "o_orderdate", 0.72, 0.06),
-        (return_risk_model, "if(l_returnflag IN ('A', 'R', 'N'), l_returnflag = 'R', NULL)", "l_receiptdate", 0.68, 0.03),
+        (return_risk_model, WAS_RETURNED, "l_receiptdate", 0.68, 0.03),
     ],
     ids=["late", "returned"],
 )
@@ -128,7 +129,10 @@ def test_recommendations_beat_the_best_sellers(spark, sample):
     history, future = (brute_force.sets_by_first(fetch(sample, PURCHASES.format(side))) for side in ("<", ">="))
     buyers = Counter(product for products in history.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
-    baseline = {key: [p for p in best_sellers[: len(owned) + 10] if p not in owned][:10] for key, owned in history.items()}
+    baseline = {
+        customer: [product for product in best_sellers[: len(owned) + 10] if product not in owned][:10]
+        for customer, owned in history.items()
+    }
     recommended = brute_force.sets_by_first(rows_of(part_recommendations(spark, sample), "o_custkey", "l_partkey"))
 
     def hits(lists: dict) -> int:
@@ -160,7 +164,8 @@ def test_the_forecast_continues_a_seasonal_trend_without_seeing_the_future(spark
         ],
     }
     forecast = monthly_orders_forecast(spark, write_lake(tmp_path, tables)).where("forecast_orders > 0")
-    assert_rows(forecast.select("n_nationkey", "o_month", "forecast_orders"), [(0, "2024-07", 4.0), (0, "2024-11", 8.0)])
+    expected = [(0, "2024-07", 4.0), (0, "2024-11", 8.0)]
+    assert_rows(forecast.select("n_nationkey", "o_month", "forecast_orders"), expected)
 
 
 def test_orders_are_unusual_for_their_own_customer(spark, tmp_path):
