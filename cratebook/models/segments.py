@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratebook.functions.money import money_total
+from cratebook.parallel import run_each
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import ORDERS
 from cratebook.workspace import materialize
@@ -46,7 +47,7 @@ def assign_clusters(traits: DataFrame, clusters: int) -> DataFrame:
     # Equal customers become one weighted point, so a crowd of them cannot take several starting centres.
     points = materialize(scaled.groupBy("features").count())
     kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    runs = [kmeans.setSeed(seed).fit(points) for seed in range(RESTARTS)]
+    runs = run_each(traits.sparkSession, lambda seed: kmeans.fit(points, {kmeans.seed: seed}), range(RESTARTS))
     best = min(runs, key=lambda run: (-len(run.clusterCenters()), run.summary.trainingCost))
     return best.transform(scaled).select(*traits.columns, "cluster")
 

@@ -7,12 +7,15 @@ from cratebook.operators.joins import lookup
 from cratebook.operators.unions import union_all
 from cratebook.workspace import materialize
 
-# Along a chain of equal providers, ties by key settle one per pass. Past this many passes, ties go by hash.
-PASSES_WITH_TIES_BY_KEY = 12
+# Following the greedy rule to the letter takes hundreds of passes in a dense network, and one per provider
+# along a chain. After this many, a large majority of votes is enough and chains are entered at many points.
+STRICT_PASSES = 12
+MAJORITY = 0.8
+PASSES_PER_HALVING = 3
 
 
 def small_cover(pairs: DataFrame, provider: str, item: str) -> DataFrame:
-    """Assign each ``item`` of the distinct, stored ``pairs`` to a ``provider`` from a small cover.
+    """Assign each ``item`` of the distinct, stored ``pairs`` to an integer ``provider`` from a small cover.
 
     No kept provider is needless: each has an item that no other kept one has. ``choices`` is the
     number of providers that the item had.
@@ -26,22 +29,36 @@ def small_cover(pairs: DataFrame, provider: str, item: str) -> DataFrame:
 def _greedy_cover(offers: DataFrame) -> DataFrame:
     """The providers that the greedy rule takes: always the one with the most uncovered items.
 
-    A provider that is the best choice for every one of its uncovered items would be taken before any
-    rival, so each pass takes all such providers at once.
+    Each uncovered item votes for its best provider. One that gets the votes of all its items would be
+    taken before any rival, so each pass takes all such providers at once.
     """
+    lowest, highest = offers.agg(F.min("provider"), F.max("provider")).fillna(0).first()
     taken = []
     while not taken or not offers.isEmpty():
-        tie = "0" if len(taken) < PASSES_WITH_TIES_BY_KEY else f"xxhash64({len(taken)}, provider)"
+        tie, quorum = _election_rules(len(taken), key_span=highest - lowest)
         gains = offers.groupBy("provider").agg(F.count("*").alias("gain"))
         favourite = F.expr(f"min(struct(-gain, {tie}, provider, gain)) AS favourite")
         votes = lookup(offers, gains, "provider").groupBy("item").agg(favourite)
-        unanimous = votes.groupBy("favourite.provider", "favourite.gain").count().where("count = gain")
-        taken.append(materialize(unanimous.select("provider")))
+        elected = votes.groupBy("favourite.provider", "favourite.gain").count().where(f"count >= gain * {quorum}")
+        taken.append(materialize(elected.select("provider")))
         covered = lookup(offers, taken[-1], "provider", "left_semi").select("item")
         offers = materialize(lookup(offers, covered, "item", "left_anti"))
     return union_all(taken)
 
 
+def _election_rules(passes: int, key_span: int) -> tuple[str, float]:
+    """What breaks ties ahead of the key, and the share of its items' votes that a provider needs.
+
+    After the strict passes, the key order starts afresh in every block of keys. The blocks shrink slowly,
+    so most of a chain is still taken in key order, without gaps that would cost further providers.
+    """
+    if passes < STRICT_PASSES:
+        return "0", 1
+    halvings = 2 + (passes - STRICT_PASSES) // PASSES_PER_HALVING
+    block = max(key_span >> halvings, 1)
+    return f"pmod(provider, {block}), xxhash64(provider)", MAJORITY
+
+
 def _without_needless(offers: DataFrame, kept: DataFrame) -> DataFrame:
     """Each item goes to its kept provider of highest standing, until none without an item of its own is left.
 

@@ -42,8 +42,11 @@ def summarise_parts(offers: DataFrame, parts: DataFrame, suppliers: DataFrame, n
 def _weighted_amounts(offers: DataFrame, parts: DataFrame, suppliers: DataFrame, nations: DataFrame) -> DataFrame:
     """Per group, each list price and supply cost with the number of combined rows that carry it."""
     supplier_rows = suppliers.groupBy("s_suppkey", "s_nationkey").count()
-    placed = with_nation(lookup(offers, supplier_rows, {"ps_suppkey": "s_suppkey"}), "s_nationkey", nations).selectExpr(
-        "ps_partkey", "n_name", "ps_supplycost", "coalesce(count, 1) AS offer_rows"
+    # Equal offers are merged before they meet a product that has been of many kinds. Both branches share this shuffle.
+    placed = (
+        with_nation(lookup(offers, supplier_rows, {"ps_suppkey": "s_suppkey"}), "s_nationkey", nations)
+        .groupBy("ps_partkey", "n_name", "ps_supplycost")
+        .agg(F.expr("sum(coalesce(count, 1)) AS offer_rows"))
     )
     kinds = parts.groupBy("p_partkey", *KIND).count()
     costs = lookup(placed, kinds, {"ps_partkey": "p_partkey"}).selectExpr(

@@ -11,7 +11,7 @@ from cratebook.analytics.networks import (
     supply_network_components,
     trade_network_rank,
 )
-from cratebook.operators import components
+from cratebook.operators import components, cover
 from cratebook.sources.tables import PARTSUPP
 from tests.support import brute_force
 from tests.support.compare import assert_rows, fetch, rows_of
@@ -62,6 +62,14 @@ def test_consolidation_keeps_no_needless_supplier_and_no_more_than_greedy(spark,
     assert len(kept) <= brute_force.greedy_cover_size(products_of)
 
 
+def test_a_long_band_of_equal_providers_is_covered_almost_as_well_as_by_greedy(spark, monkeypatch):
+    monkeypatch.setattr(cover, "STRICT_PASSES", 0)
+    band = spark.range(600).selectExpr("id AS provider", "explode(sequence(id, id + 5)) AS item")
+    kept = {provider for (provider,) in rows_of(cover.small_cover(band, "provider", "item"), "provider")}
+    assert {provider + step for provider in kept for step in range(6)} == set(range(605))
+    assert len(kept) <= 1.2 * brute_force.greedy_cover_size(brute_force.sets_by_first(rows_of(band)))
+
+
 def test_a_long_chain_contracts_in_few_passes(spark, monkeypatch):
     length, seeds = 1000, []
     merge_targets = components._merge_targets
