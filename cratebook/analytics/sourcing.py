@@ -1,20 +1,17 @@
-"""What goods cost, who supplies them and how far their stock reaches. Each line and offer counts once."""
+"""What goods cost and who supplies them. Each line and offer counts once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratebook.functions.money import cents, from_cents, money_sum, money_total, net_amount, wide_cents
 from cratebook.operators.joins import lookup
-from cratebook.operators.ordered import running_sum, sliced_window, top_per_group
+from cratebook.operators.ordered import top_per_group
 from cratebook.operators.versions import value_on_day
 from cratebook.sources.dimensions import supplier_nations
 from cratebook.sources.raw import RawLayer
-from cratebook.sources.tables import LINEITEM, ORDERS, PART, PARTSUPP
+from cratebook.sources.tables import BY_OFFER, LINEITEM, PART, PARTSUPP
 from cratebook.workspace import materialize
 
-BY_OFFER = {"l_partkey": "ps_partkey", "l_suppkey": "ps_suppkey"}
-OLDEST_ORDER_FIRST = ("is_undated", "o_orderdate", *LINEITEM.key)
-
 
 def margin_by_supplier_nation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Compute yearly margin by supplier nation, costing each line at the offer in force when it shipped.
@@ -97,54 +94,3 @@ def supplier_concentration(spark: SparkSession, raw_dir: str) -> DataFrame:
             (F.sum(value * value) / (total * total)).alias("concentration"),
         )
     )
-
-
-def stock_cover(spark: SparkSession, raw_dir: str, period_days: int = 90, short_below_days: int = 30) -> DataFrame:
-    """Estimate how many days each product's stock lasts at its shipping rate of the last ``period_days``."""
-    raw = RawLayer(spark, raw_dir)
-    lines = materialize(raw.current(LINEITEM, "l_partkey", "l_shipdate", "l_quantity").drop(*LINEITEM.key))
-    period_start = lines.agg(F.date_sub(F.max("l_shipdate"), period_days - 1)).scalar()
-    demand = (
-        lines.where((F.col("l_shipdate") >= period_start) & (F.col("l_quantity") > 0))
-        .groupBy(F.col("l_partkey").alias("p_partkey"))
-        .agg(F.sum(wide_cents("l_quantity")).alias("hundredths"))
-    )
-    stock = (
-        raw.current(PARTSUPP, "ps_availqty")
-        .where("ps_availqty > 0")
-        .groupBy(F.col("ps_partkey").alias("p_partkey"))
-        .agg(F.sum("ps_availqty").alias("available"))
-    )
-    products = raw.current(PART).join(stock, "p_partkey", "left").join(demand, "p_partkey", "left").fillna(0)
-    stock_days, shipped = F.col("available").cast("decimal(20,0)") * (100 * period_days), F.col("hundredths")
-    return products.select(
-        "p_partkey",
-        "available",
-        from_cents(shipped).alias(f"shipped_{period_days}_days"),
-        F.try_divide(stock_days.cast("double"), shipped).alias("cover_days"),
-        (stock_days < shipped * short_below_days).alias("runs_short"),
-    )
-
-
-def open_lines(raw: RawLayer, *order_columns: str) -> DataFrame:
-    """The lines that wait to be shipped, with their order's date and ``order_columns``."""
-    is_open = F.expr("l_shipdate IS NULL AND l_receiptdate IS NULL AND l_quantity > 0")
-    waiting = raw.current(LINEITEM, *BY_OFFER, "l_quantity", is_open=is_open).where("is_open").drop("is_open")
-    orders = raw.current(ORDERS, "o_orderdate", *order_columns)
-    return lookup(waiting, orders, {"l_orderkey": "o_orderkey"}).withColumn("is_undated", F.isnull("o_orderdate"))
-
-
-def open_demand_allocation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Hand each offer's stock to its unshipped lines, oldest order first, and show what remains short."""
-    raw = RawLayer(spark, raw_dir)
-    wanted = cents("l_quantity")
-    queued = sliced_window(open_lines(raw), [*BY_OFFER], OLDEST_ORDER_FIRST, asked=running_sum(wanted))
-    stock_left = F.coalesce(F.col("ps_availqty").cast("bigint"), F.lit(0)) * 100 - (F.col("asked") - wanted)
-    allocated = F.greatest(F.least(wanted, stock_left), F.lit(0))
-    return lookup(queued, raw.current(PARTSUPP, "ps_availqty"), BY_OFFER).select(
-        *LINEITEM.key,
-        *BY_OFFER,
-        "l_quantity",
-        from_cents(allocated).alias("allocated"),
-        from_cents(wanted - allocated).alias("shortfall"),
-    )

@@ -4,12 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cratebook.analytics import customers, logistics, networks, products, sales, samples, sourcing
+from cratebook.analytics import customers, inventory, logistics, networks, pricing, products, sales, samples, sourcing
 from cratebook.ingest import changes, compaction, deliveries, history, price_lists, smoke
 from cratebook.marts import batch, refresh, reports, restatement, scorecard, wide
 from cratebook.models import anomalies, forecast, outcomes, recommendations, segments, sourcing_plan
 from cratebook.plans import drilldowns
-from cratebook.quality import keys, lines, profile, reconciliation
+from cratebook.quality import keys, lines, profile, reconciliation, volumes
 from cratebook.streaming import change_feed, customer_feed, line_feed, order_feed
 
 Job = Callable[..., DataFrame]
@@ -45,6 +45,7 @@ JOBS: dict[str, Job] = {
         reconciliation.order_line_reconciliation,
         reconciliation.orders_mart_reconciliation,
         reconciliation.late_arrival_profile,
+        volumes.load_volume_audit,
         sales.orders_report_point_in_time,
         sales.orders_geography_rollup,
         sales.orders_monthly_trend,
@@ -67,8 +68,11 @@ JOBS: dict[str, Job] = {
         sourcing.margin_by_supplier_nation,
         sourcing.cheapest_offer_per_part,
         sourcing.supplier_concentration,
-        sourcing.stock_cover,
-        sourcing.open_demand_allocation,
+        pricing.revenue_bridge,
+        pricing.supply_cost_index,
+        inventory.stock_cover,
+        inventory.reorder_points,
+        inventory.open_demand_allocation,
         networks.supply_network_components,
         networks.supplier_outage_reach,
         networks.trade_network_rank,

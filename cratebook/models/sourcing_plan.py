@@ -14,7 +14,7 @@ No offer gives more than its stock, and nothing is short while its product has s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratebook.analytics.sourcing import OLDEST_ORDER_FIRST, open_lines
+from cratebook.analytics.inventory import OLDEST_ORDER_FIRST, open_lines
 from cratebook.functions.money import cents, from_cents
 from cratebook.operators.joins import lookup
 from cratebook.operators.ordered import following, previous, running_sum, sliced_window

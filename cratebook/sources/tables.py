@@ -91,6 +91,8 @@ OFFER_RECORDS = RawTable(
     schema="st_recordkey bigint, st_file string, st_text string, st_loaded_at timestamp_ntz",
 )
 
+# The columns by which a line names its offer.
+BY_OFFER = {"l_partkey": "ps_partkey", "l_suppkey": "ps_suppkey"}
 # The report inputs that grow with the business and can hold several versions of a key.
 VERSIONED_TABLES = (LINEITEM, ORDERS, CUSTOMER, SUPPLIER, PART, PARTSUPP)
 ALL_TABLES = (*VERSIONED_TABLES, NATION, REGION, ORDER_CHANGES, OFFER_RECORDS)

@@ -1,8 +1,11 @@
+from datetime import date, datetime
+
 from pyspark.sql.types import StructType
 
 from cratebook.quality.lines import lineitems_quarantine, unit_price_outliers
 from cratebook.quality.profile import heavy_values, profile_columns, raw_column_profile
 from cratebook.quality.reconciliation import order_line_reconciliation
+from cratebook.quality.volumes import load_volume_audit
 from cratebook.sources.tables import LINEITEM, ORDERS, VERSIONED_TABLES
 from tests.support.compare import assert_rows, fetch, is_close_count, rows_of
 from tests.support.lakes import records, write_lake
@@ -65,3 +68,12 @@ def test_a_header_may_be_off_by_exactly_one_cent(spark, tmp_path):
     }
     findings = order_line_reconciliation(spark, write_lake(tmp_path, tables)).select("orderkey", "finding")
     assert_rows(findings, [(0, "no_header"), (1, "ok"), (2, "total"), (3, "status")])
+
+
+def test_missing_partial_and_doubled_loads_and_a_stopped_feed_are_found(spark, tmp_path):
+    loads = enumerate([100, 104, 97, 0, 101, 30, 99, 200, 120], start=1)
+    orders = [{"o_orderkey": key, "o_loaded_at": datetime(2024, 1, day)} for day, rows in loads for key in range(rows)]
+    lake = write_lake(tmp_path, {ORDERS: orders, LINEITEM: [{"l_linenumber": 1, "l_loaded_at": datetime(2024, 1, 10)}]})
+    findings = load_volume_audit(spark, lake).where("finding != 'ok'").select("load_day", "finding")
+    expected = {4: "missing", 6: "low", 8: "high", 10: "missing"}
+    assert_rows(findings, [(date(2024, 1, day), finding) for day, finding in expected.items()])
