@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 import typing
 from collections.abc import Sequence
@@ -52,20 +53,23 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     job = JOBS[name]
     try:
         if stores_own_output(job):
-            job(spark, raw_dir, out_dir, **options).show()
+            result = job(spark, raw_dir, out_dir, **options)
         elif out_dir:
-            replace_folder(job(spark, raw_dir, **options), files.join(out_dir, name)).show()
+            result = replace_folder(job(spark, raw_dir, **options), files.join(out_dir, name))
         else:
-            job(spark, raw_dir, **options).show()
+            result = job(spark, raw_dir, **options)
     except BatchFailedError as failure:
         print(failure, file=sys.stderr)
         return 1
+    result.show()
     return 0
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Master, catalog and object-store settings all come from the Spark configuration."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cratebook").setLevel(logging.INFO)
     with SparkSession.builder.appName(f"cratebook {arguments.job}").getOrCreate() as spark:
         try:
             return run(spark, arguments)

@@ -1,5 +1,7 @@
 """The median as the reports define it: an actual value, the lower of the two middle ones."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,9 @@ def counted_median(rows: DataFrame, rate: str) -> Column:
     median in a plain hash aggregate, which for many small groups is twice as fast as a sketch per
     group. A column with more than ``MAX_COUNTERS`` values gets the :func:`sketched_median`.
     """
-    found = rows.select(rate).dropna().distinct().take(MAX_COUNTERS + 1)
-    if not 0 < len(found) <= MAX_COUNTERS:
+    values = sorted(float(row[0]) for row in rows.select(rate).dropna().distinct().take(MAX_COUNTERS + 1))
+    if not (0 < len(values) <= MAX_COUNTERS and all(map(math.isfinite, values))):
         return sketched_median(rate)
-    steps = (
-        f"WHEN count_if(`{rate}` <= {value!r}D) * 2 >= greatest(count(`{rate}`), 1) THEN {value!r}D"
-        for value in sorted(float(row[0]) for row in found)
-    )
+    half = f"greatest(count(`{rate}`), 1) / 2"
+    steps = (f"WHEN count_if(`{rate}` <= {value!r}D) >= {half} THEN {value!r}D" for value in values)
     return F.expr(f"CASE {' '.join(steps)} END")

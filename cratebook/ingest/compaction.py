@@ -29,7 +29,8 @@ def compact_lines(lines: DataFrame) -> DataFrame:
 def lineitems_compaction(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one current row per line in ``lineitems_current``, by ship month, and return its main columns.
 
-    Rows without an order key go to ``lineitems_keyless``.
+    Rows without an order key go to ``lineitems_keyless``. Name the stored table in the setting
+    ``spark.cratebook.compactedLines``, and later jobs skip their largest shuffle.
     """
     out_dir = output_dir(spark, out_dir)
     lines = RawLayer(spark, raw_dir).read(LINEITEM)

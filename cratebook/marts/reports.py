@@ -1,5 +1,6 @@
 """The five report jobs. Each writes a sorted Parquet folder and publishes it as a typed table."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import CUSTOMER, LINEITEM, NATION, ORDERS, PART, PARTSUPP, REGION, SUPPLIER, RawTable
 from cratebook.workspace import output_dir
 
+logger = logging.getLogger(__name__)
+
 MAX_FILES = 4
 
 
@@ -57,7 +60,9 @@ class Mart:
     ) -> DataFrame:
         """Replace the report's folder, then recreate its table and return it. A failure changes neither."""
         replace_folder(self.in_file_order(self.report(raw), max_files), self.folder(out_dir))
-        return self.declare(raw.spark, out_dir, schema)
+        table = self.declare(raw.spark, out_dir, schema)
+        logger.info("published %s.%s from %s", schema, self.name, self.folder(out_dir))
+        return table
 
     def declare(self, spark: SparkSession, out_dir: str, schema: str = MART_SCHEMA) -> DataFrame:
         """Recreate the table over a folder that is already written, and return it."""

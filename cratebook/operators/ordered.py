@@ -94,23 +94,28 @@ def sliced_window(rows: DataFrame, group: Sequence[str], order: Sequence[str], *
     in_slice, in_group = Frames(piece, order), Frames(group, ["_slice"])
     carried = {name: f"_carried_{name}" for name in measures}
 
-    summaries = sliced.groupBy(*piece).agg(
+    pieces = _on_slice_borders(sliced, group).groupBy(*piece)
+    summaries = pieces.agg(
         *(measure.slice_summary(in_slice).alias(carried[name]) for name, measure in measures.items())
     )
-    carries = summaries.select(
-        *piece,
-        F.count("*").over(in_group.whole).alias("_slices"),
-        *(
-            measure.across_slices(F.col(carried[name]), in_group).alias(carried[name])
-            for name, measure in measures.items()
-        ),
+    carries = summaries.withColumns(
+        {carried[name]: measure.across_slices(F.col(carried[name]), in_group) for name, measure in measures.items()}
     )
-    # Only a slice's first and last group can reach beyond it: at most two rows per shuffle partition.
-    crossing = F.broadcast(carries.where("_slices > 1").drop("_slices"))
-
     windowed = sliced.withColumns({name: measure.within_slice(in_slice) for name, measure in measures.items()})
-    corrected = {name: measure.combine(F.col(name), F.col(carried[name])) for name, measure in measures.items()}
-    return lookup(windowed, crossing, piece, null_safe=True).withColumns(corrected).drop("_slice", *carried.values())
+    return (
+        lookup(windowed, F.broadcast(carries), piece, null_safe=True)  # at most two rows per slice
+        .withColumns({name: measure.combine(F.col(name), F.col(carried[name])) for name, measure in measures.items()})
+        .drop("_slice", *carried.values())
+    )
+
+
+def _on_slice_borders(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The rows of each slice's first and last group. No other group can reach beyond its slice."""
+    if not group:
+        return sliced
+    ends = F.array(F.min(F.struct(*group)), F.max(F.struct(*group)))
+    borders = sliced.groupBy("_slice").agg(F.inline(ends))
+    return lookup(sliced, F.broadcast(borders), [*group, "_slice"], "left_semi", null_safe=True)  # two rows per slice
 
 
 def top_per_group(

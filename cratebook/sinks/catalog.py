@@ -30,10 +30,6 @@ class ExternalTable:
     def read(self) -> DataFrame:
         return self._spark.table(self._name)
 
-    def location(self) -> str:
-        details = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self._name}")
-        return details.where("col_name = 'Location'").first().data_type
-
     def recreate(self, folder: str, columns: StructType, partition_by: str | None = None) -> None:
         """Declare the table anew over ``folder``."""
         declared = ", ".join(f"{_identifier(column.name)} {column.dataType.simpleString()}" for column in columns)

@@ -10,9 +10,11 @@ from cratebook import files
 from cratebook.functions.dates import moment
 from cratebook.operators.versions import latest
 from cratebook.parallel import run_each
-from cratebook.sources.tables import RawTable
+from cratebook.sources.tables import LINEITEM, RawTable
 
 TABLE_PLACEHOLDER = "{table}"
+# Set this to the folder that ``lineitems_compaction`` wrote, and jobs take their current lines from there.
+COMPACTED_LINES_SETTING = "spark.cratebook.compactedLines"
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -62,7 +64,11 @@ class RawLayer:
         """The key, ``columns`` and ``derived`` values of each key's latest-loaded row.
 
         Rows without a key are left out. Values are derived before the shuffle, so a flag or a number
-        of days can travel in place of the text or dates that it comes from.
+        of days can travel in place of the text or dates that it comes from. Compacted lines, if the
+        session names them, need no shuffle at all.
         """
+        if table == LINEITEM and not self.loaded_before:
+            if compacted := self.spark.conf.get(COMPACTED_LINES_SETTING, None):
+                return read_parquet(self.spark, compacted).withColumns(derived).select(*table.key, *columns, *derived)
         keyed = self.read(table).where(" AND ".join(f"{name} IS NOT NULL" for name in table.key))
         return latest(keyed.withColumns(derived), table.key, table.loaded_at, [*columns, *derived])

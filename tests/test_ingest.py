@@ -4,6 +4,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql.types import StructType
 
+from cratebook.analytics.logistics import nation_trade_flows
 from cratebook.files import Files
 from cratebook.ingest.changes import CHANGED_BY, CurrentOrders, orders_change_merge
 from cratebook.ingest.compaction import lineitems_compaction
@@ -12,11 +13,12 @@ from cratebook.ingest.history import customer_history
 from cratebook.ingest.price_lists import offers_stage_load
 from cratebook.ingest.smoke import sample_copy
 from cratebook.sinks.buckets import KEYS_PER_RUN
-from cratebook.sources.raw import RawLayer
+from cratebook.sources.raw import COMPACTED_LINES_SETTING, RawLayer
 from cratebook.sources.tables import CUSTOMER, LINEITEM, OFFER_RECORDS, ORDER_CHANGES, ORDERS, PARTSUPP
 from tests.support.compare import assert_matches_sql, assert_rows, fetch, rows_of
 from tests.support.jobs import DEFINITIONS
 from tests.support.lakes import DEFAULT_LOAD_TIME, records, write_lake
+from tests.support.session import executed_plan
 from tests.support.stored import data_files, is_ascending
 
 
@@ -104,6 +106,14 @@ def test_compaction_stores_whole_lines_sorted_within_ship_months(spark, awkward_
     assert all(is_ascending([path], *LINEITEM.key) for path in files)
 
 
+def test_compacted_lines_give_the_same_results_without_a_shuffle(spark, awkward_lake, out_dir):
+    lineitems_compaction(spark, awkward_lake, out_dir)
+    session = spark.newSession()
+    session.conf.set(COMPACTED_LINES_SETTING, f"{out_dir}/lineitems_current")
+    assert "Exchange" not in executed_plan(RawLayer(session, awkward_lake).current(LINEITEM, "l_quantity"))
+    assert_matches_sql(nation_trade_flows(session, awkward_lake), DEFINITIONS["nation_trade_flows"], awkward_lake)
+
+
 def test_history_starts_a_period_only_when_nation_or_segment_change(spark, tmp_path, out_dir):
     days = [datetime(2024, 1, day) for day in range(1, 6)]
     exports = [(1, 0, None, 5.0), (1, 0, None, 6.0), (1, 0, "TRADE", 6.0), (1, 0, None, 6.0), (1, 0, None, 7.0)]
