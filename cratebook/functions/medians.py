@@ -18,6 +18,12 @@ def sketched_median(value: Column | str) -> Column:
     return F.percentile_approx(value, 0.5, SKETCH_ACCURACY)
 
 
+def amount_statistics(amount: str, name: str) -> list[Column]:
+    """The four figures that the reports give of an amount. The one called ``mean_`` is its median."""
+    statistics = {"avg": F.avg, "mean": sketched_median, "min": F.min, "max": F.max}
+    return [statistic(amount).alias(f"{prefix}_{name}") for prefix, statistic in statistics.items()]
+
+
 def counted_median(rows: DataFrame, rate: str) -> Column:
     """The median of a column that usually takes few values, such as a discount, for groups of ``rows``.
 

@@ -1,6 +1,6 @@
 """Stacking frames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,3 +9,12 @@ from pyspark.sql import DataFrame
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack ``frames`` by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def stack_distinct(rows: DataFrame, group: Sequence[str], key: str, values: Sequence[str]) -> DataFrame:
+    """Each group's distinct ``key`` in rows of its own, stacked on the ``values`` of all its rows.
+
+    A plain count of ``key`` is then a distinct count. Beside a true distinct count, Spark would build
+    and shuffle a median's sketch for every key, and merge them one by one.
+    """
+    return union_all([rows.select(*group, key).distinct(), rows.select(*group, *values)])

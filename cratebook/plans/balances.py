@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.functions.medians import sketched_median
-from cratebook.operators.unions import union_all
+from cratebook.functions.medians import amount_statistics
+from cratebook.operators.unions import stack_distinct
 from cratebook.sources.dimensions import with_geography
 
 
@@ -23,14 +23,7 @@ def summarise_suppliers(suppliers: DataFrame, nations: DataFrame, regions: DataF
 
 
 def _summarise_accounts(accounts: DataFrame, group: list[str], key: str, balance: str, count_name: str) -> DataFrame:
-    """Balances cover every row, copies and earlier versions too. ``mean_acctbal`` is a median.
-
-    The distinct keys are stacked on the balances and counted plainly. Beside a distinct count, Spark
-    would build and shuffle a median sketch for every account.
-    """
-    keys_and_balances = union_all([accounts.select(*group, key).distinct(), accounts.select(*group, balance)])
-    statistics = {"avg": F.avg, "mean": sketched_median, "min": F.min, "max": F.max}
-    return keys_and_balances.groupBy(*(F.col(name).alias(name.upper()) for name in group)).agg(
-        F.count(key).alias(count_name),
-        *(statistic(balance).alias(f"{name}_acctbal") for name, statistic in statistics.items()),
-    )
+    """Balances cover every row, copies and earlier versions too. ``mean_acctbal`` is a median."""
+    names = (F.col(name).alias(name.upper()) for name in group)
+    groups = stack_distinct(accounts, group, key, [balance]).groupBy(*names)
+    return groups.agg(F.count(key).alias(count_name), *amount_statistics(balance, "acctbal"))

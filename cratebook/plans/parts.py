@@ -1,21 +1,23 @@
 """The parts report: offered products by supplier nation, product type and container.
 
-An offer row counts once for every row of its product and every row of its supplier. With hot keys
-that product of row counts is far larger than the input, so it is never built: repeated rows become
-weights, and offer costs and list prices are weighed separately.
+An offer row counts once for every row of its product and every row of its supplier. While no key has
+many rows, these combined rows are simply joined. Otherwise they could far outnumber the input, so
+they are never built: repeated rows become weights.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratebook.functions.medians import amount_statistics
 from cratebook.operators.joins import lookup
 from cratebook.operators.quantiles import weighted_runs, with_cumulative_counts
-from cratebook.operators.unions import union_all
+from cratebook.operators.unions import stack_distinct, union_all
 from cratebook.sources.dimensions import with_nation
 
 KIND = ("p_type", "p_container")
 GROUP = ("n_name", *KIND)
-AMOUNTS = ("retailprice", "supplycost")
+AMOUNTS = {"retailprice": "p_retailprice", "supplycost": "ps_supplycost"}
+MAX_JOINED_ROWS_PER_KEY = 8
 
 
 def summarise_parts(offers: DataFrame, parts: DataFrame, suppliers: DataFrame, nations: DataFrame) -> DataFrame:
@@ -23,7 +25,22 @@ def summarise_parts(offers: DataFrame, parts: DataFrame, suppliers: DataFrame, n
 
     Offers without a known product, supplier or nation stay, under nulls. The ``mean_`` columns are medians.
     """
-    amounts = _weighted_amounts(offers, parts, suppliers, nations)
+    keys = union_all([parts.select("p_partkey"), suppliers.select("s_suppkey")])
+    often_repeated = keys.groupBy(*keys.columns).count().where(F.col("count") > MAX_JOINED_ROWS_PER_KEY)
+    summarise = _by_joining if often_repeated.isEmpty() else _by_weighing
+    report = summarise(offers, parts, with_nation(suppliers, "s_nationkey", nations))
+    return report.withColumnsRenamed({name: name.upper() for name in GROUP})
+
+
+def _by_joining(offers: DataFrame, parts: DataFrame, suppliers: DataFrame) -> DataFrame:
+    placed = lookup(offers, suppliers, {"ps_suppkey": "s_suppkey"})
+    combined = lookup(placed, parts.withColumn("product", F.col("p_partkey")), {"ps_partkey": "p_partkey"})
+    groups = stack_distinct(combined, GROUP, "product", ["p_size", *AMOUNTS.values()]).groupBy(*GROUP)
+    statistics = (figure for name, column in AMOUNTS.items() for figure in amount_statistics(column, name))
+    return groups.agg(F.count("product").alias("parts_count"), F.sum("p_size").alias("size"), *statistics)
+
+
+def _by_weighing(offers: DataFrame, parts: DataFrame, suppliers: DataFrame) -> DataFrame:
     figures = ["coalesce(sum(products), 0) AS parts_count", "sum(size) AS size"]
     for amount in AMOUNTS:
         own = f"amount = '{amount}'"
@@ -33,18 +50,19 @@ def summarise_parts(offers: DataFrame, parts: DataFrame, suppliers: DataFrame, n
             f"min(least) FILTER (WHERE {own}) AS min_{amount}",
             f"max(greatest) FILTER (WHERE {own}) AS max_{amount}",
         ]
-    runs = weighted_runs(amounts, [*GROUP, "amount"], totals=["products", "size"])
+    runs = weighted_runs(_weighted_amounts(offers, parts, suppliers), [*GROUP, "amount"], totals=["products", "size"])
     # One shuffle by the report's group serves both the window and the aggregate.
     runs = with_cumulative_counts(runs.repartition(*GROUP), [*GROUP, "amount"], "least")
-    return runs.groupBy(*(F.col(name).alias(name.upper()) for name in GROUP)).agg(*map(F.expr, figures))
+    return runs.groupBy(*GROUP).agg(*map(F.expr, figures))
+
 
+def _weighted_amounts(offers: DataFrame, parts: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Per group, each list price and supply cost with the number of combined rows that carry it.
 
-def _weighted_amounts(offers: DataFrame, parts: DataFrame, suppliers: DataFrame, nations: DataFrame) -> DataFrame:
-    """Per group, each list price and supply cost with the number of combined rows that carry it."""
-    supplier_rows = suppliers.groupBy("s_suppkey", "s_nationkey").count()
-    # Equal offers are merged before they meet a product that has been of many kinds. Both branches share this shuffle.
+    Costs and prices are weighed apart, so a product's many costs never meet its many prices.
+    """
     placed = (
-        with_nation(lookup(offers, supplier_rows, {"ps_suppkey": "s_suppkey"}), "s_nationkey", nations)
+        lookup(offers, suppliers.groupBy("s_suppkey", "n_name").count(), {"ps_suppkey": "s_suppkey"})
         .groupBy("ps_partkey", "n_name", "ps_supplycost")
         .agg(F.expr("sum(coalesce(count, 1)) AS offer_rows"))
     )

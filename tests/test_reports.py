@@ -128,6 +128,14 @@ def test_the_median_is_the_same_from_counters_and_from_a_sketch(spark, rates, is
     assert ("percentile_approx" in executed_plan(medians)) == is_sketched
 
 
+@pytest.mark.parametrize("joined_rows_per_key", [0, 1000], ids=["weighing", "joining"])
+def test_both_plans_of_the_parts_report_give_its_definition(shuffling, lake, monkeypatch, joined_rows_per_key):
+    monkeypatch.setattr("cratebook.plans.parts.MAX_JOINED_ROWS_PER_KEY", joined_rows_per_key)
+    report = PARTS_MART.report(RawLayer(shuffling, lake))
+    assert_matches_sql(report, DEFINITIONS["parts_report"], lake)
+    assert ("percentile_approx" in executed_plan(report)) == bool(joined_rows_per_key)
+
+
 def test_keys_repeated_in_three_tables_are_weighed_and_never_multiplied_out(spark):
     offer_rows, part_rows, supplier_rows = 1_500_000, 100_000, 10_000
     offers = spark.range(offer_rows).selectExpr("1L AS ps_partkey", "1L AS ps_suppkey", "id / 100 AS ps_supplycost")
