@@ -79,7 +79,8 @@ def approx_line_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     ranks = {"min_value": least_value, **tail, "max_value": percentile(100)}
     quantiles = exact_quantiles(values, ["level", "p_type"], "l_extendedprice", ranks)
     # The total gets its row even if there is no value.
-    return quantiles.join(spark.sql("SELECT 'total' AS level"), "level", "full").fillna(0, ["value_count"])
+    total = spark.tvf.explode(F.lit(["total"])).toDF("level")
+    return quantiles.join(total, "level", "full").fillna(0, ["value_count"])
 
 
 def parts_bought_together(spark: SparkSession, raw_dir: str, min_baskets: int = 5) -> DataFrame:

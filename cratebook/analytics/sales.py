@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratebook.functions.codes import clean_code, count_code
-from cratebook.functions.dates import month_key, month_start
+from cratebook.functions.dates import month_key, month_start, months_apart
 from cratebook.functions.money import from_cents, money_sum, wide_cents
 from cratebook.operators.joins import lookup
 from cratebook.operators.ordered import top_per_group
@@ -101,10 +101,12 @@ def orders_monthly_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
     timeline = Window.partitionBy("n_name").orderBy("month")
     this_year = Window.partitionBy("n_name", F.year("month")).orderBy("month")
-    until_next = F.coalesce(F.add_months(F.lead("month").over(timeline), -1), "month")
+    # Months are counted rather than listed by ``sequence``, which slips where daylight saving skips a midnight.
+    quiet_months = F.coalesce(months_apart(F.lead("month").over(timeline), "month") - 1, F.lit(0))
     gapless = (
-        monthly.withColumn("covered", F.sequence("month", until_next, F.expr("INTERVAL 1 MONTH")))
-        .select("n_name", "orders_count", "cents", F.posexplode("covered").alias("gap", "month"))
+        monthly.withColumn("quiet_months", quiet_months)
+        .withColumn("gap", F.expr("explode(sequence(0, quiet_months))"))
+        .withColumn("month", F.add_months("month", "gap"))
         .withColumns({name: F.expr(f"if(gap = 0, coalesce({name}, 0), 0)") for name in ("orders_count", "cents")})
     )
     return gapless.select(

@@ -8,7 +8,7 @@ JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeC
 
 
 def local_session(scratch: Path) -> SparkSession:
-    """A session in a zone with daylight saving, which no result may depend on."""
+    """A session that refuses Cartesian products, in a zone with daylight saving that no result may depend on."""
     settings = {
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-XX:+IgnoreUnrecognizedVMOptions {JVM_OPTIONS}",
@@ -19,7 +19,9 @@ def local_session(scratch: Path) -> SparkSession:
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.master("local[*]").appName("cratebook tests").config(map=settings).getOrCreate()

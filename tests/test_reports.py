@@ -138,12 +138,14 @@ def test_both_plans_of_the_parts_report_give_its_definition(shuffling, lake, mon
 
 def test_keys_repeated_in_three_tables_are_weighed_and_never_multiplied_out(spark):
     offer_rows, part_rows, supplier_rows = 1_500_000, 100_000, 10_000
-    offers = spark.range(offer_rows).selectExpr("1L AS ps_partkey", "1L AS ps_suppkey", "id / 100 AS ps_supplycost")
+    # All keys are 0, computed so that Spark cannot fold the joins away.
+    key, cents = "id div 1000000000", "id / 100"
+    offers = spark.range(offer_rows).selectExpr(key, key, cents).toDF("ps_partkey", "ps_suppkey", "ps_supplycost")
     parts = spark.range(part_rows).selectExpr(
-        "1L AS p_partkey", "'CAST' AS p_type", "'BOX' AS p_container", "2 AS p_size", "id / 100 AS p_retailprice"
+        f"{key} AS p_partkey", "'CAST' AS p_type", "'BOX' AS p_container", "2 AS p_size", f"{cents} AS p_retailprice"
     )
-    suppliers = spark.range(supplier_rows).selectExpr("1L AS s_suppkey", "0L AS s_nationkey")
-    nations = spark.sql("SELECT 0L AS n_nationkey, 'ALBY' AS n_name")
+    suppliers = spark.range(supplier_rows).selectExpr(f"{key} AS s_suppkey", f"{key} AS s_nationkey")
+    nations = spark.range(1).selectExpr("id AS n_nationkey", "string(id) AS n_name")
 
     [row] = summarise_parts(offers, parts, suppliers, nations).collect()
     assert (row.parts_count, row.size) == (1, 2 * offer_rows * part_rows * supplier_rows)
