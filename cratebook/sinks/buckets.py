@@ -10,13 +10,20 @@ from cratebook.files import Files
 from cratebook.sinks.folders import finish_replacing_partitions, replace_folder, replace_partitions
 
 BUCKET = "key_bucket"
-BUCKETS = 256
-KEYS_PER_RUN = 1 << 24
+# A bucket spans 65,536 keys near zero, and 3% of the key's size far from it. All bigints fit in under 2,000.
+NARROWEST_BUCKET = 1 << 16
+BUCKETS_PER_E_FOLD = 32
 
 
 def key_bucket(key: str) -> Column:
-    """The bucket of an integer key. Neighbouring keys share one, so recent keys touch few buckets."""
-    return F.expr(f"cast(pmod(coalesce(`{key}`, 0) div {KEYS_PER_RUN}, {BUCKETS}) AS int)")
+    """The bucket of an integer key: a range of neighbouring keys, so recent keys touch few buckets.
+
+    Ranges widen with the key. Where keys count up, a bucket thus holds a small share of a table of any
+    size, and no layout has to be chosen or stored.
+    """
+    number = f"double(coalesce(`{key}`, 0))"
+    e_folds = f"signum({number}) * log1p(abs({number}) / {NARROWEST_BUCKET * BUCKETS_PER_E_FOLD})"
+    return F.expr(f"int(floor({e_folds} * {BUCKETS_PER_E_FOLD}))")
 
 
 class BucketedTable:
@@ -45,7 +52,7 @@ class BucketedTable:
         """
         finish_replacing_partitions(self._spark, self.folder)
         bucket = key_bucket(self._key)
-        touched = updates.agg(F.collect_set(bucket)).first()[0]  # at most BUCKETS numbers
+        touched = updates.agg(F.collect_set(bucket)).first()[0]  # under 2,000 numbers
         if touched:
             stored = self._buckets().where(F.col(BUCKET).isin(touched)).drop(BUCKET)
             replace_partitions(combine(stored, updates).withColumn(BUCKET, bucket), self.folder, BUCKET, [self._key])

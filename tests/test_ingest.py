@@ -12,7 +12,7 @@ from cratebook.ingest.deliveries import MissingColumnError, load_order_deliverie
 from cratebook.ingest.history import customer_history
 from cratebook.ingest.price_lists import offers_stage_load
 from cratebook.ingest.smoke import sample_copy
-from cratebook.sinks.buckets import KEYS_PER_RUN
+from cratebook.sinks.buckets import NARROWEST_BUCKET
 from cratebook.sources.raw import COMPACTED_LINES_SETTING, RawLayer
 from cratebook.sources.tables import CUSTOMER, LINEITEM, OFFER_RECORDS, ORDER_CHANGES, ORDERS, PARTSUPP
 from tests.support.compare import assert_matches_sql, assert_rows, fetch, rows_of
@@ -78,7 +78,7 @@ def test_changes_can_be_merged_in_parts_out_of_order_and_twice(spark, awkward_la
 
 @pytest.mark.parametrize("moves_before_stop", [1, 2, 3])
 def test_a_merge_that_stopped_between_two_moves_can_be_rerun(spark, tmp_path, out_dir, monkeypatch, moves_before_stop):
-    keys = [1, 2, KEYS_PER_RUN + 1, KEYS_PER_RUN + 2]
+    keys = [1, 2, 4 * NARROWEST_BUCKET, 4 * NARROWEST_BUCKET + 1]
     changes = records("ch_seq ch_op ch_orderkey ch_totalprice", (1, "U", keys[0], 2.0), (2, "D", keys[2], None))
     tables = {ORDERS: records("o_orderkey o_totalprice", *((key, 1.0) for key in keys)), ORDER_CHANGES: changes}
     lake, move, moves = write_lake(tmp_path / "lake", tables), Files.move, []

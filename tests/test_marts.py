@@ -12,7 +12,7 @@ from cratebook.marts.refresh import lineitems_report_upsert, orders_report_incre
 from cratebook.marts.reports import MARTS, SUPPLIERS_MART, lineitems_report, suppliers_report
 from cratebook.marts.restatement import orders_mart_restatement
 from cratebook.marts.wide import order_lines_wide
-from cratebook.sinks.buckets import KEYS_PER_RUN
+from cratebook.sinks.buckets import NARROWEST_BUCKET
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import LINEITEM, ORDERS, PARTSUPP
 from tests.support.compare import assert_matches_sql, assert_rows, fetch, rows_of
@@ -112,7 +112,7 @@ def test_a_refresh_rewrites_only_touched_months_and_can_be_repeated(spark, tmp_p
 
 
 def test_an_upsert_rewrites_only_touched_buckets_and_can_be_repeated(spark, tmp_path, out_dir, schema):
-    distant = 3 * KEYS_PER_RUN
+    distant = 4 * NARROWEST_BUCKET
     lake = write_lake(tmp_path / "lake", {LINEITEM: records("l_orderkey l_linenumber", (1, 1), (2, 1), (distant, 1))})
     lineitems_report_upsert(spark, lake, out_dir, schema)
     untouched = data_files(out_dir, "lineitems_by_order", "key_bucket=3")

@@ -5,10 +5,11 @@ import pytest
 
 from cratebook.files import Files
 from cratebook.sinks.batches import BatchLog, UpsertTable
+from cratebook.sinks.buckets import key_bucket
 from cratebook.sinks.catalog import ExternalTable
 from cratebook.sinks.folders import COMMIT_MARKER, REPLACED, STAGED, replace_folder
 from cratebook.workspace import CHECKPOINT_SETTING, discard_scratch, materialize, shared_dir
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 
 
 def test_a_folder_can_be_replaced_by_rows_read_from_it_and_its_old_content_is_kept(spark, tmp_path):
@@ -40,6 +41,14 @@ def test_a_table_can_lie_in_a_folder_with_spaces_and_quotes(spark, tmp_path, sch
         assert table.read().count() == rows
 
 
+@pytest.mark.parametrize("highest_key", [10**7, 10**12, 2**63 - 1])
+def test_keys_that_count_up_fill_small_buckets_at_any_size(spark, highest_key):
+    keys = spark.range(100_000).selectExpr(f"id * {highest_key // 100_000} AS key")
+    sizes = [count for _, count in rows_of(keys.groupBy(key_bucket("key")).count())]
+    assert len(sizes) < 1000
+    assert max(sizes) / sum(sizes) < 0.04
+
+
 def test_a_replayed_batch_is_stored_once_and_an_unfinished_one_not_at_all(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id bigint")
     log.append(0, spark.range(1))
