@@ -22,7 +22,11 @@ SKETCH_PRECISION = 15
 
 
 def customer_order_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Give every customer's order count, spend, open value, recency and longest pause, orders or not."""
+    """Give every customer's order count, spend, open value, recency and longest pause, orders or not.
+
+    ``open_value`` covers open and partly finished orders. ``days_idle`` counts from the customer's last
+    order to the last order of all, so it does not depend on the day of the run.
+    """
     raw = RawLayer(spark, raw_dir)
     open_price = F.when(F.col("o_orderstatus").isin(*OPEN_STATUSES), F.col("o_totalprice"))
     day_before = F.lag("day").over(Window.partitionBy("c_custkey").orderBy("day"))
@@ -53,7 +57,11 @@ def customer_order_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def customer_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Follow each first-order cohort of customers month by month to see how many keep ordering."""
+    """Follow each first-order cohort of customers month by month to see how many keep ordering.
+
+    A cohort is the customers whose first dated order fell in one month. ``retention`` is the share of
+    them that ordered ``months_since`` months later; months without any order get no row.
+    """
     active = (
         RawLayer(spark, raw_dir)
         .current(ORDERS, "o_custkey", "o_orderdate", "o_totalprice")
@@ -77,7 +85,10 @@ def customer_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def customer_balance_ranks(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Rank customers by ascending balance, overall and within their segment, and band them into deciles."""
+    """Rank customers by ascending balance, overall and within their segment, and band them into deciles.
+
+    Equal balances share their rank and decile. Customers without a balance are left out.
+    """
     customers = RawLayer(spark, raw_dir).current(CUSTOMER, "c_mktsegment", "c_acctbal")
     customers = materialize(customers.where("c_acctbal IS NOT NULL"))
 
@@ -94,7 +105,11 @@ def customer_balance_ranks(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def customer_account_groups(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Group accounts that share a phone or an address, directly or through others, so counts can mean firms."""
+    """Group accounts that share a phone or an address, directly or through others, so counts can mean firms.
+
+    Phones match by their digits, if there are enough to be more than a placeholder. Addresses match
+    whatever their case and padding. A group is named after its smallest key.
+    """
     digits = F.regexp_replace("c_phone", "[^0-9]", "")
     address = F.lower(F.trim("c_address"))
     contacts = F.array(
@@ -102,7 +117,8 @@ def customer_account_groups(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.when(address != "", F.concat(F.lit("address:"), address)),
     )
     accounts = RawLayer(spark, raw_dir).current(CUSTOMER, "c_phone", "c_address")
-    groups = linked_groups(accounts.select("c_custkey", F.explode(contacts).alias("contact")), "c_custkey", "contact")
+    memberships = materialize(accounts.select("c_custkey", F.explode(contacts).alias("contact")))
+    groups = linked_groups(memberships, "c_custkey", "contact")
     return with_group_totals(groups, ["group_id"], group_size=F.count("*"))
 
 

@@ -31,7 +31,10 @@ def _recent_shipments(raw: RawLayer, period_days: int, *columns: str) -> DataFra
 
 
 def stock_cover(spark: SparkSession, raw_dir: str, period_days: int = 90, short_below_days: int = 30) -> DataFrame:
-    """Estimate how many days each product's stock lasts at its shipping rate of the last ``period_days``."""
+    """Estimate how many days each product's stock lasts at its shipping rate of the last ``period_days``.
+
+    A product ``runs_short`` below ``short_below_days``. One that has not shipped has no ``cover_days``.
+    """
     raw = RawLayer(spark, raw_dir)
     shipments, stock = _recent_shipments(raw, period_days), _available_stock(raw)
     demand = shipments.groupBy("p_partkey").agg(F.sum(wide_cents("l_quantity")).alias("hundredths"))
@@ -94,7 +97,11 @@ def open_lines(raw: RawLayer, *order_columns: str) -> DataFrame:
 
 
 def open_demand_allocation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Hand each offer's stock to its unshipped lines, oldest order first, and show what remains short."""
+    """Hand each offer's stock to its unshipped lines, oldest order first, and show what remains short.
+
+    A line can be filled in part. Lines of undated or unknown orders queue last, and a line without an
+    offer gets nothing.
+    """
     raw = RawLayer(spark, raw_dir)
     wanted = cents("l_quantity")
     queued = sliced_window(open_lines(raw), [*BY_OFFER], OLDEST_ORDER_FIRST, asked=running_sum(wanted))

@@ -16,7 +16,11 @@ from cratebook.workspace import materialize
 
 
 def order_fulfilment_by_priority(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Show by month and priority how many orders arrived in full and on time, and how long they took."""
+    """Show by month and priority how many orders arrived in full and on time, and how long they took.
+
+    An order is complete once it has lines and all are received, and on time if none came after its
+    promised date. It took the days from the order date to its last receipt.
+    """
     raw = RawLayer(spark, raw_dir)
     completed = (
         raw.current(LINEITEM, "l_receiptdate", "l_commitdate")
@@ -42,7 +46,10 @@ def order_fulfilment_by_priority(spark: SparkSession, raw_dir: str) -> DataFrame
 
 
 def nation_trade_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Measure yearly shipped value and delivery time between supplier nations and customer nations."""
+    """Measure yearly shipped value and delivery time between supplier nations and customer nations.
+
+    Shipped lines stay under a null nation where a supplier, order, customer or nation is unknown.
+    """
     raw = RawLayer(spark, raw_dir)
     lines = raw.current(LINEITEM, "l_suppkey", ship_year=F.year("l_shipdate"), net=net_amount(), days=delivery_days())
     # An order has one customer, so each of these rows is one distinct order of its flow.
@@ -70,7 +77,11 @@ def nation_trade_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def supplier_delivery_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Score every supplier on volume, delivery time, punctuality and returns, beside its nation's punctuality."""
+    """Score every supplier on volume, delivery time, punctuality and returns, beside its nation's punctuality.
+
+    Rates are shares of the received lines, for punctuality only of those with a promised date. A supplier
+    without such lines has null rates.
+    """
     raw = RawLayer(spark, raw_dir)
     lines = raw.current(
         LINEITEM,
@@ -103,7 +114,11 @@ def supplier_delivery_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def delivery_days_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Give exact delivery-time percentiles by ship mode and year, as a basis for promised dates."""
+    """Give exact delivery-time percentiles by ship mode and year, as a basis for promised dates.
+
+    Spellings of a mode are unified. Lines that are not received, or were received before they shipped,
+    are left out.
+    """
     group = ["ship_mode", "ship_year"]
     histogram = (
         RawLayer(spark, raw_dir)

@@ -19,7 +19,11 @@ def _offer_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def supply_network_components(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Split the supply base into separate networks of suppliers connected through shared products."""
+    """Split the supply base into separate networks of suppliers connected through shared products.
+
+    Demand can move within a network but never out of it. A network is named after its smallest supplier
+    key.
+    """
     offers = _offer_pairs(spark, raw_dir)
     members = linked_groups(offers, "ps_suppkey", "ps_partkey").withColumnRenamed("group_id", "network_id")
     # All suppliers of a product are in one network, so it is enough to count it under one of them.
@@ -50,7 +54,10 @@ def supplier_outage_reach(spark: SparkSession, raw_dir: str, supplier: int | Non
 
 
 def trade_network_rank(spark: SparkSession, raw_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Rank suppliers and customers by PageRank in the network of who buys from whom, weighted by lines."""
+    """Rank suppliers and customers by PageRank in the network of who buys from whom, weighted by lines.
+
+    A party ranks high if it trades much with parties that rank high. All scores add up to 1.
+    """
     raw = RawLayer(spark, raw_dir)
     lines, orders = raw.current(LINEITEM, "l_suppkey").dropna(), raw.current(ORDERS, "o_custkey").dropna()
     links = lookup(lines, orders, {"l_orderkey": "o_orderkey"}, "inner").groupBy("o_custkey", "l_suppkey").count()
@@ -62,7 +69,10 @@ def trade_network_rank(spark: SparkSession, raw_dir: str, iterations: int = 20,
 
 
 def supplier_consolidation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Choose a small set of suppliers that still offers every product, and assign each product to one of them."""
+    """Choose a small set of suppliers that still offers every product, and assign each product to one of them.
+
+    Every kept supplier offers some product that no other kept one does. Stock and cost play no part.
+    """
     return small_cover(_offer_pairs(spark, raw_dir), "ps_suppkey", "ps_partkey").selectExpr(
         "ps_partkey", "choices AS offer_count", "ps_suppkey AS kept_suppkey"
     )

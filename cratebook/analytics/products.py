@@ -19,7 +19,10 @@ CLASS_B_PERCENT = 95
 
 
 def returns_by_type_container(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Show which product types and containers come back most often, and what the returns are worth."""
+    """Show which product types and containers come back most often, and what the returns are worth.
+
+    Only received lines count. A return is worth the line's price after discount.
+    """
     raw = RawLayer(spark, raw_dir)
     per_product = (
         raw.current(LINEITEM, "l_partkey", "l_receiptdate", refund=F.when(is_returned(), net_amount()))
@@ -45,7 +48,10 @@ def returns_by_type_container(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def parts_abc_classes(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Class all sold products as A, B or C by their cumulative share of ordered value."""
+    """Class all sold products as A, B or C by their cumulative share of ordered value.
+
+    From the best seller down, class A reaches 80% of the value before discount and class B 95%.
+    """
     value = F.col("cents")
     products = (
         RawLayer(spark, raw_dir)
@@ -69,7 +75,11 @@ def parts_abc_classes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def approx_line_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Give the median and tail of line values per product type and over all lines, copies included."""
+    """Give the median and tail of line values per product type and over all lines, copies included.
+
+    The figures are in fact exact. Sketches fine enough for the tail would all have to be merged in one
+    task for the total, whereas a second pass over the values is spread evenly.
+    """
     raw = RawLayer(spark, raw_dir)
     lines = raw.read(LINEITEM).where("l_extendedprice IS NOT NULL")
     typed = lookup(lines, raw.current(PART, "p_type"), {"l_partkey": "p_partkey"}).select("p_type", "l_extendedprice")
@@ -84,7 +94,11 @@ def approx_line_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def parts_bought_together(spark: SparkSession, raw_dir: str, min_baskets: int = 5) -> DataFrame:
-    """Find the pairs of products that share at least ``min_baskets`` orders, with confidence and lift."""
+    """Find the pairs of products that share at least ``min_baskets`` orders, with confidence and lift.
+
+    ``confidence`` is the share of the first product's orders that hold the second too. ``lift`` tells how
+    much more often that is than if the two were ordered independently.
+    """
     baskets = Baskets(RawLayer(spark, raw_dir).read(LINEITEM), "l_orderkey", "l_partkey", min_baskets)
     confidence = F.col("support") / F.col("support_a")
     return baskets.frequent_pairs().select(
@@ -99,7 +113,10 @@ def parts_bought_together(spark: SparkSession, raw_dir: str, min_baskets: int =
 
 
 def frequent_part_kits(spark: SparkSession, raw_dir: str, min_baskets: int = 15) -> DataFrame:
-    """Find the sets of three or more products that share at least ``min_baskets`` orders, to sell as kits."""
+    """Find the sets of three or more products that share at least ``min_baskets`` orders, to sell as kits.
+
+    A set is listed even if a larger one qualifies too. Orders of any size count, each product once.
+    """
     baskets = Baskets(RawLayer(spark, raw_dir).read(LINEITEM), "l_orderkey", "l_partkey", min_baskets)
     return baskets.larger_frequent_sets().select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("partkeys"),

@@ -56,7 +56,10 @@ def orders_report_point_in_time(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def orders_geography_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Total orders, distinct buyers and revenue by region, nation and year, with subtotals at every level."""
+    """Total orders, distinct buyers and revenue by region, nation and year, with subtotals at every level.
+
+    ``level`` tells a subtotal's nulls from those of an unknown region, nation or year.
+    """
     raw = RawLayer(spark, raw_dir)
     # A customer lies in one nation, so counting it in its first year only makes buyers add up above years.
     yearly = (
@@ -121,7 +124,10 @@ def orders_monthly_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def top_customers_per_nation(spark: SparkSession, raw_dir: str, top: int = 10) -> DataFrame:
-    """Rank the ``top`` known customers by order value in each nation and year, with their share of it."""
+    """Rank the ``top`` known customers by order value in each nation and year, with their share of it.
+
+    Orders without a date or price are left out. Ties go to the smaller customer key.
+    """
     raw = RawLayer(spark, raw_dir)
     yearly = (
         raw.current(ORDERS, "o_custkey", "o_orderdate", "o_totalprice")

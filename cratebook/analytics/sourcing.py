@@ -48,7 +48,11 @@ def margin_by_supplier_nation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def cheapest_offer_per_part(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Pick each product's cheapest known supplier with stock, showing the runner-up cost and the margin."""
+    """Pick each product's cheapest known supplier with stock, showing the runner-up cost and the margin.
+
+    Every product gets a row, so ``usable_offers`` shows those with one source or none. Ties go to the
+    smaller supplier key.
+    """
     raw = RawLayer(spark, raw_dir)
     offers = raw.current(PARTSUPP, "ps_availqty", "ps_supplycost").where("ps_availqty > 0").dropna()
     usable = materialize(
@@ -77,7 +81,10 @@ def cheapest_offer_per_part(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def supplier_concentration(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Measure how much each product type depends on few suppliers: top share and sum of squared shares."""
+    """Measure how much each product type depends on few suppliers: top share and sum of squared shares.
+
+    Shares are of ordered value before discount. A ``concentration`` of 1 means a single supplier.
+    """
     raw = RawLayer(spark, raw_dir)
     lines = raw.current(LINEITEM, *BY_OFFER, "l_extendedprice").where("l_suppkey IS NOT NULL AND l_extendedprice > 0")
     value, total = from_cents("cents"), from_cents(F.sum("cents"))

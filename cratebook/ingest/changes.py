@@ -61,7 +61,11 @@ def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def orders_change_merge(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge logged inserts, updates and deletes into ``orders_current``, which starts from the raw orders."""
+    """Merge logged inserts, updates and deletes into ``orders_current``, which starts from the raw orders.
+
+    An order's change with the highest log position decides, whatever its timestamps. Returns the
+    remaining orders.
+    """
     raw = RawLayer(spark, raw_dir)
     orders = CurrentOrders(spark, files.join(output_dir(spark, out_dir), "orders_current"))
     if not orders.exists():

@@ -27,7 +27,11 @@ def validity_periods(rows: DataFrame, key: Sequence[str], loaded_at: str, tracke
 
 
 def customer_history(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the periods of each customer's nation and segment as ``customer_history``."""
+    """Store the periods of each customer's nation and segment as ``customer_history``.
+
+    A change in any other column starts no period. A customer's periods have no gaps, and the last is
+    open.
+    """
     customers = RawLayer(spark, raw_dir).read(CUSTOMER)
     periods = validity_periods(customers, CUSTOMER.key, CUSTOMER.loaded_at, ["c_nationkey", "c_mktsegment"])
     return replace_folder(periods, files.join(output_dir(spark, out_dir), "customer_history"))

@@ -33,6 +33,9 @@ def score_nations(spark: SparkSession, schema: str = MART_SCHEMA) -> DataFrame:
 def nation_scorecard(
     spark: SparkSession, raw_dir: str, out_dir: str | None = None, schema: str = MART_SCHEMA
 ) -> DataFrame:
-    """Publish the orders, customers, suppliers and parts marts and combine them into one row per nation."""
+    """Publish the orders, customers, suppliers and parts marts and combine them into one row per nation.
+
+    Figures are sums over the marts' groups, so repeated rows count as they do there.
+    """
     run_batch(RawLayer(spark, raw_dir), output_dir(spark, out_dir), tuple(COUNTS), schema=schema)
     return score_nations(spark, schema)

@@ -92,7 +92,12 @@ def score_orders(orders: DataFrame) -> DataFrame:
 
 
 def order_anomaly_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Score every order against its customer's habits and rank them for review, the most unusual first."""
+    """Score every order against its customer's habits and rank them for review, the most unusual first.
+
+    The score is the order's distance from the norm in standard deviations, over its total, lines,
+    quantity, top discount and the gap between header and lines. ``reason`` names the trait that is
+    furthest off.
+    """
     scored = score_orders(materialize(order_traits(RawLayer(spark, raw_dir))))
     queue = scored.withColumn("descending", -F.col("anomaly_score"))
     return sliced_window(queue, [], ["descending", "o_orderkey"], review_rank=position()).drop("descending")

@@ -53,6 +53,9 @@ def assign_clusters(traits: DataFrame, clusters: int) -> DataFrame:
 
 
 def customer_behaviour_clusters(spark: SparkSession, raw_dir: str, clusters: int = 5) -> DataFrame:
-    """Learn customer segments from how recently, how often and how much customers order."""
+    """Learn customer segments from how recently, how often and how much customers order.
+
+    Which number a segment gets is arbitrary; its members' traits tell what it stands for.
+    """
     orders = RawLayer(spark, raw_dir).current(ORDERS, "o_custkey", "o_orderdate", "o_totalprice")
     return assign_clusters(customer_traits(orders), clusters)

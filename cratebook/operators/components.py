@@ -15,7 +15,8 @@ from cratebook.workspace import materialize
 def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
     """Give each ``member`` the ``group_id`` of all that it reaches through shared values of ``link``.
 
-    The id is the group's smallest member. A null link joins nothing. The result is materialized.
+    The id is the group's smallest member. A null link joins nothing. ``memberships`` is read several
+    times, so materialize it if it is costly. The result is materialized.
     """
     pairs = memberships.select(F.col(member).alias("node"), F.col(link).alias("link"))
     # A star around one member connects a link's members as well as all their pairs would.

@@ -37,7 +37,10 @@ def _counts(**aggregates: str) -> list[Column]:
 
 
 def join_key_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Show per foreign key how many rows find no parent and how many are multiplied by repeated parents."""
+    """Show per foreign key how many rows find no parent and how many are multiplied by repeated parents.
+
+    Every row counts on both sides. ``joined_rows`` is the number of rows that a left join would give.
+    """
     rows = RawLayer(spark, raw_dir).read_all((*VERSIONED_TABLES, NATION, REGION))
     # Both ends of all links are counted per key in one shuffle; no row is ever joined.
     ends = [
@@ -83,6 +86,9 @@ def audit_repeats(rows: DataFrame, table: RawTable) -> DataFrame:
 
 
 def repeated_key_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Count the exact copies and superseded versions in each raw table, since both inflate the reports."""
+    """Count the exact copies and superseded versions in each raw table, since both inflate the reports.
+
+    A table's rows are its keyless rows, plus one per key, plus its copies, plus its superseded versions.
+    """
     tables = RawLayer(spark, raw_dir).read_all(VERSIONED_TABLES)
     return union_all(audit_repeats(rows, table) for table, rows in tables.items())

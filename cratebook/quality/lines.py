@@ -34,7 +34,11 @@ def validate_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def lineitems_quarantine(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the raw lines into ``lineitems_clean`` and ``lineitems_quarantine``, and list the latter."""
+    """Split the raw lines into ``lineitems_clean`` and ``lineitems_quarantine``, and list the latter.
+
+    Every row goes to exactly one of the two. A line is quarantined for an unknown order, a quantity or
+    price that is not positive, a rate outside 0 to 1, a receipt before shipping, or a stray return flag.
+    """
     raw, out_dir = RawLayer(spark, raw_dir), output_dir(spark, out_dir)
     validated = validate_lines(raw.read(LINEITEM), raw.read(ORDERS))
     passing, failing = validated.where("is_valid").drop("reasons"), validated.where("NOT is_valid")
@@ -51,7 +55,11 @@ def _unit_cents() -> Column:
 
 
 def unit_price_outliers(spark: SparkSession, raw_dir: str, factor: int = 3, min_lines: int = 5) -> DataFrame:
-    """Find lines whose unit price is over ``factor`` times off the median of a product with ``min_lines``."""
+    """Find lines whose unit price is over ``factor`` times off the median of a product with ``min_lines``.
+
+    Such lines mostly have a slipped decimal point. Only current lines with a positive price and quantity
+    count.
+    """
     priced = materialize(RawLayer(spark, raw_dir).current(LINEITEM, "l_partkey", unit=_unit_cents()).dropna())
     medians = exact_quantiles(priced, ["l_partkey"], "unit", {"median": percentile(50)})
     unit, median = F.col("unit"), F.col("median")

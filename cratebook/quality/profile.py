@@ -94,7 +94,11 @@ def raw_column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def code_value_census(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """List every spelling of the codes that reports group or count by, with its share and first day."""
+    """List every spelling of the codes that reports group or count by, with its share and first day.
+
+    The reports compare codes exactly, so a ``clean_value`` with several ``spellings`` splits their
+    groups.
+    """
     codes = union_all(
         rows.unpivot(F.to_date(table.loaded_at).alias("day"), CODE_COLUMNS[table], "column_name", "raw_value")
         for table, rows in RawLayer(spark, raw_dir).read_all(CODE_COLUMNS).items()
@@ -111,7 +115,10 @@ def code_value_census(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def exact_amount_medians(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Give the exact quartiles and both medians of every money and rate column, for audits."""
+    """Give the exact quartiles and both medians of every money and rate column, for audits.
+
+    Each figure is an actual value at an exact rank among all rows, copies and earlier versions too.
+    """
     amounts = union_all(
         rows.unpivot([], AMOUNT_COLUMNS[table], "column_name", "amount")
         for table, rows in RawLayer(spark, raw_dir).read_all(AMOUNT_COLUMNS).items()
@@ -147,6 +154,9 @@ def heavy_values(columns: Mapping[str, DataFrame], one_in: int) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, raw_dir: str, one_in: int = 200) -> DataFrame:
-    """Find the suppliers, products and customers that hold at least one in ``one_in`` lines, offers or orders."""
+    """Find the suppliers, products and customers that hold at least one in ``one_in`` lines, offers or orders.
+
+    These are the keys that would overload one task of a plain join. Their counts are exact.
+    """
     tables = RawLayer(spark, raw_dir).read_all(JOIN_KEY_COLUMNS)
     return heavy_values({name: rows for table, rows in tables.items() for name in JOIN_KEY_COLUMNS[table]}, one_in)

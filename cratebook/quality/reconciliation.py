@@ -18,7 +18,11 @@ MILLIONTHS_PER_CENT = 10_000
 
 
 def order_line_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Check each order's header total, to within a cent, and its status against its lines."""
+    """Check each order's header total, to within a cent, and its status against its lines.
+
+    The ``finding`` is the first that applies of no_header, no_lines, unpriced, total and status, or else
+    ok. Lines imply status F if all are finished, O if none is, and otherwise P.
+    """
     raw = RawLayer(spark, raw_dir)
     lines = raw.current(LINEITEM, "l_extendedprice", "l_discount", "l_tax", is_finished=F.col("l_linestatus") == "F")
     charge = wide_cents("l_extendedprice") * (100 - wide_cents("l_discount")) * (100 + wide_cents("l_tax"))
@@ -81,7 +85,10 @@ def orders_mart_reconciliation(
 
 
 def late_arrival_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Measure per order month how many days orders take to first reach the lake."""
+    """Measure per order month how many days orders take to first reach the lake.
+
+    This tells how long after a month's end its report can be taken as final.
+    """
     first_rows = (
         RawLayer(spark, raw_dir)
         .read(ORDERS)

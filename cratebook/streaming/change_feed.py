@@ -30,7 +30,11 @@ def order_states(changes: DataFrame) -> DataFrame:
 
 
 def stream_order_changes(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Follow the change feed and keep each order's latest state and number of status moves."""
+    """Follow the change feed and keep each order's latest state and number of status moves.
+
+    The log position alone orders changes, so a late, older one never revives a deleted order. It can add
+    a status move, which is why an order's earlier changes are recalled.
+    """
     job = StreamJob(spark, raw_dir, out_dir, "stream_order_changes")
     history = job.log(
         "changes", "ch_orderkey bigint, ch_seq bigint, ch_op string, ch_orderstatus string, ch_totalprice double"

@@ -63,7 +63,11 @@ class LineLake:
 
 
 def stream_lineitems_ingest(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append arriving order lines to the lake exactly once, dropping redelivered copies."""
+    """Append arriving order lines to the lake exactly once, dropping redelivered copies.
+
+    Versions with another load time and lines without an order key all stay. Returns the main columns of
+    the stored lines.
+    """
     job = StreamJob(spark, raw_dir, out_dir, "stream_lineitems_ingest")
     lake = LineLake(spark, job.path("lineitems"))
     job.run(job.arrivals(LINEITEM), lambda batch, lines: lake.append_new(lines))
@@ -89,7 +93,11 @@ def order_progress(versions: DataFrame) -> DataFrame:
 
 
 def stream_order_line_progress(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each order's line totals and delivery progress current while lines arrive late, twice or corrected."""
+    """Keep each order's line totals and delivery progress current while lines arrive late, twice or corrected.
+
+    A line's latest-loaded version replaces whatever an earlier one added. Only the orders in a batch are
+    recomputed.
+    """
     job = StreamJob(spark, raw_dir, out_dir, "stream_order_line_progress")
     history = job.log(
         "versions",
