@@ -1,4 +1,4 @@
-"""Quantiles that are actual values, for groups of any size and rows that stand for many."""
+"""Exact quantiles that are actual values, for groups of any size and rows that stand for many."""
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratebook.functions.medians import SKETCH_ACCURACY
 from cratebook.operators.joins import lookup
 from cratebook.workspace import materialize
 
@@ -15,7 +14,6 @@ from cratebook.workspace import materialize
 Rank = Callable[[Column, Column], Column]
 
 BANDS_PER_E_FOLD = 512
-SHARDS_PER_GROUP = 64
 
 
 def percentile(percent: int) -> Rank:
@@ -28,6 +26,11 @@ def least_value(counted: Column, total: Column) -> Column:
     return counted > 0
 
 
+def lower_median(counted: Column, total: Column) -> Column:
+    """Rank ``ceil(n / 2)`` among n values ascending."""
+    return counted * 2 >= total
+
+
 def upper_median(counted: Column, total: Column) -> Column:
     """Rank ``floor(n / 2) + 1`` among n values ascending."""
     return counted * 2 > total
@@ -53,17 +56,21 @@ def values_at(value: str, ranks: Mapping[str, Rank]) -> list[Column]:
     return [F.min(F.when(reached(counted, total), F.col(value))).alias(name) for name, reached in ranks.items()]
 
 
-def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, ranks: Mapping[str, Rank]) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, group: Sequence[str], value: str, ranks: Mapping[str, Rank], times: str | None = None
+) -> DataFrame:
     """Per group that has a non-null ``value``: ``value_count`` and the value at each named rank.
 
+    A row counts once, or as often as its column ``times`` says.
+
     The first pass counts values in bands about 0.2% wide, of which a group has few whatever its size,
     and finds the bands in which the ranks fall. The second pass sorts only the distinct values of
     those. ``rows`` is read twice, so materialize it if it is costly.
     """
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_E_FOLD)
-    banded = rows.where(F.isnotnull(value)).select(*group, value, band.alias("band"))
+    banded = rows.where(F.isnotnull(value)).withColumn("band", band)
     place = [*group, "band"]
-    weight = F.count("*").alias("weight")
+    weight = (F.sum(times) if times else F.count("*")).alias("weight")
 
     bands = with_cumulative_counts(banded.groupBy(*place).agg(weight), group, "band")
     counted, total = F.col("counted"), F.col("value_count")
@@ -79,25 +86,3 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, ranks: Ma
         .groupBy(*group, "value_count")
         .agg(*values_at(value, ranks))
     )
-
-
-def weighted_runs(rows: DataFrame, group: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
-    """Summarise each group's ``value``, which stands for ``weight`` equal values, in one pass.
-
-    A group's distinct values are dealt into shards, and each shard is sorted and cut into at most
-    10,000 runs of similar weight. A run has its ``least`` and ``greatest`` value, their ``weight`` and
-    ``weighted_sum``, and the sums of the ``totals`` columns. As a histogram of ``least``, the runs give
-    quantiles whose rank is off by less than n / 10,000.
-    """
-    sums = [F.expr(f"sum(`{name}`) AS `{name}`") for name in totals]
-    histogram = (
-        rows.groupBy(*group, "value")
-        .agg(F.expr("sum(weight) FILTER (WHERE value IS NOT NULL) AS weight"), *sums)
-        .selectExpr("*", f"pmod(xxhash64(value), {SHARDS_PER_GROUP}) AS shard")
-    )
-    figures = {"least": "min(value)", "greatest": "max(value)", "weighted_sum": "sum(value * weight)"}
-    return (
-        with_cumulative_counts(histogram, [*group, "shard"], "value")
-        .groupBy(*group, "shard", F.expr(f"ceil(double(counted) * {SKETCH_ACCURACY} / value_count) AS run"))
-        .agg(F.expr("sum(weight) AS weight"), *(F.expr(f"{of} AS {name}") for name, of in figures.items()), *sums)
-    )

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from cratebook.functions.medians import amount_statistics
 from cratebook.operators.joins import lookup
-from cratebook.operators.quantiles import weighted_runs, with_cumulative_counts
+from cratebook.operators.quantiles import exact_quantiles, lower_median
 from cratebook.operators.unions import stack_distinct, union_all
 from cratebook.sources.dimensions import with_nation
+from cratebook.workspace import materialize
 
 KIND = ("p_type", "p_container")
 GROUP = ("n_name", *KIND)
@@ -41,19 +42,18 @@ def _by_joining(offers: DataFrame, parts: DataFrame, suppliers: DataFrame) -> Da
 
 
 def _by_weighing(offers: DataFrame, parts: DataFrame, suppliers: DataFrame) -> DataFrame:
+    amounts = materialize(_weighted_amounts(offers, parts, suppliers))
+    medians = exact_quantiles(amounts, [*GROUP, "amount"], "value", {"median": lower_median}, times="weight")
     figures = ["coalesce(sum(products), 0) AS parts_count", "sum(size) AS size"]
     for amount in AMOUNTS:
-        own = f"amount = '{amount}'"
+        own = f"FILTER (WHERE amount = '{amount}')"
         figures += [
-            f"sum(weighted_sum) FILTER (WHERE {own}) / sum(weight) FILTER (WHERE {own}) AS avg_{amount}",
-            f"min(least) FILTER (WHERE {own} AND counted * 2 >= value_count) AS mean_{amount}",
-            f"min(least) FILTER (WHERE {own}) AS min_{amount}",
-            f"max(greatest) FILTER (WHERE {own}) AS max_{amount}",
+            f"sum(value * weight) {own} / sum(nvl2(value, weight, NULL)) {own} AS avg_{amount}",
+            f"max(median) {own} AS mean_{amount}",
+            f"min(value) {own} AS min_{amount}",
+            f"max(value) {own} AS max_{amount}",
         ]
-    runs = weighted_runs(_weighted_amounts(offers, parts, suppliers), [*GROUP, "amount"], totals=["products", "size"])
-    # One shuffle by the report's group serves both the window and the aggregate.
-    runs = with_cumulative_counts(runs.repartition(*GROUP), [*GROUP, "amount"], "least")
-    return runs.groupBy(*GROUP).agg(*map(F.expr, figures))
+    return union_all([amounts, medians]).groupBy(*GROUP).agg(*map(F.expr, figures))
 
 
 def _weighted_amounts(offers: DataFrame, parts: DataFrame, suppliers: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cratebook.functions.money import cents, from_cents
 from cratebook.operators.joins import lookup
-from cratebook.operators.quantiles import exact_quantiles, percentile
+from cratebook.operators.quantiles import exact_quantiles, lower_median
 from cratebook.sinks.folders import replace_folders
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import LINEITEM, ORDERS
@@ -61,7 +61,7 @@ def unit_price_outliers(spark: SparkSession, raw_dir: str, factor: int = 3, min_
     count.
     """
     priced = materialize(RawLayer(spark, raw_dir).current(LINEITEM, "l_partkey", unit=_unit_cents()).dropna())
-    medians = exact_quantiles(priced, ["l_partkey"], "unit", {"median": percentile(50)})
+    medians = exact_quantiles(priced, ["l_partkey"], "unit", {"median": lower_median})
     unit, median = F.col("unit"), F.col("median")
     return (
         lookup(priced, medians.where(F.col("value_count") >= min_lines), "l_partkey", "inner")

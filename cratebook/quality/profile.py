@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from cratebook.functions.codes import clean_code
 from cratebook.operators.joins import lookup, with_group_totals
-from cratebook.operators.quantiles import exact_quantiles, percentile, upper_median
+from cratebook.operators.quantiles import exact_quantiles, lower_median, percentile, upper_median
 from cratebook.operators.unions import union_all
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import CUSTOMER, LINEITEM, ORDERS, PART, PARTSUPP, SUPPLIER, VERSIONED_TABLES
@@ -36,7 +36,7 @@ AMOUNT_COLUMNS = {
 JOIN_KEY_COLUMNS = {LINEITEM: ["l_suppkey", "l_partkey"], ORDERS: ["o_custkey"], PARTSUPP: ["ps_suppkey"]}
 QUARTILES = {
     "lower_quartile": percentile(25),
-    "lower_median": percentile(50),
+    "lower_median": lower_median,
     "upper_median": upper_median,
     "upper_quartile": percentile(75),
 }

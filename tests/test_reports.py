@@ -152,4 +152,4 @@ def test_keys_repeated_in_three_tables_are_weighed_and_never_multiplied_out(spar
     for amount, values in {"supplycost": offer_rows, "retailprice": part_rows}.items():
         assert (row[f"min_{amount}"], row[f"max_{amount}"]) == (0, (values - 1) / 100)
         assert np.isclose(row[f"avg_{amount}"], (values - 1) / 200, rtol=1e-9)
-        assert abs(round(row[f"mean_{amount}"] * 100) + 1 - values / 2) <= values / 10_000
+        assert row[f"mean_{amount}"] == (values // 2 - 1) / 100
