@@ -61,7 +61,8 @@ class Mart:
         """Replace the report's folder, then recreate its table and return it. A failure changes neither."""
         replace_folder(self.in_file_order(self.report(raw), max_files), self.folder(out_dir))
         table = self.declare(raw.spark, out_dir, schema)
-        logger.info("published %s.%s from %s", schema, self.name, self.folder(out_dir))
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("published %s.%s: %d rows in %s", schema, self.name, table.count(), self.folder(out_dir))
         return table
 
     def declare(self, spark: SparkSession, out_dir: str, schema: str = MART_SCHEMA) -> DataFrame:

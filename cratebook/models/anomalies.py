@@ -1,7 +1,7 @@
-"""Ranking orders by how unlike their customer's other orders they are.
+"""Ranking orders by how unlike their customer's usual orders they are.
 
-Each trait of an order is compared with the mean and spread of the customer's other orders. A short
-history says little, so it is blended with the norm of the customer's market segment.
+Each trait of an order is compared with the customer's median and quartiles, which a few wild orders
+cannot distort. A short history says little, so it is blended with the norm of the customer's market segment.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from cratebook.operators.joins import lookup
 from cratebook.operators.ordered import position, sliced_window
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import CUSTOMER, LINEITEM, ORDERS
-from cratebook.workspace import materialize
+from cratebook.workspace import materialize, materialize_all
 
 # All traits are on a log scale. One that an order lacks, such as lines, is null and is not judged.
 TRAITS = {
@@ -27,6 +27,10 @@ TRAITS = {
 PRIOR_ORDERS = 5
 # Differences of about 5% are never remarkable, however uniform the other orders are.
 MIN_SPREAD = 0.05
+# Up to this many orders, a wild one would itself be a quartile. Only those beyond count as history.
+TOO_FEW_ORDERS = 4
+# The quartiles of a normal distribution lie this many standard deviations apart.
+QUARTILE_DISTANCE = 1.349
 
 
 def order_traits(raw: RawLayer) -> DataFrame:
@@ -51,34 +55,33 @@ def order_traits(raw: RawLayer) -> DataFrame:
     )
 
 
-def _moments(orders: DataFrame, key: str, prefix: str) -> DataFrame:
-    sums = (f"struct(count({t}) AS n, sum({t}) AS total, sum({t} * {t}) AS squares) AS {prefix}_{t}" for t in TRAITS)
-    return orders.groupBy(key).agg(*map(F.expr, sums))
+def _norms(orders: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Per ``key`` and trait: the ``orders`` that have it, their ``median`` and their ``spread``."""
 
+    def norm(trait: str) -> Column:
+        quartiles = f"percentile_approx({trait}, array(0.25, 0.5, 0.75))"
+        spread = f"({quartiles}[2] - {quartiles}[0]) / {QUARTILE_DISTANCE}"
+        return F.expr(f"struct(count({trait}) AS orders, {quartiles}[1] AS median, {spread} AS spread)")
 
-def _norm(trait: str, moment: str, value: str) -> Column:
-    """The mean of ``value`` over the customer's other orders, blended with the mean of its segment."""
-    own, segment = f"own_{trait}", f"segment_{trait}"
-    prior = f"{PRIOR_ORDERS} * try_divide({segment}.{moment}, {segment}.n)"
-    others = f"greatest({own}.n - 1, 0)"
-    return F.expr(f"(coalesce({own}.{moment} - {value}, 0) + {prior}) / ({others} + {PRIOR_ORDERS})")
+    return orders.groupBy(key).agg(*(norm(trait).alias(f"{prefix}_{trait}") for trait in TRAITS))
 
 
 def _deviation(trait: str) -> Column:
-    """Standard deviations from the norm; 0 for a trait that the order lacks."""
-    variance = f"greatest(square_{trait} - mean_{trait} * mean_{trait}, {MIN_SPREAD**2}D)"
-    return F.expr(f"coalesce(({trait} - mean_{trait}) / sqrt({variance}), 0)")
+    """Standard deviations from the mixture of the customer's and the segment's norm; 0 without the trait."""
+    segment = F.col(f"segment_{trait}")
+    own = F.coalesce(f"own_{trait}", segment)
+    history = F.greatest(own.orders - TOO_FEW_ORDERS, F.lit(0))
+    trust, gap = history / (history + PRIOR_ORDERS), own.median - segment.median
+    variance = trust * own.spread**2 + (1 - trust) * (segment.spread**2 + trust * gap**2)
+    deviation = (F.col(trait) - segment.median - trust * gap) / F.greatest(F.sqrt(variance), F.lit(MIN_SPREAD))
+    return F.coalesce(deviation, F.lit(0.0))
 
 
 def score_orders(orders: DataFrame) -> DataFrame:
     """Give each order of :func:`order_traits` an ``anomaly_score`` and the ``reason`` that weighs most."""
-    compared = lookup(orders, _moments(orders, "o_custkey", "own"), "o_custkey")
-    deviations = (
-        lookup(compared, materialize(_moments(orders, "segment", "segment")), "segment", null_safe=True)
-        .withColumns({f"mean_{trait}": _norm(trait, "total", trait) for trait in TRAITS})
-        .withColumns({f"square_{trait}": _norm(trait, "squares", f"{trait} * {trait}") for trait in TRAITS})
-        .withColumns({trait: _deviation(trait) for trait in TRAITS})
-    )
+    own, of_segment = materialize_all(_norms(orders, "o_custkey", "own"), _norms(orders, "segment", "segment"))
+    compared = lookup(lookup(orders, own, "o_custkey"), of_segment, "segment", null_safe=True)
+    deviations = compared.withColumns({trait: _deviation(trait) for trait in TRAITS})
     distance = f"sqrt({' + '.join(f'{trait} * {trait}' for trait in TRAITS)})"
     findings = (f"struct(abs({t}) AS size, if({t} < 0, '{t} low', '{t} high') AS reason)" for t in TRAITS)
     return deviations.selectExpr(

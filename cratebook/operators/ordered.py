@@ -88,7 +88,9 @@ def sliced_window(rows: DataFrame, group: Sequence[str], order: Sequence[str], *
 
     ``order`` must tell the rows of a group apart.
     """
-    # Slice borders come from a sample, so they are stored before two branches depend on them.
+    if not group:
+        return sliced_window(rows.withColumn("_all", F.lit(True)), ["_all"], order, **measures).drop("_all")
+    # Slice borders come from a sample, so they are stored before several branches depend on them.
     sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
     piece = [*group, "_slice"]
     in_slice, in_group = Frames(piece, order), Frames(group, ["_slice"])
@@ -111,8 +113,6 @@ def sliced_window(rows: DataFrame, group: Sequence[str], order: Sequence[str], *
 
 def _on_slice_borders(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
     """The rows of each slice's first and last group. No other group can reach beyond its slice."""
-    if not group:
-        return sliced
     ends = F.array(F.min(F.struct(*group)), F.max(F.struct(*group)))
     borders = sliced.groupBy("_slice").agg(F.inline(ends))
     return lookup(sliced, F.broadcast(borders), [*group, "_slice"], "left_semi", null_safe=True)  # two rows per slice

@@ -184,3 +184,18 @@ def test_orders_are_unusual_for_their_own_customer(spark, tmp_path):
     assert [row.review_rank for row in ranked] == list(range(1, len(headers) + 1))
     assert {row.o_orderkey for row in ranked[:3]} == {901, 902, 903}
     assert {row.o_orderkey: row.reason for row in ranked}[902] == "header_vs_lines high"
+
+
+def test_one_wild_order_does_not_hide_another_of_the_same_customer(spark, tmp_path):
+    totals = dict.fromkeys(range(300), 100.0) | {0: -100.0, 1: 10_000.0, 50: 900.0}
+    headers = records("o_orderkey o_custkey o_totalprice", *((key, key // 10, total) for key, total in totals.items()))
+    ranked = order_anomaly_scores(spark, write_lake(tmp_path, {ORDERS: headers})).orderBy("review_rank").take(3)
+    assert [row.o_orderkey for row in ranked] == [0, 1, 50]
+
+
+def test_grossly_wrong_totals_are_within_the_first_percent_for_review(spark, sample):
+    wrong = """SELECT o_orderkey FROM current_orders JOIN current_lines ON l_orderkey = o_orderkey
+        GROUP BY o_orderkey, o_totalprice
+        HAVING sum(l_extendedprice) > 0 AND (o_totalprice <= 0 OR o_totalprice > 50 * sum(l_extendedprice))"""
+    ranks = dict(rows_of(order_anomaly_scores(spark, sample), "o_orderkey", "review_rank"))
+    assert max((ranks[key] for (key,) in fetch(sample, wrong)), default=0) <= len(ranks) / 100

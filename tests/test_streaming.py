@@ -93,6 +93,12 @@ def test_a_one_file_export_is_replayed_in_several_batches_and_stored_whole(spark
     assert_matches_sql(spark.read.parquet(str(job_dir / "lineitems")), distinct_lines, awkward_lake)
 
 
+def test_batches_run_with_adaptive_execution_which_splits_their_hot_keys(spark, awkward_lake, out_dir):
+    job, sessions = StreamJob(spark, awkward_lake, out_dir, "probe"), []
+    job.run(job.arrivals(ORDERS), lambda batch, rows: sessions.append(rows.sparkSession))
+    assert {session.conf.get("spark.sql.adaptive.enabled") for session in sessions} == {"true"}
+
+
 def test_each_late_change_is_quarantined_once(spark, awkward_lake, out_dir):
     stream_hourly_change_counts(spark, awkward_lake, out_dir)
     quarantine = BatchLog(spark, f"{out_dir}/stream_hourly_change_counts/late_changes", ORDER_CHANGES.schema)
