@@ -104,14 +104,15 @@ def _tiles_per_basket(contents: DataFrame) -> DataFrame:
 def _count_pairs(contents: DataFrame) -> DataFrame:
     """Count co-occurrences cell by cell. A basket's items are dealt into its ``tiles``, and two tiles make a cell.
 
-    Both sides of the join are the same rows under the same key, so they are shuffled only once.
+    Both sides of the join are the same rows under the same key, so they are shuffled only once. A
+    broadcast is ruled out: Spark does not see how tiles multiply rows, and cells would not be spread.
     """
     cell = ["basket", "low_tile", "high_tile"]
     dealt = contents.selectExpr("*", "pmod(xxhash64(item), tiles) AS tile", "explode(sequence(0L, tiles - 1)) AS other")
     cells = dealt.selectExpr("basket", "least(tile, other)", "greatest(tile, other)", "item", "support", "tile")
     first, second = (cells.toDF(*cell, f"item_{side}", f"support_{side}", f"tile_{side}") for side in "ab")
     return (
-        first.join(second, cell)
+        first.join(second.hint("merge"), cell)
         .where("item_a < item_b AND tile_a + tile_b = low_tile + high_tile")
         .groupBy("item_a", "item_b", "support_a", "support_b")
         .agg(F.count("*").alias("support"))

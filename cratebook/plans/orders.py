@@ -7,7 +7,7 @@ customer's rows are counted beforehand and the count weighs each order.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.functions.dates import month_key
+from cratebook.functions.dates import month_key, month_start
 from cratebook.functions.money import money_sum
 from cratebook.operators.joins import lookup
 from cratebook.sources.dimensions import with_nation
@@ -29,8 +29,8 @@ def order_totals(orders: DataFrame, weights: DataFrame, nations: DataFrame) -> D
     """The report's figures in a form that :func:`merge_totals` can add up across deliveries."""
     placed = with_nation(lookup(orders, weights, {"o_custkey": "c_custkey"}), "c_nationkey", nations)
     weight = "coalesce(customer_rows, 1)"
-    return placed.groupBy(
-        month_key("o_orderdate").alias("O_MONTH"),
+    totals = placed.groupBy(
+        month_start("o_orderdate").alias("O_MONTH"),
         F.col("n_name").alias("N_NAME"),
         F.col("o_orderpriority").alias("O_ORDERPRIORITY"),
     ).agg(
@@ -41,6 +41,8 @@ def order_totals(orders: DataFrame, weights: DataFrame, nations: DataFrame) -> D
         F.expr("max(o_totalprice) AS max_order_price"),
         *(F.expr(f"sum(if(o_orderstatus = '{code}', {weight}, 0)) AS {name}") for name, code in STATUS_COUNTS.items()),
     )
+    # Formatting a date is costly, so it is done per group rather than per order.
+    return totals.withColumn("O_MONTH", month_key("O_MONTH"))
 
 
 def merge_totals(totals: DataFrame) -> DataFrame:
