@@ -5,6 +5,7 @@ Readers take one attempt per batch. A batch that Spark replays after a crash is
 again. Skipping it would not do: a stream's state moves on only if all rows of the batch are computed.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ from cratebook.workspace import unique_name
 # The two kinds of folder. A batch's snapshot includes what it appended, and its name sorts after that.
 APPENDED = "appended"
 SNAPSHOT = "snapshot"
+ATTEMPT_NAME = re.compile(rf"(\d+)-({APPENDED}|{SNAPSHOT})-")
 BATCHES_PER_SNAPSHOT = 100
 
 
@@ -75,7 +77,9 @@ class BatchLog:
         """The last committed attempt at each batch and kind, newest first."""
         taken = None
         for name in reversed(self._files.names(self._folder)):
-            batch, kind, _ = name.split("-", 2)
+            if not (attempt := ATTEMPT_NAME.match(name)):
+                continue
+            batch, kind = attempt.groups()
             folder = files.join(self._folder, name)
             if (batch, kind) != taken and self._files.exists(files.join(folder, COMMIT_MARKER)):
                 taken = (batch, kind)

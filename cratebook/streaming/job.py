@@ -68,7 +68,10 @@ class StreamJob:
             query.stop()
 
     def _inbox(self, table: RawTable, schema: StructType) -> str:
-        """The folder to watch. A table that was exported as one file is replayed from a copy in pieces."""
+        """The folder to watch. A table that was exported as one file is replayed from a copy in pieces.
+
+        That copy is made once per output folder. Only a table that is a folder can receive further rows.
+        """
         path = self.raw.path(table)
         if not Files(self._spark, path).is_file(path):
             return path

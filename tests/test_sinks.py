@@ -62,6 +62,13 @@ def test_a_replayed_batch_is_stored_once_and_an_unfinished_one_not_at_all(spark,
     assert_rows(log.read(before=1), [(0,)])
 
 
+def test_a_stray_file_among_the_batches_is_ignored(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id bigint")
+    log.append(0, spark.range(1))
+    (tmp_path / "notes.txt").touch()
+    assert_rows(log.read(), [(0,)])
+
+
 def test_an_upsert_replaces_its_keys_and_keeps_the_others(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "key string, value int", ["key"])
     table.upsert(0, spark.sql("VALUES ('a', 1), (NULL, 2), ('c', 3) AS rows(key, value)"))
