@@ -89,9 +89,12 @@ def bucket_counts(docs: DataFrame, buckets_of: Callable[[pa.Array], np.ndarray],
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Up to ``max_examples`` distinct rows of ``labels``, the same in every run, with their documents' ``text``."""
-    chosen = labels.distinct().orderBy(F.xxhash64("doc_id"), *labels.columns).limit(max_examples)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    """The rows of ``docs`` for up to ``max_examples`` of the ids in ``labels``, the same ones in every run."""
+    ids = labels.select("doc_id").dropna()
+    # Thinning first keeps what all tasks send to the final choice near its size.
+    drawn = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(ids.count(), 1))) < 2 * max_examples)
+    chosen = drawn.distinct().orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
 
 
 def with_decisions(docs: DataFrame, decisions: DataFrame, key: Mapping[str, Column], how: str) -> DataFrame:

@@ -78,9 +78,10 @@ def train_language_model(labelled: DataFrame, max_examples: int = 25_000, traine
     most ``max_examples`` whole texts. Rows without a language or a letter teach nothing; with no others,
     the model knows no language.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
+    named = labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL")
+    usable = named.where(F.col("text").rlike(LETTER))
     tf_idf = TfIdf(bucket_counts(usable, lambda texts: _gram_counts(texts)[1], 1 << BUCKET_BITS), usable.count())
-    sample = labelled_sample(usable, usable.select("doc_id", "lang"), max_examples)
+    sample = labelled_sample(usable, named, max_examples)
     examples = materialize(
         map_texts(sample, lambda texts: tf_idf.vectors(texts).columns(), FEATURE_COLUMNS, keep=["doc_id", "lang"])
     )

@@ -76,13 +76,13 @@ def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def document_toxicity(spark: SparkSession, corpus_dir: str, threshold: float = 0.5) -> DataFrame:
+def document_toxicity(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's chances of being spam, an insult and toxic, and whether it counts as ``toxic``."""
     docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
     toxic = F.col("toxic") == 1
     categories = {"spam": F.col("quality") == 0, "insult": toxic & F.col("text").rlike(NAME_CALLING), "toxic": toxic}
     scores = score_toxicity(docs, train_toxicity_chain(docs, labels.select("doc_id", "quality", "toxic"), categories))
-    return scores.withColumn("toxic", F.col("toxic_score") >= threshold)
+    return scores.select("doc_id", "toxic", "toxic_score", "insult_score", "spam_score")
 
 
 def document_licenses(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 Each category is a logistic regression on a text's terms and on the probabilities of the categories
 before it. A link that was trained on its predecessors' fitted values would trust them too much, so it
 sees out-of-fold predictions: every link is fitted once without each fold, and once on all folds for use.
+The same predictions choose the probability from which a text counts as of that category.
 """
 
 from collections.abc import Sequence
@@ -22,7 +23,8 @@ from cratebook.workspace import materialize
 STEM_BYTES = 6
 # The G statistic that chance exceeds for one term in a thousand.
 MIN_EVIDENCE = 10.83
-TRAINER = Ftrl(learning_rate=3.0, smoothing=0.05, l1=0.001, l2=0.001, epochs=2, passes_per_epoch=3)
+THRESHOLDS = sigmoid(np.linspace(-6, 6, 49))
+TRAINER = Ftrl(learning_rate=30.0, smoothing=0.1, l1=0.05, l2=0.0003, epochs=2, passes_per_epoch=3)
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -51,14 +53,16 @@ class ToxicityChain:
     categories: list[str]
     vocabulary: np.ndarray
     weights: np.ndarray
+    thresholds: np.ndarray
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each category's probabilities, followed by each category's decisions."""
         logits = _vectors(texts, self.vocabulary).times(self.weights)
         chances = []
         for link, influence in enumerate(self.weights[len(self.vocabulary) + 1 :]):
             chances.append(sigmoid(logits[:, link]))
             logits += chances[-1][:, None] * influence
-        return chances
+        return [*chances, *(np.array(chances) >= self.thresholds[:, None])]
 
 
 def train_toxicity_chain(
@@ -71,34 +75,35 @@ def train_toxicity_chain(
     max_terms: int = 20_000,
     trainer: Ftrl = TRAINER,
 ) -> ToxicityChain:
-    """Fit the chain on the whole texts of at most ``max_examples`` rows of ``labels``, matched by ``doc_id``.
+    """Fit the chain on the whole texts of at most ``max_examples`` documents whose ``doc_id`` has ``labels``.
 
     ``categories`` gives, in chain order, each category's truth as a condition on ``labels`` and ``text``.
     Where it is null, that row teaches only the other categories. Repeated labels count once. A category
     that was never seen to hold is never predicted, so without labels nothing is toxic.
     """
-    sample = labelled_sample(docs, labels.drop("text"), max_examples).select(
+    texts = labelled_sample(docs.select("doc_id", "text"), labels, max_examples)
+    sample = texts.join(labels.drop("text"), "doc_id").select(
         "doc_id",
         "text",
         F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold"),  # copies share a fold
         F.array(*(truth.cast("double") for truth in categories.values())).alias("truths"),
     )
-    sample = materialize(sample)
+    sample = materialize(sample.distinct())
     vocabulary, allowed, learnable = _telling_terms(sample, len(categories), folds, max_terms)
     examples = map_texts(
         sample, lambda texts: _vectors(texts, vocabulary).columns(), FEATURE_COLUMNS, keep=["doc_id", "fold", "truths"]
     )
-    intercept = len(vocabulary)
+    examples, intercept, thresholds = materialize(examples), len(vocabulary), np.full(len(categories), 0.5)
     weights = np.zeros((intercept + 1 + len(categories), len(categories)))
     weights[intercept] = -np.inf
     for link in learnable:
-        examples = materialize(examples)
         targets = F.array(*(F.when(F.col("fold") != left_out, F.col("truths")[link]) for left_out in range(folds + 1)))
         usable = np.vstack([allowed[:, link], np.ones((1 + len(categories), folds + 1), bool)])
         fitted = trainer.fit(examples.withColumn("targets", targets), usable.shape, sigmoid, usable)
         weights[:, link] = fitted[:, folds]
-        examples = _with_out_of_fold_feature(examples, fitted, intercept + 1 + link)
-    return ToxicityChain(list(categories), vocabulary, weights)
+        examples = materialize(_with_out_of_fold_feature(examples, fitted, intercept + 1 + link))
+        thresholds[link] = _best_threshold(examples, F.element_at("amounts", -1), F.col("truths")[link])
+    return ToxicityChain(list(categories), vocabulary, weights, thresholds)
 
 
 def _telling_terms(
@@ -154,11 +159,24 @@ def _with_out_of_fold_feature(examples: DataFrame, fitted: np.ndarray, feature:
     )
 
 
+def _best_threshold(examples: DataFrame, chance: Column, truth: Column) -> float:
+    """The middle one of the ``THRESHOLDS`` that give the highest F1 score."""
+    judged = examples.where(truth.isNotNull())
+    passed = F.size(F.filter(F.lit(THRESHOLDS.tolist()), lambda threshold: chance >= threshold))
+    flagged, cases = np.zeros((2, len(THRESHOLDS))), 0
+    for is_case, thresholds, texts in judged.groupBy(truth.cast("int"), passed).count().collect():
+        flagged[is_case, :thresholds] += texts
+        cases += is_case * texts
+    f1 = 2 * flagged[1] / (flagged.sum(axis=0) + cases)
+    best = THRESHOLDS[f1 == f1.max()]
+    return best[len(best) // 2]
+
+
 def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
-    """For every row of ``docs``, repeats too: ``doc_id`` and a probability ``<category>_score`` per category.
+    """For every row of ``docs``, repeats too: ``doc_id``, probabilities ``<category>_score`` and flags ``<category>``.
 
     Whole texts are read, however long. A null or empty text scores like one without any telling term.
     """
     shared = broadcast_model(docs.sparkSession, chain)
-    columns = ", ".join(f"`{category}_score` double" for category in chain.categories)
-    return map_texts(docs, lambda texts: shared.value.predict(texts), columns)
+    columns = [form.format(category) for form in ("`{}_score` double", "`{}` boolean") for category in chain.categories]
+    return map_texts(docs, lambda texts: shared.value.predict(texts), ", ".join(columns))
