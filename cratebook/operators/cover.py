@@ -4,14 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.operators.joins import lookup
-from cratebook.operators.unions import union_all
-from cratebook.workspace import materialize
-
-# Following the greedy rule to the letter takes hundreds of passes in a dense network, and one per provider
-# along a chain. After this many, a large majority of votes is enough and chains are entered at many points.
-STRICT_PASSES = 12
-MAJORITY = 0.8
-PASSES_PER_HALVING = 3
+from cratebook.workspace import ScratchSeries, materialize
 
 
 def small_cover(pairs: DataFrame, provider: str, item: str) -> DataFrame:
@@ -27,36 +20,22 @@ def small_cover(pairs: DataFrame, provider: str, item: str) -> DataFrame:
 
 
 def _greedy_cover(offers: DataFrame) -> DataFrame:
-    """The providers that the greedy rule takes: always the one with the most uncovered items.
+    """The providers that the greedy rule takes: always the one with the most uncovered items, then the least key.
 
     Each uncovered item votes for its best provider. One that gets the votes of all its items would be
-    taken before any rival, so each pass takes all such providers at once.
+    taken before any rival, so each pass takes all such providers at once. A chain of equals in key order
+    gives way only at its end, and costs a pass for each provider taken.
     """
-    lowest, highest = offers.agg(F.min("provider"), F.max("provider")).fillna(0).first()
-    taken = []
-    while not taken or not offers.isEmpty():
-        tie, quorum = _election_rules(len(taken), key_span=highest - lowest)
+    taken = ScratchSeries(offers.sparkSession)
+    while True:
         gains = offers.groupBy("provider").agg(F.count("*").alias("gain"))
-        favourite = F.expr(f"min(struct(-gain, {tie}, provider, gain)) AS favourite")
+        favourite = F.expr("min(struct(-gain, provider, gain)) AS favourite")
         votes = lookup(offers, gains, "provider").groupBy("item").agg(favourite)
-        elected = votes.groupBy("favourite.provider", "favourite.gain").count().where(f"count >= gain * {quorum}")
-        taken.append(materialize(elected.select("provider")))
-        covered = lookup(offers, taken[-1], "provider", "left_semi").select("item")
+        elected = votes.groupBy("favourite.provider", "favourite.gain").count().where("count = gain")
+        covered = lookup(offers, taken.add(elected.select("provider")), "provider", "left_semi").select("item")
         offers = materialize(lookup(offers, covered, "item", "left_anti"))
-    return union_all(taken)
-
-
-def _election_rules(passes: int, key_span: int) -> tuple[str, float]:
-    """What breaks ties ahead of the key, and the share of its items' votes that a provider needs.
-
-    After the strict passes, the key order starts afresh in every block of keys. The blocks shrink slowly,
-    so most of a chain is still taken in key order, without gaps that would cost further providers.
-    """
-    if passes < STRICT_PASSES:
-        return "0", 1
-    halvings = 2 + (passes - STRICT_PASSES) // PASSES_PER_HALVING
-    block = max(key_span >> halvings, 1)
-    return f"pmod(provider, {block}), xxhash64(provider)", MAJORITY
+        if offers.isEmpty():
+            return taken.read()
 
 
 def _without_needless(offers: DataFrame, kept: DataFrame) -> DataFrame:

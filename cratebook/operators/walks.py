@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cratebook.operators.joins import lookup
 from cratebook.operators.unions import union_all
-from cratebook.workspace import materialize
+from cratebook.workspace import ScratchSeries, materialize
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -14,17 +14,19 @@ def hops_from(sources: DataFrame, memberships: DataFrame, member: str, link: str
     """Breadth-first search over distinct ``memberships``, where members that share a link are one hop apart.
 
     Returns every reached ``member`` with its ``hops`` and its ``links_back``: how many of its links it
-    shares with members one hop nearer. Frontiers are stored, so a small one is known to be small and
-    is broadcast, and ``memberships`` is then only scanned.
+    shares with members one hop nearer. A membership is used up once its link is crossed or its member
+    reached, so every hop works on fewer of them.
     """
-    levels = [materialize(sources.selectExpr(member, "0L AS links_back", "0 AS hops"))]
-    while not levels[-1].isEmpty():
-        links = materialize(lookup(memberships, levels[-1], member, "left_semi").select(link).distinct())
-        touched = lookup(memberships, links, link, "left_semi").groupBy(member).agg(F.count("*").alias("links_back"))
-        # Links work both ways, so a neighbour of the frontier that was seen before lies in the last two levels.
-        fresh = touched.join(union_all(levels[-2:]), member, "left_anti")
-        levels.append(materialize(fresh.withColumn("hops", F.lit(len(levels)))))
-    return union_all(levels)
+    levels, hops = ScratchSeries(memberships.sparkSession), 0
+    frontier = levels.add(sources.selectExpr(member, "0L AS links_back", "0 AS hops"))
+    while not frontier.isEmpty():
+        hops += 1
+        crossed = lookup(memberships, frontier, member, "left_semi").select(link, F.lit(True).alias("crossed"))
+        ahead = materialize(lookup(lookup(memberships, frontier, member, "left_anti"), crossed.distinct(), link))
+        reached = ahead.where("crossed").groupBy(member).agg(F.count("*").alias("links_back"))
+        frontier = levels.add(reached.withColumn("hops", F.lit(hops)))
+        memberships = ahead.where("crossed IS NULL").drop("crossed")
+    return levels.read()
 
 
 def page_rank(links: DataFrame, sides: tuple[str, str], iterations: int, damping: float) -> dict[str, DataFrame]:

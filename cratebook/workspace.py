@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,8 +24,12 @@ def shared_dir(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cratebook-"))
-    return context.getCheckpointDir()
+    return _local_dir()
+
+
+@cache
+def _local_dir() -> str:
+    return tempfile.mkdtemp(prefix="cratebook-")
 
 
 def unique_name() -> str:
@@ -43,11 +48,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in loops and spares frames with several consumers from being recomputed.
     Spark also learns the true size of the result, so it broadcasts it only if it is small.
     """
-    spark = rows.sparkSession
-    folder = files.join(shared_dir(spark), "cratebook", "scratch", unique_name())
+    return _store(rows, _scratch_folder(rows.sparkSession))
+
+
+class ScratchSeries:
+    """Frames of one schema that a loop materializes one by one, and that are read back in a single scan."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = _scratch_folder(spark)
+        self._last: DataFrame | None = None
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        self._last = _store(rows, files.join(self._folder, unique_name()))
+        return self._last
+
+    def read(self) -> DataFrame:
+        return self._last.sparkSession.read.schema(self._last.schema).parquet(self._folder, recursiveFileLookup=True)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    _scratch_tables.append(folder := files.join(shared_dir(spark), "cratebook", "scratch", unique_name()))
+    return folder
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    _scratch_tables.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

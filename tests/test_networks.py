@@ -11,7 +11,7 @@ from cratebook.analytics.networks import (
     supply_network_components,
     trade_network_rank,
 )
-from cratebook.operators import components, cover
+from cratebook.operators import components
 from cratebook.sources.tables import PARTSUPP
 from tests.support import brute_force
 from tests.support.compare import assert_rows, fetch, rows_of
@@ -62,12 +62,15 @@ def test_consolidation_keeps_no_needless_supplier_and_no_more_than_greedy(spark,
     assert len(kept) <= brute_force.greedy_cover_size(products_of)
 
 
-def test_a_long_band_of_equal_providers_is_covered_almost_as_well_as_by_greedy(spark, monkeypatch):
-    monkeypatch.setattr(cover, "STRICT_PASSES", 0)
-    band = spark.range(600).selectExpr("id AS provider", "explode(sequence(id, id + 5)) AS item")
-    kept = {provider for (provider,) in rows_of(cover.small_cover(band, "provider", "item"), "provider")}
-    assert {provider + step for provider in kept for step in range(6)} == set(range(605))
-    assert len(kept) <= 1.2 * brute_force.greedy_cover_size(brute_force.sets_by_first(rows_of(band)))
+def test_a_cover_that_takes_many_passes_is_no_larger_than_by_greedy(spark, tmp_path):
+    draw = random.Random(1)
+    products_of = {key: {*range(6 * key, 6 * key + 6), 10_000} for key in range(100)}
+    products_of |= {key: {*draw.sample(range(600), 6), 10_000} for key in range(100, 400)}
+    # A chain holds up all other suppliers until its far end is taken.
+    products_of |= {400 + n: {10_027 - n, 10_026 - n, *range(20_000 + 8 * n, 20_008 + 8 * n)} for n in range(27)}
+    offers = records("ps_suppkey ps_partkey", *((key, part) for key, parts in products_of.items() for part in parts))
+    plan = supplier_consolidation(spark, write_lake(tmp_path, {PARTSUPP: offers}))
+    assert plan.select("kept_suppkey").distinct().count() <= brute_force.greedy_cover_size(products_of) == 127
 
 
 def test_a_long_chain_contracts_in_few_passes(spark, monkeypatch):
