@@ -11,10 +11,11 @@ from cratebook import files
 from cratebook.files import Files
 from cratebook.functions.dates import moment, month_start
 from cratebook.marts.reports import LINEITEMS_MART, ORDERS_MART
+from cratebook.operators.bloom import might_match
 from cratebook.operators.joins import lookup
 from cratebook.plans.lineitems import line_measures
 from cratebook.plans.orders import summarise_orders
-from cratebook.sinks.buckets import BUCKET, BucketedTable
+from cratebook.sinks.buckets import BUCKET, BucketedTable, key_bucket
 from cratebook.sinks.catalog import MART_SCHEMA, ExternalTable
 from cratebook.sinks.folders import replace_folder, replace_partitions
 from cratebook.sources.raw import RawLayer
@@ -83,19 +84,26 @@ def lineitems_report_upsert(
     if not mart.exists():
         mart.create(LINEITEMS_MART.report(raw.as_of(since)).withColumn("origin", F.lit("kept")))
         table.recreate(folder, mart.schema, partition_by=BUCKET)
-    mart.merge(materialize(_touched_orders(raw.read(LINEITEM), since)), _replace_orders)
+    mart.merge(materialize(touched_orders(raw.read(LINEITEM), since)), _replace_orders)
     table.recreate(folder, mart.schema, partition_by=BUCKET)
     return table.read().drop(BUCKET)
 
 
-def _touched_orders(lines: DataFrame, since: str) -> DataFrame:
-    delivered = F.col("l_loaded_at") >= moment(since)
-    touched = lines.where(delivered).select("l_orderkey").distinct()
-    origin = F.when(F.every(delivered), "inserted").otherwise("updated")
+def touched_orders(lines: DataFrame, since: str) -> DataFrame:
+    """The report rows of the orders that have lines loaded from ``since`` on.
+
+    The range of their keys reaches the scan, and a Bloom filter drops most other lines before they are
+    aggregated. The few untouched orders that slip through are dropped after that.
+    """
+    delivered, key = F.col("l_loaded_at") >= moment(since), F.col("l_orderkey")
+    delivery = lines.where(delivered)
+    in_range = lines.where(key.between(*delivery.agg(F.min(key), F.max(key)).first()) | key.isNull())
+    origin = F.when(F.every(delivered), "inserted").when(F.some(delivered), "updated")
     return (
-        lookup(lines, materialize(touched), "l_orderkey", "left_semi", null_safe=True)
-        .groupBy(F.col("l_orderkey").alias("L_ORDERKEY"))
-        .agg(*line_measures(lines), origin.alias("origin"))
+        might_match(in_range, delivery, "l_orderkey", key_bucket("l_orderkey"))
+        .groupBy(key.alias("L_ORDERKEY"))
+        .agg(*line_measures(), origin.alias("origin"))
+        .where("origin IS NOT NULL")
     )
 
 

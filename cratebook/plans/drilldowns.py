@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cratebook.functions.codes import count_code
 from cratebook.functions.dates import delivery_days, month_key
-from cratebook.functions.medians import counted_median
+from cratebook.functions.medians import sketched_median
 from cratebook.functions.money import money_sum, net_amount
 from cratebook.operators.joins import lookup
 from cratebook.plans.orders import STATUS_COUNTS
@@ -84,7 +84,7 @@ def line_amounts(spark: SparkSession, raw_dir: str) -> DataFrame:
 def median_discount_per_order(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each order's median line discount."""
     lines = RawLayer(spark, raw_dir).read(LINEITEM)
-    return lines.groupBy("l_orderkey").agg(counted_median(lines, "l_discount").alias("median_discount"))
+    return lines.groupBy("l_orderkey").agg(sketched_median("l_discount").alias("median_discount"))
 
 
 def delivery_days_per_order(spark: SparkSession, raw_dir: str) -> DataFrame:

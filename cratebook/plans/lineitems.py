@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from cratebook.functions.codes import count_code
 from cratebook.functions.dates import delivery_days
-from cratebook.functions.medians import counted_median
+from cratebook.functions.medians import sketched_median
 from cratebook.functions.money import money_sum
 
 # Accepted, returned, neither.
 RETURN_FLAGS = ("A", "R", "N")
 
 
-def line_measures(lines: DataFrame) -> list[Column]:
-    """The report's aggregates for groups of ``lines``. ``mean_discount`` is a median."""
+def line_measures() -> list[Column]:
+    """The report's aggregates for groups of lines. ``mean_discount`` is a median."""
     return [
         F.count("l_orderkey").alias("count"),
         money_sum("l_extendedprice").alias("sum_extendprice"),
-        counted_median(lines, "l_discount").alias("mean_discount"),
+        sketched_median("l_discount").alias("mean_discount"),
         F.avg("l_tax").alias("mean_tax"),
         F.avg(delivery_days()).alias("delivery_days"),
         *(count_code("l_returnflag", flag).alias(f"{flag}_return_flags") for flag in RETURN_FLAGS),
@@ -30,4 +30,4 @@ def summarise_lines(lines: DataFrame) -> DataFrame:
     Every row counts, copies and earlier versions too. Rows without an order key form one group,
     whose ``count`` is 0.
     """
-    return lines.groupBy("l_orderkey").agg(*line_measures(lines)).withColumnRenamed("l_orderkey", "L_ORDERKEY")
+    return lines.groupBy("l_orderkey").agg(*line_measures()).withColumnRenamed("l_orderkey", "L_ORDERKEY")

@@ -1,59 +1,44 @@
 """The parts report: offered products by supplier nation, product type and container.
 
-An offer row counts once for every row of its product and every row of its supplier. While no key has
-many rows, these combined rows are simply joined. Otherwise they could far outnumber the input, so
-they are never built: repeated rows become weights.
+An offer row counts once for every row of its product and every row of its supplier. These combined rows
+could far outnumber the input, so they are never built: repeated rows become weights.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.functions.medians import amount_statistics
 from cratebook.operators.joins import lookup
-from cratebook.operators.quantiles import exact_quantiles, lower_median
-from cratebook.operators.unions import stack_distinct, union_all
+from cratebook.operators.quantiles import with_cumulative_counts
+from cratebook.operators.unions import union_all
 from cratebook.sources.dimensions import with_nation
-from cratebook.workspace import materialize
 
 KIND = ("p_type", "p_container")
 GROUP = ("n_name", *KIND)
-AMOUNTS = {"retailprice": "p_retailprice", "supplycost": "ps_supplycost"}
-MAX_JOINED_ROWS_PER_KEY = 8
+AMOUNTS = ("retailprice", "supplycost")
 
 
 def summarise_parts(offers: DataFrame, parts: DataFrame, suppliers: DataFrame, nations: DataFrame) -> DataFrame:
     """Distinct products, total size, list prices and supply costs per group.
 
-    Offers without a known product, supplier or nation stay, under nulls. The ``mean_`` columns are medians.
+    Offers without a known product, supplier or nation stay, under nulls. The ``mean_`` columns are exact
+    medians, from a histogram that has at most one row per cent of the price range, however large the group.
     """
-    keys = union_all([parts.select("p_partkey"), suppliers.select("s_suppkey")])
-    often_repeated = keys.groupBy(*keys.columns).count().where(F.col("count") > MAX_JOINED_ROWS_PER_KEY)
-    summarise = _by_joining if often_repeated.isEmpty() else _by_weighing
-    report = summarise(offers, parts, with_nation(suppliers, "s_nationkey", nations))
-    return report.withColumnsRenamed({name: name.upper() for name in GROUP})
-
-
-def _by_joining(offers: DataFrame, parts: DataFrame, suppliers: DataFrame) -> DataFrame:
-    placed = lookup(offers, suppliers, {"ps_suppkey": "s_suppkey"})
-    combined = lookup(placed, parts.withColumn("product", F.col("p_partkey")), {"ps_partkey": "p_partkey"})
-    groups = stack_distinct(combined, GROUP, "product", ["p_size", *AMOUNTS.values()]).groupBy(*GROUP)
-    statistics = (figure for name, column in AMOUNTS.items() for figure in amount_statistics(column, name))
-    return groups.agg(F.count("product").alias("parts_count"), F.sum("p_size").alias("size"), *statistics)
-
-
-def _by_weighing(offers: DataFrame, parts: DataFrame, suppliers: DataFrame) -> DataFrame:
-    amounts = materialize(_weighted_amounts(offers, parts, suppliers))
-    medians = exact_quantiles(amounts, [*GROUP, "amount"], "value", {"median": lower_median}, times="weight")
+    amounts = _weighted_amounts(offers, parts, with_nation(suppliers, "s_nationkey", nations))
+    totals = (F.sum(name).alias(name) for name in ("weight", "size", "products"))
+    histogram = amounts.groupBy(*GROUP, "amount", "value").agg(*totals)
+    counted = with_cumulative_counts(
+        histogram.withColumn("weight", F.expr("nvl2(value, weight, NULL)")), [*GROUP, "amount"], "value"
+    )
     figures = ["coalesce(sum(products), 0) AS parts_count", "sum(size) AS size"]
     for amount in AMOUNTS:
         own = f"FILTER (WHERE amount = '{amount}')"
         figures += [
-            f"sum(value * weight) {own} / sum(nvl2(value, weight, NULL)) {own} AS avg_{amount}",
-            f"max(median) {own} AS mean_{amount}",
+            f"sum(value * weight) {own} / sum(weight) {own} AS avg_{amount}",
+            f"min(if(counted * 2 >= value_count, value, NULL)) {own} AS mean_{amount}",
             f"min(value) {own} AS min_{amount}",
             f"max(value) {own} AS max_{amount}",
         ]
-    return union_all([amounts, medians]).groupBy(*GROUP).agg(*map(F.expr, figures))
+    return counted.groupBy(*(F.col(name).alias(name.upper()) for name in GROUP)).agg(*map(F.expr, figures))
 
 
 def _weighted_amounts(offers: DataFrame, parts: DataFrame, suppliers: DataFrame) -> DataFrame:

@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from cratebook.marts.refresh import touched_orders
 from cratebook.marts.reports import CUSTOMERS_MART, LINEITEMS_MART, MARTS, ORDERS_MART
+from cratebook.operators.bloom import might_match
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import LINEITEM
 from tests.support.session import executed_plan, shuffling_session
@@ -26,9 +29,26 @@ def test_a_report_forces_no_broadcast_stays_in_the_jvm_and_skips_unused_columns(
     assert read and not re.search("comment|address|phone|loaded_at", read)
 
 
-def test_the_line_items_report_is_one_hash_aggregate_around_one_shuffle(large):
+def test_the_line_items_report_is_one_aggregate_around_one_shuffle_of_one_scan(large):
     plan = executed_plan(LINEITEMS_MART.report(large))
-    assert re.findall(r"\w*Aggregate(?=\()|Exchange|Sort ", plan) == ["HashAggregate", "Exchange", "HashAggregate"]
+    steps = re.findall(r"Aggregate(?=\()|Exchange|Sort |FileScan", plan)
+    assert steps == ["Aggregate", "Exchange", "Aggregate", "FileScan"]
+
+
+def test_an_upsert_filters_and_aggregates_the_lines_below_their_only_shuffle(large):
+    plan = executed_plan(touched_orders(large.read(LINEITEM), "2025-01-01"))
+    down_to_the_lines, _, scan = plan.partition("FileScan")
+    steps = re.findall(r"Aggregate(?=\()|Exchange|\w+Join", down_to_the_lines)
+    assert steps == ["Aggregate", "Exchange", "Aggregate", "BroadcastHashJoin"]
+    assert "GreaterThanOrEqual(l_orderkey" in scan.partition("\n")[0]
+
+
+def test_the_bloom_filter_passes_every_match_and_few_others_beside_a_crowded_section(spark):
+    rows = spark.range(2_000_000).selectExpr("nullif(id, 7) AS key")
+    keys = rows.where("key IS NULL OR key % 1000 = 0 OR key >= 1000000")
+    passed = might_match(rows, keys, "key", F.expr("coalesce(key, 0) div 1000000"))
+    assert keys.exceptAll(passed).isEmpty()
+    assert passed.where("key < 1000000").count() < 2_000
 
 
 def test_current_rows_are_reduced_before_their_shuffle(large):

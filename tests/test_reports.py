@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cratebook.functions.medians import MAX_COUNTERS, counted_median
+from cratebook.functions.medians import sketched_median
 from cratebook.marts.reports import CUSTOMERS_MART, LINEITEMS_MART, MARTS, ORDERS_MART, PARTS_MART, SUPPLIERS_MART
 from cratebook.plans.parts import summarise_parts
 from cratebook.sources.raw import RawLayer
@@ -14,7 +14,6 @@ from cratebook.sources.tables import CUSTOMER, LINEITEM, NATION, ORDERS, PART, P
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.jobs import DEFINITIONS
 from tests.support.lakes import records, write_lake
-from tests.support.session import executed_plan
 
 
 def january(day: int) -> date:
@@ -119,21 +118,11 @@ def test_inputs_may_have_upper_case_names_and_timestamps_for_dates(spark, awkwar
     assert_matches_sql(report, DEFINITIONS[f"{mart.name}_report"], awkward_lake)
 
 
-@pytest.mark.parametrize("rates, is_sketched", [(MAX_COUNTERS, False), (MAX_COUNTERS + 1, True)])
-def test_the_median_is_the_same_from_counters_and_from_a_sketch(spark, rates, is_sketched):
-    rows = spark.range(1, rates + 1).selectExpr("id AS size", "explode(sequence(1, id)) AS step")
+def test_the_median_is_the_lower_middle_value_at_every_group_size(spark):
+    rows = spark.range(1, 100).selectExpr("id AS size", "explode(sequence(1, id)) AS step")
     rows = rows.selectExpr("size", "explode(array((step - 3) / 100, NULL)) AS rate")
-    medians = rows.groupBy("size").agg(counted_median(rows, "rate"))
-    assert_rows(medians, [(size, ((size + 1) // 2 - 3) / 100) for size in range(1, rates + 1)])
-    assert ("percentile_approx" in executed_plan(medians)) == is_sketched
-
-
-@pytest.mark.parametrize("joined_rows_per_key", [0, 1000], ids=["weighing", "joining"])
-def test_both_plans_of_the_parts_report_give_its_definition(shuffling, lake, monkeypatch, joined_rows_per_key):
-    monkeypatch.setattr("cratebook.plans.parts.MAX_JOINED_ROWS_PER_KEY", joined_rows_per_key)
-    report = PARTS_MART.report(RawLayer(shuffling, lake))
-    assert_matches_sql(report, DEFINITIONS["parts_report"], lake)
-    assert ("percentile_approx" in executed_plan(report)) == bool(joined_rows_per_key)
+    medians = rows.groupBy("size").agg(sketched_median("rate"))
+    assert_rows(medians, [(size, ((size + 1) // 2 - 3) / 100) for size in range(1, 100)])
 
 
 def test_keys_repeated_in_three_tables_are_weighed_and_never_multiplied_out(spark):
