@@ -1,5 +1,7 @@
 """Folder housekeeping on any file system that Spark can address (HDFS, S3A, ABFS, local, ...)."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +20,7 @@ class Files:
     """The file system that holds ``location``, configured like the session's own readers."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -40,12 +43,28 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
+    def stamp(self, path: str) -> str:
+        """A file's length and time of change, which tell whether it was replaced."""
+        status = self._system.getFileStatus(self._path(path))
+        return f"{status.getLen()} bytes at {status.getModificationTime()}"
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
-        stream = self._system.create(self._path(path), True)
+        """Write a small file. If it is new, a reader finds all of it or nothing."""
+        draft = path if self.exists(path) else join(split(path)[0], f"_draft-{uuid.uuid4().hex}")
+        stream = self._system.create(self._path(draft), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if draft != path:
+            self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist yet."""

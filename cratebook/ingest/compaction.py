@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratebook import files
 from cratebook.functions.dates import month_key
-from cratebook.sinks.folders import replace_folder
+from cratebook.sinks.catalog import MART_SCHEMA
+from cratebook.sinks.versions import KEEP_VERSIONS, versioned_table
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import LINEITEM
 from cratebook.workspace import output_dir
@@ -26,14 +26,21 @@ def compact_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def lineitems_compaction(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one current row per line in ``lineitems_current``, by ship month, and return its main columns.
+def lineitems_compaction(
+    spark: SparkSession,
+    raw_dir: str,
+    out_dir: str | None = None,
+    schema: str = MART_SCHEMA,
+    keep_versions: int = KEEP_VERSIONS,
+) -> DataFrame:
+    """Store one current row per line in the table ``lineitems_current``, by ship month, and return its main columns.
 
-    Rows without an order key go to ``lineitems_keyless``. Name the stored table in the setting
-    ``spark.cratebook.compactedLines``, and later jobs skip their largest shuffle.
+    Rows without an order key go to the table ``lineitems_keyless``.
     """
     out_dir = output_dir(spark, out_dir)
     lines = RawLayer(spark, raw_dir).read(LINEITEM)
-    replace_folder(lines.where("l_orderkey IS NULL"), files.join(out_dir, "lineitems_keyless"))
-    stored = replace_folder(compact_lines(lines), files.join(out_dir, "lineitems_current"), "ship_month", LINEITEM.key)
+    keyless = versioned_table(spark, out_dir, schema, "lineitems_keyless")
+    current = versioned_table(spark, out_dir, schema, "lineitems_current", partition_by="ship_month")
+    keyless.publish(lines.where("l_orderkey IS NULL"), keep=keep_versions)
+    stored = current.publish(compact_lines(lines), LINEITEM.key, keep_versions)
     return stored.select(*LINEITEM.key, *SHOWN_VALUES, *SHOWN_TIMES, "source_rows")

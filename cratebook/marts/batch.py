@@ -91,7 +91,7 @@ def run_batch(
     return outcomes
 
 
-def describe_marts(spark: SparkSession, schema: str = MART_SCHEMA) -> DataFrame:
+def describe_marts(spark: SparkSession, schema: str = MART_SCHEMA, marts: Sequence[Mart] = MARTS) -> DataFrame:
     """What a reader of each published table gets: its columns, its rows and the total of its count."""
 
     def describe(mart: Mart) -> DataFrame:
@@ -103,7 +103,7 @@ def describe_marts(spark: SparkSession, schema: str = MART_SCHEMA) -> DataFrame:
             F.coalesce(F.sum(mart.count_column), F.lit(0)).alias("count_total"),
         )
 
-    return union_all(map(describe, MARTS))
+    return union_all(map(describe, marts))
 
 
 def report_batch(

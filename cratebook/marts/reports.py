@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cratebook import files
+from cratebook.files import Files
 from cratebook.plans.balances import summarise_customers, summarise_suppliers
 from cratebook.plans.lineitems import summarise_lines
 from cratebook.plans.orders import summarise_orders
 from cratebook.plans.parts import summarise_parts
 from cratebook.sinks.catalog import MART_SCHEMA, ExternalTable
-from cratebook.sinks.folders import replace_folder
+from cratebook.sinks.folders import STAGED, set_aside, write_new
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import CUSTOMER, LINEITEM, NATION, ORDERS, PART, PARTSUPP, REGION, SUPPLIER, RawTable
-from cratebook.workspace import output_dir
+from cratebook.workspace import output_dir, unique_name
 
 logger = logging.getLogger(__name__)
 
@@ -58,17 +59,31 @@ class Mart:
     def publish(
         self, raw: RawLayer, out_dir: str, schema: str = MART_SCHEMA, max_files: int | None = MAX_FILES
     ) -> DataFrame:
-        """Replace the report's folder, then recreate its table and return it. A failure changes neither."""
-        replace_folder(self.in_file_order(self.report(raw), max_files), self.folder(out_dir))
-        table = self.declare(raw.spark, out_dir, schema)
+        """Replace the report's folder, serve its table from there and return that.
+
+        Wherever this stops, the table gives all old or all new rows: it never points at a folder that is
+        being moved or written. A first report is written straight to its place.
+        """
+        spark, folder, rows = raw.spark, self.folder(out_dir), self.report(raw)
+        system, interim = Files(spark, folder), None
+        if system.exists(folder):
+            interim = files.join(out_dir, STAGED, self.name, unique_name())
+            write_new(rows, interim)
+            ExternalTable(spark, schema, self.name).serve(interim, self.row_type)
+            set_aside(spark, folder)
+            rows = spark.read.schema(self.row_type).parquet(interim)
+        write_new(self.in_file_order(rows, max_files), folder)
+        table = self.declare(spark, out_dir, schema)
+        if interim:
+            system.remove(interim)
         if logger.isEnabledFor(logging.INFO):
-            logger.info("published %s.%s: %d rows in %s", schema, self.name, table.count(), self.folder(out_dir))
+            logger.info("published %s.%s: %d rows in %s", schema, self.name, table.count(), folder)
         return table
 
     def declare(self, spark: SparkSession, out_dir: str, schema: str = MART_SCHEMA) -> DataFrame:
-        """Recreate the table over a folder that is already written, and return it."""
+        """Serve the table from a folder that is already written, and return it."""
         table = ExternalTable(spark, schema, self.name)
-        table.recreate(self.folder(out_dir), self.row_type)
+        table.serve(self.folder(out_dir), self.row_type)
         return table.read()
 
 

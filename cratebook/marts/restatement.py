@@ -3,27 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratebook import files
 from cratebook.functions.dates import moment, month_key
 from cratebook.functions.money import cents
 from cratebook.marts.reports import ORDERS_MART
 from cratebook.operators.unions import union_all
 from cratebook.plans.orders import GROUP
-from cratebook.sinks.catalog import MART_SCHEMA, ExternalTable
-from cratebook.sinks.folders import write_new
+from cratebook.sinks.catalog import MART_SCHEMA
+from cratebook.sinks.versions import versioned_table
 from cratebook.sources.raw import RawLayer
-from cratebook.workspace import output_dir, unique_name
-
-
-def publish_version(rows: DataFrame, table: ExternalTable, versions_dir: str) -> DataFrame:
-    """Write ``rows`` to a folder of their own, switch ``table`` to it and return that version.
-
-    No file is moved, so a reader always gets one whole version and earlier ones stay readable.
-    """
-    folder = files.join(versions_dir, unique_name())
-    write_new(rows, folder)
-    table.serve(folder, rows.schema)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+from cratebook.workspace import output_dir
 
 
 def restated_groups(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -55,11 +43,8 @@ def orders_mart_restatement(
     version. Months from that day on had not been reported and are not compared.
     """
     raw = RawLayer(spark, raw_dir)
-    table = ExternalTable(spark, schema, "orders_restated")
-    versions_dir = files.join(output_dir(spark, out_dir), "orders_restated")
-    old, new = (
-        publish_version(ORDERS_MART.in_file_order(ORDERS_MART.report(lake)), table, versions_dir)
-        for lake in (raw.as_of(reported_on), raw)
-    )
+    table = versioned_table(spark, output_dir(spark, out_dir), schema, "orders_restated")
+    reports = map(ORDERS_MART.report, (raw.as_of(reported_on), raw))
+    old, new = (table.publish(ORDERS_MART.in_file_order(report)) for report in reports)
     month = F.col("o_month")
     return restated_groups(old, new).where(month.isNull() | (month < month_key(moment(reported_on))))

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratebook import files
 from cratebook.functions.dates import delivery_days, month_key
 from cratebook.functions.money import net_amount
 from cratebook.operators.joins import lookup
-from cratebook.sinks.catalog import MART_SCHEMA, ExternalTable
-from cratebook.sinks.folders import replace_folder
+from cratebook.sinks.catalog import MART_SCHEMA
+from cratebook.sinks.versions import KEEP_VERSIONS, versioned_table
 from cratebook.sources.dimensions import supplier_nations, with_geography
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import CUSTOMER, LINEITEM, NATION, ORDERS, PART, REGION
@@ -35,11 +34,12 @@ def widen_lines(raw: RawLayer) -> DataFrame:
 
 
 def order_lines_wide(
-    spark: SparkSession, raw_dir: str, out_dir: str | None = None, schema: str = MART_SCHEMA
+    spark: SparkSession,
+    raw_dir: str,
+    out_dir: str | None = None,
+    schema: str = MART_SCHEMA,
+    keep_versions: int = KEEP_VERSIONS,
 ) -> DataFrame:
     """Publish the table ``order_lines``: lines with order, customer, supplier and product attributes, by month."""
-    folder = files.join(output_dir(spark, out_dir), "order_lines")
-    stored = replace_folder(widen_lines(RawLayer(spark, raw_dir)), folder, "o_month", LINEITEM.key)
-    table = ExternalTable(spark, schema, "order_lines")
-    table.recreate(folder, stored.schema, partition_by="o_month")
-    return table.read().select(*stored.columns)
+    table = versioned_table(spark, output_dir(spark, out_dir), schema, "order_lines", partition_by="o_month")
+    return table.publish(widen_lines(RawLayer(spark, raw_dir)), LINEITEM.key, keep_versions)

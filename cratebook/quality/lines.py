@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from cratebook.functions.money import cents, from_cents
 from cratebook.operators.joins import lookup
 from cratebook.operators.quantiles import exact_quantiles, lower_median
-from cratebook.sinks.folders import replace_folders
+from cratebook.parallel import run_each
+from cratebook.sinks.catalog import MART_SCHEMA
+from cratebook.sinks.versions import KEEP_VERSIONS, versioned_table
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import LINEITEM, ORDERS
 from cratebook.workspace import materialize, output_dir
@@ -33,18 +35,27 @@ def validate_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return marked.select(*lines.columns, is_valid.alias("is_valid"), reasons.alias("reasons"))
 
 
-def lineitems_quarantine(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the raw lines into ``lineitems_clean`` and ``lineitems_quarantine``, and list the latter.
+def lineitems_quarantine(
+    spark: SparkSession,
+    raw_dir: str,
+    out_dir: str | None = None,
+    schema: str = MART_SCHEMA,
+    keep_versions: int = KEEP_VERSIONS,
+) -> DataFrame:
+    """Split the raw lines into the tables ``lineitems_clean`` and ``lineitems_quarantine``, and list the latter.
 
     Every row goes to exactly one of the two. A line is quarantined for an unknown order, a quantity or
     price that is not positive, a rate outside 0 to 1, a receipt before shipping, or a stray return flag.
     """
     raw, out_dir = RawLayer(spark, raw_dir), output_dir(spark, out_dir)
     validated = validate_lines(raw.read(LINEITEM), raw.read(ORDERS))
-    passing, failing = validated.where("is_valid").drop("reasons"), validated.where("NOT is_valid")
-    _, quarantined = replace_folders(
-        spark, out_dir, lineitems_clean=passing.drop("is_valid"), lineitems_quarantine=failing.drop("is_valid")
-    )
+    parts = {"clean": validated.where("is_valid").drop("reasons"), "quarantine": validated.where("NOT is_valid")}
+
+    def publish(name: str) -> DataFrame:
+        table = versioned_table(spark, out_dir, schema, f"lineitems_{name}")
+        return table.publish(parts[name].drop("is_valid"), keep=keep_versions)
+
+    _, quarantined = run_each(spark, publish, parts)
     return quarantined.select(*LINEITEM.key, LINEITEM.loaded_at, "reasons")
 
 

@@ -1,10 +1,15 @@
 """External tables over Parquet folders. Dropping or replacing such a table never touches its files."""
 
+import logging
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cratebook.files import Files
 
+logger = logging.getLogger(__name__)
+
 MART_SCHEMA = "mart"
 
 
@@ -31,7 +36,25 @@ class ExternalTable:
         return self._spark.table(self._name)
 
     def recreate(self, folder: str, columns: StructType, partition_by: str | None = None) -> None:
-        """Declare the table anew over ``folder``."""
+        """Declare the table anew over ``folder``, with its partitions listed in the catalog."""
+        self._create(self._spark, folder, columns, partition_by)
+        if partition_by:
+            self._spark.catalog.recoverPartitions(self._name)
+
+    def serve(self, folder: str, columns: StructType, partition_by: str | None = None) -> None:
+        """Serve the table from ``folder``. One that already has these columns is switched in a single step."""
+        if self.exists() and self._is_switchable(columns, partition_by):
+            self._spark.sql(f"ALTER TABLE {self._name} SET LOCATION {self._location(folder)}")
+            self._spark.catalog.refreshTable(self._name)
+        elif partition_by:
+            # Partitions in the catalog would each have to be moved. Found in the folder, they switch with it.
+            session = self._spark.newSession()
+            session.conf.set("spark.sql.hive.manageFilesourcePartitions", False)
+            self._create(session, folder, columns, partition_by)
+        else:
+            self._create(self._spark, folder, columns)
+
+    def _create(self, session: SparkSession, folder: str, columns: StructType, partition_by: str | None = None) -> None:
         declared = ", ".join(f"{_identifier(column.name)} {column.dataType.simpleString()}" for column in columns)
         partitioning = f"PARTITIONED BY ({_identifier(partition_by)})" if partition_by else ""
         location = self._location(folder)
@@ -40,18 +63,17 @@ class ExternalTable:
             self._spark.sql(f"DROP TABLE IF EXISTS {self._name}")
         else:
             self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema}")
-        self._spark.sql(f"CREATE TABLE {self._name} ({declared}) USING parquet {partitioning} LOCATION {location}")
-        if partition_by:
-            self._spark.catalog.recoverPartitions(self._name)
+        session.sql(f"CREATE TABLE {self._name} ({declared}) USING parquet {partitioning} LOCATION {location}")
+        if self._spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            logger.warning("%s is in an in-memory catalog and ends with this process; its files stay", self._name)
 
-    def serve(self, folder: str, columns: StructType) -> None:
-        """Serve an unpartitioned table from ``folder``. One that exists is switched in a single step."""
-        if not self.exists():
-            self.recreate(folder, columns)
-            return
+    def _is_switchable(self, columns: StructType, partition_by: str | None) -> bool:
         self._require_external()
-        self._spark.sql(f"ALTER TABLE {self._name} SET LOCATION {self._location(folder)}")
-        self._spark.catalog.refreshTable(self._name)
+        described = [tuple(row[:2]) for row in self._spark.sql(f"DESCRIBE EXTENDED {self._name}").collect()]
+        declared = list(takewhile(lambda entry: entry[0] and not entry[0].startswith("#"), described))
+        partition_last = sorted(columns, key=lambda column: column.name == partition_by)
+        wanted = [(column.name, column.dataType.simpleString()) for column in partition_last]
+        return declared == wanted and ("Partition Provider", "Catalog") not in described
 
     def _location(self, folder: str) -> str:
         return _literal(Files(self._spark, folder).qualified(folder))

@@ -2,6 +2,7 @@
 
 New content is written completely under ``_staged`` before it takes the place of the old, so a failed
 job leaves what readers see untouched. Nothing is deleted: the old content is kept under ``_replaced``.
+An object store copies what it renames, so tables as large as the raw lines use :mod:`.versions` instead.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ from cratebook.workspace import unique_name
 STAGED = "_staged"
 REPLACED = "_replaced"
 COMMIT_MARKER = "_SUCCESS"
+UNCOMMITTED = "_temporary"
 
 
 def write_new(
@@ -59,6 +61,12 @@ def replace_folder(
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def set_aside(spark: SparkSession, folder: str) -> None:
+    """Make room at ``folder`` by moving its content under ``_replaced``."""
+    parent, name = files.split(folder)
+    Files(spark, folder).move(folder, files.join(parent, REPLACED, name, unique_name()))
+
+
 def replace_folders(spark: SparkSession, out_dir: str, **tables: DataFrame) -> list[DataFrame]:
     """:func:`replace_folder` for each named folder of ``out_dir``, side by side."""
     return run_each(spark, lambda name: replace_folder(tables[name], files.join(out_dir, name)), tables)
