@@ -31,3 +31,8 @@ def hour_start(time: Column | str) -> Column:
 def delivery_days() -> Column:
     """Days from a line's shipping to its receipt; negative if recorded the wrong way about."""
     return F.datediff("l_receiptdate", "l_shipdate")
+
+
+def period_of(day: Column | str, days: int) -> Column:
+    """The number of the period in which ``day`` falls, if the calendar is cut into periods of ``days``."""
+    return F.floor(F.unix_date(F.to_date(day)) / days)

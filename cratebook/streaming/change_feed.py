@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratebook.functions.dates import hour_start
+from cratebook.functions.dates import hour_start, period_of
 from cratebook.operators.ordered import previous, sliced_window
 from cratebook.operators.unions import union_all
+from cratebook.sinks.buckets import key_bucket
 from cratebook.sources.tables import ORDER_CHANGES
 from cratebook.streaming.history import record_and_recall
 from cratebook.streaming.job import StreamJob
@@ -36,19 +37,21 @@ def stream_order_changes(spark: SparkSession, raw_dir: str, out_dir: str | None
     a status move, which is why an order's earlier changes are recalled.
     """
     job = StreamJob(spark, raw_dir, out_dir, "stream_order_changes")
-    history = job.log(
-        "changes", "ch_orderkey bigint, ch_seq bigint, ch_op string, ch_orderstatus string, ch_totalprice double"
+    history = job.buckets(
+        "changes",
+        "ch_orderkey bigint, ch_seq bigint, ch_op string, ch_orderstatus string, ch_totalprice double",
+        key_bucket("ch_orderkey"),
     )
-    orders = job.table(
+    orders = job.buckets(
         "orders",
         """ch_orderkey bigint, change_count bigint, last_seq bigint, deleted boolean, last_status string,
         last_totalprice double, status_moves bigint""",
-        key=["ch_orderkey"],
+        history.bucket,
     )
 
     def store(batch: int, changes: DataFrame) -> None:
-        known = record_and_recall(history, batch, changes, "ch_orderkey")
-        orders.upsert(batch, order_states(known.select(*changes.columns).distinct()))
+        known, keys, buckets = record_and_recall(history, batch, changes, "ch_orderkey")
+        orders.upsert(batch, order_states(known.select(*changes.columns).distinct()), keys, buckets)
 
     job.run(job.arrivals(ORDER_CHANGES, "ch_orderkey", "ch_seq", "ch_op", "ch_orderstatus", "ch_totalprice"), store)
     return orders.read()
@@ -75,12 +78,13 @@ def stream_hourly_change_counts(spark: SparkSession, raw_dir: str, out_dir: str
     """
     job = StreamJob(spark, raw_dir, out_dir, "stream_hourly_change_counts")
     counts = [*OPERATION_COUNTS, "orders_touched", "late_changes"]
-    history = job.log("changes", f"{ORDER_CHANGES.schema}, hour_start timestamp_ntz, is_late boolean")
+    timed_changes = f"{ORDER_CHANGES.schema}, hour_start timestamp_ntz, is_late boolean"
+    history = job.buckets("changes", timed_changes, period_of("hour_start", days=7))
     quarantine = job.log("late_changes", ORDER_CHANGES.schema)
     hours = job.log("hours", ", ".join(["hour_start timestamp_ntz", *(f"{name} bigint" for name in counts)]))
 
     def store(batch: int, changes: DataFrame) -> None:
-        known = record_and_recall(history, batch, changes, "hour_start", "ch_orderkey")
+        known = record_and_recall(history, batch, changes, "hour_start", "ch_orderkey").rows
         once = known.groupBy(*changes.columns).agg(F.every("is_arrival").alias("is_new"))
         quarantine.append(batch, once.where("is_new AND is_late"))
         added = union_all([hours.read(before=batch), hourly_increments(once)])

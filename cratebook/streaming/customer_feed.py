@@ -5,32 +5,45 @@ from pyspark.sql import functions as F
 
 from cratebook.functions.money import money_sum
 from cratebook.operators.versions import latest
+from cratebook.sinks.buckets import key_bucket
 from cratebook.sources.dimensions import with_geography
 from cratebook.sources.tables import CUSTOMER, NATION, REGION
 from cratebook.streaming.job import StreamJob
 
+TRACKED = (CUSTOMER.loaded_at, "c_nationkey", "c_mktsegment", "c_acctbal")
+BALANCES = (("sum_acctbal", money_sum), ("min_acctbal", F.min), ("max_acctbal", F.max))
+FIGURE_COLUMNS = "customers bigint, sum_acctbal double, min_acctbal double, max_acctbal double"
+
 
 def stream_customer_balances(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep customer counts and balances by region, nation and segment current as customers are re-exported.
 
-    The state store holds each customer's latest row. A customer that moves can take a group's least
-    or greatest balance along, so after each batch the summary is formed anew from that state.
+    A customer that moves can take a group's least or greatest balance along. Each customer's latest row
+    is therefore stored in a key bucket, and a batch totals anew only the buckets that it touches.
     """
     job = StreamJob(spark, raw_dir, out_dir, "stream_customer_balances")
     nations, regions = job.raw.read(NATION), job.raw.read(REGION)
-    summary = job.log(
-        "summary",
-        """r_name string, n_name string, c_mktsegment string, customers bigint, sum_acctbal double,
-        min_acctbal double, max_acctbal double""",
+    customers = job.buckets(
+        "customers",
+        "c_custkey bigint, c_loaded_at timestamp_ntz, c_nationkey bigint, c_mktsegment string, c_acctbal double",
+        key_bucket("c_custkey"),
     )
+    subtotals = job.log("subtotals", f"bucket int, c_nationkey bigint, c_mktsegment string, {FIGURE_COLUMNS}")
+    summary = job.log("summary", f"r_name string, n_name string, c_mktsegment string, {FIGURE_COLUMNS}")
+
+    def store(batch: int, exports: DataFrame) -> None:
+        touched = customers.buckets_of(exports)
+        versions = customers.read(touched, before=batch).unionByName(exports)
+        customers.replace(batch, latest(versions, CUSTOMER.key, CUSTOMER.loaded_at, TRACKED))
+
+        cells = customers.read(touched).groupBy(customers.bucket.alias("bucket"), "c_nationkey", "c_mktsegment")
+        fresh = cells.agg(F.count("*").alias("customers"), *(of("c_acctbal").alias(name) for name, of in BALANCES))
+        kept = subtotals.read(before=batch).where(~F.col("bucket").isin(touched))
+        subtotals.replace(batch, kept.unionByName(fresh))
 
-    def store(batch: int, customers: DataFrame) -> None:
-        groups = with_geography(customers, "c_nationkey", nations, regions).groupBy("r_name", "n_name", "c_mktsegment")
-        statistics = {"sum": money_sum, "min": F.min, "max": F.max}
-        balances = (statistic("c_acctbal").alias(f"{name}_acctbal") for name, statistic in statistics.items())
-        summary.replace(batch, groups.agg(F.count("*").alias("customers"), *balances))
+        placed = with_geography(subtotals.read(), "c_nationkey", nations, regions)
+        figures = (F.sum("customers").alias("customers"), *(of(name).alias(name) for name, of in BALANCES))
+        summary.replace(batch, placed.groupBy("r_name", "n_name", "c_mktsegment").agg(*figures))
 
-    tracked = ["c_nationkey", "c_mktsegment", "c_acctbal"]
-    exports = job.arrivals(CUSTOMER, *CUSTOMER.key, CUSTOMER.loaded_at, *tracked)
-    job.run(latest(exports, CUSTOMER.key, CUSTOMER.loaded_at, tracked), store, "complete")
+    job.run(job.arrivals(CUSTOMER, *CUSTOMER.key, *TRACKED), store)
     return summary.read()

@@ -2,30 +2,35 @@
 
 Without a watermark nothing is ever final, so the history lives in Parquet rather than in the state
 store, where it could never be evicted, a hot key would sit in one task, and every scheduled run would
-begin by loading all of it.
+begin by loading all of it. It is stored in buckets, so a late row adds one bucket to what its batch reads.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cratebook.operators.joins import lookup
-from cratebook.sinks.batches import BatchLog
+from cratebook.sinks.bucket_log import BucketLog
+
+
+class Recalled(NamedTuple):
+    """All ``rows`` known for a batch's distinct ``keys``, which lie in ``buckets``."""
+
+    rows: DataFrame
+    keys: DataFrame
+    buckets: list[int]
 
 
-def record_and_recall(history: BatchLog, batch: int, rows: DataFrame, *key: str) -> DataFrame:
-    """Append ``rows`` to ``history`` and return everything it holds for their non-null ``key``.
+def record_and_recall(history: BucketLog, batch: int, rows: DataFrame, *key: str) -> Recalled:
+    """Append ``rows`` to ``history`` and recall everything it holds for their non-null ``key``.
 
-    ``is_arrival`` marks the rows of this batch. Equal rows may come back once or several times.
-    Files are sorted by the key, so the scan skips whatever lies outside the batch's range of its
-    first column.
+    ``is_arrival`` marks the rows of this batch. The key must determine the history's bucket.
     """
-    arrived = history.append(batch, rows.sortWithinPartitions(*key))
-    history.compact_if_due(batch, lambda logged: logged.distinct().orderBy(*key, F.xxhash64(*logged.columns)))
-    earlier = history.read(before=batch)
-    if batch > 0:
-        in_range = earlier.where(F.col(key[0]).between(*value_range(arrived, key[0])))
-        earlier = lookup(in_range, arrived.select(*key).distinct(), key, "left_semi")
-    return arrived.selectExpr("*", "true AS is_arrival").unionByName(earlier.selectExpr("*", "false AS is_arrival"))
+    arrived, buckets = history.append(batch, rows)
+    keys = arrived.select(*key).distinct()
+    earlier = lookup(history.read(buckets, before=batch), keys, key, "left_semi")
+    known = arrived.selectExpr("*", "true AS is_arrival").unionByName(earlier.selectExpr("*", "false AS is_arrival"))
+    return Recalled(known, keys, buckets)
 
 
 def value_range(rows: DataFrame, column: str) -> tuple[str | None, str | None]:

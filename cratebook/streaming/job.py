@@ -8,12 +8,13 @@ and none may be dropped.
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cratebook import files
 from cratebook.files import Files
 from cratebook.sinks.batches import BatchLog, UpsertTable
+from cratebook.sinks.bucket_log import BucketLog
 from cratebook.sinks.folders import replace_folder
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import RawTable
@@ -42,6 +43,9 @@ class StreamJob:
     def table(self, name: str, columns: str, key: Sequence[str]) -> UpsertTable:
         return UpsertTable(self._spark, self.path(name), columns, key)
 
+    def buckets(self, name: str, columns: str, bucket: Column) -> BucketLog:
+        return BucketLog(self._spark, self.path(name), columns, bucket)
+
     def arrivals(self, table: RawTable, *columns: str) -> DataFrame:
         """The ``columns`` (by default all) of the files in a raw table's folder, as a stream."""
         declared = StructType.fromDDL(table.schema)
@@ -70,13 +74,18 @@ class StreamJob:
     def _inbox(self, table: RawTable, schema: StructType) -> str:
         """The folder to watch. A table that was exported as one file is replayed from a copy in pieces.
 
-        That copy is made once per output folder. Only a table that is a folder can receive further rows.
+        That copy is made once per output folder. Only a table that is a folder can receive further rows, so
+        an export that has changed since is refused.
         """
         path = self.raw.path(table)
-        if not Files(self._spark, path).is_file(path):
+        source, own = Files(self._spark, path), Files(self._spark, self._folder)
+        if not source.is_file(path):
             return path
-        pieces = self.path(f"{table.name}_replay")
-        if not Files(self._spark, pieces).exists(pieces):
+        pieces, stamp = self.path(f"{table.name}_replay"), self.path(f"{table.name}_replayed_export")
+        if own.exists(pieces) and own.read_text(stamp) != source.stamp(path):
+            raise ValueError(f"{path} has changed since it was replayed; deliver into a folder, or use a new output")
+        if not own.exists(pieces):
+            own.write_text(stamp, source.stamp(path))
             export = self._spark.read.schema(schema).parquet(path)
             rows_per_file = min(math.ceil(export.count() / BACKLOG_BATCHES), MAX_ROWS_PER_REPLAYED_FILE)
             replace_folder(export, pieces, rows_per_file=rows_per_file)

@@ -12,6 +12,7 @@ from cratebook.functions.dates import delivery_days, month_key
 from cratebook.functions.money import money_sum
 from cratebook.operators.unions import union_all
 from cratebook.operators.versions import latest
+from cratebook.sinks.buckets import key_bucket
 from cratebook.sinks.folders import append_rows
 from cratebook.sources.tables import LINEITEM
 from cratebook.streaming.history import record_and_recall, value_range
@@ -99,20 +100,22 @@ def stream_order_line_progress(spark: SparkSession, raw_dir: str, out_dir: str |
     recomputed.
     """
     job = StreamJob(spark, raw_dir, out_dir, "stream_order_line_progress")
-    history = job.log(
+    history = job.buckets(
         "versions",
         """l_orderkey bigint, l_linenumber int, l_loaded_at timestamp_ntz, l_shipdate date, l_receiptdate date,
         l_returnflag string, l_extendedprice double""",
+        key_bucket("l_orderkey"),
     )
-    orders = job.table(
+    orders = job.buckets(
         "progress",
         """l_orderkey bigint, line_count bigint, shipped_lines bigint, received_lines bigint, returned_lines bigint,
         sum_extendprice double, delivery_days double""",
-        key=["l_orderkey"],
+        history.bucket,
     )
 
     def store(batch: int, versions: DataFrame) -> None:
-        orders.upsert(batch, order_progress(record_and_recall(history, batch, versions, "l_orderkey")))
+        known, keys, buckets = record_and_recall(history, batch, versions, "l_orderkey")
+        orders.upsert(batch, order_progress(known), keys, buckets)
 
     job.run(job.arrivals(LINEITEM, *ROW_IDENTITY, *PROGRESS_INPUTS).where("l_orderkey IS NOT NULL"), store)
     return orders.read()

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cratebook.functions.dates import period_of
 from cratebook.marts.reports import ORDERS_MART
 from cratebook.operators.joins import lookup
 from cratebook.operators.unions import union_all
 from cratebook.plans.orders import TOTALS_COLUMNS, customer_weights, merge_totals, order_totals, report_from_totals
+from cratebook.sinks.buckets import key_bucket
 from cratebook.sinks.catalog import MART_SCHEMA, ExternalTable
 from cratebook.sources.tables import CUSTOMER, LINEITEM, NATION, ORDERS
 from cratebook.streaming.history import record_and_recall
@@ -15,6 +17,7 @@ from cratebook.workspace import materialize
 
 SHIPPING_DEADLINE_DAYS = 30
 BURST_GAP_DAYS = 3
+BURST_BUCKET_DAYS = 64
 
 
 def stream_orders_report(
@@ -43,7 +46,7 @@ def stream_orders_report(
 
 def _period(day: str) -> Column:
     """The calendar cut into periods as long as the shipping deadline."""
-    return F.floor(F.unix_date(day) / SHIPPING_DEADLINE_DAYS)
+    return period_of(day, SHIPPING_DEADLINE_DAYS)
 
 
 def match_shipments(events: DataFrame) -> DataFrame:
@@ -68,55 +71,64 @@ def stream_order_shipment_match(spark: SparkSession, raw_dir: str, out_dir: str
     clock that moves on rewrites no rows.
     """
     job = StreamJob(spark, raw_dir, out_dir, "stream_order_shipment_match")
-    history = job.log("events", "o_orderkey bigint, o_orderdate date, l_linenumber int, l_shipdate date")
-    columns = "o_orderkey bigint, o_orderdate date, shipped_lines bigint, first_shipdate date"
-    matches = job.table("matches", columns, key=["o_orderkey", "o_orderdate"])
+    event_columns = "o_orderkey bigint, o_orderdate date, l_linenumber int, l_shipdate date"
+    match_columns = "o_orderkey bigint, o_orderdate date, shipped_lines bigint, first_shipdate date"
+    history = job.buckets("events", event_columns, key_bucket("o_orderkey"))
+    matches, clock = job.buckets("matches", match_columns, history.bucket), job.log("clock", "l_shipdate date")
 
     def store(batch: int, events: DataFrame) -> None:
-        matches.upsert(batch, match_shipments(record_and_recall(history, batch, events, "o_orderkey")))
+        known, keys, buckets = record_and_recall(history, batch, events, "o_orderkey")
+        matches.upsert(batch, match_shipments(known), keys, buckets)
+        times = clock.read(before=batch).union(events.select("l_shipdate"))
+        clock.replace(batch, times.agg(F.max("l_shipdate").alias("l_shipdate")))
 
     orders = job.arrivals(ORDERS, "o_orderkey", "o_orderdate").dropna()
     lines = job.arrivals(LINEITEM, *LINEITEM.key, "l_shipdate").where("l_shipdate IS NOT NULL")
     job.run(union_all([orders, lines.withColumnRenamed("l_orderkey", "o_orderkey")]), store)
 
-    days_waited = F.datediff(history.read().agg(F.max("l_shipdate")).scalar(), "o_orderdate")
+    days_waited = F.datediff(clock.read().scalar(), "o_orderdate")
     state = F.when(F.col("shipped_lines") > 0, "shipped").when(days_waited > SHIPPING_DEADLINE_DAYS, "overdue")
     return matches.read().withColumn("state", state.otherwise("waiting"))
 
 
-def ordering_bursts(events: DataFrame) -> DataFrame:
-    """Split each customer's distinct order events where more than ``BURST_GAP_DAYS`` pass without one."""
-    timeline = Window.partitionBy("o_custkey").orderBy("o_orderdate")
-    after_gap = F.datediff("o_orderdate", F.lag("o_orderdate").over(timeline)) > BURST_GAP_DAYS
-    # One row per customer and day keeps the window as short as the calendar.
-    days = events.groupBy("o_custkey", "o_orderdate").agg(F.count_distinct("o_orderkey").alias("orders"))
+def merge_bursts(spells: DataFrame, *within: str) -> DataFrame:
+    """Join each customer's spells of ordering unless more than ``BURST_GAP_DAYS`` pass between them."""
+    timeline = Window.partitionBy("o_custkey", *within).orderBy("first_day", "last_day")
+    reached = F.max("last_day").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        days.withColumn("burst", F.count_if(after_gap).over(timeline))
-        .groupBy("o_custkey", "burst")
+        spells.withColumn("after_gap", F.datediff("first_day", reached) > BURST_GAP_DAYS)
+        .withColumn("burst", F.count_if("after_gap").over(timeline))
+        .groupBy("o_custkey", *within, "burst")
         .agg(
-            F.min("o_orderdate").alias("first_day"),
-            F.max("o_orderdate").alias("last_day"),
-            F.sum("orders").alias("orders_count"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            F.sum("orders_count").alias("orders_count"),
         )
-        .drop("burst")
+        .drop(*within, "burst")
     )
 
 
 def stream_order_bursts(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group each customer's arriving orders into bursts separated by quiet days.
 
-    A late order can join two bursts, so a customer's bursts are stored, and replaced, as one row.
-    There are at most 92 of them per year.
+    Orders and bursts are stored by period. A batch drops the orders that its periods already hold, and
+    merges the days of the others into the bursts of those periods. Bursts that span periods are joined on
+    reading. A customer has at most one row per day in any window.
     """
     job = StreamJob(spark, raw_dir, out_dir, "stream_order_bursts")
-    history = job.log("events", "o_custkey bigint, o_orderkey bigint, o_orderdate date")
-    columns = "o_custkey bigint, bursts array<struct<first_day: date, last_day: date, orders_count: bigint>>"
-    customers = job.table("bursts", columns, key=["o_custkey"])
+    event_columns = "o_custkey bigint, o_orderkey bigint, o_orderdate date"
+    burst_columns = "o_custkey bigint, first_day date, last_day date, orders_count bigint"
+    history = job.buckets("events", event_columns, period_of("o_orderdate", BURST_BUCKET_DAYS))
+    bursts = job.buckets("bursts", burst_columns, period_of("first_day", BURST_BUCKET_DAYS))
 
     def store(batch: int, events: DataFrame) -> None:
-        bursts = ordering_bursts(record_and_recall(history, batch, events, "o_custkey"))
-        listed = F.collect_list(F.struct("first_day", "last_day", "orders_count")).alias("bursts")
-        customers.upsert(batch, bursts.groupBy("o_custkey").agg(listed))
+        known, _, periods = record_and_recall(history, batch, events, *events.columns)
+        new = known.groupBy(*events.columns).agg(F.every("is_arrival").alias("is_new")).where("is_new")
+        days = new.groupBy("o_custkey", "o_orderdate").count()
+        spells = bursts.read(periods, before=batch).unionByName(
+            days.selectExpr("o_custkey", "o_orderdate AS first_day", "o_orderdate AS last_day", "count AS orders_count")
+        )
+        bursts.replace(batch, merge_bursts(spells.withColumn("period", bursts.bucket), "period"))
 
     job.run(job.arrivals(ORDERS, "o_custkey", "o_orderkey", "o_orderdate").dropna(), store)
-    return customers.read().select("o_custkey", F.inline("bursts"))
+    return merge_bursts(bursts.read())

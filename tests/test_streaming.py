@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,8 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from cratebook.sinks import batches
+from cratebook.sinks import batches, bucket_log
 from cratebook.sinks.batches import BatchLog
+from cratebook.sinks.bucket_log import BucketLog
+from cratebook.sinks.buckets import NARROWEST_BUCKET
 from cratebook.sources.tables import CUSTOMER, LINEITEM, ORDER_CHANGES, ORDERS
 from cratebook.streaming.change_feed import IS_LATE, stream_hourly_change_counts
 from cratebook.streaming.job import StreamJob
@@ -72,6 +75,7 @@ def results(request, spark, awkward_tables, tmp_path_factory) -> Iterator[dict[s
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StreamJob, "run", crashing_once_after_second_batch(StreamJob.run))
         patch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
+        patch.setattr(bucket_log, "MAX_PIECES", 2)
         for started in start_selected(request, {test_a_stream_survives_a_crash_and_restarts: interrupted}):
             for work in started.values():
                 work.exception()
@@ -93,6 +97,45 @@ def test_a_one_file_export_is_replayed_in_several_batches_and_stored_whole(spark
     assert_matches_sql(spark.read.parquet(str(job_dir / "lineitems")), distinct_lines, awkward_lake)
 
 
+def test_a_one_file_export_that_has_changed_is_refused(spark, awkward_lake, tmp_path, out_dir):
+    export = pq.read_table(f"{awkward_lake}/raw_lineitem.parquet")
+    pq.write_table(export.slice(0, 1), tmp_path / "raw_lineitem.parquet")
+    for _ in range(2):
+        assert stream_lineitems_ingest(spark, str(tmp_path), out_dir).count() == 1
+    pq.write_table(export, tmp_path / "raw_lineitem.parquet")
+    with pytest.raises(ValueError, match="has changed"):
+        stream_lineitems_ingest(spark, str(tmp_path), out_dir)
+
+
+def one_order(number: int) -> dict:
+    """A row for any feed. Keys and dates rise with ``number``, over about forty buckets per thousand."""
+    key, day = number * NARROWEST_BUCKET // 12, date(2018, 1, 1) + timedelta(number * 5 // 2)
+    keys = dict.fromkeys(["o_orderkey", "l_orderkey", "ch_orderkey", "ch_seq", "c_custkey"], key)
+    return keys | {"o_custkey": number % 7, "o_orderdate": day, "l_linenumber": 1, "l_shipdate": day, "ch_op": "I"}
+
+
+@pytest.mark.parametrize(
+    "job", ["order_line_progress", "order_shipment_match", "order_changes", "order_bursts", "customer_balances"]
+)
+def test_a_small_batch_with_a_late_row_reads_a_small_part_of_a_long_history(spark, tmp_path, out_dir, monkeypatch, job):
+    streamed, files_read, read = STREAMED_TABLES[f"stream_{job}"], set(), BucketLog.read
+    lake = write_lake(tmp_path / "lake", dict.fromkeys(streamed, [one_order(number) for number in range(1000)]))
+    run_job(f"stream_{job}", spark, lake, out_dir=out_dir)
+    stored = list(Path(out_dir).rglob("bucket=*/*.parquet"))
+
+    def noting_read(log: BucketLog, buckets: list[int] | None = None, before: int | None = None) -> DataFrame:
+        rows = read(log, buckets, before)
+        files_read.update(rows.inputFiles() if spark.streams.active else [])
+        return rows
+
+    monkeypatch.setattr(BucketLog, "read", noting_read)
+    for table in streamed:
+        deliver(lake, table, [one_order(0), one_order(1000)])
+    run_job(f"stream_{job}", spark, lake, out_dir=out_dir)
+    assert 0 < len(files_read) < len(stored) / 8
+    assert len(list(Path(out_dir).rglob("bucket=*/*.parquet"))) <= len(stored) + 4
+
+
 def test_batches_run_with_adaptive_execution_which_splits_their_hot_keys(spark, awkward_lake, out_dir):
     job, sessions = StreamJob(spark, awkward_lake, out_dir, "probe"), []
     job.run(job.arrivals(ORDERS), lambda batch, rows: sessions.append(rows.sparkSession))
