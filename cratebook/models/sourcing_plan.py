@@ -1,12 +1,13 @@
 """Assigning the backlog of unshipped lines to suppliers.
 
 An offer's effective cost is its unit cost, raised for every day that its supplier is late on average.
-The plan is made in three steps, each a running total over a queue rather than a search through all
-lines and offers of a product:
+A shipment is all that one supplier sends for one order, and has a fixed cost. The plan is made in three
+steps, built on running totals over queues rather than a search through all lines and offers of a product:
 
 1. Rationing. A product's whole stock goes to its lines, oldest order first. The rest is short.
-2. Bundling. A line goes to its order's lead supplier if that costs less extra than another shipment.
-3. Filling. The other lines take the remaining stock, cheapest first, and split where an offer runs out.
+2. Filling. Lines take the stock cheapest first, and split where an offer runs out.
+3. Bundling. A shipment's goods move to another supplier wherever they cost less extra there than the
+   shipments saved. Every move lowers the total cost, and moves go on until none does.
 
 No offer gives more than its stock, and nothing is short while its product has stock left.
 """
@@ -16,14 +17,15 @@ from pyspark.sql import functions as F
 
 from cratebook.analytics.inventory import OLDEST_ORDER_FIRST, open_lines
 from cratebook.functions.money import cents, from_cents
-from cratebook.operators.joins import lookup
-from cratebook.operators.ordered import following, previous, running_sum, sliced_window
+from cratebook.operators.joins import lookup, with_group_totals
+from cratebook.operators.ordered import following, previous, running_sum, sliced_window, top_per_group
 from cratebook.operators.unions import union_all
 from cratebook.sources.raw import RawLayer
-from cratebook.sources.tables import CUSTOMER, LINEITEM, PARTSUPP, SUPPLIER
+from cratebook.sources.tables import LINEITEM, PARTSUPP, SUPPLIER
 from cratebook.workspace import materialize, materialize_all
 
 OFFER = ["l_partkey", "planned_suppkey"]
+SHIPMENT = ["l_orderkey", "planned_suppkey"]
 # The mean delay of all suppliers counts as much as this many of a supplier's own deliveries.
 PRIOR_DELIVERIES = 10
 
@@ -40,7 +42,7 @@ def stocked_offers(raw: RawLayer, daily_delay_rate: float) -> DataFrame:
     usual = records.selectExpr("coalesce(sum(days_late) / sum(deliveries), 0)").scalar()
     expected_delay = (F.col("days_late") + usual * PRIOR_DELIVERIES) / (F.col("deliveries") + PRIOR_DELIVERIES)
     suppliers = (
-        raw.current(SUPPLIER, "s_nationkey")
+        raw.current(SUPPLIER)
         .join(records, "s_suppkey", "left")
         .fillna(0, ["days_late", "deliveries"])
         .withColumn("expected_delay_days", expected_delay)
@@ -49,7 +51,6 @@ def stocked_offers(raw: RawLayer, daily_delay_rate: float) -> DataFrame:
     return lookup(offers, suppliers, {"ps_suppkey": "s_suppkey"}, "inner").select(
         F.col("ps_partkey").alias("l_partkey"),
         F.col("ps_suppkey").alias("planned_suppkey"),
-        "s_nationkey",
         (F.col("ps_availqty").cast("bigint") * 100).alias("stock"),
         F.col("ps_supplycost").alias("unit_cost"),
         "expected_delay_days",
@@ -58,8 +59,8 @@ def stocked_offers(raw: RawLayer, daily_delay_rate: float) -> DataFrame:
 
 
 def ration(backlog: DataFrame, offers: DataFrame) -> DataFrame:
-    """Add the hundredths that each line gets ``served``, and its product's ``best_cost``."""
-    supply = offers.groupBy("l_partkey").agg(F.sum("stock").alias("supply"), F.min("effective_cost").alias("best_cost"))
+    """Add the hundredths that each line gets ``served``."""
+    supply = offers.groupBy("l_partkey").agg(F.sum("stock").alias("supply"))
     wanted = cents("l_quantity")
     queued = sliced_window(backlog, ["l_partkey"], OLDEST_ORDER_FIRST, asked=running_sum(wanted))
     left = F.coalesce("supply", F.lit(0)) - (F.col("asked") - wanted)
@@ -67,30 +68,6 @@ def ration(backlog: DataFrame, offers: DataFrame) -> DataFrame:
     return lookup(queued, supply, "l_partkey").withColumn("served", served).drop("asked", "supply")
 
 
-def bundle(lines: DataFrame, offers: DataFrame, shipment_cost: float) -> DataFrame:
-    """Assign whole lines to their order's lead supplier, while its stock lasts and where that pays.
-
-    The lead is the supplier that most of the order's lines name, among those with the line in stock.
-    One in the customer's nation wins a tie. A line with nothing to ship alongside is not bundled.
-    """
-    named = lookup(lines, offers, {"l_partkey": "l_partkey", "l_suppkey": "planned_suppkey"}, "inner")
-    leads = (
-        named.groupBy("l_orderkey", "l_suppkey")
-        .agg(F.count("*").alias("lines"), F.expr("some(s_nationkey = c_nationkey) AS is_domestic"))
-        .groupBy("l_orderkey")
-        .agg(F.expr("max(struct(lines, is_domestic, l_suppkey)).l_suppkey AS planned_suppkey"))
-    )
-    extra_cost = (F.col("effective_cost") - F.col("best_cost")) * from_cents("served")
-    willing = materialize(
-        lookup(lookup(lines, leads, "l_orderkey", "inner"), offers, OFFER, "inner")
-        .where((extra_cost < shipment_cost) & (F.col("served") <= F.col("stock")))
-        .select(*OLDEST_ORDER_FIRST, *OFFER, "served", "stock")
-    )
-    together = lookup(willing, willing.groupBy("l_orderkey").count().where("count > 1"), "l_orderkey", "left_semi")
-    queued = sliced_window(together, OFFER, OLDEST_ORDER_FIRST, taken=running_sum(F.col("served")))
-    return queued.where("taken <= stock").selectExpr(*LINEITEM.key, *OFFER, "served AS amount")
-
-
 def fill(lines: DataFrame, offers: DataFrame) -> DataFrame:
     """Serve ``lines`` from the cheapest ``offers`` of their product, which must have enough stock.
 
@@ -124,37 +101,93 @@ def fill(lines: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def plan_backlog(backlog: DataFrame, offers: DataFrame, shipment_cost: float) -> DataFrame:
+def bundle(pieces: DataFrame, offers: DataFrame, shipment_cost: float, shortlist: int) -> DataFrame:
+    """Move the stored ``pieces`` of lines between suppliers while that pays. Moved ones become ``bundled``."""
+    while not (moves := materialize(_moves(pieces, offers, shipment_cost, shortlist))).isEmpty():
+        moved = lookup(pieces, moves, SHIPMENT).withColumn("planned_suppkey", F.coalesce("target", "planned_suppkey"))
+        decision = F.expr("if(some(target IS NOT NULL OR decision = 'bundled'), 'bundled', 'cheapest') AS decision")
+        pieces = materialize(moved.groupBy(*LINEITEM.key, *OFFER).agg(F.sum("amount").alias("amount"), decision))
+    return pieces
+
+
+def _spare_offers(pieces: DataFrame, offers: DataFrame, shortlist: int) -> DataFrame:
+    """Per product, the ``shortlist`` cheapest offers with ``spare`` stock and as many with the most of it."""
+    used = pieces.groupBy(*OFFER).agg(F.sum("amount").alias("used"))
+    left = offers.join(used, OFFER, "left").selectExpr(
+        "l_partkey", "planned_suppkey AS target", "effective_cost AS target_cost", "stock - coalesce(used, 0) AS spare"
+    )
+    lists = (
+        top_per_group(left.where("spare > 0"), ["l_partkey"], [merit, "target"], shortlist).drop("position")
+        for merit in ("target_cost", F.desc("spare"))
+    )
+    return union_all(lists).distinct()
+
+
+def _moves(pieces: DataFrame, offers: DataFrame, shipment_cost: float, shortlist: int) -> DataFrame:
+    """Shipments with the ``target`` that takes them over. All can move at once, within stock and at a saving."""
+    priced = lookup(pieces, offers.select(*OFFER, "effective_cost"), OFFER)
+    goods = priced.groupBy(*SHIPMENT, "l_partkey", "effective_cost").agg(F.sum("amount").alias("amount"))
+    goods = with_group_totals(goods, SHIPMENT, products=F.count("*"))
+    options = materialize(
+        lookup(goods, _spare_offers(pieces, offers, shortlist), "l_partkey", "inner")
+        .where("target != planned_suppkey AND amount <= spare")
+        .withColumn("extra", F.expr("(target_cost - effective_cost) * amount / 100"))
+    )
+    shipments = pieces.select(*SHIPMENT).distinct()
+
+    # Each shipment joins the most promising bundle in reach. If that is its own, it stays for the others.
+    possible = _paying_bundles(_whole_shipments(options, shipment_cost), shipments, shipment_cost)
+    hosts = possible.withColumn("planned_suppkey", F.col("target"))
+    votes = possible.union(hosts).groupBy(*SHIPMENT).agg(F.expr("max(struct(gain, target)).target AS target"))
+    leaving = materialize(votes.where("target != planned_suppkey"))
+    if leaving.isEmpty():
+        return leaving
+
+    bids = lookup(options, leaving, [*SHIPMENT, "target"], "left_semi")
+    queued = sliced_window(bids, ["l_partkey", "target"], SHIPMENT, asked=running_sum(F.col("amount")))
+    granted = _whole_shipments(queued.where("asked <= spare"), shipment_cost)
+    return _paying_bundles(granted, shipments.join(leaving, SHIPMENT, "left_anti"), shipment_cost).drop("gain")
+
+
+def _whole_shipments(options: DataFrame, shipment_cost: float) -> DataFrame:
+    """The targets that can take all of a shipment for less extra than it costs to send, with that ``saving``."""
+    saving = (shipment_cost - F.sum("extra")).alias("saving")
+    taken = options.groupBy(*SHIPMENT, "target", "products").agg(F.count("*").alias("offered"), saving)
+    return taken.where("offered = products AND saving > 0").select(*SHIPMENT, "target", "saving")
+
+
+def _paying_bundles(moves: DataFrame, shipments: DataFrame, shipment_cost: float) -> DataFrame:
+    """The ``moves`` whose order and target ``gain`` by them. A target outside ``shipments`` costs one more."""
+    sending = shipments.selectExpr("l_orderkey", "planned_suppkey AS target", "true AS is_sending")
+    bundles = moves.groupBy("l_orderkey", "target").agg(F.sum("saving").alias("saved"))
+    gain = F.round(F.col("saved") - F.when(F.col("is_sending"), 0).otherwise(shipment_cost), 2)
+    paying = bundles.join(sending, ["l_orderkey", "target"], "left").withColumn("gain", gain).where("gain > 0")
+    return lookup(moves, paying, ["l_orderkey", "target"], "inner").select(*SHIPMENT, "target", "gain")
+
+
+def plan_backlog(backlog: DataFrame, offers: DataFrame, shipment_cost: float, shortlist: int) -> DataFrame:
     """The hundredths (``amount``) that each line gets from each supplier, and what it is short, by ``decision``."""
     rationed = materialize(ration(backlog, offers))
     served = rationed.where("served > 0")
-    bundled = materialize(bundle(served, offers, shipment_cost))
-
-    used = bundled.groupBy(*OFFER).agg(F.sum("amount").alias("used"))
-    left = offers.join(used, OFFER, "left").withColumn("stock", F.expr("stock - coalesce(used, 0)"))
-    rest = served.join(bundled, list(LINEITEM.key), "left_anti")
-    filled = fill(rest, lookup(left.where("stock > 0"), rest.select("l_partkey").distinct(), "l_partkey", "left_semi"))
+    offers = materialize(lookup(offers, served.select("l_partkey").distinct(), "l_partkey", "left_semi"))
+    cheapest = materialize(fill(served, offers).withColumn("decision", F.lit("cheapest")))
     short = rationed.select(*LINEITEM.key, "l_partkey", (cents("l_quantity") - F.col("served")).alias("amount"))
-
-    decisions = {"bundled": bundled, "cheapest": filled, "short": short.where("amount > 0")}
-    return union_all(rows.withColumn("decision", F.lit(name)) for name, rows in decisions.items())
+    unserved = short.where("amount > 0").withColumn("decision", F.lit("short"))
+    return union_all([bundle(cheapest, offers, shipment_cost, shortlist), unserved])
 
 
 def backlog_sourcing_plan(
-    spark: SparkSession, raw_dir: str, shipment_cost: float = 50.0, daily_delay_rate: float = 0.01
+    spark: SparkSession, raw_dir: str, shipment_cost: float = 50.0, daily_delay_rate: float = 0.01, shortlist: int = 10
 ) -> DataFrame:
     """Reassign all unshipped lines to suppliers, weighing cost, stock, expected delay and shipments per order.
 
-    Returns one row per line and planned supplier, plus one without a supplier for what stays short.
+    Returns one row per line and planned supplier, plus one without a supplier for what stays short. All
+    offers serve demand; bundling looks among each product's ``shortlist`` cheapest and best stocked.
     """
     raw = RawLayer(spark, raw_dir)
-    customers = raw.current(CUSTOMER, "c_nationkey")
-    backlog, offers = materialize_all(
-        lookup(open_lines(raw, "o_custkey"), customers, {"o_custkey": "c_custkey"}),
-        stocked_offers(raw, daily_delay_rate),
-    )
+    backlog, offers = materialize_all(open_lines(raw), stocked_offers(raw, daily_delay_rate))
     named_suppliers = backlog.select(*LINEITEM.key, "l_suppkey")
-    plan = lookup(plan_backlog(backlog, offers, shipment_cost), named_suppliers, LINEITEM.key)
+    plan = lookup(plan_backlog(backlog, offers, shipment_cost, shortlist), named_suppliers, LINEITEM.key)
     return lookup(plan, offers, OFFER).select(
         *LINEITEM.key,
         "l_partkey",
