@@ -11,17 +11,31 @@ WITH loads AS (
         unnest(generate_series(min(load_day), (SELECT max(load_day) FROM loads), INTERVAL 1 DAY))::DATE AS load_day
     FROM loads
     GROUP BY table_name
+), daily AS (
+    SELECT
+        table_name,
+        load_day,
+        count(*) AS loaded_rows,
+        load_day - lag(load_day) OVER (PARTITION BY table_name ORDER BY load_day) AS pause
+    FROM loads
+    GROUP BY table_name, load_day
 ), compared AS (
     SELECT
         table_name,
         load_day,
-        count(loads.load_day) AS loaded_rows,
-        quantile_disc(loaded_rows, 0.5) OVER (
-            PARTITION BY table_name ORDER BY load_day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING
-        ) AS usual_rows
+        coalesce(loaded_rows, 0) AS loaded_rows,
+        if(daily.loaded_rows IS NOT NULL OR usual_pause = 1, usual_load, 0) AS usual_rows
     FROM calendar
-    LEFT JOIN loads USING (table_name, load_day)
-    GROUP BY table_name, load_day
+    LEFT JOIN daily USING (table_name, load_day), LATERAL (
+        SELECT quantile_disc(earlier_rows, 0.5) AS usual_load, quantile_disc(earlier_pause, 0.5) AS usual_pause
+        FROM (
+            SELECT earlier.loaded_rows AS earlier_rows, earlier.pause AS earlier_pause
+            FROM daily AS earlier
+            WHERE earlier.table_name = calendar.table_name AND earlier.load_day < calendar.load_day
+            ORDER BY earlier.load_day DESC
+            LIMIT 28
+        )
+    )
 )
 SELECT
     *,

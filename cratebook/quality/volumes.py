@@ -15,10 +15,11 @@ DEVIATIONS = 4
 
 
 def load_volume_audit(spark: SparkSession, raw_dir: str, usual_days: int = 28) -> DataFrame:
-    """Compare the rows loaded into each raw table on every day with the median of the ``usual_days`` before.
+    """Find days on which a raw table's load is missing, low or high, against its last ``usual_days`` of loading.
 
-    Days without a load are included, up to the last load of any table, so a feed that has stopped shows
-    too. The ``finding`` is missing, low, high or ok.
+    Days without a load are listed up to the last load of any table, so a feed that has stopped shows too.
+    They never enter ``usual_rows``, so an outage of any length does not become the norm. A table that
+    mostly skips days between its loads is expected to bring nothing on such a day.
     """
     loads = union_all(
         rows.select(F.lit(table.name).alias("table_name"), F.to_date(table.loaded_at).alias("day"))
@@ -26,9 +27,16 @@ def load_volume_audit(spark: SparkSession, raw_dir: str, usual_days: int = 28) -
     )
     # One row per table and day keeps the windows as short as the calendar.
     daily = materialize(loads.groupBy("table_name", "day").count())
-    timeline = Window.partitionBy("table_name")
-    quiet_until = F.coalesce(F.lead("day").over(timeline.orderBy("day")) - 1, daily.agg(F.max("day")).scalar())
-    days_before = timeline.orderBy("load_day").rowsBetween(-usual_days, -1)
+    timeline = Window.partitionBy("table_name").orderBy("day")
+    quiet_until = F.coalesce(F.lead("day").over(timeline) - 1, daily.agg(F.max("day")).scalar())
+    before, so_far = timeline.rowsBetween(-usual_days, -1), timeline.rowsBetween(1 - usual_days, 0)
+    loads_daily = sketched_median("pause").over(so_far) == 1
+    habits = daily.withColumn("pause", F.datediff("day", F.lag("day").over(timeline))).withColumns(
+        {
+            "usual_before": sketched_median("count").over(before),
+            "usual_after": F.when(loads_daily, sketched_median("count").over(so_far)).otherwise(0),
+        }
+    )
 
     rows, usual = F.col("loaded_rows"), F.col("usual_rows")
     beyond_chance = F.pow(rows - usual, 2) > DEVIATIONS**2 * F.greatest(usual, F.lit(1))
@@ -39,9 +47,13 @@ def load_volume_audit(spark: SparkSession, raw_dir: str, usual_days: int = 28) -
         .otherwise("ok")
     )
     return (
-        daily.withColumn("covered", F.sequence("day", quiet_until))
+        habits.withColumn("covered", F.sequence("day", quiet_until))
         .withColumn("load_day", F.explode("covered"))
-        .selectExpr("table_name", "load_day", "if(load_day = day, count, 0) AS loaded_rows")
-        .withColumn("usual_rows", sketched_median(rows).over(days_before))
+        .selectExpr(
+            "table_name",
+            "load_day",
+            "if(load_day = day, count, 0) AS loaded_rows",
+            "if(load_day = day, usual_before, usual_after) AS usual_rows",
+        )
         .withColumn("finding", finding)
     )

@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql.types import StructType
 
@@ -42,9 +42,9 @@ def test_heavy_values_are_found_among_many_rare_ones_and_nulls(spark):
     assert_rows(heavy_values({"key": rows}, one_in=200), [("key", -1, 500, 100_000)])
 
 
-def test_clean_and_quarantined_lines_together_are_the_input(spark, lake, out_dir):
-    lineitems_quarantine(spark, lake, out_dir)
-    clean, quarantined = (spark.read.parquet(f"{out_dir}/lineitems_{name}") for name in ("clean", "quarantine"))
+def test_clean_and_quarantined_lines_together_are_the_input(spark, lake, out_dir, schema):
+    lineitems_quarantine(spark, lake, out_dir, schema)
+    clean, quarantined = (spark.table(f"{schema}.lineitems_{name}") for name in ("clean", "quarantine"))
     assert not clean.isEmpty()
     assert_rows(clean.unionByName(quarantined.drop("reasons")), fetch(lake, "SELECT * FROM raw_lineitem"))
 
@@ -77,3 +77,11 @@ def test_missing_partial_and_doubled_loads_and_a_stopped_feed_are_found(spark, t
     findings = load_volume_audit(spark, lake).where("finding != 'ok'").select("load_day", "finding")
     expected = {4: "missing", 6: "low", 8: "high", 10: "missing"}
     assert_rows(findings, [(date(2024, 1, day), finding) for day, finding in expected.items()])
+
+
+def test_a_long_outage_is_missing_throughout_and_a_weekly_table_never(spark, tmp_path):
+    days = [datetime(2024, 1, 1) + timedelta(number) for number in range(90)]
+    orders = [{"o_orderkey": key, "o_loaded_at": day} for day in days[:30] + days[60:] for key in range(50)]
+    weekly = [{"l_linenumber": key, "l_loaded_at": day} for day in days[::7] for key in range(50)]
+    audit = load_volume_audit(spark, write_lake(tmp_path, {ORDERS: orders, LINEITEM: weekly}))
+    assert_rows(audit.where("finding != 'ok'"), [("raw_orders", day.date(), 0, 50, "missing") for day in days[30:60]])
