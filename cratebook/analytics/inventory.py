@@ -2,11 +2,11 @@
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratebook.functions.dates import delivery_days
-from cratebook.functions.money import cents, from_cents, wide_cents
+from cratebook.functions.money import cents, from_cents
 from cratebook.operators.joins import lookup
 from cratebook.operators.ordered import running_sum, sliced_window
 from cratebook.sources.raw import RawLayer
@@ -22,12 +22,15 @@ def _available_stock(raw: RawLayer) -> DataFrame:
     return stocked.groupBy(F.col("ps_partkey").alias("p_partkey")).agg(F.sum("ps_availqty").alias("available"))
 
 
-def _recent_shipments(raw: RawLayer, period_days: int, *columns: str) -> DataFrame:
-    """The lines with a positive quantity that shipped in the ``period_days`` up to the last shipment of all."""
-    lines = raw.current(LINEITEM, "l_shipdate", "l_quantity", *columns, p_partkey=F.col("l_partkey"))
-    lines = materialize(lines.drop(*LINEITEM.key))
-    period_start = lines.agg(F.date_sub(F.max("l_shipdate"), period_days - 1)).scalar()
-    return lines.where((F.col("l_shipdate") >= period_start) & (F.col("l_quantity") > 0))
+def _recent_days(raw: RawLayer, period_days: int, **amounts: Column) -> DataFrame:
+    """Per product and ship day in the ``period_days`` up to the last shipment of all, the sums of ``amounts``.
+
+    Only lines with a positive quantity add to them.
+    """
+    counted = {name: F.when(F.col("l_quantity") > 0, amount) for name, amount in amounts.items()}
+    lines = raw.current(LINEITEM, "l_shipdate", p_partkey=F.col("l_partkey"), **counted).where("l_shipdate IS NOT NULL")
+    daily = materialize(lines.groupBy("p_partkey", "l_shipdate").agg(*(F.sum(name).alias(name) for name in amounts)))
+    return daily.where(F.col("l_shipdate") >= daily.agg(F.date_sub(F.max("l_shipdate"), period_days - 1)).scalar())
 
 
 def stock_cover(spark: SparkSession, raw_dir: str, period_days: int = 90, short_below_days: int = 30) -> DataFrame:
@@ -36,8 +39,8 @@ def stock_cover(spark: SparkSession, raw_dir: str, period_days: int = 90, short_
     A product ``runs_short`` below ``short_below_days``. One that has not shipped has no ``cover_days``.
     """
     raw = RawLayer(spark, raw_dir)
-    shipments, stock = _recent_shipments(raw, period_days), _available_stock(raw)
-    demand = shipments.groupBy("p_partkey").agg(F.sum(wide_cents("l_quantity")).alias("hundredths"))
+    shipments, stock = _recent_days(raw, period_days, hundredths=cents("l_quantity")), _available_stock(raw)
+    demand = shipments.groupBy("p_partkey").agg(F.sum(F.col("hundredths").cast("decimal(20,0)")).alias("hundredths"))
     products = raw.current(PART).join(stock, "p_partkey", "left").join(demand, "p_partkey", "left").fillna(0)
     stock_days, shipped = F.col("available").cast("decimal(20,0)") * (100 * period_days), F.col("hundredths")
     return products.select(
@@ -50,39 +53,38 @@ def stock_cover(spark: SparkSession, raw_dir: str, period_days: int = 90, short_
 
 
 def reorder_points(spark: SparkSession, raw_dir: str, period_days: int = 365, service_level: float = 0.95) -> DataFrame:
-    """Set the stock at which to reorder each product that was delivered in the last ``period_days``.
+    """Set the stock at which to reorder each product that has shipped in the last ``period_days``.
 
     The ``reorder_point`` is the mean demand during a delivery plus a ``safety_stock`` that absorbs
-    swings in daily demand and in delivery time with probability ``service_level``.
+    swings in daily demand and in delivery time with probability ``service_level``. A product of which
+    nothing has arrived yet takes the delivery times of all products; without any, these figures are null.
     """
     raw = RawLayer(spark, raw_dir)
     days = F.when(delivery_days() >= 0, delivery_days()).cast("double")
-    daily = (
-        _recent_shipments(raw, period_days, "l_receiptdate")
-        .where("p_partkey IS NOT NULL")
-        .groupBy("p_partkey", "l_shipdate")
-        .agg(
-            F.sum("l_quantity").alias("units"),
-            F.count(days).alias("deliveries"),
-            F.sum(days).alias("days"),
-            F.sum(days * days).alias("squared_days"),
-        )
-    )
+    timing = {"deliveries": F.when(days.isNotNull(), 1), "days": days, "squared_days": days * days}
+    daily = _recent_days(raw, period_days, units=F.col("l_quantity"), **timing).dropna(subset=["p_partkey", "units"])
     # Dividing by the whole period counts the days on which nothing shipped.
     daily_units, deliveries = F.sum("units") / period_days, F.sum("deliveries")
-    daily_variance = F.expr("sum(units * units)") / period_days - daily_units**2
-    lead_days = F.try_divide(F.sum("days"), deliveries)
-    lead_variance = F.try_divide(F.sum("squared_days") * deliveries - F.sum("days") ** 2, deliveries**2)
-    spread = F.sqrt(F.greatest(lead_days * daily_variance + daily_units**2 * lead_variance, F.lit(0)))
+    lead = F.struct(
+        (F.sum("days") / deliveries).alias("days"),
+        ((F.sum("squared_days") * deliveries - F.sum("days") ** 2) / deliveries**2).alias("variance"),
+    )
     needs = daily.groupBy("p_partkey").agg(
         daily_units.alias("daily_units"),
-        lead_days.alias("lead_days"),
-        (NormalDist().inv_cdf(service_level) * spread).alias("safety_stock"),
+        F.greatest(F.expr("sum(units * units)") / period_days - daily_units**2, F.lit(0)).alias("daily_variance"),
+        F.when(deliveries > 0, lead).alias("lead"),
     )
+    spread = F.expr("sqrt(lead.days * daily_variance + daily_units * daily_units * abs(lead.variance))")
     return (
-        _available_stock(raw)
-        .join(needs.where("lead_days IS NOT NULL"), "p_partkey", "right")
-        .fillna(0, ["available"])
+        needs.withColumn("lead", F.coalesce("lead", daily.agg(lead).scalar()))
+        .join(_available_stock(raw), "p_partkey", "left")
+        .select(
+            "p_partkey",
+            F.expr("coalesce(available, 0) AS available"),
+            "daily_units",
+            F.col("lead.days").alias("lead_days"),
+            (NormalDist().inv_cdf(service_level) * spread).alias("safety_stock"),
+        )
         .withColumn("reorder_point", F.expr("daily_units * lead_days + safety_stock"))
         .withColumn("reorder_now", F.expr("available < reorder_point"))
     )

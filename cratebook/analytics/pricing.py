@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cratebook.functions.dates import month_key
 from cratebook.functions.money import money_sum, money_total, net_amount
 from cratebook.operators.joins import lookup
+from cratebook.operators.unions import union_all
 from cratebook.operators.versions import latest
 from cratebook.sources.dimensions import supplier_nations
 from cratebook.sources.raw import RawLayer
@@ -19,34 +20,41 @@ def revenue_bridge(spark: SparkSession, raw_dir: str) -> DataFrame:
     For a product sold in both years, the change in units at the old mean price is the
     ``volume_effect``, and the rest the ``price_effect``. With the revenue of ``new_products`` and the
     negative one of ``lost_products``, they lead from ``prior_revenue`` to ``revenue``.
+
+    A last year whose sales end before 31 December ``is_unfinished``, and is compared with the same days of
+    the year before. The first year has nothing to be compared with, and shows only its revenue.
     """
     raw = RawLayer(spark, raw_dir)
-    sales = materialize(
-        raw.current(LINEITEM, "l_partkey", "l_quantity", year=F.year("l_shipdate"), net=net_amount())
-        .where("l_partkey IS NOT NULL AND year IS NOT NULL AND l_quantity > 0")
-        .groupBy(F.col("l_partkey").alias("p_partkey"), "year")
+    daily = materialize(
+        raw.current(LINEITEM, "l_partkey", "l_quantity", "l_shipdate", net=net_amount())
+        .where("l_partkey IS NOT NULL AND l_shipdate IS NOT NULL AND l_quantity > 0")
+        .groupBy(F.col("l_partkey").alias("p_partkey"), F.col("l_shipdate").alias("day"))
         .agg(money_sum("l_quantity").alias("units"), money_sum("net", places=4).alias("net"))
     )
-    # Each year's sales stand once for that year and once as the past of the next.
-    figures = ("units", "net", "old_units", "old_net")
-    both_roles = "stack(2, year, units, net, NULL, NULL, year + 1, NULL, NULL, units, net)"
+    first_day, last_day = (F.lit(day).cast("date") for day in daily.agg(F.min("day"), F.max("day")).first())
+    # Each day's sales stand once for that day and once as the past of the same day a year later.
+    past = daily.selectExpr("p_partkey", "add_months(day, 12) AS day", "units AS old_units", "net AS old_net")
     compared = (
-        sales.selectExpr("p_partkey", f"{both_roles} AS (ship_year, {', '.join(figures)})")
-        .where(F.col("ship_year") <= sales.agg(F.max("year")).scalar())
-        .groupBy("p_partkey", "ship_year")
-        .agg(*(F.max(name).alias(name) for name in figures))
+        union_all([daily, past.where(F.col("day") <= last_day)])
+        .groupBy("p_partkey", F.year("day").alias("ship_year"))
+        .agg(*(money_sum(name, places=4).alias(name) for name in ("units", "net", "old_units", "old_net")))
     )
     at_old_price = "units * old_net / old_units"
+    steps = {
+        "prior_revenue": money_total("old_net", places=4),
+        "volume_effect": F.expr(f"coalesce(sum({at_old_price} - old_net), 0)"),
+        "price_effect": F.expr(f"coalesce(sum(net - {at_old_price}), 0)"),
+        "new_products": money_total(F.expr("if(old_net IS NULL, net, 0)"), places=4),
+        "lost_products": money_total(F.expr("if(net IS NULL, -old_net, 0)"), places=4),
+    }
+    year = F.col("ship_year")
     return (
         lookup(compared, raw.current(PART, "p_type"), "p_partkey")
         .groupBy("p_type", "ship_year")
         .agg(
-            money_total("old_net", places=4).alias("prior_revenue"),
-            F.expr(f"coalesce(sum({at_old_price} - old_net), 0) AS volume_effect"),
-            F.expr(f"coalesce(sum(net - {at_old_price}), 0) AS price_effect"),
-            money_total(F.expr("if(old_net IS NULL, net, 0)"), places=4).alias("new_products"),
-            money_total(F.expr("if(net IS NULL, -old_net, 0)"), places=4).alias("lost_products"),
+            *(F.when(year > F.year(first_day), step).alias(name) for name, step in steps.items()),
             money_total("net", places=4).alias("revenue"),
+            (year == F.year(last_day + 1)).alias("is_unfinished"),
         )
     )
 

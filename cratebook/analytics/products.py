@@ -82,12 +82,13 @@ def approx_line_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """
     raw = RawLayer(spark, raw_dir)
     lines = raw.read(LINEITEM).where("l_extendedprice IS NOT NULL")
-    typed = lookup(lines, raw.current(PART, "p_type"), {"l_partkey": "p_partkey"}).select("p_type", "l_extendedprice")
+    typed = lookup(lines, raw.current(PART, "p_type"), {"l_partkey": "p_partkey"})
+    histogram = materialize(typed.groupBy("p_type", "l_extendedprice").count())
     both_levels = "stack(2, 'type', p_type, 'total', NULL) AS (level, p_type)"
-    values = materialize(typed).selectExpr(both_levels, "l_extendedprice")
+    values = histogram.selectExpr(both_levels, "l_extendedprice", "count")
     tail = {f"p{percent}": percentile(percent) for percent in (50, 90, 99)}
     ranks = {"min_value": least_value, **tail, "max_value": percentile(100)}
-    quantiles = exact_quantiles(values, ["level", "p_type"], "l_extendedprice", ranks)
+    quantiles = exact_quantiles(values, ["level", "p_type"], "l_extendedprice", ranks, times="count")
     # The total gets its row even if there is no value.
     total = spark.tvf.explode(F.lit(["total"])).toDF("level")
     return quantiles.join(total, "level", "full").fillna(0, ["value_count"])

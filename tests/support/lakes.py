@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from cratebook.sources.tables import (
     ALL_TABLES,
@@ -38,6 +39,8 @@ DEFAULT_LOAD_TIME = datetime(2024, 6, 1)
 
 
 def sample_lake(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
@@ -45,6 +48,11 @@ def records(columns: str, *rows: tuple) -> Rows:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
+def lines(columns: str, *rows: tuple) -> Rows:
+    """Each row as the only line of an order, numbered from 0."""
+    return records(f"l_orderkey l_linenumber {columns}", *((key, 1, *row) for key, row in enumerate(rows)))
+
+
 def deliver(lake: Path | str, table: RawTable, rows: Rows) -> None:
     """Add one file to the table's folder. Columns that a row leaves out are null."""
     schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, table.schema.split(",")))

@@ -8,26 +8,31 @@ from cratebook.analytics.inventory import open_demand_allocation, reorder_points
 from cratebook.analytics.pricing import revenue_bridge, supply_cost_index
 from cratebook.sources.tables import LINEITEM, ORDERS, PARTSUPP
 from tests.support.compare import assert_rows
-from tests.support.lakes import Rows, records, write_lake
-
-
-def lines(columns: str, *rows: tuple) -> Rows:
-    """Each row as the only line of an order, numbered from 0."""
-    return records(f"l_orderkey l_linenumber {columns}", *((key, 1, *row) for key, row in enumerate(rows)))
+from tests.support.lakes import lines, records, write_lake
 
 
 def test_the_bridge_splits_a_change_into_volume_price_new_and_lost(spark, tmp_path):
-    before, after = date(2023, 5, 1), date(2024, 5, 1)
+    before, after = date(2023, 5, 1), date(2024, 12, 31)
     sold = lines(
         "l_partkey l_shipdate l_quantity l_extendedprice",
         *[(1, before, 10.0, 100.0), (1, after, 12.0, 132.0), (2, before, 1.0, 7.0), (3, after, 1.0, 5.0)],
     )
     assert_rows(
         revenue_bridge(spark, write_lake(tmp_path, {LINEITEM: sold})),
-        [(None, 2023, 0.0, 0.0, 0.0, 107.0, 0.0, 107.0), (None, 2024, 107.0, 20.0, 12.0, 5.0, -7.0, 137.0)],
+        [(None, 2023, *[None] * 5, 107.0, False), (None, 2024, 107.0, 20.0, 12.0, 5.0, -7.0, 137.0, False)],
     )
 
 
+def test_an_unfinished_year_is_compared_with_the_same_days_of_the_year_before(spark, tmp_path):
+    sold = lines(
+        "l_partkey l_shipdate l_quantity l_extendedprice",
+        *[(1, date(2024, 1, 10), 1.0, 10.0), (1, date(2024, 1, 11), 9.0, 90.0), (2, date(2024, 8, 1), 1.0, 500.0)],
+        (1, date(2025, 1, 10), 2.0, 20.0),
+    )
+    bridge = revenue_bridge(spark, write_lake(tmp_path, {LINEITEM: sold}))
+    assert_rows(bridge.where("ship_year = 2025"), [(None, 2025, 10.0, 10.0, 0.0, 0.0, 0.0, 20.0, True)])
+
+
 def test_the_cost_index_moves_with_repriced_offers_and_not_with_new_ones(spark, tmp_path):
     loads = [(1, 1, 10.0), (2, 1, 30.0), (3, 2, 900.0), (3, 2, 900.0), (1, 4, 80.0), (2, 4, 30.0), (3, 5, None)]
     offers = records(
@@ -62,6 +67,15 @@ def test_safety_stock_grows_with_uneven_demand_and_uneven_delivery(spark, tmp_pa
     )
 
 
+def test_a_product_still_under_way_takes_the_delivery_time_of_all(spark, tmp_path):
+    sent = date(2024, 1, 1)
+    shipped = lines(
+        "l_partkey l_shipdate l_receiptdate l_quantity", (1, sent, date(2024, 1, 5), 1.0), (2, sent, None, 3.0)
+    )
+    points = reorder_points(spark, write_lake(tmp_path, {LINEITEM: shipped}), period_days=1)
+    assert_rows(points.select("p_partkey", "lead_days", "reorder_point"), [(1, 4.0, 4.0), (2, 4.0, 12.0)])
+
+
 def test_stock_goes_to_the_oldest_order_first_and_to_undated_orders_last(spark, tmp_path):
     tables = {
         LINEITEM: lines("l_partkey l_suppkey l_quantity", (1, 1, 1.0), (1, 1, 4.0), (1, 1, 2.5)),
