@@ -31,6 +31,8 @@ MIN_SPREAD = 0.05
 TOO_FEW_ORDERS = 4
 # The quartiles of a normal distribution lie this many standard deviations apart.
 QUARTILE_DISTANCE = 1.349
+# An order without a total adds nothing to any mart, so it counts as this many standard deviations off.
+MISSING_TOTAL_DEVIATION = 20.0
 
 
 def order_traits(raw: RawLayer) -> DataFrame:
@@ -82,8 +84,10 @@ def score_orders(orders: DataFrame) -> DataFrame:
     own, of_segment = materialize_all(_norms(orders, "o_custkey", "own"), _norms(orders, "segment", "segment"))
     compared = lookup(lookup(orders, own, "o_custkey"), of_segment, "segment", null_safe=True)
     deviations = compared.withColumns({trait: _deviation(trait) for trait in TRAITS})
-    distance = f"sqrt({' + '.join(f'{trait} * {trait}' for trait in TRAITS)})"
-    findings = (f"struct(abs({t}) AS size, if({t} < 0, '{t} low', '{t} high') AS reason)" for t in TRAITS)
+    missing = f"nvl2(o_totalprice, 0D, {MISSING_TOTAL_DEVIATION}D)"
+    distance = f"sqrt({' + '.join(f'{deviation} * {deviation}' for deviation in [*TRAITS, missing])})"
+    findings = [f"struct(abs({t}) AS size, if({t} < 0, '{t} low', '{t} high') AS reason)" for t in TRAITS]
+    findings.append(f"struct({missing} AS size, 'total missing' AS reason)")
     return deviations.selectExpr(
         "o_orderkey",
         "o_custkey",
@@ -91,7 +95,7 @@ def score_orders(orders: DataFrame) -> DataFrame:
         # Rounded, so that noise in the last bits of a sum does not reorder equal orders between runs.
         f"rint({distance} * 1e6) / 1e6 AS anomaly_score",
         f"greatest({', '.join(findings)}).reason AS reason",
-    )
+    ).withColumn("reason", F.expr("if(anomaly_score > 0, reason, NULL)"))
 
 
 def order_anomaly_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -99,7 +103,7 @@ def order_anomaly_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     The score is the order's distance from the norm in standard deviations, over its total, lines,
     quantity, top discount and the gap between header and lines. ``reason`` names the trait that is
-    furthest off.
+    furthest off, or a missing total; it is null if nothing deviates.
     """
     scored = score_orders(materialize(order_traits(RawLayer(spark, raw_dir))))
     queue = scored.withColumn("descending", -F.col("anomaly_score"))

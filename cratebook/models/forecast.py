@@ -16,22 +16,28 @@ from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import CUSTOMER, NATION, ORDERS
 from cratebook.workspace import materialize
 
-YEARS_OF_HISTORY = 4
 # An order counts half as much towards its nation's share for every this many months of age.
 HALF_LIFE_MONTHS = 12
+# Trend and season change more slowly, so whole years fade more slowly.
+HALF_LIFE_YEARS = 4
 
 
 def _whole_years(history: DataFrame) -> DataFrame:
-    """The recent years that ``history`` covers from their first month; failing that, the last year."""
+    """All years that ``history`` covers from their first month, or else the last one, with their ``weight``."""
     year = F.floor(F.col("offset") / 12)
     covered = (year * 12 >= history.agg(F.min("offset")).scalar()) | (year == -1)
-    return history.withColumn("year", year).where(covered & (year >= -YEARS_OF_HISTORY))
+    return history.withColumns({"year": year, "weight": F.pow(2, year / HALF_LIFE_YEARS)}).where(covered)
 
 
 def _coming_total(years: DataFrame) -> Column:
-    """The last year's orders plus the mean yearly growth."""
-    totals = years.groupBy("year").agg(F.sum("orders").alias("orders"))
-    return totals.selectExpr("greatest(max_by(orders, year) + coalesce(regr_slope(orders, year), 0), 0)").scalar()
+    """The last year's orders plus the yearly growth by weighted least squares."""
+    totals = years.groupBy("year", "weight").agg(F.sum("orders").alias("orders"))
+
+    def varies_with_year(name: str) -> Column:
+        return F.expr(f"sum(weight) * sum(weight * year * {name}) - sum(weight * year) * sum(weight * {name})")
+
+    growth = F.when(F.count("*") > 1, varies_with_year("orders") / varies_with_year("year")).otherwise(0)
+    return totals.agg(F.greatest(F.max_by("orders", "year") + growth, F.lit(0))).scalar()
 
 
 def _shares(history: DataFrame, by: Column, weight: Column, name: str) -> DataFrame:
@@ -56,7 +62,7 @@ def monthly_orders_forecast(spark: SparkSession, raw_dir: str, start: str = "202
     )
     history = counts.where(offset < 0)
     years, season = _whole_years(history), F.pmod(offset, 12).alias("season")
-    seasons = _shares(years, season, F.col("orders"), "season_share")
+    seasons = _shares(years, season, F.col("orders") * F.col("weight"), "season_share")
     recent_orders = F.col("orders") * F.pow(2, offset / HALF_LIFE_MONTHS)
     nation_shares = _shares(history, F.col("n_nationkey"), recent_orders, "nation_share")
     baselines = history.where(offset >= -12).groupBy("n_nationkey").agg((F.sum("orders") / 12).alias("baseline"))

@@ -1,4 +1,4 @@
-"""A regression over order lines that can be saved, and loaded to score new lines.
+"""A regression over order lines, or other rows, that can be saved and loaded to score new ones.
 
 Codes are hashed into a vector of fixed size. Suppliers and products are too many for that, so each
 enters through its track record: the mean label of its training lines, shrunk towards the overall
@@ -26,7 +26,7 @@ HASHED_FEATURES = 1 << 10
 # A track record of this many lines counts as much as the overall mean.
 PRIOR_LINES = 10
 PENALTY = 0.003
-MAX_ITERATIONS = 15
+MAX_ITERATIONS = 100
 
 
 @dataclass(frozen=True)
@@ -38,13 +38,13 @@ class ModelSpec:
     features: tuple[str, ...]
     tracked_keys: tuple[str, ...]
 
-    def estimator(self) -> Pipeline:
+    def estimator(self, max_iterations: int) -> Pipeline:
         inputs = [*self.features, *(f"{key}_record" for key in self.tracked_keys)]
         regression = LogisticRegression if self.is_classifier else LinearRegression
         return Pipeline(
             stages=[
                 FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES),
-                regression(weightCol="count", regParam=PENALTY, maxIter=MAX_ITERATIONS, tol=1e-4, aggregationDepth=3),
+                regression(weightCol="count", regParam=PENALTY, maxIter=max_iterations, tol=1e-4, aggregationDepth=3),
             ]
         )
 
@@ -56,8 +56,11 @@ class LineModel:
     track_records: Mapping[str, DataFrame]
 
     @classmethod
-    def train(cls, spec: ModelSpec, examples: DataFrame, out_dir: str) -> "LineModel":
-        """Fit the ``label`` of ``examples``, and save the model as a new version under ``out_dir``."""
+    def train(cls, spec: ModelSpec, examples: DataFrame, out_dir: str, max_iterations: int) -> "LineModel":
+        """Fit the ``label`` of ``examples``, and save the model as a new version under ``out_dir``.
+
+        The fit ends when its loss levels off, or else after ``max_iterations``.
+        """
         folder = files.join(out_dir, spec.name, unique_name())
         examples = examples.select(*spec.features, *spec.tracked_keys, F.col("label").cast("double"))
         mean, variance = examples.agg(F.avg("label"), F.var_pop("label")).fillna(0).first()
@@ -73,7 +76,9 @@ class LineModel:
             training = lookup(training, stored, key).withColumn(f"{key}_record", others).drop("total", "lines")
 
         if variance:
-            regression = spec.estimator().fit(materialize(_merge_alike(training.drop(*spec.tracked_keys))))
+            # The fit passes many times over the examples, so equal ones are counted instead of repeated.
+            distinct = training.groupBy(*training.drop(*spec.tracked_keys).columns).count()
+            regression = spec.estimator(max_iterations).fit(materialize(distinct))
         else:
             constant = SQLTransformer(statement=f"SELECT *, double({mean!r}) AS prediction FROM __THIS__")
             regression = PipelineModel([constant])
@@ -103,16 +108,6 @@ class LineModel:
         return scored.select(*lines.columns, estimate.alias("estimate"))
 
 
-def _merge_alike(examples: DataFrame) -> DataFrame:
-    """``count`` the examples that agree in label and, to one decimal, in all features.
-
-    The fit passes many times over these cells, whose number levels off as the lines grow.
-    """
-    numbers = [name for name, kind in examples.dtypes if kind == "double" and name != "label"]
-    rounded = examples.withColumns({name: F.rint(F.col(name) * 10) / 10 for name in numbers})
-    return rounded.groupBy(*examples.columns).count()
-
-
 def _track_record(spec: ModelSpec, mean: float, total: Column, lines: Column) -> Column:
     """How far the shrunk mean label lies from the overall ``mean``, in log odds for a classifier."""
     shrunk = (total + PRIOR_LINES * mean) / (lines + PRIOR_LINES)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cratebook.functions.codes import clean_code
 from cratebook.functions.dates import delivery_days
-from cratebook.models.line_model import LineModel, ModelSpec
+from cratebook.models.line_model import MAX_ITERATIONS, LineModel, ModelSpec
 from cratebook.operators.joins import lookup
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import CUSTOMER, LINEITEM, NATION, ORDERS, PART, SUPPLIER, RawTable
@@ -71,20 +71,33 @@ def routed_lines(raw: RawLayer) -> DataFrame:
 
 
 def _score(
-    spec: ModelSpec, lines: DataFrame, learn_from: Column, score: Column, out_dir: str | None, retrain: bool
+    spec: ModelSpec,
+    lines: DataFrame,
+    learn_from: Column,
+    score: Column,
+    out_dir: str | None,
+    retrain: bool,
+    max_iterations: int,
 ) -> DataFrame:
     """Score the ``score`` lines with a model of the ``label`` of the ``learn_from`` lines."""
     spark = lines.sparkSession
     out_dir = output_dir(spark, out_dir)
     roles = (learn_from & F.isnotnull("label")).alias("is_example"), score.alias("is_scored")
     lines = materialize(lines.select(*LINEITEM.key, *spec.features, *spec.tracked_keys, "outcome", "label", *roles))
-    examples = lines.where("is_example")
-    model = LineModel.train(spec, examples, out_dir) if retrain else LineModel.load(spark, spec, out_dir)
+    if retrain:
+        model = LineModel.train(spec, lines.where("is_example"), out_dir, max_iterations)
+    else:
+        model = LineModel.load(spark, spec, out_dir)
     return model.score(lines.where("is_scored").drop("label"))
 
 
 def delivery_days_model(
-    spark: SparkSession, raw_dir: str, out_dir: str | None = None, cutoff: str = CUTOFF, retrain: bool = True
+    spark: SparkSession,
+    raw_dir: str,
+    out_dir: str | None = None,
+    cutoff: str = CUTOFF,
+    retrain: bool = True,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Predict a line's days in transit at the moment it ships.
 
@@ -94,26 +107,36 @@ def delivery_days_model(
     days = F.when(delivery_days() >= 0, delivery_days())
     lines = routed_lines(RawLayer(spark, raw_dir)).withColumns({"outcome": days, "label": F.log1p(days)})
     learn_from, score = F.col("l_receiptdate") < cutoff, F.col("l_shipdate") >= cutoff
-    return _score(DELIVERY_DAYS, lines, learn_from, score, out_dir, retrain).selectExpr(
+    return _score(DELIVERY_DAYS, lines, learn_from, score, out_dir, retrain, max_iterations).selectExpr(
         *LINEITEM.key, "outcome AS actual_days", "greatest(expm1(estimate), 0) AS predicted_days"
     )
 
 
 def late_delivery_model(
-    spark: SparkSession, raw_dir: str, out_dir: str | None = None, cutoff: str = CUTOFF, retrain: bool = True
+    spark: SparkSession,
+    raw_dir: str,
+    out_dir: str | None = None,
+    cutoff: str = CUTOFF,
+    retrain: bool = True,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Predict, when an order is placed, which of its lines will miss their promised date."""
     late = F.col("l_receiptdate") > F.col("l_commitdate")
     lines = routed_lines(RawLayer(spark, raw_dir)).withColumns({"outcome": late, "label": late})
     ordered = F.col("o_orderdate")
     learn_from = (ordered < cutoff) & (F.col("l_receiptdate") < cutoff)
-    return _score(LATE_DELIVERY, lines, learn_from, ordered >= cutoff, out_dir, retrain).selectExpr(
+    return _score(LATE_DELIVERY, lines, learn_from, ordered >= cutoff, out_dir, retrain, max_iterations).selectExpr(
         *LINEITEM.key, "outcome AS was_late", "estimate AS late_probability"
     )
 
 
 def return_risk_model(
-    spark: SparkSession, raw_dir: str, out_dir: str | None = None, cutoff: str = CUTOFF, retrain: bool = True
+    spark: SparkSession,
+    raw_dir: str,
+    out_dir: str | None = None,
+    cutoff: str = CUTOFF,
+    retrain: bool = True,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Predict, when goods arrive, which lines will be returned."""
     raw = RawLayer(spark, raw_dir)
@@ -127,7 +150,7 @@ def return_risk_model(
             "punctuality": F.expr("string(l_receiptdate <= l_commitdate)"),
         }
     )
-    received = F.col("l_receiptdate")
-    return _score(RETURN_RISK, lines, received < cutoff, received >= cutoff, out_dir, retrain).selectExpr(
+    learn_from = F.col("l_receiptdate") < cutoff
+    return _score(RETURN_RISK, lines, learn_from, ~learn_from, out_dir, retrain, max_iterations).selectExpr(
         *LINEITEM.key, "outcome AS was_returned", "estimate AS return_probability"
     )

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from cratebook.models.anomalies import order_anomaly_scores
+from cratebook.models.churn import customer_churn_model
 from cratebook.models.forecast import monthly_orders_forecast
 from cratebook.models.outcomes import delivery_days_model, late_delivery_model, return_risk_model
 from cratebook.models.recommendations import part_recommendations
@@ -15,7 +16,7 @@ from cratebook.models.segments import TRAITS, assign_clusters, customer_behaviou
 from cratebook.sources.tables import CUSTOMER, LINEITEM, NATION, ORDERS
 from tests.support import brute_force
 from tests.support.compare import assert_rows, fetch, rows_of
-from tests.support.lakes import records, sample_lake, write_lake
+from tests.support.lakes import lines, records, sample_lake, write_lake
 
 CUTOFF = date(2024, 1, 1)
 WAS_RETURNED = "if(l_returnflag IN ('A', 'R', 'N'), l_returnflag = 'R', NULL)"
@@ -168,6 +169,59 @@ def test_the_forecast_continues_a_seasonal_trend_without_seeing_the_future(spark
     assert_rows(forecast.select("n_nationkey", "o_month", "forecast_orders"), expected)
 
 
+def test_the_forecast_learns_from_old_years_too_but_less(spark, tmp_path):
+    days = [date(2018, 7, 1), *(date(year, 11, 1) for year in range(2019, 2023)), date(2023, 12, 1)]
+    tables = {
+        NATION: records("n_nationkey n_name", (0, "BUSY")),
+        CUSTOMER: records("c_custkey c_nationkey", (1, 0)),
+        ORDERS: [{"o_orderkey": key, "o_custkey": 1, "o_orderdate": day} for key, day in enumerate(days)],
+    }
+    forecast = dict(rows_of(monthly_orders_forecast(spark, write_lake(tmp_path, tables)), "o_month", "forecast_orders"))
+    assert 0 < forecast["2024-07"] < forecast["2024-12"] / 2
+
+
+def test_the_forecast_is_far_better_than_last_years_mean_on_a_large_lake(spark):
+    rows = rows_of(monthly_orders_forecast(spark, sample_lake("sf0.1")))
+    actual, baseline, forecast = np.array([row[2:] for row in rows]).T
+    assert np.abs(forecast - actual).sum() <= 0.7 * np.abs(baseline - actual).sum()
+
+
+@pytest.mark.parametrize("scale, lead_over_idleness", [("sf0.01", 0), ("sf0.1", 0.01)])
+def test_churn_is_ranked_better_than_by_idleness_and_is_calibrated(spark, scale, lead_over_idleness):
+    rows = rows_of(customer_churn_model(spark, sample_lake(scale)))
+    facts = """SELECT o_custkey, DATE '2024-07-01' - max(o_orderdate) FILTER (o_orderdate < '2024-07-01') AS idle,
+        count(*) FILTER (o_orderdate BETWEEN '2024-07-01' AND '2024-12-31') = 0
+        FROM current_orders WHERE o_custkey IS NOT NULL GROUP BY o_custkey HAVING idle IS NOT NULL"""
+    assert_rows([row[:3] for row in rows], fetch(sample_lake(scale), facts))
+
+    _, idle, churned, probability = map(np.array, zip(*rows, strict=True))
+    by_model, by_idleness = (np.mean(np.sign(s[churned, None] - s[~churned]) + 1) / 2 for s in (probability, idle))
+    assert by_model >= max(0.78, by_idleness + lead_over_idleness)
+    assert abs(probability.mean() - churned.mean()) <= 0.1
+
+
+def test_churn_scores_ignore_later_orders_and_come_back_from_the_saved_model(spark, tmp_path, out_dir):
+    history = [(key, date(2022 + month // 12, month % 12 + 1, 1)) for key in range(1, 31) for month in range(key)]
+
+    def scores(name: str, orders: list[tuple], retrain: bool) -> dict:
+        rows = records("o_orderkey o_custkey o_orderdate", *((key, *order) for key, order in enumerate(orders)))
+        scored = customer_churn_model(spark, write_lake(tmp_path / name, {ORDERS: rows}), out_dir, retrain=retrain)
+        return dict(rows_of(scored, "o_custkey", "churn_probability"))
+
+    trained = scores("past", history, retrain=True)
+    assert scores("saved", history, retrain=False) == trained
+    assert scores("future", [*history, (1, date(2024, 7, 1))], retrain=True) == pytest.approx(trained, abs=1e-6)
+
+
+def test_an_order_without_a_total_ranks_first_and_ordinary_ones_have_no_reason(spark, tmp_path):
+    headers = records(
+        "o_orderkey o_custkey o_totalprice", *((key, 1, None if key == 92 else 10.0) for key in range(100))
+    )
+    lake = write_lake(tmp_path, {ORDERS: headers, LINEITEM: lines("l_extendedprice", *[(10.0,)] * 100)})
+    explained = order_anomaly_scores(spark, lake).where("reason IS NOT NULL")
+    assert_rows(explained.select("o_orderkey", "review_rank", "reason"), [(92, 1, "total missing")])
+
+
 def test_orders_are_unusual_for_their_own_customer(spark, tmp_path):
     def order(key: int, customer: int | None, units: float, total: float | None = None, discount: float = 0.0) -> tuple:
         header = {"o_orderkey": key, "o_custkey": customer, "o_totalprice": total or units * 10}
@@ -177,8 +231,8 @@ def test_orders_are_unusual_for_their_own_customer(spark, tmp_path):
     small = [order(key, 1, 2.0 + key % 3) for key in range(200)]
     large = [order(key, 2, 2000.0 + key) for key in range(200, 400)]
     planted = [order(901, 1, 2300.0), order(902, 2, 2300.0, total=2_300_000.0), order(903, 1, 3.0, discount=5.0)]
-    headers, lines = zip(*small, *large, *planted, order(904, None, 3.0), strict=True)
-    lake = write_lake(tmp_path, {ORDERS: [*headers, headers[0]], LINEITEM: list(lines)})
+    headers, contents = zip(*small, *large, *planted, order(904, None, 3.0), strict=True)
+    lake = write_lake(tmp_path, {ORDERS: [*headers, headers[0]], LINEITEM: list(contents)})
 
     ranked = order_anomaly_scores(spark, lake).orderBy("review_rank").collect()
     assert [row.review_rank for row in ranked] == list(range(1, len(headers) + 1))
