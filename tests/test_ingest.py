@@ -4,21 +4,20 @@ from itertools import groupby
 import pytest
 from pyspark.sql.types import StructType
 
-from cratebook.analytics.logistics import nation_trade_flows
 from cratebook.files import Files
 from cratebook.ingest.changes import CHANGED_BY, CurrentOrders, orders_change_merge
 from cratebook.ingest.compaction import lineitems_compaction
 from cratebook.ingest.deliveries import MissingColumnError, load_order_deliveries
+from cratebook.ingest.erasure import ErasureError, dormant_customer_erasure
 from cratebook.ingest.history import customer_history
 from cratebook.ingest.price_lists import offers_stage_load
 from cratebook.ingest.smoke import sample_copy
 from cratebook.sinks.buckets import NARROWEST_BUCKET
-from cratebook.sources.raw import COMPACTED_LINES_SETTING, RawLayer
+from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import CUSTOMER, LINEITEM, OFFER_RECORDS, ORDER_CHANGES, ORDERS, PARTSUPP
 from tests.support.compare import assert_matches_sql, assert_rows, fetch, rows_of
 from tests.support.jobs import DEFINITIONS
 from tests.support.lakes import DEFAULT_LOAD_TIME, records, write_lake
-from tests.support.session import executed_plan
 from tests.support.stored import data_files, is_ascending
 
 
@@ -95,10 +94,10 @@ def test_a_merge_that_stopped_between_two_moves_can_be_rerun(spark, tmp_path, ou
     assert_rows(merged, [(keys[0], 2.0, "updated"), (keys[1], 1.0, "kept"), (keys[3], 1.0, "kept")])
 
 
-def test_compaction_stores_whole_lines_sorted_within_ship_months(spark, awkward_lake, out_dir):
-    lineitems_compaction(spark, awkward_lake, out_dir)
+def test_compaction_stores_whole_lines_sorted_within_ship_months(spark, awkward_lake, out_dir, schema):
+    lineitems_compaction(spark, awkward_lake, out_dir, schema)
     files, columns = data_files(out_dir, "lineitems_current"), StructType.fromDDL(LINEITEM.schema).names
-    current, keyless = (spark.read.parquet(f"{out_dir}/lineitems_{name}") for name in ("current", "keyless"))
+    current, keyless = (spark.table(f"{schema}.lineitems_{name}") for name in ("current", "keyless"))
 
     assert_rows(current.select(*columns), fetch(awkward_lake, "SELECT * FROM current_lines"))
     assert_rows(keyless, fetch(awkward_lake, "SELECT * FROM raw_lineitem WHERE l_orderkey IS NULL"))
@@ -106,12 +105,33 @@ def test_compaction_stores_whole_lines_sorted_within_ship_months(spark, awkward_
     assert all(is_ascending([path], *LINEITEM.key) for path in files)
 
 
-def test_compacted_lines_give_the_same_results_without_a_shuffle(spark, awkward_lake, out_dir):
-    lineitems_compaction(spark, awkward_lake, out_dir)
-    session = spark.newSession()
-    session.conf.set(COMPACTED_LINES_SETTING, f"{out_dir}/lineitems_current")
-    assert "Exchange" not in executed_plan(RawLayer(session, awkward_lake).current(LINEITEM, "l_quantity"))
-    assert_matches_sql(nation_trade_flows(session, awkward_lake), DEFINITIONS["nation_trade_flows"], awkward_lake)
+def test_erasure_clears_only_dormant_customers_in_all_their_rows_and_can_be_repeated(spark, tmp_path, out_dir, schema):
+    old, then = datetime(2022, 12, 31), datetime(2023, 1, 1)
+    tables = {
+        CUSTOMER: records("c_custkey c_name c_loaded_at", (1, "", old), (2, "b", then), (3, "c", old), (4, "d", old)),
+        ORDERS: records(
+            "o_orderkey o_custkey o_orderdate o_comment o_loaded_at",
+            *[(1, 2, old.date(), "first", old), (1, 1, old.date(), "moved", then)],
+            *[(3, 3, then.date(), "recent", then), (4, 4, None, "undated", old)],
+        ),
+        LINEITEM: records("l_orderkey l_comment", (1, "x"), (1, "x"), (3, "y"), (None, "z")),
+    }
+    lake = write_lake(tmp_path / "lake", tables)
+    for _ in range(2):
+        assert_rows(
+            dormant_customer_erasure(spark, lake, out_dir, schema),
+            [(1, True, 1, 2, 2, 5, 0), (2, False, 1, 0, 0, 0, 1), (3, False, 1, 1, 1, 0, 3), (4, False, 1, 1, 0, 0, 2)],
+        )
+        cleared = "SELECT * REPLACE (if(l_orderkey = 1, NULL, l_comment) AS l_comment) FROM raw_lineitem"
+        assert_matches_sql(spark.table(f"{schema}.erased_lineitem"), cleared, lake)
+
+
+def test_an_erasure_that_leaves_a_value_fails(spark, tmp_path, out_dir, schema, monkeypatch):
+    monkeypatch.setattr("cratebook.ingest.erasure.erase", lambda rows, table, keys: rows)
+    dormant = records("c_custkey c_name c_loaded_at", (1, "a", datetime(2021, 1, 1)))
+    lake = write_lake(tmp_path / "lake", {CUSTOMER: dormant})
+    with pytest.raises(ErasureError):
+        dormant_customer_erasure(spark, lake, out_dir, schema)
 
 
 def test_history_starts_a_period_only_when_nation_or_segment_change(spark, tmp_path, out_dir):
