@@ -1,5 +1,6 @@
 """What the mart jobs leave behind: folders, tables, and both after a failure or a rerun."""
 
+import re
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -11,13 +12,15 @@ from cratebook.marts.batch import BatchFailedError, Outcome, describe_marts, run
 from cratebook.marts.refresh import lineitems_report_upsert, orders_report_incremental
 from cratebook.marts.reports import MARTS, SUPPLIERS_MART, lineitems_report, suppliers_report
 from cratebook.marts.restatement import orders_mart_restatement
+from cratebook.marts.star import MEMBER, warehouse_star_load
 from cratebook.marts.wide import order_lines_wide
 from cratebook.sinks.buckets import NARROWEST_BUCKET
 from cratebook.sources.raw import RawLayer
-from cratebook.sources.tables import LINEITEM, ORDERS, PARTSUPP
+from cratebook.sources.tables import CUSTOMER, LINEITEM, ORDERS, PARTSUPP
 from tests.support.compare import assert_matches_sql, assert_rows, fetch, rows_of
 from tests.support.jobs import DEFINITIONS
 from tests.support.lakes import deliver, records, write_lake
+from tests.support.session import executed_plan
 from tests.support.stored import data_files, is_ascending
 
 NEW_YEAR = datetime(2025, 1, 1)
@@ -139,4 +142,28 @@ def test_the_wide_table_has_one_partition_per_order_month(spark, awkward_lake, o
     order_lines_wide(spark, awkward_lake, out_dir, schema)
     months = """SELECT DISTINCT 'o_month=' || coalesce(strftime(o_orderdate, '%Y-%m'), '__HIVE_DEFAULT_PARTITION__')
         FROM current_lines LEFT JOIN current_orders ON o_orderkey = l_orderkey"""
-    assert_rows(spark.sql(f"SHOW PARTITIONS {schema}.order_lines"), fetch(awkward_lake, months))
+    table = spark.table(f"{schema}.order_lines")
+    assert_rows({(path.parent.name,) for path in data_files(out_dir)}, fetch(awkward_lake, months))
+    assert re.search(r"PartitionFilters: \[[^]]*o_month", executed_plan(table.where("o_month = '2024-01'")))
+    assert table.count() == len(fetch(awkward_lake, "FROM current_lines"))
+
+
+def test_star_keys_are_stable_and_facts_follow_a_late_header(spark, tmp_path, out_dir, schema):
+    early = datetime(2023, 1, 1)
+    tables = {
+        LINEITEM: records(
+            "l_orderkey l_linenumber l_extendedprice l_loaded_at", (1, 1, 2.0, early), (2, 1, 3.0, early)
+        ),
+        ORDERS: records("o_orderkey o_custkey o_loaded_at", (1, 50, early), (1, 70, NEW_YEAR), (2, 10, NEW_YEAR)),
+        CUSTOMER: records(
+            "c_custkey c_name c_loaded_at", (70, "old", early), (70, "new", NEW_YEAR), (50, "late", NEW_YEAR)
+        ),
+    }
+    lake = write_lake(tmp_path / "lake", tables)
+    members = [(0, None, 1, "unknown"), (1, 50, 1, "completed"), (2, 70, 1, "known"), (3, 10, 2, "inferred")]
+    for _ in range(2):
+        customers = warehouse_star_load(spark, lake, out_dir, schema).where("dimension = 'customer'")
+        assert_rows(customers.select(*MEMBER), members)
+        assert_rows(spark.table(f"{schema}.fact_lines").select("l_orderkey", "customer_key"), [(1, 2), (2, 3)])
+        names = spark.table(f"{schema}.dim_customer").select("surrogate_key", "c_name")
+        assert_rows(names, enumerate([None, "late", "new", None]))
