@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from cratebook import files
 from cratebook.jobs import JOBS, Job
 from cratebook.marts.batch import BatchFailedError
+from cratebook.marts.upkeep import declare_marts
 from cratebook.sinks.folders import replace_folder
 from cratebook.workspace import discard_scratch
 
@@ -28,7 +29,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
-        command.add_argument("--raw", required=True, help="folder of the raw tables, or a pattern holding {table}")
+        if job is not declare_marts:
+            command.add_argument("--raw", required=True, help="folder of the raw tables, or a pattern holding {table}")
         command.add_argument("--out", required=stores_own_output(job), help="folder under which results are stored")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in LOCATION_PARAMETERS:
@@ -49,10 +51,12 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     The result of a job that stores nothing itself is written to ``<out>/<job>``, or else printed.
     """
     options = dict(vars(arguments))
-    name, raw_dir, out_dir = options.pop("job"), options.pop("raw"), options.pop("out")
+    name, raw_dir, out_dir = options.pop("job"), options.pop("raw", None), options.pop("out")
     job = JOBS[name]
     try:
-        if stores_own_output(job):
+        if job is declare_marts:
+            result = job(spark, out_dir, **options)
+        elif stores_own_output(job):
             result = job(spark, raw_dir, out_dir, **options)
         elif out_dir:
             result = replace_folder(job(spark, raw_dir, **options), files.join(out_dir, name))

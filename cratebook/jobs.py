@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from cratebook.analytics import customers, inventory, logistics, networks, pricing, products, sales, samples, sourcing
-from cratebook.ingest import changes, compaction, deliveries, history, price_lists, smoke
-from cratebook.marts import batch, refresh, reports, restatement, scorecard, wide
-from cratebook.models import anomalies, forecast, outcomes, recommendations, segments, sourcing_plan
+from cratebook.ingest import changes, compaction, deliveries, erasure, history, price_lists, smoke
+from cratebook.marts import batch, refresh, reports, restatement, scorecard, star, upkeep, wide
+from cratebook.models import anomalies, churn, forecast, outcomes, recommendations, segments, sourcing_plan
 from cratebook.plans import drilldowns
 from cratebook.quality import keys, lines, profile, reconciliation, volumes
 from cratebook.streaming import change_feed, customer_feed, line_feed, order_feed
@@ -23,10 +23,13 @@ JOBS: dict[str, Job] = {
         reports.suppliers_report,
         reports.parts_report,
         batch.report_batch,
+        upkeep.declare_marts,
+        upkeep.lineitems_report_versions,
         refresh.orders_report_incremental,
         refresh.lineitems_report_upsert,
         restatement.orders_mart_restatement,
         wide.order_lines_wide,
+        star.warehouse_star_load,
         scorecard.nation_scorecard,
         smoke.sample_copy,
         price_lists.offers_stage_load,
@@ -34,6 +37,7 @@ JOBS: dict[str, Job] = {
         changes.orders_change_merge,
         compaction.lineitems_compaction,
         history.customer_history,
+        erasure.dormant_customer_erasure,
         profile.raw_column_profile,
         profile.code_value_census,
         profile.exact_amount_medians,
@@ -90,6 +94,7 @@ JOBS: dict[str, Job] = {
         outcomes.delivery_days_model,
         outcomes.late_delivery_model,
         outcomes.return_risk_model,
+        churn.customer_churn_model,
         segments.customer_behaviour_clusters,
         recommendations.part_recommendations,
         forecast.monthly_orders_forecast,

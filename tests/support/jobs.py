@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cratebook.definitions import sql_definition
 from cratebook.jobs import JOBS
 
-# The delivery loader reads a folder of deliveries; all other jobs read the raw layer.
-LAKE_JOBS = [name for name in JOBS if name != "load_order_deliveries"]
+# These two read a folder of deliveries or of reports; all other jobs read the raw layer.
+LAKE_JOBS = [name for name in JOBS if name not in ("load_order_deliveries", "declare_marts")]
 PACKAGES = {name: job.__module__.split(".")[1] for name, job in JOBS.items()}
 DEFINITIONS = {
     name: sql_definition(package, name)

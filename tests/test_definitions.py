@@ -12,6 +12,8 @@ from tests.support.parallel import start_selected
 
 ROWS_WITHOUT_INPUT = {
     "report_batch": 5,
+    "lineitems_report_versions": 1,
+    "warehouse_star_load": 3,
     "raw_column_profile": 60,
     "exact_amount_medians": 7,
     "join_key_audit": 9,
