@@ -52,7 +52,8 @@ def test_mandatory_wording_must_match_exactly_within_one_text(spark):
         (8, "Licensed under CC BY-NC 4.0."),
     ]
     scanned = scan_licenses(with_clashing_columns(frame(spark, rows).coalesce(1)))
-    found = [(1, ["mit-grant"], [0], True), (5, ["mit"], [200_000], True), *[(8, ["cc-by", "cc-by-nc-4.0"], [0, 2], True)] * 2]
+    found = [(1, ["mit-grant"], [0], True), (5, ["mit"], [200_000], True)]
+    found += [(8, ["cc-by", "cc-by-nc-4.0"], [0, 2], True)] * 2
     nothing = [(doc_id, [], [], False) for doc_id in (2, 3, 4, 6, None)]
     assert_rows(scanned.selectExpr("doc_id", "labels", "matches.start", "score > 0"), found + nothing)
     assert scan_licenses(frame(spark, [])).isEmpty()
@@ -61,7 +62,8 @@ def test_mandatory_wording_must_match_exactly_within_one_text(spark):
 def test_mentions_are_counted_as_by_a_plain_search(spark, corpus):
     def plain_scan(doc_id: int, text: str) -> tuple:
         words, phrases = plain_words(text), {label: plain_words(phrase) for label, phrase in MENTIONS}
-        hits = [(n, label) for label, own in phrases.items() for n in range(len(words)) if words[n : n + len(own)] == own]
+        places = range(len(words))
+        hits = [(n, label) for label, own in phrases.items() for n in places if words[n : n + len(own)] == own]
         starts, labels = [n for n, _ in hits], ",".join(sorted({label for _, label in hits}))
         return doc_id, len(words), len(hits), min(starts, default=None), max(starts, default=None), labels
 

@@ -69,7 +69,9 @@ def test_odd_rows_are_each_stored_and_any_span_can_be_read(shuffling, tokenizer,
         assert [token for _, piece in pieces for token in piece] == sum(ids, [])[start:stop]
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_files_are_sorted_encoded_and_indexed_for_selective_reads(shuffling, corpus, out_dir, encoding, stored_as):
     store = TokenStore(shuffling, out_dir)
     layout = Layout(encoding, row_group_bytes=100_000, page_rows=16)

@@ -78,7 +78,8 @@ def test_toxic_documents_whose_labels_were_withheld_are_caught(spark, tmp_path):
     labelled.repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
     labels.where("doc_id % 5 != 0").write.parquet(f"{tmp_path}/labels.parquet")
 
-    flagged = {row.doc_id for row in document_toxicity(spark, str(tmp_path)).where("toxic AND doc_id % 5 = 0").collect()}
+    held_out = document_toxicity(spark, str(tmp_path)).where("doc_id % 5 = 0")
+    flagged = {row.doc_id for row in held_out.collect() if row.toxic}
     toxic = {doc_id for doc_id, label in table_rows(corpus, "labels", "doc_id", "toxic") if label and doc_id % 5 == 0}
     assert len(flagged & toxic) >= 0.9 * len(toxic)
     assert len(flagged & toxic) >= 0.95 * len(flagged)
