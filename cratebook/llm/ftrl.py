@@ -6,7 +6,7 @@ them, so a retried task learns the same again.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,11 +16,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.llm.words import lists_per_row
+from cratebook.llm.corpus import broadcast_model
 
-Link = Callable[[np.ndarray], np.ndarray]
-
-FEATURE_COLUMNS = "features array<int>, amounts array<double>"
+EXAMPLES_PER_BATCH = 64
 
 
 class SparseRows(NamedTuple):
@@ -36,9 +34,18 @@ class SparseRows(NamedTuple):
         outputs = [np.bincount(self.rows, output[self.features] * self.amounts, self.count) for output in weights.T]
         return np.stack(outputs, axis=1, dtype=float)
 
-    def columns(self) -> list[pa.ListArray]:
-        """The vectors as ``FEATURE_COLUMNS``."""
-        return [lists_per_row(self.rows, values, self.count) for values in (self.features, self.amounts)]
+    def each(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The features and amounts of one vector after the other."""
+        borders = np.searchsorted(self.rows, np.arange(1, self.count))
+        return zip(np.split(self.features, borders), np.split(self.amounts, borders), strict=True)
+
+
+class Problem(NamedTuple):
+    """What to learn: ``link`` of the examples' ``vectors`` times weights, of which only those ``allowed`` may move."""
+
+    vectors: Callable[[pa.RecordBatch], SparseRows]
+    link: Callable[[np.ndarray], np.ndarray]
+    allowed: np.ndarray
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -62,29 +69,25 @@ class Ftrl:
     passes_per_epoch: int = 1
     shard_examples: int = 1_500
 
-    def fit(
-        self, examples: DataFrame, shape: tuple[int, int], link: Link, allowed: np.ndarray | None = None
-    ) -> np.ndarray:
-        """Weights, one row per feature and one column per output, that make ``link`` predict the ``targets``.
+    def fit(self, examples: DataFrame, problem: Problem) -> np.ndarray:
+        """Weights, one row per feature and one column per output, that predict the array ``targets``.
 
-        ``examples`` has ``doc_id``, ``FEATURE_COLUMNS`` and the array ``targets``, and is read once per epoch.
-        An output learns nothing from an example whose target for it is null. Weights that are not
-        ``allowed`` stay zero.
+        ``examples`` also holds ``doc_id`` and what the vectors are made from, and is shuffled once per
+        epoch. An output learns nothing from an example whose target for it is null.
         """
         shards = math.ceil(examples.count() / self.shard_examples)
-        state = np.zeros((2, *shape))
-        allowed = np.ones(shape, bool) if allowed is None else allowed
-        dealt = examples.select("features", "amounts", "targets", F.xxhash64("features", "doc_id").alias("turn"))
+        state = np.zeros((2, *problem.allowed.shape))
+        dealt = examples.withColumn("turn", F.xxhash64("targets", "doc_id"))
         for _ in range(self.epochs if shards else 0):
-            shared = examples.sparkSession.sparkContext.broadcast((state, allowed))
-            mean = self._mean_change(dealt, shards, shared, link)
+            shared = broadcast_model(examples.sparkSession, (problem, state))
+            mean = self._mean_change(dealt, shards, shared)
             state.flat[mean["cell"].to_numpy()] += mean["change"].to_numpy()
             shared.unpersist()
         return self._weights(*state)
 
-    def _mean_change(self, dealt: DataFrame, shards: int, shared: Broadcast, link: Link) -> pa.Table:
+    def _mean_change(self, dealt: DataFrame, shards: int, shared: Broadcast) -> pa.Table:
         def learn(shard: pa.Table) -> pa.Table:
-            return self._learn(shard, *shared.value, link)
+            return self._learn(shard, *shared.value)
 
         by_shard = dealt.withColumn("shard", F.pmod("turn", F.lit(shards))).groupBy("shard")
         changes = by_shard.applyInArrow(learn, "cell bigint, change double")
@@ -95,15 +98,17 @@ class Ftrl:
         curvature = (self.smoothing + np.sqrt(squares)) / self.learning_rate + self.l2
         return (pull.clip(-self.l1, self.l1) - pull) / curvature
 
-    def _learn(self, shard: pa.Table, start: np.ndarray, allowed: np.ndarray, link: Link) -> pa.Table:
+    def _learn(self, shard: pa.Table, problem: Problem, start: np.ndarray) -> pa.Table:
         pull, squares = state = start.copy()
         ordered = shard.sort_by("turn")
-        columns = [ordered[name].to_numpy() for name in ("features", "amounts", "targets")]
-        for features, amounts, targets in list(zip(*columns, strict=True)) * self.passes_per_epoch:
+        batches = ordered.to_batches(EXAMPLES_PER_BATCH)
+        vectors = (vector for batch in batches for vector in problem.vectors(batch).each())
+        examples = list(zip(vectors, ordered["targets"].to_numpy(), strict=True))
+        for (features, amounts), targets in examples * self.passes_per_epoch:
             before = squares[features]
             weights = self._weights(pull[features], before)
-            error = np.where(np.isnan(targets), 0, link(amounts @ weights) - targets)
-            gradient = amounts[:, None] * error * allowed[features]
+            error = np.where(np.isnan(targets), 0, problem.link(amounts @ weights) - targets)
+            gradient = amounts[:, None] * error * problem.allowed[features]
             squares[features] = after = before + gradient**2
             pull[features] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.learning_rate * weights
         change = (state - start).ravel()

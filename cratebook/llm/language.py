@@ -1,7 +1,7 @@
 """Language identification by multinomial logistic regression on TF-IDF character n-grams."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.llm.corpus import broadcast_model, bucket_counts, labelled_sample, map_texts, text_chunks, whole_text
-from cratebook.llm.ftrl import FEATURE_COLUMNS, Ftrl, SparseRows, softmax
+from cratebook.llm.corpus import broadcast_model, bucket_counts, labelled_sample, text_chunks, whole_text
+from cratebook.llm.ftrl import Ftrl, Problem, SparseRows, softmax
 from cratebook.workspace import materialize
 
 UNDETERMINED = "und"
@@ -59,12 +59,16 @@ class LanguageModel:
     languages: list[str]
     tf_idf: TfIdf
     weights: np.ndarray
-    temperature: float
+    temperature: float = 1.0
+
+    def logits(self, texts: pa.Array) -> np.ndarray:
+        chunks = text_chunks([pa.record_batch({"text": texts})])
+        return np.concatenate([self.tf_idf.vectors(chunk["text"]).times(self.weights) for chunk in chunks])
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         best, scores = np.full(len(texts), -1), np.zeros(len(texts))
         if self.languages:
-            chances = softmax(self.tf_idf.vectors(texts).times(self.weights) / self.temperature)
+            chances = softmax(self.logits(texts) / self.temperature)
             readable = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
             best[readable], scores[readable] = chances.argmax(axis=1)[readable], chances.max(axis=1)[readable]
         names = np.array([*self.languages, UNDETERMINED], object)[best]
@@ -81,35 +85,33 @@ def train_language_model(labelled: DataFrame, max_examples: int = 25_000, traine
     named = labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL")
     usable = named.where(F.col("text").rlike(LETTER))
     tf_idf = TfIdf(bucket_counts(usable, lambda texts: _gram_counts(texts)[1], 1 << BUCKET_BITS), usable.count())
-    sample = labelled_sample(usable, named, max_examples)
-    examples = materialize(
-        map_texts(sample, lambda texts: tf_idf.vectors(texts).columns(), FEATURE_COLUMNS, keep=["doc_id", "lang"])
-    )
+    examples = materialize(labelled_sample(usable, named, max_examples).withColumn("text", whole_text()))
     first_examples = dict(examples.groupBy("lang").agg(F.min("doc_id")).collect())
     languages = sorted(first_examples)
     if not languages:
-        return LanguageModel([], tf_idf, np.zeros((len(tf_idf.idf), 0)), 1.0)
+        return LanguageModel([], tf_idf, np.zeros((len(tf_idf.idf), 0)))
 
     examples = examples.withColumn("targets", F.array(*((F.col("lang") == name).cast("double") for name in languages)))
     drawn = F.pmod(F.hash("doc_id"), F.lit(CALIBRATION_EVERY)) == 0
     calibrating = drawn & ~F.col("doc_id").isin(*first_examples.values())
-    weights = trainer.fit(examples.where(~calibrating), (len(tf_idf.idf), len(languages)), softmax)
-    return LanguageModel(languages, tf_idf, weights, _best_temperature(examples.where(calibrating), weights))
+    every_weight = np.ones((len(tf_idf.idf), len(languages)), bool)
+    problem = Problem(lambda batch: tf_idf.vectors(batch["text"]), softmax, every_weight)
+    model = LanguageModel(languages, tf_idf, trainer.fit(examples.where(~calibrating), problem))
+    return replace(model, temperature=_best_temperature(examples.where(calibrating), model))
 
 
-def _best_temperature(examples: DataFrame, weights: np.ndarray) -> float:
+def _best_temperature(examples: DataFrame, model: LanguageModel) -> float:
     """The temperature of least log loss. A weak prior around 1 keeps it finite where no example is mistaken."""
-    shared = examples.sparkSession.sparkContext.broadcast(weights)
+    shared = broadcast_model(examples.sparkSession, model)
 
     @F.arrow_udf("array<double>")
-    def log_losses(features: pa.Array, amounts: pa.Array, targets: pa.Array) -> pa.Array:
-        entries = (pc.list_parent_indices(features), features.flatten(), amounts.flatten())
-        logits = SparseRows(len(features), *(entry.to_numpy() for entry in entries)).times(shared.value)
+    def log_losses(texts: pa.Array, targets: pa.Array) -> pa.Array:
+        logits = shared.value.logits(texts)
         logits -= logits[targets.flatten().to_numpy().reshape(logits.shape) == 1][:, None]
         losses = [np.logaddexp.reduce(logits / temperature, axis=1) for temperature in TEMPERATURES]
         return pa.array(list(np.transpose(losses)))
 
-    losses = examples.select(F.posexplode(log_losses("features", "amounts", "targets")).alias("choice", "loss"))
+    losses = examples.select(F.posexplode(log_losses("text", "targets")).alias("choice", "loss"))
     totals = np.log(TEMPERATURES) ** 2 / 2
     for choice, loss in losses.groupBy("choice").sum("loss").collect():
         totals[choice] += loss
@@ -121,8 +123,7 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        chunks = text_chunks([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([shared.value.predict(chunk["text"]) for chunk in chunks])
+        return shared.value.predict(texts)
 
     return predict(whole_text())
 

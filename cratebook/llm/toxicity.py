@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.llm.corpus import broadcast_model, labelled_sample, map_texts
-from cratebook.llm.ftrl import FEATURE_COLUMNS, Ftrl, SparseRows, sigmoid
+from cratebook.llm.ftrl import Ftrl, Problem, SparseRows, sigmoid
 from cratebook.llm.words import Words, lists_per_row
 from cratebook.workspace import materialize
 
@@ -90,16 +90,15 @@ def train_toxicity_chain(
     )
     sample = materialize(sample.distinct())
     vocabulary, allowed, learnable = _telling_terms(sample, len(categories), folds, max_terms)
-    examples = map_texts(
-        sample, lambda texts: _vectors(texts, vocabulary).columns(), FEATURE_COLUMNS, keep=["doc_id", "fold", "truths"]
-    )
-    examples, intercept, thresholds = materialize(examples), len(vocabulary), np.full(len(categories), 0.5)
+    examples = materialize(_with_vectors(sample, vocabulary))
+    intercept, thresholds = len(vocabulary), np.full(len(categories), 0.5)
     weights = np.zeros((intercept + 1 + len(categories), len(categories)))
     weights[intercept] = -np.inf
     for link in learnable:
         targets = F.array(*(F.when(F.col("fold") != left_out, F.col("truths")[link]) for left_out in range(folds + 1)))
         usable = np.vstack([allowed[:, link], np.ones((1 + len(categories), folds + 1), bool)])
-        fitted = trainer.fit(examples.withColumn("targets", targets), usable.shape, sigmoid, usable)
+        problem = Problem(lambda batch: _stored_vectors(batch["features"], batch["amounts"]), sigmoid, usable)
+        fitted = trainer.fit(examples.withColumn("targets", targets), problem)
         weights[:, link] = fitted[:, folds]
         examples = materialize(_with_out_of_fold_feature(examples, fitted, intercept + 1 + link))
         thresholds[link] = _best_threshold(examples, F.element_at("amounts", -1), F.col("truths")[link])
@@ -144,13 +143,27 @@ def _g_statistic(holding: Sequence[Column], totals: Sequence[int]) -> Column:
     )
 
 
+def _with_vectors(sample: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """The sample with the arrays ``features`` and ``amounts`` in place of its texts."""
+
+    def vectorise(texts: pa.Array) -> list[pa.ListArray]:
+        count, rows, *entries = _vectors(texts, vocabulary)
+        return [lists_per_row(rows, values, count) for values in entries]
+
+    return map_texts(sample, vectorise, "features array<int>, amounts array<double>", keep=["doc_id", "fold", "truths"])
+
+
+def _stored_vectors(features: pa.ListArray, amounts: pa.ListArray) -> SparseRows:
+    entries = (pc.list_parent_indices(features), features.flatten(), amounts.flatten())
+    return SparseRows(len(features), *(entry.to_numpy() for entry in entries))
+
+
 def _with_out_of_fold_feature(examples: DataFrame, fitted: np.ndarray, feature: int) -> DataFrame:
     """Give each example, as ``feature``, the probability from the fit that left out its fold."""
 
     @F.arrow_udf("double")
     def predict(features: pa.Array, amounts: pa.Array, folds: pa.Array) -> pa.Array:
-        entries = (pc.list_parent_indices(features), features.flatten(), amounts.flatten())
-        logits = SparseRows(len(features), *(entry.to_numpy() for entry in entries)).times(fitted)
+        logits = _stored_vectors(features, amounts).times(fitted)
         return pa.array(sigmoid(logits[np.arange(len(folds)), folds.to_numpy()]))
 
     chance = predict("features", "amounts", "fold")
