@@ -53,7 +53,7 @@ def _document_key() -> dict[str, Column]:
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """Decide how often the mix takes each document, given one ``weight`` per ``source``.
+    """Decide how often the mix takes each document, given a ``weight`` per ``source``; of several, the largest.
 
     Returns ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target``, the ``rate``
     and its rounding ``copies``. Rows equal in id, source and size come back as one, with their number in
@@ -71,7 +71,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
         F.ceil(F.sum("documents") / LOT_DOCUMENTS).alias("lots"),
         F.try_divide(F.sum(F.col("words") * recipe.leverage()), F.sum("words")).alias("mean_leverage"),
     )
-    weighted = lookup(sources, weights.selectExpr("source", "double(weight)"), "source", null_safe=True)
+    weights = weights.groupBy("source").agg(F.expr("greatest(double(max(weight)), 0) AS weight"))
+    weighted = lookup(sources, weights, "source", null_safe=True)
     duals = _solve_dual(cells, _with_targets(materialize(weighted.fillna({"weight": 0.0})), recipe), recipe)
     rated = lookup(sized, duals, "source", null_safe=True).select(
         *sized.columns,

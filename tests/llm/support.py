@@ -4,7 +4,6 @@ import random
 import re
 from collections.abc import Iterable
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cratebook.definitions import sql_definition
-
 DOCUMENTS = "doc_id bigint, text string"
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """document text_hash size copies count node label keep words start spans prediction lang_pred
@@ -40,11 +37,3 @@ def plain_words(text: str | None) -> list[str]:
 
 def table_rows(corpus: str, table: str, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{corpus}/{table}.parquet").select(columns).to_pylist()]
-
-
-def defined_rows(corpus: str, name: str) -> list[tuple]:
-    """The rows of a job's SQL definition."""
-    connection = duckdb.connect()
-    for table in ("documents", "benchmark", "embeddings"):
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{corpus}/{table}.parquet'")
-    return connection.sql(sql_definition("llm", name)).fetchall()

@@ -2,11 +2,12 @@ import random
 
 import pytest
 
+from cratebook.definitions import sql_definition
 from cratebook.llm import corpus as corpus_passes
 from cratebook.llm.decontamination import drop_contaminated, find_contamination, remove_contaminated_spans
 from cratebook.llm.queries import benchmark_contamination
-from tests.llm.support import defined_rows, frame, plain_words, with_clashing_columns
-from tests.support.compare import assert_rows
+from tests.llm.support import frame, plain_words, with_clashing_columns
+from tests.support.compare import assert_matches_sql, assert_rows
 
 ITEMS = "item_id bigint, text string"
 BENCHMARK = [(1, "a b c d e f g h i j k"), (2, "Élan vital"), (3, None), (4, "?!"), (None, "nameless item")]
@@ -25,9 +26,9 @@ def findings(spark, docs):
 
 
 def test_findings_match_their_sql_definition(spark, corpus):
-    expected = defined_rows(corpus, "benchmark_contamination")
-    assert any(contaminated for *_, contaminated in expected)
-    assert_rows(benchmark_contamination(spark, corpus), expected)
+    report = benchmark_contamination(spark, corpus)
+    assert not report.where("contaminated").isEmpty()
+    assert_matches_sql(report, sql_definition("llm", "benchmark_contamination"), corpus)
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 2_500], ids=["at once", "in parts"])

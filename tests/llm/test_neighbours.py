@@ -4,16 +4,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cratebook.definitions import sql_definition
 from cratebook.llm.neighbours import QuantisedBlock, nearest_neighbours
 from cratebook.llm.queries import embedding_neighbours
-from tests.llm.support import defined_rows, frame, with_clashing_columns
-from tests.support.compare import assert_rows
+from tests.llm.support import frame, with_clashing_columns
+from tests.support.compare import assert_matches_sql, assert_rows
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
 
 def test_neighbours_match_their_sql_definition(spark, corpus):
-    assert_rows(embedding_neighbours(spark, corpus), defined_rows(corpus, "embedding_neighbours"))
+    assert_matches_sql(embedding_neighbours(spark, corpus), sql_definition("llm", "embedding_neighbours"), corpus)
 
 
 @pytest.mark.parametrize("dimensions", [1, 3, 64, 2000])
