@@ -1,8 +1,11 @@
 """From raw documents to the token ids of a training mix.
 
-Every stage takes the documents that the one before it kept. All but the last return rows of that same table.
+Every stage takes the documents that the one before it kept. All but the last return rows of that same table,
+with whatever further columns it has. Texts are read whole, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cratebook.llm.decontamination import drop_contaminated, find_contamination
@@ -10,32 +13,47 @@ from cratebook.llm.language import keep_languages, train_language_model
 from cratebook.llm.mixing import mix_sources
 from cratebook.llm.near_duplicates import drop_near_duplicates
 from cratebook.llm.queries import read_table, source_weights, store_tokens
-from cratebook.workspace import materialize
+from cratebook.workspace import discard_scratch, materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not clearly in one of the languages that the corpus is labelled with."""
+    """Drop documents that are not clearly in one of the languages that the corpus is labelled with.
+
+    Null texts and texts without a letter go. A document's own ``lang`` may be null, and repeats stay.
+    """
     return keep_languages(docs, train_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
+    """Keep the document with the smallest id of each class of near duplicates, and of repeated rows one.
+
+    A null id counts as the largest. Null and wordless texts duplicate only texts that equal them.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents that repeat ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source has its share of the words."""
+    """Leave out or repeat documents so that each source has its share of the words.
+
+    Null is a source too. Texts without words go, and repeated rows are each taken equally often.
+    """
     return mix_sources(docs, source_weights(docs))
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store every row's token ids, and return its ``doc_id``, ``start``, ``n_tokens`` and ``ids`` as stored."""
-    return store_tokens(docs).read()
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every row's token ids, and return its ``doc_id``, ``start``, ``n_tokens`` and ``ids`` as stored.
+
+    Each copy of a document has its own place. A null text leaves only the end id.
+    """
+    return store_tokens(docs, out_dir).read()
 
 
 STAGES = [
@@ -47,9 +65,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the documents of ``sf_dir``. Each result is written to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply ``STAGES`` to the documents of ``sf_dir``. Each result is written as Parquet and read again.
+
+    The token ids go to ``<out_dir>/tokens``, by default in a new folder of the shared space.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *selecting, (_, storing) = STAGES
+    for _, stage in selecting:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return storing(spark, docs, sf_dir, out_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--corpus", required=True, help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--out", required=True, help="folder under which the token ids are stored")
+    arguments = parser.parse_args()
+    with SparkSession.builder.appName("corpus pipeline").getOrCreate() as spark:
+        try:
+            run(spark, arguments.corpus, arguments.out).selectExpr("count(*) documents", "sum(n_tokens) tokens").show()
+        finally:
+            discard_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
