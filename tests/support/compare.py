@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from cratebook.definitions import with_current_views
-from cratebook.sources.tables import ALL_TABLES
 
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
@@ -16,11 +15,9 @@ DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTA
 def connect(lake: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table of ``lake``."""
     connection = duckdb.connect()
-    for table in ALL_TABLES:
-        path = Path(lake, f"{table.name}.parquet")
-        if path.exists():
-            source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table.name} AS SELECT * FROM '{source}'")
+    for path in Path(lake).glob("*.parquet"):
+        source = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")
     return connection
 
 

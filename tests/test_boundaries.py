@@ -157,7 +157,8 @@ CASES = {
                 *[(1, 1, 2.0, evening(1)), (1, 1, 3.0, evening(2)), (1, 1, None, evening(3))],
             ),
             LINEITEM: lines(
-                "l_partkey l_suppkey l_quantity l_extendedprice l_shipdate", *((1, 1, 2.0, 10.0, day(n)) for n in range(4))
+                "l_partkey l_suppkey l_quantity l_extendedprice l_shipdate",
+                *((1, 1, 2.0, 10.0, day(n)) for n in range(4)),
             ),
         },
         "* FROM {result}",
