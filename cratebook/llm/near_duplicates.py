@@ -54,6 +54,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     nodes = materialize(nodes)
     members = materialize(_group_members(nodes))
     sets = materialize(_shingle_sets(docs, nodes.join(members, "node", "left_semi"), likeness))
+    sets = sets.dropDuplicates(["node"])  # a first document may be a repeated row
 
     blocks = materialize(members.groupBy("group").agg(_blocks_for(F.lit(True), likeness).alias("blocks")))
     links = materialize(_verified_links(_neighbour_tiles(members, blocks), sets, likeness))
@@ -134,17 +135,21 @@ def _neighbour_tiles(members: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def _able_to_link(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members with enough weight on shingles that another class of their group has too.
+    """The members whose :func:`similarity_bound` with the other classes of their group reaches the threshold.
 
-    That share bounds a similarity from above, so texts that merely have a passage in common end here.
+    It counts every shingle that another class has too, at the most mass that any member puts on it. Texts
+    that merely have a passage in common end here, as do copies with too many edits of their own.
     """
-    held = members.join(sets, "node").select(*members.columns, F.inline(F.arrays_zip("shingles", "counts")))
-    held = held.select(*members.columns, F.xxhash64("group", "shingles").alias("shingle"), "counts")
-    in_several = held.groupBy("shingle").agg(F.expr("min(label) != max(label) AS common")).where("common")
-    weight = 1 + F.log("counts")
-    share = F.sum(F.when(F.col("common"), weight)) / F.sum(weight)
-    shares = lookup(held, in_several, "shingle").groupBy(*members.columns).agg(share.alias("share"))
-    return shares.where(F.col("share") >= likeness.threshold - ROUNDING).drop("share")
+    total = F.aggregate("counts", F.lit(0.0), lambda so_far, count: so_far + 1 + F.log(count)).alias("total")
+    weighed = members.join(sets.select("*", total), "node")
+    held = weighed.select(*members.columns, "total", F.inline(F.arrays_zip("shingles", "counts"))).selectExpr(
+        *members.columns, "xxhash64(group, shingles) AS shingle", "(1 + ln(counts)) / total AS mass"
+    )
+    holders = held.groupBy("shingle").agg(F.expr("if(min(label) = max(label), NULL, max(mass)) AS most_mass"))
+    common = lookup(held, holders.dropna(), "shingle", "inner").groupBy(*members.columns)
+    own, theirs = F.sum("mass"), F.least(F.sum("most_mass"), F.lit(1.0))
+    bounds = common.agg((own * theirs / (own + theirs - own * theirs)).alias("bound"))
+    return bounds.where(F.col("bound") >= likeness.threshold - ROUNDING).drop("bound")
 
 
 def _remaining_tiles(members: DataFrame, likeness: Likeness) -> DataFrame:
