@@ -126,7 +126,9 @@ def test_recommendations_are_new_products_and_fewer_only_if_none_are_left(spark,
         assert positions[customer] == set(range(1, len(recommended) + 1))
 
 
-def test_recommendations_beat_the_best_sellers(spark, sample):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_recommendations_beat_the_best_sellers(spark, scale):
+    sample = sample_lake(scale)
     history, future = (brute_force.sets_by_first(fetch(sample, PURCHASES.format(side))) for side in ("<", ">="))
     buyers = Counter(product for products in history.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
