@@ -40,9 +40,9 @@ class Encoder:
         """The ids of each text, followed by ``end_id``."""
         data = b"".join(texts.cast(pa.large_binary()).to_pylist())
         text_starts = offsets_of(pc.binary_length(texts).to_numpy())
-        is_cut = self._borders(data) if self._cuts_texts else np.zeros(len(data) + 1, bool)
-        is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut)
+        opens_text = np.zeros(len(data) + 1, bool)
+        opens_text[text_starts] = True
+        cuts = np.flatnonzero(self._borders(data, opens_text) if self._cuts_texts else opens_text)
 
         pieces = slices(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
         packed = pa.array(self._packed_ids(pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
@@ -50,11 +50,11 @@ class Encoder:
         ids = np.insert(np.frombuffer(packed.buffers()[2] or b"", np.int32, starts[-1]), starts[1:], end_id)
         return pa.ListArray.from_arrays((starts + np.arange(len(starts))).astype(np.int32), ids)
 
-    def _borders(self, data: bytes) -> np.ndarray:
+    def _borders(self, data: bytes, opens_text: np.ndarray) -> np.ndarray:
         """Before the last blank ahead of a word, around such a line break, and between a word and a closing mark."""
-        codes, is_cut = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+        codes, is_cut = np.frombuffer(data, np.uint8), opens_text.copy()
         gaps = np.flatnonzero((codes[:-1] == ord(" ")) | (codes[:-1] == ord("\n")))
-        gaps = gaps[self._opens_word[codes[gaps + 1]]]
+        gaps = gaps[self._opens_word[codes[gaps + 1]] & ~opens_text[gaps + 1]]
         is_cut[gaps] = is_cut[gaps[codes[gaps] == ord("\n")] + 1] = True
         kinds = bytes(2 if chr(byte) in CLOSING_MARKS else bytes([byte]).isalnum() for byte in range(256))
         kind = np.frombuffer(data.translate(kinds), np.uint8)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -43,6 +43,7 @@ def test_encoding_by_pieces_gives_the_ids_of_whole_texts(name):
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(TEXTS)
+    @example(["ends in blanks\n\n", "next"])
     def compare(texts: list[str]) -> None:
         assert encoder.encode(pa.array(texts), END_ID).to_pylist() == plain_ids(whole, texts)
 
