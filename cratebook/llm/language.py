@@ -140,7 +140,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = 0.65
 ) -> DataFrame:
-    """The rows of ``docs`` that are in one of ``languages`` (default: any learned one) with at least ``min_score``."""
+    """The rows of ``docs`` that are in one of ``languages`` (default: any learned one) with at least ``min_score``.
+
+    A text without a letter always goes. It is all that a model which knows no language rejects by default.
+    """
+    if languages is None and not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     judged = docs.select(F.struct("*").alias("document"), _prediction(docs, model).alias("prediction"))
     accepted = F.col("prediction.lang_pred").isin(*wanted) & (F.col("prediction.score") >= min_score)

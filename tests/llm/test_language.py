@@ -67,4 +67,4 @@ def test_without_examples_every_text_is_undetermined(spark):
     blank_model = train_language_model(empty)
     assert identify_languages(empty, blank_model).isEmpty()
     assert_rows(identify_languages(frame(spark, [(1, "abc")]), blank_model), [(1, "und", 0.0)])
-    assert keep_languages(frame(spark, [(1, "abc")]), blank_model).isEmpty()
+    assert_rows(keep_languages(frame(spark, [(1, "abc"), (2, "123"), (3, None)]), blank_model), [(1, "abc")])
