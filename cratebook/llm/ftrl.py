@@ -72,25 +72,27 @@ class Ftrl:
     def fit(self, examples: DataFrame, problem: Problem) -> np.ndarray:
         """Weights, one row per feature and one column per output, that predict the array ``targets``.
 
-        ``examples`` also holds ``doc_id`` and what the vectors are made from, and is shuffled once per
-        epoch. An output learns nothing from an example whose target for it is null.
+        ``examples`` also holds ``doc_id`` and what the vectors are made from, and is shuffled once. An
+        output learns nothing from an example whose target for it is null.
         """
-        shards = math.ceil(examples.count() / self.shard_examples)
+        shards = max(math.ceil(examples.count() / self.shard_examples), 1)
         state = np.zeros((2, *problem.allowed.shape))
-        dealt = examples.withColumn("turn", F.xxhash64("targets", "doc_id"))
-        for _ in range(self.epochs if shards else 0):
+        turn = F.xxhash64("targets", "doc_id")
+        dealt = examples.withColumns({"turn": turn, "shard": F.pmod(turn, F.lit(shards))}).repartition(shards, "shard")
+        dealt.persist()
+        for _ in range(self.epochs):
             shared = broadcast_model(examples.sparkSession, (problem, state))
             mean = self._mean_change(dealt, shards, shared)
             state.flat[mean["cell"].to_numpy()] += mean["change"].to_numpy()
             shared.unpersist()
+        dealt.unpersist()
         return self._weights(*state)
 
     def _mean_change(self, dealt: DataFrame, shards: int, shared: Broadcast) -> pa.Table:
         def learn(shard: pa.Table) -> pa.Table:
             return self._learn(shard, *shared.value)
 
-        by_shard = dealt.withColumn("shard", F.pmod("turn", F.lit(shards))).groupBy("shard")
-        changes = by_shard.applyInArrow(learn, "cell bigint, change double")
+        changes = dealt.groupBy("shard").applyInArrow(learn, "cell bigint, change double")
         return changes.groupBy("cell").agg((F.sum("change") / shards).alias("change")).toArrow()
 
     def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
