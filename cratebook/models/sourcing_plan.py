@@ -7,7 +7,7 @@ steps, built on running totals over queues rather than a search through all line
 1. Rationing. A product's whole stock goes to its lines, oldest order first. The rest is short.
 2. Filling. Lines take the stock cheapest first, and split where an offer runs out.
 3. Bundling. A shipment's goods move to another supplier wherever they cost less extra there than the
-   shipments saved. Every move lowers the total cost, and moves go on until none does.
+   shipments saved. Every move lowers the total cost, and moves go on until a pass finds none.
 
 No offer gives more than its stock, and nothing is short while its product has stock left.
 """
