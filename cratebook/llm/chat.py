@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cratebook.llm.reply_trees import best_branches
 
 ESCAPE = "\\"
+PART_TURNS = 1_000
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ def format_chats(
     *,
     branches: int | None = 1,
     trained_roles: Collection[str] = ("assistant",),
-    part_turns: int = 1_000,
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """Write each path that :func:`best_branches` chooses from a table of replies as one conversation.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratebook import files
-from cratebook.llm.chat import ChatTemplate, format_chats
+from cratebook.llm.chat import PART_TURNS, ChatTemplate, format_chats
 from cratebook.llm.corpus import CHUNK_ROWS, labelled_sample
 from cratebook.llm.decontamination import find_contamination
 from cratebook.llm.importance import gumbel_top_k, importance_weights
@@ -159,8 +159,9 @@ def chat_checksums(conversations: DataFrame, template: ChatTemplate = ChatTempla
             yield pa.RecordBatch.from_pylist(rows)
 
     columns = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-    in_order = stored.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(digest, f"conv_id bigint, {columns}")
+    is_whole = (F.col("part") == 0) & (F.col("n_turns") < PART_TURNS)
+    in_parts = stored.where(~is_whole).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return stored.where(is_whole).union(in_parts).mapInArrow(digest, f"conv_id bigint, {columns}")
 
 
 def _digests(parts: Iterable[dict], template: ChatTemplate) -> dict:

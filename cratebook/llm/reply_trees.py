@@ -57,7 +57,9 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     steps = _descend(ends, levels[:-1])
 
     contents = _one_per_id(named, "score", "parent_id", "role", "text")
-    return lookup(steps, contents, MESSAGE_KEY).select("conv_id", "branch", "branch_score", "turn", "role", "text")
+    # A message lies on few of the best paths, so its text can stay where it is. It may lie on any number of all paths.
+    turns = steps.join(contents, MESSAGE_KEY) if branches else lookup(steps, contents, MESSAGE_KEY)
+    return turns.select("conv_id", "branch", "branch_score", "turn", "role", "text")
 
 
 def _one_per_id(messages: DataFrame, *columns: str) -> DataFrame:

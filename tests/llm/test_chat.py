@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from cratebook.llm.chat import ChatTemplate, format_chats
+from cratebook.llm.chat import PART_TURNS, ChatTemplate, format_chats
 from cratebook.llm.queries import chat_checksums
 from cratebook.llm.reply_trees import best_branches
 from tests.llm.support import frame, with_clashing_columns
@@ -73,6 +73,13 @@ def test_a_flat_log_keeps_every_row_in_order_of_turn(spark):
     assert_rows(chat_checksums(with_clashing_columns(log)).drop("formatted_chars"), [first, second])
 
 
+def test_a_conversation_of_most_rows_is_formatted_in_parts_and_read_back_whole(shuffling):
+    texts = [str(turn) for turn in range(2 * PART_TURNS + 1)]
+    log = [(1, turn, "assistant", text) for turn, text in enumerate(texts)] + [(2, 0, "assistant", "short")]
+    digests = chat_checksums(frame(shuffling, log, TURNS)).select("conv_id", "n_turns", "loss_sha256")
+    assert_rows(digests, [(1, len(texts), sha256("".join(texts))), (2, 1, sha256("short"))])
+
+
 def test_an_empty_log_gives_no_conversations(spark):
     assert chat_checksums(frame(spark, [], TURNS)).isEmpty()
 
