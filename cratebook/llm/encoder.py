@@ -34,7 +34,7 @@ class Encoder:
         self._cuts_texts = _has_certain_borders(settings)
         unsure = {*WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in settings["added_tokens"])}
         self._opens_word = np.array([byte > 0x20 and byte not in unsure for byte in range(256)])
-        self._remembered: dict[str, bytes] = {}
+        self._known_pieces, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text, followed by ``end_id``."""
@@ -44,8 +44,7 @@ class Encoder:
         opens_text[text_starts] = True
         cuts = np.flatnonzero(self._borders(data, opens_text) if self._cuts_texts else opens_text)
 
-        pieces = slices(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
-        packed = pa.array(self._packed_ids(pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
+        packed = self._packed_ids(slices(np.frombuffer(data, np.uint8), cuts))
         starts = offsets_of(pc.binary_length(packed).to_numpy() // 4)[np.searchsorted(cuts, text_starts)]
         ids = np.insert(np.frombuffer(packed.buffers()[2] or b"", np.int32, starts[-1]), starts[1:], end_id)
         return pa.ListArray.from_arrays((starts + np.arange(len(starts))).astype(np.int32), ids)
@@ -61,19 +60,26 @@ class Encoder:
         is_cut[1:-1] |= (kind[:-1] == 1) & (kind[1:] == 2)
         return is_cut
 
-    def _packed_ids(self, pieces: list[str]) -> list[bytes]:
-        packed = list(map(self._remembered.get, pieces))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), PIECES_PER_CALL):
-            places = unknown[first : first + PIECES_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast([pieces[place] for place in places], add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                packed[place] = array("i", encoding.ids).tobytes()
-        room = MAX_REMEMBERED_PIECES - len(self._remembered)
-        self._remembered.update(
-            (pieces[place], packed[place]) for place in unknown[:room] if len(pieces[place]) <= MAX_REMEMBERED_LENGTH
-        )
-        return packed
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece as bytes. Short pieces are remembered for later chunks while there is room."""
+        distinct = pieces.dictionary_encode()
+        places = pc.index_in(self._known_pieces, distinct.dictionary)
+        entries = np.full(len(distinct.dictionary), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = distinct.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self._known_pieces) + np.arange(len(new))
+
+        calls = (new[first : first + PIECES_PER_CALL].to_pylist() for first in range(0, len(new), PIECES_PER_CALL))
+        ids = pa.concat_arrays([self._known_ids, *map(self._encode_each, calls)])
+        if len(self._known_pieces) < MAX_REMEMBERED_PIECES:
+            seen = pa.concat_arrays([self._known_pieces, new])
+            kept = np.flatnonzero(pc.binary_length(seen).to_numpy() <= MAX_REMEMBERED_LENGTH)[:MAX_REMEMBERED_PIECES]
+            self._known_pieces, self._known_ids = seen.take(kept), ids.take(kept)
+        return ids.take(entries[distinct.indices.to_numpy()])
+
+    def _encode_each(self, pieces: list[str]) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return pa.array([array("i", encoding.ids).tobytes() for encoding in encodings], pa.large_binary())
 
 
 def _has_certain_borders(settings: dict) -> bool:
