@@ -6,6 +6,7 @@ are those of encoding every text whole, which is what happens under any other ki
 """
 
 import json
+import string
 from array import array
 
 import numpy as np
@@ -15,7 +16,6 @@ from tokenizers import Tokenizer
 
 from cratebook.llm.words import offsets_of, slices
 
-CLOSING_MARKS = ".,;:!?"
 # The first bytes of the UTF-8 sequences among which there is white space.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 MAX_REMEMBERED_PIECES = 400_000
@@ -32,7 +32,10 @@ class Encoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._cuts_texts = _has_certain_borders(settings)
-        unsure = {*WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in settings["added_tokens"])}
+        added = [token["content"] for token in settings["added_tokens"]]
+        marks = set(string.punctuation).difference(*added)
+        self._kinds = bytes(2 if chr(byte) in marks else bytes([byte]).isalnum() for byte in range(256))
+        unsure = {*WIDE_SPACE_LEADS, *(token.encode()[0] for token in added)}
         self._opens_word = np.array([byte > 0x20 and byte not in unsure for byte in range(256)])
         self._known_pieces, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
@@ -50,13 +53,12 @@ class Encoder:
         return pa.ListArray.from_arrays((starts + np.arange(len(starts))).astype(np.int32), ids)
 
     def _borders(self, data: bytes, opens_text: np.ndarray) -> np.ndarray:
-        """Before the last blank ahead of a word, around such a line break, and between a word and a closing mark."""
+        """Before the last blank ahead of a word, around such a line break, and between a word and punctuation."""
         codes, is_cut = np.frombuffer(data, np.uint8), opens_text.copy()
         gaps = np.flatnonzero((codes[:-1] == ord(" ")) | (codes[:-1] == ord("\n")))
         gaps = gaps[self._opens_word[codes[gaps + 1]] & ~opens_text[gaps + 1]]
         is_cut[gaps] = is_cut[gaps[codes[gaps] == ord("\n")] + 1] = True
-        kinds = bytes(2 if chr(byte) in CLOSING_MARKS else bytes([byte]).isalnum() for byte in range(256))
-        kind = np.frombuffer(data.translate(kinds), np.uint8)
+        kind = np.frombuffer(data.translate(self._kinds), np.uint8)
         is_cut[1:-1] |= (kind[:-1] == 1) & (kind[1:] == 2)
         return is_cut
 
@@ -87,7 +89,7 @@ def _has_certain_borders(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     spanning = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(f"{CLOSING_MARKS} \n")
+        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n")
         for token in settings["added_tokens"]
     )
     return plain and not spanning and not settings["normalizer"] and not settings["model"].get("dropout")

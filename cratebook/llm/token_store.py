@@ -42,6 +42,8 @@ class Layout:
             "parquet.writer.version": "v2",  # delta-encodes the integers that have no dictionary
             "parquet.enable.dictionary": False,
             "parquet.enable.dictionary#ids.list.element": self.encoding == "dictionary",
+            "parquet.column.statistics.enabled#ids.list.element": False,  # nobody filters on the value of an id
+            "parquet.size.statistics.enabled#ids.list.element": False,
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.row.count.limit": self.page_rows,
             "parquet.page.size.row.check.min": 1,

@@ -19,7 +19,7 @@ from tests.support.compare import assert_rows, rows_of
 from tests.support.session import executed_plan
 from tests.support.stored import data_files, is_ascending
 
-FRAGMENTS = [*" \n\t\r.,!'s1é×😀\0\x1c\x7f\x85\xa0 　", "  ", "the", "'ll", "<|endoftext|>", "<"]
+FRAGMENTS = [*" \n\t\r.,!$|'s1é×😀\0\x1c\x7f\x85\xa0 　", "  ", "the", "'ll", "<|endoftext|>", "<"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1)
 
 
