@@ -81,10 +81,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _dealt(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Each vector in its ``own`` block, once for every block of the ``other`` side."""
-    return vectors.select(
+    """Each vector in its ``own`` block, once for every block of the ``other`` side.
+
+    Repeated rows go once and the vectors of one id are spread, so that a frequent id overfills no block.
+    """
+    return vectors.distinct().select(
         F.size("embedding").alias("dimensions"),
-        F.pmod(F.hash("vec_id"), F.lit(own_blocks)).alias(own),
+        F.pmod(F.hash("vec_id", "embedding"), F.lit(own_blocks)).alias(own),
         F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
         *(F.col(name).alias(name) for name in vectors.columns),  # both sides may come from one table
     )

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from cratebook.definitions import sql_definition
+from cratebook.llm import neighbours
 from cratebook.llm.neighbours import QuantisedBlock, nearest_neighbours
 from cratebook.llm.queries import embedding_neighbours
 from tests.llm.support import frame, with_clashing_columns
@@ -43,6 +44,20 @@ def test_many_tiles_with_a_hot_vector_give_the_brute_force_result(shuffling):
     assert_rows(nearest_neighbours(rows.where("vec_id % 7 = 0"), rows, block_values=400), expected)
 
 
+def test_a_frequent_id_overfills_no_block_and_counts_with_its_best_vector(shuffling, monkeypatch):
+    search = neighbours._search_tile
+
+    def search_bounded(k: int, exclude_own: bool, asking: pa.Table, offered: pa.Table) -> pa.Table:
+        if len(offered) > 100:
+            raise MemoryError(f"a block of {len(offered)} vectors")
+        return search(k, exclude_own, asking, offered)
+
+    monkeypatch.setattr(neighbours, "_search_tile", search_bounded)
+    versions, copies = [(1, [3.0, 4.0 + n]) for n in range(300)], [(2, [0.0, 1.0])] * 300
+    query, candidates = frame(shuffling, [(0, [1.0, 0.0])], VECTORS), frame(shuffling, versions + copies, VECTORS)
+    assert_rows(nearest_neighbours(query, candidates, block_values=100), [(0, 1, 1, 0.6), (0, 2, 2, 0.0)])
+
+
 def test_odd_vectors_take_no_part_and_repeated_ids_count_once(spark):
     usable = [(1, [1.0, 0.0]), (2, [3e200, 4e200]), (3, [-1.0, 0.0]), (4, [1.0, 0.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
