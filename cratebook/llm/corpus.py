@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from cratebook.operators.joins import lookup
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
 # A task works on this much text at a time, or on one whole text if that is longer.
 CHUNK_BYTES = 1 << 18
 CHUNK_ROWS = 1 << 10
@@ -44,6 +45,16 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in batches of about ``BATCH_BYTES``, unless it names a size itself.
+
+    Spark's default suits short rows. Texts fill it to 64 MB, and both the JVM and the worker hold each batch
+    several times over, outside the heap. No row is cut, so no result depends on the size.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut ``batches`` between rows, so that working memory follows the longest text and not the batch."""
     for batch in batches:
@@ -54,12 +65,14 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
             rows = int(np.clip(fitting - first, 1, CHUNK_ROWS))
             yield batch.slice(first, rows)
             first += rows
+    pa.default_memory_pool().release_unused()  # a worker may now idle beside those of the next stage
 
 
 def map_texts(
     docs: DataFrame, compute: Callable[[pa.Array], Sequence], columns: str, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """One row per row of ``docs``: its ``keep`` columns and the ``columns`` that ``compute`` makes of the texts."""
+    use_small_batches(docs.sparkSession)
     rows = docs.select(*keep, whole_text())
     schema = StructType([*rows.schema[:-1], *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
@@ -81,6 +94,7 @@ def bucket_counts(docs: DataFrame, buckets_of: Callable[[pa.Array], np.ndarray],
         filled = np.flatnonzero(seen)
         yield pa.record_batch({"bucket": filled, "seen": seen[filled]})
 
+    use_small_batches(docs.sparkSession)
     per_task = docs.select(whole_text()).mapInArrow(count, "bucket bigint, seen bigint")
     totals = per_task.groupBy("bucket").agg(F.sum("seen").alias("seen")).toArrow()
     counts = np.zeros(buckets, np.int64)

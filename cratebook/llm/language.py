@@ -9,7 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.llm.corpus import broadcast_model, bucket_counts, labelled_sample, text_chunks, whole_text
+from cratebook.llm.corpus import (
+    broadcast_model,
+    bucket_counts,
+    labelled_sample,
+    text_chunks,
+    use_small_batches,
+    whole_text,
+)
 from cratebook.llm.ftrl import Ftrl, Problem, SparseRows, softmax
 from cratebook.workspace import materialize
 
@@ -119,6 +126,7 @@ def _best_temperature(examples: DataFrame, model: LanguageModel) -> float:
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
+    use_small_batches(docs.sparkSession)
     shared = broadcast_model(docs.sparkSession, model)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratebook import files
-from cratebook.llm.corpus import broadcast_model, text_chunks, whole_text
+from cratebook.llm.corpus import broadcast_model, text_chunks, use_small_batches, whole_text
 from cratebook.llm.encoder import Encoder
 
 DOCUMENT_COLUMNS = "doc_id bigint, shard int, shard_offset bigint, n_tokens bigint, ids array<int>"
 SHARD_COLUMNS = "shard int, shard_start bigint, shard_tokens bigint"
-# Larger than other passes' chunks, because a word is looked up once per chunk.
-ENCODING_CHUNK_BYTES = 1 << 21
+# Room for a whole batch, because a word is looked up once per chunk.
+ENCODING_CHUNK_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -64,6 +64,7 @@ class TokenStore:
         first, and texts that share an id follow the order of their hashes. No rows give an empty store.
         ``tokenizer_file`` is read where the application runs and is sent to the executors.
         """
+        use_small_batches(self.spark)
         encoder = broadcast_model(self.spark, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
