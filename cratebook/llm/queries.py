@@ -149,7 +149,10 @@ def duplicate_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def chat_checksums(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format and store a log of turns, and read back digests of each conversation's turns and loss mask."""
+    """Format and store a log of turns, and read back digests of each conversation's turns and loss mask.
+
+    Rows whose ``conv_id`` is null belong to no conversation and are left out.
+    """
     stored = materialize(format_chats(chain_turns(conversations), template))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

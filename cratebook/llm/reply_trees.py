@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratebook.llm.corpus import with_decisions
 from cratebook.operators.joins import lookup
 from cratebook.operators.ordered import position, sliced_window, top_per_group
 from cratebook.workspace import materialize
@@ -19,14 +20,33 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     """Messages for a flat log of ``conv_id``, ``turn``, ``role`` and ``text``: each row replies to the one before.
 
     Every row stays, repeats too. Rows follow by turn, null last, and within a turn by role and text.
+    Consecutive turns serve as message ids as they are, so only the other conversations have their texts sorted.
     """
-    rows = turns.select("conv_id", F.col("turn").isNull().alias("unplaced"), "turn", "role", "text")
-    numbered = sliced_window(rows, ["conv_id"], ["unplaced", "turn", "role", "text"], message_id=position())
-    return materialize(
-        numbered.selectExpr(*MESSAGE_KEY, "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0d AS score")
+    rows = turns.select("conv_id", F.col("turn").cast("bigint"), "role", "text")
+    if not (irregular := materialize(_irregular_conversations(rows))).isEmpty():
+        consecutive, others = (
+            with_decisions(rows, irregular, {"conv_id": F.col("conv_id")}, how).select("document.*")
+            for how in ("left_anti", "left_semi")
+        )
+        rows = consecutive.union(materialize(_renumbered(others)))
+    return rows.selectExpr(
+        "conv_id", "turn AS message_id", "try_subtract(turn, 1) AS parent_id", "role", "text", "0d AS score"
     )
 
 
+def _irregular_conversations(rows: DataFrame) -> DataFrame:
+    """Each ``conv_id`` with a null, repeated or skipped turn."""
+    consecutive = "count(turn) = sum(count) AND try_subtract(max(turn), min(turn)) <=> count(turn) - 1"
+    conversations = rows.groupBy("conv_id", "turn").count().groupBy("conv_id")
+    return conversations.agg(F.expr(consecutive).alias("consecutive")).where("NOT consecutive").select("conv_id")
+
+
+def _renumbered(rows: DataFrame) -> DataFrame:
+    marked = rows.withColumn("unplaced", F.col("turn").isNull())
+    numbered = sliced_window(marked, ["conv_id"], ["unplaced", "turn", "role", "text"], place=position())
+    return numbered.withColumn("turn", F.col("place")).select(*rows.columns)
+
+
 def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """The turns of each conversation's ``branches`` best root-to-leaf paths, or of all of them for ``None``.
 

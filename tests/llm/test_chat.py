@@ -5,9 +5,10 @@ import random
 
 import pytest
 
+from cratebook.llm import corpus as corpus_passes
 from cratebook.llm.chat import PART_TURNS, ChatTemplate, format_chats
 from cratebook.llm.queries import chat_checksums
-from cratebook.llm.reply_trees import best_branches
+from cratebook.llm.reply_trees import best_branches, chain_turns
 from tests.llm.support import frame, with_clashing_columns
 from tests.support.compare import assert_rows
 
@@ -73,6 +74,17 @@ def test_a_flat_log_keeps_every_row_in_order_of_turn(spark):
     assert_rows(chat_checksums(with_clashing_columns(log)).drop("formatted_chars"), [first, second])
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [100, 0], ids=["broadcast", "shuffled"])
+def test_turns_are_chained_however_they_are_numbered(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(corpus_passes, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    numberings = [[0, 1, 2], [-4, -3, -2], [0, 2, 9], [0, 0, 2], [0, 1, None], [None] * 3, [-(2**63), 0, 2**63 - 1]]
+    log = [(key, turn, "user", text) for key, turns in enumerate(numberings) for turn, text in zip(turns, "abc")]
+    messages = chain_turns(frame(spark, log[::-1], TURNS)).collect()
+    texts = {(row.conv_id, row.message_id): row.text for row in messages}
+    replies = [(row.conv_id, row.text, texts.get((row.conv_id, row.parent_id))) for row in messages]
+    assert sorted(replies) == [(key, text, {"b": "a", "c": "b"}.get(text)) for key, _, _, text in log]
+
+
 def test_a_conversation_of_most_rows_is_formatted_in_parts_and_read_back_whole(shuffling):
     texts = [str(turn) for turn in range(2 * PART_TURNS + 1)]
     log = [(1, turn, "assistant", text) for turn, text in enumerate(texts)] + [(2, 0, "assistant", "short")]
