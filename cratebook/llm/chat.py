@@ -6,7 +6,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratebook.llm.reply_trees import best_branches
+from cratebook.llm.reply_trees import branches_by_size
 
 ESCAPE = "\\"
 PART_TURNS = 1_000
@@ -72,9 +72,18 @@ def format_chats(
     Returns ``conv_id``, ``branch``, ``branch_score``, ``part``, ``n_turns``, the text ``formatted``, and
     ``loss_spans``: where in it (``start`` from 0, ``stop`` exclusive, in code points) the texts of the
     ``trained_roles`` lie. A null role or text is empty. A conversation of more than ``part_turns`` turns
-    goes on in the rows of ``part`` 1, 2 and so on, so that no row or task has to hold it all.
+    goes on in the rows of ``part`` 1, 2 and so on, so that no row or task has to hold it all. That can
+    only happen to a tree of more than ``part_turns`` rows, which is marked ``large``.
     """
-    turns = best_branches(messages, branches).select(
+    small, large = (
+        _formatted(paths, template, trained_roles, part_turns)
+        for paths in branches_by_size(messages, branches, part_turns)
+    )
+    return small.withColumn("large", F.lit(False)).union(large.withColumn("large", F.lit(True)))
+
+
+def _formatted(paths: DataFrame, template: ChatTemplate, trained_roles: Collection[str], part_turns: int) -> DataFrame:
+    turns = paths.select(
         "conv_id",
         "branch",
         "branch_score",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratebook import files
-from cratebook.llm.chat import PART_TURNS, ChatTemplate, format_chats
+from cratebook.llm.chat import ChatTemplate, format_chats
 from cratebook.llm.corpus import CHUNK_ROWS, labelled_sample
 from cratebook.llm.decontamination import find_contamination
 from cratebook.llm.importance import gumbel_top_k, importance_weights
@@ -30,7 +30,7 @@ from cratebook.llm.reply_trees import chain_turns
 from cratebook.llm.token_store import TokenStore
 from cratebook.llm.toxicity import score_toxicity, train_toxicity_chain
 from cratebook.operators.ordered import position, sliced_window
-from cratebook.workspace import materialize, output_dir
+from cratebook.workspace import output_dir
 
 SOURCE_WEIGHTS = [5, 2, 1]
 HELD_OUT_EVERY = 5
@@ -149,11 +149,11 @@ def duplicate_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def chat_checksums(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format and store a log of turns, and read back digests of each conversation's turns and loss mask.
+    """Format a log of turns, and parse that text back into digests of each conversation's turns and loss mask.
 
     Rows whose ``conv_id`` is null belong to no conversation and are left out.
     """
-    stored = materialize(format_chats(chain_turns(conversations), template))
+    chats = format_chats(chain_turns(conversations), template)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for row in range(len(batch)) for part in batch.slice(row, 1).to_pylist())
@@ -162,9 +162,8 @@ def chat_checksums(conversations: DataFrame, template: ChatTemplate = ChatTempla
             yield pa.RecordBatch.from_pylist(rows)
 
     columns = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-    is_whole = (F.col("part") == 0) & (F.col("n_turns") < PART_TURNS)
-    in_parts = stored.where(~is_whole).repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return stored.where(is_whole).union(in_parts).mapInArrow(digest, f"conv_id bigint, {columns}")
+    in_parts = chats.where("large").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return chats.where("NOT large").union(in_parts).mapInArrow(digest, f"conv_id bigint, {columns}")
 
 
 def _digests(parts: Iterable[dict], template: ChatTemplate) -> dict:

@@ -14,6 +14,10 @@ from cratebook.operators.ordered import position, sliced_window, top_per_group
 from cratebook.workspace import materialize
 
 MESSAGE_KEY = ["conv_id", "message_id"]
+CONTENT = ["score", "parent_id", "role", "text"]
+PLACE = ["branch", "branch_score", "turn"]
+# A conversation of more messages is large: no task gets all of it.
+GATHERED_MESSAGES = 1_000
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
@@ -24,16 +28,19 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     """
     rows = turns.select("conv_id", F.col("turn").cast("bigint"), "role", "text")
     if not (irregular := materialize(_irregular_conversations(rows))).isEmpty():
-        consecutive, others = (
-            with_decisions(rows, irregular, {"conv_id": F.col("conv_id")}, how).select("document.*")
-            for how in ("left_anti", "left_semi")
-        )
+        consecutive, others = _set_apart(rows, irregular)
         rows = consecutive.union(materialize(_renumbered(others)))
     return rows.selectExpr(
         "conv_id", "turn AS message_id", "try_subtract(turn, 1) AS parent_id", "role", "text", "0d AS score"
     )
 
 
+def _set_apart(rows: DataFrame, conversations: DataFrame) -> list[DataFrame]:
+    """The ``rows`` outside the stored ``conversations``, and those within them."""
+    key = {"conv_id": F.col("conv_id")}
+    return [with_decisions(rows, conversations, key, how).select("document.*") for how in ("left_anti", "left_semi")]
+
+
 def _irregular_conversations(rows: DataFrame) -> DataFrame:
     """Each ``conv_id`` with a null, repeated or skipped turn."""
     consecutive = "count(turn) = sum(count) AND try_subtract(max(turn), min(turn)) <=> count(turn) - 1"
@@ -57,9 +64,41 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     A message whose parent is null or unknown is a root, and a null score is 0. Of rows with one id, that
     of the highest score counts. Messages without both ids, or that descend from a cycle, lie on no path.
     """
+    return DataFrame.union(*branches_by_size(messages, branches))
+
+
+def branches_by_size(
+    messages: DataFrame, branches: int | None = 1, gathered_messages: int = GATHERED_MESSAGES
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`best_branches` for the conversations of up to ``gathered_messages`` rows, and for the larger ones.
+
+    The former come partitioned by ``conv_id``, so grouping their turns does not move the texts again.
+    The latter are spread by message.
+    """
     named = messages.dropna(subset=MESSAGE_KEY).selectExpr(
         *MESSAGE_KEY, "coalesce(double(score), 0d) AS score", "parent_id", "role", "text"
     )
+    large = materialize(named.groupBy("conv_id").count().where(F.col("count") > gathered_messages).select("conv_id"))
+    small_steps, large_steps = _set_apart(_best_steps(named, branches), large)
+    small_messages, large_messages = _set_apart(named, large)
+
+    contents = _one_per_id(large_messages, *CONTENT)
+    # A message lies on few of the best paths, so its text can stay where it is. It may lie on any number of all paths.
+    spread = large_steps.join(contents, MESSAGE_KEY) if branches else lookup(large_steps, contents, MESSAGE_KEY)
+    return _gathered_turns(small_steps, small_messages), spread.select("conv_id", *PLACE, "role", "text")
+
+
+def _gathered_turns(steps: DataFrame, messages: DataFrame) -> DataFrame:
+    """Give ``steps`` their texts by grouping, since a join would insist on partitions by the whole message key."""
+    places = steps.select(*MESSAGE_KEY, F.struct(*PLACE).alias("place"))
+    contents = messages.select(*MESSAGE_KEY, F.struct(*CONTENT).alias("content"))
+    together = places.unionByName(contents, allowMissingColumns=True).repartition("conv_id")
+    met = together.groupBy(*MESSAGE_KEY).agg(F.collect_list("place").alias("places"), F.max("content").alias("best"))
+    return met.select("conv_id", F.inline("places"), "best.role", "best.text")
+
+
+def _best_steps(named: DataFrame, branches: int | None) -> DataFrame:
+    """The key and ``PLACE`` of each message on each chosen path."""
     links = _one_per_id(named, "score", "parent_id")
     parents = named.selectExpr(*MESSAGE_KEY, "message_id AS ancestor").distinct()
     climbs = lookup(links, parents, {"conv_id": "conv_id", "parent_id": "message_id"})
@@ -74,12 +113,7 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     else:
         chosen = top_per_group(leaves, ["conv_id"], order, branches, "branch")
     ends = chosen.selectExpr(*MESSAGE_KEY, "bigint(branch)", "total / turns AS branch_score", "turns - 1 AS turn")
-    steps = _descend(ends, levels[:-1])
-
-    contents = _one_per_id(named, "score", "parent_id", "role", "text")
-    # A message lies on few of the best paths, so its text can stay where it is. It may lie on any number of all paths.
-    turns = steps.join(contents, MESSAGE_KEY) if branches else lookup(steps, contents, MESSAGE_KEY)
-    return turns.select("conv_id", "branch", "branch_score", "turn", "role", "text")
+    return _descend(ends, levels[:-1])
 
 
 def _one_per_id(messages: DataFrame, *columns: str) -> DataFrame:

@@ -2,15 +2,17 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 
 from cratebook.llm import corpus as corpus_passes
 from cratebook.llm.chat import PART_TURNS, ChatTemplate, format_chats
 from cratebook.llm.queries import chat_checksums
-from cratebook.llm.reply_trees import best_branches, chain_turns
+from cratebook.llm.reply_trees import best_branches, branches_by_size, chain_turns
 from tests.llm.support import frame, with_clashing_columns
 from tests.support.compare import assert_rows
+from tests.support.session import executed_plan
 
 MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -37,6 +39,24 @@ def test_branches_are_those_of_walking_every_tree(shuffling, branches):
     assert_rows(best_branches(frame(shuffling, messages, MESSAGES), branches), expected)
 
 
+@pytest.mark.parametrize("branches", [2, None])
+def test_a_large_tree_gives_the_branches_of_a_small_one(spark, branches):
+    tree = [(1, None, None, None, None), (2, 1, "a", "worse", 1.0), (2, 1, "a", "better", 4.0), (3, 1, "b", "", 2.0)]
+    messages = [(1, *message) for message in tree] + [(2, *message) for message in [*tree, tree[0]]]
+    turns = [(1, 2.0, 0, None, None), (1, 2.0, 1, "a", "better"), (2, 1.0, 0, None, None), (2, 1.0, 1, "b", "")]
+    small, large = branches_by_size(frame(spark, messages, MESSAGES), branches, gathered_messages=len(tree))
+    assert_rows(small, [(1, *turn) for turn in turns])
+    assert_rows(large, [(2, *turn) for turn in turns])
+
+
+def test_texts_of_small_conversations_are_shuffled_once(spark):
+    messages = frame(spark, [(key, 0, None, "user", "hello", 0.0) for key in range(20)], MESSAGES)
+    plan = executed_plan(format_chats(messages).where("NOT large"))
+    above_the_inputs, _, _ = plan.partition("Union")
+    assert re.findall(r"Exchange (\w+\(\w+)#\w+, \d+\)", above_the_inputs) == ["hashpartitioning(conv_id"]
+    assert above_the_inputs.count("Exchange") == 1
+
+
 def test_orphans_are_roots_repeats_count_once_and_cycles_give_no_path(spark):
     orphaned = [(1, 1, 99, None, None, None), (1, 2, 1, "a", "worse", 1.0), *[(1, 2, 1, "a", "better", 3.0)] * 2]
     cyclic = [(2, n, parent, "a", "x", 0.0) for n, parent in [(1, 2), (2, 3), (3, 1), (4, 3), (5, 5)]]
