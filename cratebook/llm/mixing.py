@@ -55,14 +55,21 @@ def _document_key() -> dict[str, Column]:
 def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Decide how often the mix takes each document, given a ``weight`` per ``source``; of several, the largest.
 
-    Returns ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target``, the ``rate``
-    and its rounding ``copies``. Rows equal in id, source and size come back as one, with their number in
-    ``repeats``; each of them is taken ``copies`` times. Null is a source like any other. Sources without a
-    weight, and null or blank texts, get no copies. The same input always gives the same plan.
+    Returns for every row of ``docs``: ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's
+    ``target``, the ``rate`` and its rounding ``copies``. Rows equal in id, source and size get the same
+    copies, and their number in ``repeats``. Null is a source like any other. Sources without a weight, and
+    null or blank texts, get no copies. The same input always gives the same plan.
     """
-    key = _document_key()
-    sized = docs.groupBy(*(value.alias(name) for name, value in key.items())).agg(F.count("*").alias("repeats"))
-    sized = materialize(sized)
+    sizes = materialize(_sizes(docs))
+    return lookup(sizes, _distinct_plan(sizes, weights, recipe), sizes.columns, null_safe=True)
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    return docs.select(*(value.alias(name) for name, value in _document_key().items()))
+
+
+def _distinct_plan(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
+    sized = materialize(sizes.groupBy(*sizes.columns).agg(F.count("*").alias("repeats")))
     # Documents of one source and size share a rate, so the iterations read only these cells.
     cells = sized.groupBy("source", "size").agg(F.expr("sum(size * repeats) AS words"), F.count("*").alias("documents"))
     cells = materialize(cells)
@@ -88,7 +95,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The rows of ``docs``, each as many times as :func:`plan_mix` decides."""
     key = _document_key()
-    changed = materialize(plan_mix(docs, weights, recipe).where("copies != 1").select(*key, "copies"))
+    changed = materialize(_distinct_plan(_sizes(docs), weights, recipe).where("copies != 1").select(*key, "copies"))
     planned = with_decisions(docs, changed, key, "left")
     return planned.select(F.inline(F.array_repeat("document", F.coalesce("copies", F.lit(1)))))
 

@@ -63,6 +63,16 @@ def test_odd_rows_are_repeated_with_all_their_columns(spark):
     assert Counter(rows_of(mixed, "doc_id", "text", "source")) == Counter(taken * 2)
 
 
+def test_the_report_adds_up_to_the_target_when_rows_are_repeated(spark, tmp_path):
+    rows = [(None, "a b", None)] * 10 + [(n, "c", None) for n in range(40)]
+    frame(spark, rows, SOURCED).write.parquet(f"{tmp_path}/documents.parquet")
+    report = source_mix(spark, str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in report) == Counter(row[0] for row in rows)
+    assert {(row.source_size, row.target) for row in report} == {(60, 90.0)}
+    assert sum(row.taken for row in report) == 90
+    assert all(row.taken <= 2 * row.size for row in report)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = frame(spark, [], SOURCED)
     assert mix_sources(docs, source_weights(docs)).isEmpty()
