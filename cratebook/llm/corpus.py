@@ -104,13 +104,18 @@ def bucket_counts(docs: DataFrame, buckets_of: Callable[[pa.Array], np.ndarray],
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The rows of ``docs`` for up to ``max_examples`` of the ids in ``labels``, the same ones in every run."""
-    ids = labels.select("doc_id").dropna()
+    ids = labels.select("doc_id").dropna().distinct()
     # Thinning first keeps what all tasks send to the final choice near its size.
     drawn = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(ids.count(), 1))) < 2 * max_examples)
-    chosen = drawn.distinct().orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    chosen = drawn.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """The greatest of the rows that share a ``doc_id``, so that a frequent id cannot outgrow the bound of a sample."""
+    return docs.groupBy("doc_id").agg(F.max(F.struct("*")).alias("row")).select("row.*")
+
+
 def with_decisions(docs: DataFrame, decisions: DataFrame, key: Mapping[str, Column], how: str) -> DataFrame:
     """Join ``docs``, each packed into the struct ``document``, to stored ``decisions`` of a few numbers per ``key``.
 

@@ -13,6 +13,7 @@ from cratebook.llm.corpus import (
     broadcast_model,
     bucket_counts,
     labelled_sample,
+    one_row_per_id,
     text_chunks,
     use_small_batches,
     whole_text,
@@ -86,13 +87,14 @@ def train_language_model(labelled: DataFrame, max_examples: int = 25_000, traine
     """Learn the values of ``lang`` from the ``text`` of documents with a ``doc_id``.
 
     Document frequencies are counted over all labelled texts. Weights and temperature are fitted on at
-    most ``max_examples`` whole texts. Rows without a language or a letter teach nothing; with no others,
-    the model knows no language.
+    most ``max_examples`` whole texts, one per id. Rows without a language or a letter teach nothing; with
+    no others, the model knows no language.
     """
     named = labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL")
     usable = named.where(F.col("text").rlike(LETTER))
     tf_idf = TfIdf(bucket_counts(usable, lambda texts: _gram_counts(texts)[1], 1 << BUCKET_BITS), usable.count())
-    examples = materialize(labelled_sample(usable, named, max_examples).withColumn("text", whole_text()))
+    sample = labelled_sample(usable, named, max_examples)
+    examples = materialize(one_row_per_id(sample).withColumn("text", whole_text()))
     first_examples = dict(examples.groupBy("lang").agg(F.min("doc_id")).collect())
     languages = sorted(first_examples)
     if not languages:

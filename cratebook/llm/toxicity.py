@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.llm.corpus import broadcast_model, labelled_sample, map_texts
+from cratebook.llm.corpus import broadcast_model, labelled_sample, map_texts, one_row_per_id
 from cratebook.llm.ftrl import Ftrl, Problem, SparseRows, sigmoid
 from cratebook.llm.words import Words, lists_per_row
 from cratebook.workspace import materialize
@@ -78,10 +78,10 @@ def train_toxicity_chain(
     """Fit the chain on the whole texts of at most ``max_examples`` documents whose ``doc_id`` has ``labels``.
 
     ``categories`` gives, in chain order, each category's truth as a condition on ``labels`` and ``text``.
-    Where it is null, that row teaches only the other categories. Repeated labels count once. A category
-    that was never seen to hold is never predicted, so without labels nothing is toxic.
+    Where it is null, that row teaches only the other categories. Repeated labels count once, and an id
+    gives one text. A category that was never seen to hold is never predicted, so without labels nothing is toxic.
     """
-    texts = labelled_sample(docs.select("doc_id", "text"), labels, max_examples)
+    texts = one_row_per_id(labelled_sample(docs.select("doc_id", "text"), labels, max_examples))
     sample = texts.join(labels.drop("text"), "doc_id").select(
         "doc_id",
         "text",
