@@ -12,13 +12,13 @@ steps, built on running totals over queues rather than a search through all line
 No offer gives more than its stock, and nothing is short while its product has stock left.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratebook.analytics.inventory import OLDEST_ORDER_FIRST, open_lines
 from cratebook.functions.money import cents, from_cents
 from cratebook.operators.joins import lookup, with_group_totals
-from cratebook.operators.ordered import following, previous, running_sum, sliced_window, top_per_group
+from cratebook.operators.ordered import following, previous, running_sum, sliced_window
 from cratebook.operators.unions import union_all
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import LINEITEM, PARTSUPP, SUPPLIER
@@ -101,42 +101,81 @@ def fill(lines: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def bundle(pieces: DataFrame, offers: DataFrame, shipment_cost: float, shortlist: int) -> DataFrame:
+def bundle(pieces: DataFrame, offers: DataFrame, shipment_cost: float) -> DataFrame:
     """Move the stored ``pieces`` of lines between suppliers while that pays. Moved ones become ``bundled``."""
-    while not (moves := materialize(_moves(pieces, offers, shipment_cost, shortlist))).isEmpty():
+    while not (moves := materialize(_moves(pieces, offers, shipment_cost))).isEmpty():
         moved = lookup(pieces, moves, SHIPMENT).withColumn("planned_suppkey", F.coalesce("target", "planned_suppkey"))
         decision = F.expr("if(some(target IS NOT NULL OR decision = 'bundled'), 'bundled', 'cheapest') AS decision")
         pieces = materialize(moved.groupBy(*LINEITEM.key, *OFFER).agg(F.sum("amount").alias("amount"), decision))
     return pieces
 
 
-def _spare_offers(pieces: DataFrame, offers: DataFrame, shortlist: int) -> DataFrame:
-    """Per product, the ``shortlist`` cheapest offers with ``spare`` stock and as many with the most of it."""
+def _spare_offers(pieces: DataFrame, offers: DataFrame) -> DataFrame:
+    """Every offer with ``spare`` stock, as a ``target`` for goods."""
     used = pieces.groupBy(*OFFER).agg(F.sum("amount").alias("used"))
     left = offers.join(used, OFFER, "left").selectExpr(
         "l_partkey", "planned_suppkey AS target", "effective_cost AS target_cost", "stock - coalesce(used, 0) AS spare"
     )
-    lists = (
-        top_per_group(left.where("spare > 0"), ["l_partkey"], [merit, "target"], shortlist).drop("position")
-        for merit in ("target_cost", F.desc("spare"))
+    return left.where("spare > 0")
+
+
+def _targets(goods: DataFrame, spare: DataFrame, shipment_cost: float) -> DataFrame:
+    """For each shipment, every ``target`` to which a move could pay.
+
+    A target must offer all of a shipment, so the offers of its rarest product are enough to search. One that
+    is new to the order pays only if it is cheaper or takes a second shipment too. The order's shipment with the
+    most choices therefore searches just for cheaper ones, and tries the present suppliers and what the others found.
+    """
+    supply = spare.groupBy("l_partkey").agg(F.count("*").alias("choices"), F.min("target_cost").alias("least_cost"))
+    movable = (
+        lookup(goods, supply, "l_partkey", "inner")
+        .groupBy(*SHIPMENT, "products")
+        .agg(
+            F.count("*").alias("offered"),
+            F.expr("sum((least_cost - effective_cost) * amount / 100) AS least_extra"),
+            F.expr("min(struct(choices, l_partkey, amount, least_cost)) AS rarest"),
+        )
+        .where("offered = products")
+        .select(*SHIPMENT, "least_extra", "rarest.*")
     )
-    return union_all(lists).distinct()
+    widest = F.expr("max(struct(choices, planned_suppkey)).planned_suppkey")
+    movable = materialize(with_group_totals(movable, ["l_orderkey"], widest=widest))
+
+    is_widest = F.col("planned_suppkey") == F.col("widest")
+    # What a target may charge above the cheapest spare offers. The cent keeps rounding from losing a target.
+    room = F.when(is_widest, 0).otherwise(shipment_cost + 0.01) - F.col("least_extra")
+    found = (
+        lookup(movable.withColumn("room", room).where("room > 0"), spare, "l_partkey", "inner")
+        .where("amount <= spare AND (target_cost - least_cost) * amount / 100 < room")
+        .select(*SHIPMENT, "target")
+    )
+    known = found.select("l_orderkey", "target").union(goods.select(*SHIPMENT))
+    tried = lookup(known, movable.where(is_widest).select(*SHIPMENT), "l_orderkey", "inner")
+    return found.unionByName(tried).where("target != planned_suppkey").distinct()
+
+
+def _options(goods: DataFrame, spare: DataFrame, shipment_cost: float) -> DataFrame:
+    """The ``goods`` with each of their shipment's targets that has the stock, and the ``extra`` they cost there."""
+    asked = lookup(_targets(goods, spare, shipment_cost), goods, SHIPMENT, "inner")
+    stocked = lookup(asked, spare, ["l_partkey", "target"], "inner").where("amount <= spare")
+    return stocked.withColumn("extra", F.expr("(target_cost - effective_cost) * amount / 100"))
 
 
-def _moves(pieces: DataFrame, offers: DataFrame, shipment_cost: float, shortlist: int) -> DataFrame:
+def _moves(pieces: DataFrame, offers: DataFrame, shipment_cost: float) -> DataFrame:
     """Shipments with the ``target`` that takes them over. All can move at once, within stock and at a saving."""
     priced = lookup(pieces, offers.select(*OFFER, "effective_cost"), OFFER)
     goods = priced.groupBy(*SHIPMENT, "l_partkey", "effective_cost").agg(F.sum("amount").alias("amount"))
     goods = with_group_totals(goods, SHIPMENT, products=F.count("*"))
-    options = materialize(
-        lookup(goods, _spare_offers(pieces, offers, shortlist), "l_partkey", "inner")
-        .where("target != planned_suppkey AND amount <= spare")
-        .withColumn("extra", F.expr("(target_cost - effective_cost) * amount / 100"))
-    )
+    options = materialize(_options(*materialize_all(goods, _spare_offers(pieces, offers)), shipment_cost))
     shipments = pieces.select(*SHIPMENT).distinct()
 
+    # An order's shipments share a target's stock, or a bundle that cannot be served would outbid those that can.
+    affordable = lookup(options, _whole_shipments(options, shipment_cost), [*SHIPMENT, "target"], "left_semi")
+    in_turn = Window.partitionBy("l_orderkey", "l_partkey", "target").orderBy("planned_suppkey")
+    fitting = affordable.withColumn("asked", F.sum("amount").over(in_turn)).where("asked <= spare")
+
     # Each shipment joins the most promising bundle in reach. If that is its own, it stays for the others.
-    possible = _paying_bundles(_whole_shipments(options, shipment_cost), shipments, shipment_cost)
+    possible = _paying_bundles(materialize(_whole_shipments(fitting, shipment_cost)), shipments, shipment_cost)
     hosts = possible.withColumn("planned_suppkey", F.col("target"))
     votes = possible.union(hosts).groupBy(*SHIPMENT).agg(F.expr("max(struct(gain, target)).target AS target"))
     leaving = materialize(votes.where("target != planned_suppkey"))
@@ -165,7 +204,7 @@ def _paying_bundles(moves: DataFrame, shipments: DataFrame, shipment_cost: float
     return lookup(moves, paying, ["l_orderkey", "target"], "inner").select(*SHIPMENT, "target", "gain")
 
 
-def plan_backlog(backlog: DataFrame, offers: DataFrame, shipment_cost: float, shortlist: int) -> DataFrame:
+def plan_backlog(backlog: DataFrame, offers: DataFrame, shipment_cost: float) -> DataFrame:
     """The hundredths (``amount``) that each line gets from each supplier, and what it is short, by ``decision``."""
     rationed = materialize(ration(backlog, offers))
     served = rationed.where("served > 0")
@@ -173,21 +212,21 @@ def plan_backlog(backlog: DataFrame, offers: DataFrame, shipment_cost: float, sh
     cheapest = materialize(fill(served, offers).withColumn("decision", F.lit("cheapest")))
     short = rationed.select(*LINEITEM.key, "l_partkey", (cents("l_quantity") - F.col("served")).alias("amount"))
     unserved = short.where("amount > 0").withColumn("decision", F.lit("short"))
-    return union_all([bundle(cheapest, offers, shipment_cost, shortlist), unserved])
+    return union_all([bundle(cheapest, offers, shipment_cost), unserved])
 
 
 def backlog_sourcing_plan(
-    spark: SparkSession, raw_dir: str, shipment_cost: float = 50.0, daily_delay_rate: float = 0.01, shortlist: int = 10
+    spark: SparkSession, raw_dir: str, shipment_cost: float = 50.0, daily_delay_rate: float = 0.01
 ) -> DataFrame:
     """Reassign all unshipped lines to suppliers, weighing cost, stock, expected delay and shipments per order.
 
     Returns one row per line and planned supplier, plus one without a supplier for what stays short. All
-    offers serve demand; bundling looks among each product's ``shortlist`` cheapest and best stocked.
+    offers serve demand, and all with stock to spare are open to bundling.
     """
     raw = RawLayer(spark, raw_dir)
     backlog, offers = materialize_all(open_lines(raw), stocked_offers(raw, daily_delay_rate))
     named_suppliers = backlog.select(*LINEITEM.key, "l_suppkey")
-    plan = lookup(plan_backlog(backlog, offers, shipment_cost, shortlist), named_suppliers, LINEITEM.key)
+    plan = lookup(plan_backlog(backlog, offers, shipment_cost), named_suppliers, LINEITEM.key)
     return lookup(plan, offers, OFFER).select(
         *LINEITEM.key,
         "l_partkey",
