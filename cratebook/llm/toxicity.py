@@ -72,7 +72,6 @@ def train_toxicity_chain(
     *,
     folds: int = 3,
     max_examples: int = 30_000,
-    max_terms: int = 20_000,
     trainer: Ftrl = TRAINER,
 ) -> ToxicityChain:
     """Fit the chain on the whole texts of at most ``max_examples`` documents whose ``doc_id`` has ``labels``.
@@ -80,6 +79,7 @@ def train_toxicity_chain(
     ``categories`` gives, in chain order, each category's truth as a condition on ``labels`` and ``text``.
     Where it is null, that row teaches only the other categories. Repeated labels count once, and an id
     gives one text. A category that was never seen to hold is never predicted, so without labels nothing is toxic.
+    The vocabulary holds every term of these texts that is tied to a category beyond chance.
     """
     texts = one_row_per_id(labelled_sample(docs.select("doc_id", "text"), labels, max_examples))
     sample = texts.join(labels.drop("text"), "doc_id").select(
@@ -89,7 +89,7 @@ def train_toxicity_chain(
         F.array(*(truth.cast("double") for truth in categories.values())).alias("truths"),
     )
     sample = materialize(sample.distinct())
-    vocabulary, allowed, learnable = _telling_terms(sample, len(categories), folds, max_terms)
+    vocabulary, allowed, learnable = _telling_terms(sample, len(categories), folds)
     examples = materialize(_with_vectors(sample, vocabulary))
     intercept, thresholds = len(vocabulary), np.full(len(categories), 0.5)
     weights = np.zeros((intercept + 1 + len(categories), len(categories)))
@@ -105,9 +105,7 @@ def train_toxicity_chain(
     return ToxicityChain(list(categories), vocabulary, weights, thresholds)
 
 
-def _telling_terms(
-    sample: DataFrame, links: int, folds: int, max_terms: int
-) -> tuple[np.ndarray, np.ndarray, Sequence[int]]:
+def _telling_terms(sample: DataFrame, links: int, folds: int) -> tuple[np.ndarray, np.ndarray, Sequence[int]]:
     """The terms tied to a category beyond chance, which fit of which link may use each, and the links with a case.
 
     A fit's terms are chosen without its left-out fold, or that fold would leak into its predictions.
@@ -128,7 +126,7 @@ def _telling_terms(
     counted = terms.withColumn("term", F.explode(F.array_distinct("terms"))).groupBy("term").agg(*tallies)
     evidence = [_g_statistic([F.col(f"texts_{fit}_0"), F.col(f"texts_{fit}_1")], own) for fit, own in enumerate(totals)]
     rated, strongest = counted.select("term", F.array(*evidence).alias("evidence")), F.array_max("evidence")
-    chosen = rated.orderBy(strongest.desc(), "term").limit(max_terms).where(strongest >= MIN_EVIDENCE).collect()
+    chosen = rated.where(strongest >= MIN_EVIDENCE).orderBy(strongest.desc(), "term").collect()
     allowed = np.reshape([row.evidence for row in chosen], (len(chosen), links, folds + 1)) >= MIN_EVIDENCE
     learnable = [link for (link, left_out), (_, cases) in zip(fits, totals, strict=True) if left_out == folds and cases]
     return np.array([row.term for row in chosen], np.int64), allowed, learnable

@@ -64,6 +64,18 @@ def test_a_later_link_learns_from_out_of_fold_probabilities(training):
     assert insult_on_toxic > 0 and threat_on_toxic > 0
 
 
+def test_many_strong_terms_of_one_category_leave_room_for_the_weaker_term_of_another(spark):
+    draw = random.Random(3)
+    # A tirade made up for the test, with over 20,000 terms that each have more evidence than the threat.
+    tirade = prose(draw, 14_000)
+    labels = [(n, n < 30, 30 <= n < 48) for n in range(200)]
+    docs = [(n, text(draw, tirade * insult, THREAT * threat)) for n, insult, threat in labels]
+    chain = train(frame(spark, docs), frame(spark, labels, LABELS))
+    scores = score_toxicity(frame(spark, [(1, text(draw, THREAT)), (2, text(draw))]), chain)
+    assert_rows(scores.select("doc_id", "threat"), [(1, True), (2, False)])
+    assert len(chain.vocabulary) > 20_000
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = frame(spark, [(1, INSULT)])
     chain = train(docs, frame(spark, [], LABELS))
