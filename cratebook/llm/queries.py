@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cratebook import files
 from cratebook.llm.chat import ChatTemplate, format_chats
-from cratebook.llm.corpus import CHUNK_ROWS, labelled_sample
+from cratebook.llm.corpus import CHUNK_ROWS, with_decisions
 from cratebook.llm.decontamination import find_contamination
 from cratebook.llm.importance import gumbel_top_k, importance_weights
 from cratebook.llm.language import identify_languages, train_language_model
@@ -30,12 +30,11 @@ from cratebook.llm.reply_trees import chain_turns
 from cratebook.llm.token_store import TokenStore
 from cratebook.llm.toxicity import score_toxicity, train_toxicity_chain
 from cratebook.operators.ordered import position, sliced_window
-from cratebook.workspace import output_dir
+from cratebook.workspace import materialize, output_dir
 
 SOURCE_WEIGHTS = [5, 2, 1]
 HELD_OUT_EVERY = 5
 QUERY_EVERY = 50
-MAX_TARGET_EXAMPLES = 200_000
 TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 2
 # Everyday name-calling. The labels say only whether a text is toxic; these words tell insults among those.
 NAME_CALLING = r"(?i)\b(dumb|fool|idiot|imbecile|jerk|loser|moron|stupid)"
@@ -111,10 +110,12 @@ def quality_selection(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's importance weight towards those labelled good, and whether it is ``selected``.
 
     The draw takes the share of the corpus that the labels found good, or all of it without labels. The
-    target model is fitted on at most ``MAX_TARGET_EXAMPLES`` labelled documents.
+    target model is counted over all documents labelled good. Repeated labels add nothing to it.
     """
     docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
-    target = labelled_sample(docs, labels.where("quality = 1").select("doc_id"), MAX_TARGET_EXAMPLES)
+    good = materialize(labels.where("quality = 1").select("doc_id").dropna().distinct())
+    texts = docs.select("doc_id", "text")
+    target = with_decisions(texts, good, {"doc_id": F.col("doc_id")}, "left_semi").select("document.text")
     good_share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
     return gumbel_top_k(importance_weights(docs, target), round(good_share * docs.count()))
 

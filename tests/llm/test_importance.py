@@ -53,6 +53,18 @@ def test_empty_tables_give_no_rows_or_no_preference(spark):
     assert_rows(importance_weights(frame(spark, [(1, "a b")]), empty), [(1, 3, 0.0)])
 
 
+def test_the_target_counts_every_document_labelled_good(spark, tmp_path):
+    # Texts made up for the test.
+    docs = spark.range(250_010).selectExpr("id AS doc_id", "if(id < 10, 'junk', 'fine') AS text")
+    labels = docs.selectExpr("doc_id", "int(text = 'fine') AS quality")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.union(labels.where("doc_id % 2 = 0")).write.parquet(f"{tmp_path}/labels.parquet")
+
+    expected = importance_weights(docs, docs.where("text = 'fine'")).where("doc_id < 20")
+    weights = quality_selection(spark, str(tmp_path)).where("doc_id < 20")
+    assert_rows(weights.select("doc_id", "log_weight"), rows_of(expected, "doc_id", "log_weight"))
+
+
 def test_good_documents_are_selected_and_junk_is_not(spark, corpus):
     selected = dict(rows_of(quality_selection(spark, corpus), "doc_id", "selected"))
     labels = table_rows(corpus, "labels", "doc_id", "quality")
