@@ -3,6 +3,9 @@
 A member of a dimension keeps its surrogate key for good. One that facts name before its own row has
 landed is ``inferred``, with null attributes, and ``completed`` once it has. Member 0 is ``unknown``, and
 takes the facts that name none. All others are ``known``.
+
+Only keys go through the joins with orders and dimensions. A line's measures and dates are shuffled once,
+from the raw table to the task that writes its fact.
 """
 
 from dataclasses import dataclass
@@ -24,15 +27,20 @@ from cratebook.sinks.catalog import MART_SCHEMA, ExternalTable
 from cratebook.sinks.versions import versioned_table
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import CUSTOMER, LINEITEM, ORDERS, PART, SUPPLIER, RawTable
-from cratebook.workspace import materialize, output_dir
+from cratebook.workspace import materialize, materialize_all, output_dir
 
-# Each dimension's raw table, and the column by which a line with its order names a member.
+# Each dimension's raw table, and the column by which a line or its order names a member.
 DIMENSIONS = {CUSTOMER: "o_custkey", SUPPLIER: "l_suppkey", PART: "l_partkey"}
 LINE_VALUES = ("l_quantity", "l_extendedprice", "l_discount", "l_tax", "l_shipdate", "l_commitdate", "l_receiptdate")
+SURROGATE_KEYS = ("customer_key", "supplier_key", "part_key")
+LINE_LINKS = (*SURROGATE_KEYS, "o_orderdate")
 FACT_COLUMNS = """l_orderkey bigint, l_linenumber int, customer_key bigint, supplier_key bigint, part_key bigint,
     l_quantity double, l_extendedprice double, l_discount double, l_tax double, o_orderdate date, l_shipdate date,
     l_commitdate date, l_receiptdate date"""
 MEMBER = ("surrogate_key", "source_key", "first_load", "state")
+LINES_PER_TASK = 500_000
+# A line with more raw rows than this is reduced to its latest before they would meet in one task.
+MANY_VERSIONS = 1_000
 
 
 @dataclass(frozen=True)
@@ -45,24 +53,33 @@ class Star:
 
     @property
     def facts(self) -> BucketedTable:
-        return BucketedTable(self.spark, files.join(self.out_dir, "fact_lines"), FACT_COLUMNS, "l_orderkey")
+        folder = files.join(self.out_dir, "fact_lines")
+        return BucketedTable(self.spark, folder, FACT_COLUMNS, "l_orderkey", clustered=True)
 
     def load(self, raw: RawLayer, number: int, since: str | None = None) -> None:
         """Load anew the orders that have a header or line loaded from ``since`` on, or all. Repeating is harmless.
 
         Dimensions are stored first, so no fact ever names a member that is not there.
         """
-        facts = materialize(_delivered_facts(raw, since))
-        dimensions = run_each(self.spark, lambda table: self._load_members(raw, table, facts, number), DIMENSIONS)
-        for (table, named_by), members in zip(DIMENSIONS.items(), dimensions, strict=True):
-            key = f"{table.short_name}_key"
-            keys = members.select("source_key", F.col("surrogate_key").alias(key))
-            facts = lookup(facts, keys, {named_by: "source_key"}).fillna(0, [key])
-        facts = facts.select(*self.facts.schema.names[:-1])
+        lines, orders = _delivered_rows(raw, since)
+        named, headers = materialize_all(*_source_keys(lines, orders))
+
+        def load_members(table: RawTable) -> DataFrame:
+            return self._load_members(raw, table, headers if table == CUSTOMER else named, number)
+
+        members = dict(zip(DIMENSIONS, run_each(self.spark, load_members, DIMENSIONS), strict=True))
+
+        def with_delivery(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+            size = stored.count() + delivered.count()
+            tasks = max(size // LINES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+            links = _line_links(delivered, headers, members)
+            return _replace_lines(stored, _line_values(lines, delivered), links, tasks)
+
         if self.facts.exists():
-            self.facts.merge(materialize(facts), _replace_lines)
+            self.facts.merge(named, with_delivery)
         else:
-            self.facts.create(facts)
+            no_facts = self.spark.range(0).to(self.facts.schema).drop(BUCKET)
+            self.facts.create(with_delivery(no_facts, named))
         self._table("fact_lines").recreate(self.facts.folder, self.facts.schema, partition_by=BUCKET)
 
     def members_with_facts(self) -> DataFrame:
@@ -102,7 +119,8 @@ class Star:
         return ExternalTable(self.spark, self.schema, name)
 
 
-def _delivered_facts(raw: RawLayer, since: str | None) -> DataFrame:
+def _delivered_rows(raw: RawLayer, since: str | None) -> tuple[DataFrame, DataFrame]:
+    """All versions of the lines, and of the headers, of the orders to load."""
     tables = raw.read_all([LINEITEM, ORDERS])
     if since:
         arrivals = (
@@ -115,14 +133,51 @@ def _delivered_facts(raw: RawLayer, since: str | None) -> DataFrame:
             table: might_match(rows, touched.toDF(table.key[0]), table.key[0], key_bucket(table.key[0]))
             for table, rows in tables.items()
         }
-    keyed = tables[LINEITEM].where("l_orderkey IS NOT NULL")
-    lines = latest(keyed, LINEITEM.key, LINEITEM.loaded_at, ["l_suppkey", "l_partkey", *LINE_VALUES])
-    orders = latest(tables[ORDERS], ORDERS.key, ORDERS.loaded_at, ["o_custkey", "o_orderdate"])
-    return lookup(lines, orders, {"l_orderkey": "o_orderkey"})
-
-
-def _replace_lines(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    return stored.join(delivered, list(LINEITEM.key), "left_anti").unionByName(delivered)
+    return tables[LINEITEM].where("l_orderkey IS NOT NULL"), tables[ORDERS]
+
+
+def _source_keys(lines: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each line's supplier, product and number of ``versions``; and the customer and date of each order with lines."""
+    named = latest(lines, LINEITEM.key, LINEITEM.loaded_at, ["l_suppkey", "l_partkey"], F.count("*").alias("versions"))
+    headers = latest(orders, ORDERS.key, ORDERS.loaded_at, ["o_custkey", "o_orderdate"])
+    return named, headers.join(lines.selectExpr("l_orderkey AS o_orderkey").distinct(), "o_orderkey")
+
+
+def _line_links(named: DataFrame, headers: DataFrame, members: dict[RawTable, DataFrame]) -> DataFrame:
+    """Each line's ``links``: its three surrogate keys and its order's date."""
+
+    def with_surrogate(rows: DataFrame, table: RawTable) -> DataFrame:
+        keys = members[table].select("source_key", F.col("surrogate_key").alias(f"{table.short_name}_key"))
+        return lookup(rows, keys, {DIMENSIONS[table]: "source_key"})
+
+    lines = with_surrogate(with_surrogate(named, SUPPLIER), PART)
+    linked = lookup(lines, with_surrogate(headers, CUSTOMER), {"l_orderkey": "o_orderkey"}).fillna(0, SURROGATE_KEYS)
+    return linked.select(*LINEITEM.key, F.struct(*LINE_LINKS).alias("links"))
+
+
+def _line_values(lines: DataFrame, named: DataFrame) -> DataFrame:
+    """The ``values`` and load time of at most ``MANY_VERSIONS`` rows per line, its latest among them."""
+    crowded = materialize(named.where(F.col("versions") > MANY_VERSIONS).select(*LINEITEM.key))
+    if not crowded.isEmpty():
+        many, few = (lookup(lines, crowded, LINEITEM.key, how) for how in ("left_semi", "left_anti"))
+        lines = union_all([few, latest(many, LINEITEM.key, LINEITEM.loaded_at, [LINEITEM.loaded_at, *LINE_VALUES])])
+    return lines.select(*LINEITEM.key, LINEITEM.loaded_at, F.struct(*LINE_VALUES).alias("values"))
+
+
+def _replace_lines(stored: DataFrame, values: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
+    """Facts from ``links`` and their latest ``values``, and the other ``stored`` ones, in ``tasks`` key ranges."""
+    content = [name for name in stored.columns if name not in LINEITEM.key]
+    parts = union_all([values, links, stored.select(*LINEITEM.key, F.struct(*content).alias("stored"))])
+    facts = latest(
+        parts.repartitionByRange(tasks, *LINEITEM.key),
+        LINEITEM.key,
+        LINEITEM.loaded_at,
+        ["values"],
+        *(F.first(part, ignorenulls=True).alias(part) for part in ("links", "stored")),
+    )
+    part_of = dict.fromkeys(LINE_VALUES, "values") | dict.fromkeys(LINE_LINKS, "links")
+    columns = (f"if(links IS NULL, `stored`.{name}, `{part_of[name]}`.{name}) AS {name}" for name in content)
+    return facts.selectExpr(*LINEITEM.key, *columns)
 
 
 def warehouse_star_load(

@@ -2,22 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest(rows: DataFrame, key: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
+def latest(rows: DataFrame, key: Sequence[str], order: str, columns: Sequence[str], *totals: Column) -> DataFrame:
     """``key`` and ``columns``, nulls included, of the row with the greatest ``order`` per key.
 
     Ties must be copies. As an aggregate this is reduced before the shuffle, however many versions one
     key has. It is fastest without text among ``columns``, because Spark then hashes instead of sorting.
+    ``totals`` are further aggregates, over all versions of the key.
     """
-    if not columns:
+    if not columns and not totals:
         return rows.select(*key).distinct()
     versions, types = rows.groupBy(*key), dict(rows.dtypes)
     if any(types[name] == "string" for name in columns):
-        return versions.agg(F.max_by(F.struct(*columns), order).alias("_latest")).select(*key, "_latest.*")
-    return versions.agg(*(F.expr(f"max_by(`{name}`, `{order}`) AS `{name}`") for name in columns))
+        reduced = versions.agg(F.max_by(F.struct(*columns), order).alias("_latest"), *totals)
+        return reduced.select(*key, "_latest.*", *reduced.columns[len(key) + 1 :])
+    return versions.agg(*(F.expr(f"max_by(`{name}`, `{order}`) AS `{name}`") for name in columns), *totals)
 
 
 def daily_versions(rows: DataFrame, key: Sequence[str], loaded_at: str, value: str) -> DataFrame:

@@ -27,19 +27,24 @@ def key_bucket(key: str) -> Column:
 
 
 class BucketedTable:
-    """One row per ``key``, stored in one folder per key bucket. It takes one writer at a time."""
+    """One row per ``key``, stored in one folder per key bucket. It takes one writer at a time.
 
-    def __init__(self, spark: SparkSession, folder: str, columns: str, key: str):
+    With ``clustered``, the rows to store come in even ranges of ``key`` and are written where they lie.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, columns: str, key: str, clustered: bool = False):
         self.folder = folder
         self.schema = StructType.fromDDL(f"{columns}, {BUCKET} int")
         self._spark = spark
         self._key = key
+        self._clustered = clustered
 
     def exists(self) -> bool:
         return Files(self._spark, self.folder).exists(self.folder)
 
     def create(self, rows: DataFrame) -> None:
-        replace_folder(rows.withColumn(BUCKET, key_bucket(self._key)), self.folder, BUCKET, [self._key])
+        bucketed = rows.withColumn(BUCKET, key_bucket(self._key))
+        replace_folder(bucketed, self.folder, BUCKET, [self._key], clustered=self._clustered)
 
     def read(self) -> DataFrame:
         return self._buckets().drop(BUCKET)
@@ -55,7 +60,8 @@ class BucketedTable:
         touched = updates.agg(F.collect_set(bucket)).first()[0]  # under 2,000 numbers
         if touched:
             stored = self._buckets().where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-            replace_partitions(combine(stored, updates).withColumn(BUCKET, bucket), self.folder, BUCKET, [self._key])
+            combined = combine(stored, updates).withColumn(BUCKET, bucket)
+            replace_partitions(combined, self.folder, BUCKET, [self._key], self._clustered)
 
     def _buckets(self) -> DataFrame:
         return self._spark.read.schema(self.schema).parquet(self.folder)

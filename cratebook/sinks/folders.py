@@ -27,12 +27,15 @@ def write_new(
     partition_by: str | None = None,
     sort_by: Sequence[str] = (),
     rows_per_file: int | None = None,
+    clustered: bool = False,
 ) -> None:
     """Write a folder that does not exist yet; it holds a commit marker once it is complete.
 
-    With ``partition_by``, files are of even size even for a hot value, and ascend by ``sort_by``.
+    With ``partition_by``, files are of even size even for a hot value, and ascend by ``sort_by``. Rows that
+    are ``clustered`` already, in even tasks that each hold few of its values, are not shuffled for that.
     """
-    writer = _writer(rows, partition_by, sort_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = _writer(rows, partition_by, sort_by, clustered)
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.parquet(folder)
@@ -49,13 +52,14 @@ def replace_folder(
     partition_by: str | None = None,
     sort_by: Sequence[str] = (),
     rows_per_file: int | None = None,
+    clustered: bool = False,
 ) -> DataFrame:
     """Make ``rows`` the whole content of ``folder`` and return them as stored."""
     spark = rows.sparkSession
     parent, name = files.split(folder)
     version = unique_name()
     staged = files.join(parent, STAGED, name, version)
-    write_new(rows, staged, partition_by, sort_by, rows_per_file)
+    write_new(rows, staged, partition_by, sort_by, rows_per_file, clustered)
     _promote(Files(spark, folder), staged, folder, keep_at=files.join(parent, REPLACED, name, version))
     stored = spark.read.schema(rows.schema).parquet(folder)
     return stored.select(*rows.columns) if partition_by else stored
@@ -72,9 +76,11 @@ def replace_folders(spark: SparkSession, out_dir: str, **tables: DataFrame) -> l
     return run_each(spark, lambda name: replace_folder(tables[name], files.join(out_dir, name)), tables)
 
 
-def replace_partitions(rows: DataFrame, folder: str, partition_by: str, sort_by: Sequence[str] = ()) -> None:
+def replace_partitions(
+    rows: DataFrame, folder: str, partition_by: str, sort_by: Sequence[str] = (), clustered: bool = False
+) -> None:
     """Replace the partitions of ``folder`` that occur in ``rows`` and leave the files of all others alone."""
-    write_new(rows, files.join(folder, STAGED, unique_name()), partition_by, sort_by)
+    write_new(rows, files.join(folder, STAGED, unique_name()), partition_by, sort_by, clustered=clustered)
     finish_replacing_partitions(rows.sparkSession, folder)
 
 
@@ -91,11 +97,14 @@ def finish_replacing_partitions(spark: SparkSession, folder: str) -> None:
             _promote(system, files.join(staged, partition), files.join(folder, partition), keep_at)
 
 
-def _writer(rows: DataFrame, partition_by: str | None, sort_by: Sequence[str]) -> DataFrameWriter:
+def _writer(
+    rows: DataFrame, partition_by: str | None, sort_by: Sequence[str], clustered: bool = False
+) -> DataFrameWriter:
     if not partition_by:
         return rows.write
-    clustered = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
-    return clustered.write.partitionBy(partition_by)
+    if not clustered:
+        rows = rows.hint("rebalance", partition_by)
+    return rows.sortWithinPartitions(partition_by, *sort_by).write.partitionBy(partition_by)
 
 
 def _promote(system: Files, staged: str, folder: str, keep_at: str) -> None:

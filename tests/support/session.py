@@ -1,5 +1,6 @@
 """Spark sessions for the tests."""
 
+from collections.abc import Iterator
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,24 @@ def shuffling_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def fixed_plan_session(spark: SparkSession) -> SparkSession:
+    """A :func:`shuffling_session` without adaptive execution, so that :func:`plan_steps` sees every step."""
+    session = shuffling_session(spark)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def plan_steps(frame: DataFrame, name: str) -> Iterator:
+    """The steps called ``name`` in the physical plan of ``frame``."""
+    pending = [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        step = pending.pop()
+        if step.nodeName() == name:
+            yield step
+        children = step.children()
+        pending += [children.apply(index) for index in range(children.size())]
+
+
 def executed_plan(frame: DataFrame) -> str:
     """Run ``frame`` and return the plan that adaptive execution ended with."""
     frame.collect()
