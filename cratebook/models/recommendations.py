@@ -6,7 +6,8 @@ customer's products times the product's share of the range's buyers; its best ap
 
 Within a range all customers rank products alike, so each customer needs to see only the first few
 that it does not have. That gives the exact top of the model without scoring every product for every
-customer, or pairing the products of one customer.
+customer, or pairing the products of one customer. Ranges are read in pages, and what a customer has on
+a page is one bit mask, so candidates become rows only after the last join.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,17 @@ from cratebook.workspace import materialize
 RANGE = ["is_market", "l_suppkey"]
 # Each product that a customer has speaks this many times as strongly for the market as for its own range.
 MARKET_WEIGHT = 3
+# The places on a page: one for each bit of a bigint.
+PAGE_SIZE = 64
+# A page that more customers may open is copied, so that their candidates are made in many tasks.
+READERS_PER_COPY = 10_000
 
 
 def ranked_ranges(purchases: DataFrame) -> DataFrame:
-    """Each product in its two ranges, with their ``length``, its ``place`` by buyers and its ``share`` of them."""
+    """Each product in its two ranges, with their ``length``, its ``place`` by buyers and its ``share`` of them.
+
+    A range's ``crowd`` is the sum of its products' buyers, in whole ``READERS_PER_COPY``.
+    """
     buyers = purchases.groupBy("l_partkey").agg(F.count_distinct("o_custkey").alias("buyers"))
     sellers = (
         purchases.groupBy("l_partkey", "l_suppkey")
@@ -37,7 +45,8 @@ def ranked_ranges(purchases: DataFrame) -> DataFrame:
     )
     measures = {"place": position(), "length": group_sum(F.lit(1)), "total": group_sum(F.col("buyers"))}
     ranked = sliced_window(listed.dropna(), RANGE, ["descending", "l_partkey"], **measures)
-    return ranked.selectExpr(*RANGE, "length", "place", "l_partkey", "buyers / total AS share")
+    crowd = f"total div {READERS_PER_COPY} AS crowd"
+    return ranked.selectExpr(*RANGE, "length", crowd, "place", "l_partkey", "buyers / total AS share")
 
 
 def recommend(purchases: DataFrame, top: int) -> DataFrame:
@@ -45,22 +54,45 @@ def recommend(purchases: DataFrame, top: int) -> DataFrame:
     ranges = materialize(ranked_ranges(purchases))
     shelf = ["o_custkey", *RANGE]
     owned = lookup(purchases.select("o_custkey", "l_partkey").distinct(), ranges, "l_partkey", "inner")
-    owned = materialize(owned.select(*shelf, "length", "place"))
-    affinities = owned.groupBy(*shelf).agg(F.count("*").alias("products"), F.max("length").alias("length"))
+    owned = materialize(owned.select(*shelf, "length", "crowd", "place"))
+    affinities = owned.groupBy(*shelf).agg(
+        F.count("*").alias("products"), F.max("length").alias("length"), F.max("crowd").alias("crowd")
+    )
+
+    page, bit = f"(place - 1) div {PAGE_SIZE} AS page", f"shiftleft(1L, int((place - 1) % {PAGE_SIZE})) AS bit"
+    # Later pages are opened only by customers with many products in the range, and those are fewer.
+    copies = f"crowd div greatest(page * {PAGE_SIZE} - {top:d}, 1) + 1"
+    pages = (
+        ranges.selectExpr(*RANGE, "crowd", page, f"struct(place, {bit}, l_partkey, share) AS entry")
+        .groupBy(*RANGE, "crowd", "page")
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .selectExpr(*RANGE, "page", "entries", f"explode(sequence(0L, {copies} - 1)) AS copy")
+    )
 
-    # A range's first ``top`` free places lie within ``top`` steps of its start or of an early owned place.
-    early = lookup(owned.drop("length"), affinities, shelf).where(F.col("place") < F.col("products") + top)
-    places = (
-        early.unionByName(affinities.withColumn("place", F.lit(0)))
-        .where("place < length")
-        .withColumn("place", F.expr(f"explode(sequence(place + 1, least(length, least(place, products) + {top:d})))"))
-        .drop("length")
-        .distinct()
-        .join(owned, [*shelf, "place"], "left_anti")
+    # A range's first ``top`` free places lie among its first ``products + top``.
+    early = lookup(owned.select(*shelf, "place"), affinities, shelf).where(F.col("place") <= F.col("products") + top)
+    last_page = f"(least(length, products + {top:d}) - 1) div {PAGE_SIZE}"
+    reader = [*shelf, "products", "crowd"]
+    blank = affinities.selectExpr(*reader, f"explode(sequence(0L, {last_page})) AS page", "0L AS bit")
+    opened = (
+        early.selectExpr(*reader, page, bit)
+        .unionByName(blank)
+        .groupBy(*reader, "page")
+        .agg(F.bit_or("bit").alias("taken"))
+        .withColumn("copy", F.expr(f"pmod(xxhash64(o_custkey), {copies})"))
+    )
+    free = f"slice(filter(entries, entry -> entry.place <= products + {top:d} AND entry.bit & taken = 0), 1, {top:d})"
+    candidates = (
+        lookup(opened, pages, [*RANGE, "page", "copy"], "inner")
+        .selectExpr(*shelf, "products", f"inline({free})")
+        .selectExpr("o_custkey", "l_partkey", f"share * products * if(is_market, {MARKET_WEIGHT}, 1) AS appeal")
     )
-    appeal = F.expr(f"max(share * products * if(is_market, {MARKET_WEIGHT}, 1)) AS appeal")
-    candidates = lookup(places, ranges, [*RANGE, "place"], "inner").groupBy("o_custkey", "l_partkey").agg(appeal)
-    best = top_per_group(candidates, ["o_custkey"], [F.desc("appeal"), "l_partkey"], top)
+
+    # A product comes through at most two ranges, so twice ``top`` candidates hold the ``top`` different ones.
+    ranking = [F.desc("appeal"), "l_partkey"]
+    leading = top_per_group(candidates, ["o_custkey"], ranking, 2 * top)
+    products = leading.groupBy("o_custkey", "l_partkey").agg(F.max("appeal").alias("appeal"))
+    best = top_per_group(products, ["o_custkey"], ranking, top)
     return best.select("o_custkey", "position", "l_partkey")
 
 
