@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from cratebook.functions.dates import delivery_days
 from cratebook.functions.money import cents, from_cents
+from cratebook.operators.bloom import might_match
 from cratebook.operators.joins import lookup
 from cratebook.operators.ordered import running_sum, sliced_window
+from cratebook.operators.versions import latest
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import BY_OFFER, LINEITEM, ORDERS, PART, PARTSUPP
 from cratebook.workspace import materialize
 
 OLDEST_ORDER_FIRST = ("is_undated", "o_orderdate", *LINEITEM.key)
+# Gives the Bloom filter of orders with an open line 33 million bits.
+FILTER_SECTIONS = 256
 
 
 def _available_stock(raw: RawLayer) -> DataFrame:
@@ -93,7 +97,12 @@ def reorder_points(spark: SparkSession, raw_dir: str, period_days: int = 365, se
 def open_lines(raw: RawLayer, *order_columns: str) -> DataFrame:
     """The lines that wait to be shipped, with their order's date and ``order_columns``."""
     is_open = F.expr("l_shipdate IS NULL AND l_receiptdate IS NULL AND l_quantity > 0")
-    waiting = raw.current(LINEITEM, *BY_OFFER, "l_quantity", is_open=is_open).where("is_open").drop("is_open")
+    lines = raw.read(LINEITEM).dropna(subset=list(LINEITEM.key)).withColumn("is_open", is_open)
+    # Only orders with a line that was ever open are shuffled, with all versions: a later one may have closed it.
+    section = F.pmod(F.hash("l_orderkey"), F.lit(FILTER_SECTIONS))
+    versions = might_match(lines, lines.where("is_open").select("l_orderkey"), "l_orderkey", section)
+    current = latest(versions, LINEITEM.key, LINEITEM.loaded_at, [*BY_OFFER, "l_quantity", "is_open"])
+    waiting = current.where("is_open").drop("is_open")
     orders = raw.current(ORDERS, "o_orderdate", *order_columns)
     return lookup(waiting, orders, {"l_orderkey": "o_orderkey"}).withColumn("is_undated", F.isnull("o_orderdate"))
 

@@ -7,7 +7,8 @@ steps, built on running totals over queues rather than a search through all line
 1. Rationing. A product's whole stock goes to its lines, oldest order first. The rest is short.
 2. Filling. Lines take the stock cheapest first, and split where an offer runs out.
 3. Bundling. A shipment's goods move to another supplier wherever they cost less extra there than the
-   shipments saved. Every move lowers the total cost, and moves go on until a pass finds none.
+   shipments saved. Every move lowers the total cost, and moves go on until a pass finds none. After the
+   first pass, only orders whose choice can have changed are searched again.
 
 No offer gives more than its stock, and nothing is short while its product has stock left.
 """
@@ -32,9 +33,9 @@ PRIOR_DELIVERIES = 10
 
 def stocked_offers(raw: RawLayer, daily_delay_rate: float) -> DataFrame:
     """Priced offers of known suppliers with ``stock`` (in hundredths), expected delay and ``effective_cost``."""
-    delay = F.greatest(F.datediff("l_receiptdate", "l_commitdate"), F.lit(0))
+    delay = F.greatest("days_after_promise", F.lit(0))
     records = materialize(
-        raw.current(LINEITEM, "l_suppkey", "l_receiptdate", "l_commitdate")
+        raw.current(LINEITEM, "l_suppkey", days_after_promise=F.datediff("l_receiptdate", "l_commitdate"))
         .dropna()
         .groupBy(F.col("l_suppkey").alias("s_suppkey"))
         .agg(F.sum(delay).alias("days_late"), F.count("*").alias("deliveries"))
@@ -103,11 +104,54 @@ def fill(lines: DataFrame, offers: DataFrame) -> DataFrame:
 
 def bundle(pieces: DataFrame, offers: DataFrame, shipment_cost: float) -> DataFrame:
     """Move the stored ``pieces`` of lines between suppliers while that pays. Moved ones become ``bundled``."""
-    while not (moves := materialize(_moves(pieces, offers, shipment_cost))).isEmpty():
-        moved = lookup(pieces, moves, SHIPMENT).withColumn("planned_suppkey", F.coalesce("target", "planned_suppkey"))
-        decision = F.expr("if(some(target IS NOT NULL OR decision = 'bundled'), 'bundled', 'cheapest') AS decision")
-        pieces = materialize(moved.groupBy(*LINEITEM.key, *OFFER).agg(F.sum("amount").alias("amount"), decision))
-    return pieces
+    unsettled, rivals, in_reach = pieces, pieces, offers
+    while True:
+        goods, spare = materialize_all(_goods(unsettled, in_reach), _spare_offers(rivals, in_reach))
+        leaving, moves = _moves(goods, spare, shipment_cost)
+        if moves.isEmpty():
+            return pieces
+        affected = _affected_orders(pieces, materialize(_steady_stock(goods, spare, moves)))
+        pieces, orders = materialize_all(_moved(pieces, moves), leaving.select("l_orderkey").union(affected).distinct())
+        unsettled = materialize(lookup(pieces, orders, "l_orderkey", "left_semi"))
+        products = unsettled.select("l_partkey").distinct()
+        rivals, in_reach = (lookup(rows, products, "l_partkey", "left_semi") for rows in (pieces, offers))
+
+
+def _moved(pieces: DataFrame, moves: DataFrame) -> DataFrame:
+    """All ``pieces`` after the ``moves``. Those of a line that meet at one supplier become one."""
+    orders = moves.select("l_orderkey").distinct()
+    touched, others = (lookup(pieces, orders, "l_orderkey", how) for how in ("left_semi", "left_anti"))
+    moved = lookup(touched, moves, SHIPMENT).withColumn("planned_suppkey", F.coalesce("target", "planned_suppkey"))
+    decision = F.expr("if(some(target IS NOT NULL OR decision = 'bundled'), 'bundled', 'cheapest') AS decision")
+    merged = moved.groupBy(*LINEITEM.key, *OFFER).agg(F.sum("amount").alias("amount"), decision)
+    return merged.union(others.select(*merged.columns))
+
+
+def _steady_stock(goods: DataFrame, spare: DataFrame, moves: DataFrame) -> DataFrame:
+    """Per product, the amount that every offer changed by ``moves`` has to spare both before and after: ``steady``."""
+    changes = (
+        lookup(goods, moves, SHIPMENT, "inner")
+        .selectExpr("l_partkey", "stack(2, planned_suppkey, amount, target, -amount) AS (target, freed)")
+        .groupBy("l_partkey", "target")
+        .agg(F.sum("freed").alias("freed"))
+        .where("freed != 0")
+    )
+    steady = F.expr("min(coalesce(spare, 0) + least(freed, 0)) AS steady")
+    return changes.join(spare, ["l_partkey", "target"], "left").groupBy("l_partkey").agg(steady)
+
+
+def _affected_orders(pieces: DataFrame, steady: DataFrame) -> DataFrame:
+    """The orders that get more of a product than is ``steady``. The goods of all others fit wherever they did."""
+    of_changed = lookup(pieces, steady, "l_partkey", "inner")
+    totals = of_changed.groupBy("l_orderkey", "l_partkey", "steady").agg(F.sum("amount").alias("amount"))
+    return totals.where("amount > steady").select("l_orderkey")
+
+
+def _goods(pieces: DataFrame, offers: DataFrame) -> DataFrame:
+    """The ``amount`` and cost of each product in each shipment, and the number of the shipment's ``products``."""
+    priced = lookup(pieces, offers.select(*OFFER, "effective_cost"), OFFER)
+    goods = priced.groupBy(*SHIPMENT, "l_partkey", "effective_cost").agg(F.sum("amount").alias("amount"))
+    return with_group_totals(goods, SHIPMENT, products=F.count("*"))
 
 
 def _spare_offers(pieces: DataFrame, offers: DataFrame) -> DataFrame:
@@ -161,13 +205,10 @@ def _options(goods: DataFrame, spare: DataFrame, shipment_cost: float) -> DataFr
     return stocked.withColumn("extra", F.expr("(target_cost - effective_cost) * amount / 100"))
 
 
-def _moves(pieces: DataFrame, offers: DataFrame, shipment_cost: float) -> DataFrame:
-    """Shipments with the ``target`` that takes them over. All can move at once, within stock and at a saving."""
-    priced = lookup(pieces, offers.select(*OFFER, "effective_cost"), OFFER)
-    goods = priced.groupBy(*SHIPMENT, "l_partkey", "effective_cost").agg(F.sum("amount").alias("amount"))
-    goods = with_group_totals(goods, SHIPMENT, products=F.count("*"))
-    options = materialize(_options(*materialize_all(goods, _spare_offers(pieces, offers)), shipment_cost))
-    shipments = pieces.select(*SHIPMENT).distinct()
+def _moves(goods: DataFrame, spare: DataFrame, shipment_cost: float) -> tuple[DataFrame, DataFrame]:
+    """The shipments that ask for a ``target``, and those that get it. These can all move at once, at a saving."""
+    options = materialize(_options(goods, spare, shipment_cost))
+    shipments = goods.select(*SHIPMENT).distinct()
 
     # An order's shipments share a target's stock, or a bundle that cannot be served would outbid those that can.
     affordable = lookup(options, _whole_shipments(options, shipment_cost), [*SHIPMENT, "target"], "left_semi")
@@ -180,12 +221,13 @@ def _moves(pieces: DataFrame, offers: DataFrame, shipment_cost: float) -> DataFr
     votes = possible.union(hosts).groupBy(*SHIPMENT).agg(F.expr("max(struct(gain, target)).target AS target"))
     leaving = materialize(votes.where("target != planned_suppkey"))
     if leaving.isEmpty():
-        return leaving
+        return leaving, leaving
 
     bids = lookup(options, leaving, [*SHIPMENT, "target"], "left_semi")
     queued = sliced_window(bids, ["l_partkey", "target"], SHIPMENT, asked=running_sum(F.col("amount")))
     granted = _whole_shipments(queued.where("asked <= spare"), shipment_cost)
-    return _paying_bundles(granted, shipments.join(leaving, SHIPMENT, "left_anti"), shipment_cost).drop("gain")
+    staying = shipments.join(leaving, SHIPMENT, "left_anti")
+    return leaving, materialize(_paying_bundles(granted, staying, shipment_cost).drop("gain"))
 
 
 def _whole_shipments(options: DataFrame, shipment_cost: float) -> DataFrame:
