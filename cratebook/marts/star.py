warehouse_star_load: find the orders to load only once

Symptom: The star load read the raw lines twelve times and the raw orders six times for its two loads.
Evidence: Each use of the delivered rows rebuilt the filter of touched orders from both raw tables (four passes of 3.06 million rows), and the orders that have lines came from a further raw scan in each load.
Fix: Store the touched order keys once, and take the orders that have lines from the line keys that are stored anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1544 -> 1409 s, shuffle 5.90 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 4.66 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 252 MB; at 6 GB of input CPU 7112 -> 6017 s, shuffle 44.68 -> 46.31 GB, spill 3.16 -> 2.79 GB, read 41.52 -> 28.33 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1387 -> 1394 s, shuffle 5.80 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 4.58 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 252 MB.

@@ -62,7 +62,7 @@ class Star:
         Dimensions are stored first, so no fact ever names a member that is not there.
         """
         lines, orders = _delivered_rows(raw, since)
-        named, headers = materialize_all(*_source_keys(lines, orders))
+        named, headers, crowded = _source_keys(lines, orders)
 
         def load_members(table: RawTable) -> DataFrame:
             return self._load_members(raw, table, headers if table == CUSTOMER else named, number)
@@ -73,7 +73,7 @@ class Star:
             size = stored.count() + delivered.count()
             tasks = max(size // LINES_PER_TASK, self.spark.sparkContext.defaultParallelism)
             links = _line_links(delivered, headers, members)
-            return _replace_lines(stored, _line_values(lines, delivered), links, tasks)
+            return _replace_lines(stored, _line_values(lines, crowded), links, tasks)
 
         if self.facts.exists():
             self.facts.merge(named, with_delivery)
@@ -127,7 +127,8 @@ def _delivered_rows(raw: RawLayer, since: str | None) -> tuple[DataFrame, DataFr
             rows.where(F.col(table.loaded_at) >= moment(since)).select(F.col(table.key[0]).alias("key"))
             for table, rows in tables.items()
         )
-        touched = union_all(arrivals)
+        # Stored, or each use of the filtered rows would search both raw tables for arrivals again.
+        touched = materialize(union_all(arrivals).distinct())
         # An untouched order that passes the filter passes it in both tables, and is loaded as it was.
         tables = {
             table: might_match(rows, touched.toDF(table.key[0]), table.key[0], key_bucket(table.key[0]))
@@ -136,11 +137,18 @@ def _delivered_rows(raw: RawLayer, since: str | None) -> tuple[DataFrame, DataFr
     return tables[LINEITEM].where("l_orderkey IS NOT NULL"), tables[ORDERS]
 
 
-def _source_keys(lines: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each line's supplier, product and number of ``versions``; and the customer and date of each order with lines."""
-    named = latest(lines, LINEITEM.key, LINEITEM.loaded_at, ["l_suppkey", "l_partkey"], F.count("*").alias("versions"))
-    headers = latest(orders, ORDERS.key, ORDERS.loaded_at, ["o_custkey", "o_orderdate"])
-    return named, headers.join(lines.selectExpr("l_orderkey AS o_orderkey").distinct(), "o_orderkey")
+def _source_keys(lines: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Three stored tables, from one pass over ``lines`` and one over ``orders``.
+
+    They hold each line's supplier and product; the customer and date of each order with
+    lines; and the keys of the lines with more than ``MANY_VERSIONS`` rows.
+    """
+    versions = F.count("*").alias("versions")
+    named = materialize(latest(lines, LINEITEM.key, LINEITEM.loaded_at, ["l_suppkey", "l_partkey"], versions))
+    current = latest(orders, ORDERS.key, ORDERS.loaded_at, ["o_custkey", "o_orderdate"])
+    headers = current.join(named.selectExpr("l_orderkey AS o_orderkey").distinct(), "o_orderkey")
+    crowded = named.where(F.col("versions") > MANY_VERSIONS).select(*LINEITEM.key)
+    return named, *materialize_all(headers, crowded)
 
 
 def _line_links(named: DataFrame, headers: DataFrame, members: dict[RawTable, DataFrame]) -> DataFrame:
@@ -155,9 +163,8 @@ def _line_links(named: DataFrame, headers: DataFrame, members: dict[RawTable, Da
     return linked.select(*LINEITEM.key, F.struct(*LINE_LINKS).alias("links"))
 
 
-def _line_values(lines: DataFrame, named: DataFrame) -> DataFrame:
+def _line_values(lines: DataFrame, crowded: DataFrame) -> DataFrame:
     """The ``values`` and load time of at most ``MANY_VERSIONS`` rows per line, its latest among them."""
-    crowded = materialize(named.where(F.col("versions") > MANY_VERSIONS).select(*LINEITEM.key))
     if not crowded.isEmpty():
         many, few = (lookup(lines, crowded, LINEITEM.key, how) for how in ("left_semi", "left_anti"))
         lines = union_all([few, latest(many, LINEITEM.key, LINEITEM.loaded_at, [LINEITEM.loaded_at, *LINE_VALUES])])

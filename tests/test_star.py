@@ -1,5 +1,6 @@
 """The star's facts are complete, and their measures and dates travel only once."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrameWriter
@@ -46,3 +47,38 @@ def test_a_fact_holds_its_latest_version_nulls_included_however_many_there_are(s
         facts.select("l_orderkey", "customer_key", "supplier_key", "l_extendedprice", "o_orderdate"),
         [(1, 1, 1, 2.0, date(2022, 1, 1)), (2, 0, 0, None, None), (3, 0, 1, float(MANY_VERSIONS), None)],
     )
+
+
+def test_a_load_searches_for_arrivals_once_and_reads_keys_and_measures_once_each(
+    spark, awkward_lake, out_dir, schema, monkeypatch
+):
+    scans, write = [], DataFrameWriter.parquet
+
+    def counting(writer: DataFrameWriter, folder: str) -> None:
+        for scan in plan_steps(writer._df, "Scan parquet "):
+            scans.append(scan.relation().location().rootPaths().head().getName())
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    warehouse_star_load(fixed_plan_session(spark), awkward_lake, out_dir, schema)
+    of_both_loads = Counter(scans)
+    assert (of_both_loads["raw_lineitem.parquet"], of_both_loads["raw_orders.parquet"]) == (2 + 3, 1 + 2)
+
+
+def test_copies_null_keys_and_lines_without_a_header_give_one_fact_per_line(spark, tmp_path, out_dir, schema):
+    far = 2**62
+    lines = [(-far, 1, 5, EARLY), (0, 1, None, EARLY), (0, 2, 6, LATE), (far, 1, 5, LATE), (None, 1, 9, LATE)]
+    orders = [(0, 8, EARLY), (far, None, LATE), (7, 3, LATE)]
+    tables = {
+        LINEITEM: records("l_orderkey l_linenumber l_suppkey l_loaded_at", *lines, *lines),
+        ORDERS: records("o_orderkey o_custkey o_loaded_at", *orders, *orders),
+    }
+    members = warehouse_star_load(spark, write_lake(tmp_path / "lake", tables), out_dir, schema)
+    assert_rows(
+        members.where("surrogate_key > 0").select("dimension", "source_key", "first_load", "fact_lines"),
+        [("customer", 8, 1, 2), ("supplier", 5, 1, 2), ("supplier", 6, 2, 1)],
+    )
+    assert_rows(
+        spark.table(f"{schema}.fact_lines").select(*LINEITEM.key, "customer_key", "supplier_key"),
+        [(-far, 1, 0, 1), (0, 1, 1, 0), (0, 2, 1, 2), (far, 1, 0, 1)],
+    )
