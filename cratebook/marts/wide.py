@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratebook.functions.dates import delivery_days, month_key
 from cratebook.functions.money import net_amount
+from cratebook.operators.codebook import Decoder, encode_texts
 from cratebook.operators.joins import lookup
 from cratebook.sinks.catalog import MART_SCHEMA
 from cratebook.sinks.versions import KEEP_VERSIONS, versioned_table
@@ -16,21 +17,33 @@ ORDER_COLUMNS = ("o_month", "o_orderpriority", "o_custkey", "c_mktsegment", "cus
 SUPPLY_COLUMNS = ("l_suppkey", "supplier_nation", "l_partkey", "p_type", "p_container")
 
 
-def widen_lines(raw: RawLayer) -> DataFrame:
-    """One row per current line. A null or unknown key gives nulls in the columns reached through it."""
+def widen_lines(raw: RawLayer) -> tuple[DataFrame, Decoder]:
+    """One row per current line, and the projection that turns such rows into those of the table.
+
+    The texts of customers, suppliers and products travel as codes until that projection spells them out.
+    A null or unknown key gives nulls in the columns reached through it.
+    """
     customers = with_geography(
         raw.current(CUSTOMER, "c_nationkey", "c_mktsegment"), "c_nationkey", raw.read(NATION), raw.read(REGION)
     ).withColumnsRenamed({"n_name": "customer_nation", "r_name": "customer_region"})
+    customers, decode_market = encode_texts(customers, ["c_mktsegment", "customer_nation", "customer_region"], "market")
     orders = raw.current(ORDERS, "o_custkey", "o_orderdate", "o_orderpriority")
     orders = lookup(orders, customers, {"o_custkey": "c_custkey"}).withColumn("o_month", month_key("o_orderdate"))
     suppliers = supplier_nations(raw).withColumnRenamed("n_name", "supplier_nation")
+    suppliers, decode_origin = encode_texts(suppliers, ["supplier_nation"], "origin")
+    parts, decode_kind = encode_texts(raw.current(PART, "p_type", "p_container"), ["p_type", "p_container"], "kind")
 
     lines = raw.current(LINEITEM, "l_suppkey", "l_partkey", net_amount=net_amount(), delivery_days=delivery_days())
     # The order's columns are the widest, so they join last and pass through the fewest shuffles.
     lines = lookup(lines, suppliers, {"l_suppkey": "s_suppkey"})
-    lines = lookup(lines, raw.current(PART, "p_type", "p_container"), {"l_partkey": "p_partkey"})
+    lines = lookup(lines, parts, {"l_partkey": "p_partkey"})
     lines = lookup(lines, orders, {"l_orderkey": "o_orderkey"})
-    return lines.select(*LINEITEM.key, *ORDER_COLUMNS, *SUPPLY_COLUMNS, "net_amount", "delivery_days")
+
+    def decode(coded: DataFrame) -> DataFrame:
+        wide = decode_market(decode_origin(decode_kind(coded)))
+        return wide.select(*LINEITEM.key, *ORDER_COLUMNS, *SUPPLY_COLUMNS, "net_amount", "delivery_days")
+
+    return lines, decode
 
 
 def order_lines_wide(
@@ -42,4 +55,5 @@ def order_lines_wide(
 ) -> DataFrame:
     """Publish the table ``order_lines``: lines with order, customer, supplier and product attributes, by month."""
     table = versioned_table(spark, output_dir(spark, out_dir), schema, "order_lines", partition_by="o_month")
-    return table.publish(widen_lines(RawLayer(spark, raw_dir)), LINEITEM.key, keep_versions)
+    lines, decode = widen_lines(RawLayer(spark, raw_dir))
+    return table.publish(lines, LINEITEM.key, keep_versions, widen=decode)

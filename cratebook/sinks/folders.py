@@ -5,7 +5,7 @@ job leaves what readers see untouched. Nothing is deleted: the old content is ke
 An object store copies what it renames, so tables as large as the raw lines use :mod:`.versions` instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -26,6 +26,8 @@ def write_new(
     folder: str,
     partition_by: str | None = None,
     sort_by: Sequence[str] = (),
+    widen: Callable[[DataFrame], DataFrame] | None = None,
+    *,
     rows_per_file: int | None = None,
     clustered: bool = False,
 ) -> None:
@@ -33,8 +35,9 @@ def write_new(
 
     With ``partition_by``, files are of even size even for a hot value, and ascend by ``sort_by``. Rows that
     are ``clustered`` already, in even tasks that each hold few of its values, are not shuffled for that.
+    ``widen`` is a projection that is applied last, so that the columns it adds are neither shuffled nor sorted.
     """
-    writer = _writer(rows, partition_by, sort_by, clustered)
+    writer = _writer(rows, partition_by, sort_by, clustered, widen)
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
@@ -59,7 +62,7 @@ def replace_folder(
     parent, name = files.split(folder)
     version = unique_name()
     staged = files.join(parent, STAGED, name, version)
-    write_new(rows, staged, partition_by, sort_by, rows_per_file, clustered)
+    write_new(rows, staged, partition_by, sort_by, rows_per_file=rows_per_file, clustered=clustered)
     _promote(Files(spark, folder), staged, folder, keep_at=files.join(parent, REPLACED, name, version))
     stored = spark.read.schema(rows.schema).parquet(folder)
     return stored.select(*rows.columns) if partition_by else stored
@@ -98,13 +101,18 @@ def finish_replacing_partitions(spark: SparkSession, folder: str) -> None:
 
 
 def _writer(
-    rows: DataFrame, partition_by: str | None, sort_by: Sequence[str], clustered: bool = False
+    rows: DataFrame,
+    partition_by: str | None,
+    sort_by: Sequence[str],
+    clustered: bool = False,
+    widen: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrameWriter:
+    widen = widen or (lambda same: same)
     if not partition_by:
-        return rows.write
+        return widen(rows).write
     if not clustered:
         rows = rows.hint("rebalance", partition_by)
-    return rows.sortWithinPartitions(partition_by, *sort_by).write.partitionBy(partition_by)
+    return widen(rows.sortWithinPartitions(partition_by, *sort_by)).write.partitionBy(partition_by)
 
 
 def _promote(system: Files, staged: str, folder: str, keep_at: str) -> None:

@@ -6,7 +6,7 @@ wherever a publish stops, it gives all old or all new rows. It takes one writer
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -36,20 +36,28 @@ class VersionedTable:
         self._files = Files(spark, folder)
         self._own_versions: set[int] = set()
 
-    def publish(self, rows: DataFrame, sort_by: Sequence[str] = (), keep: int | None = None) -> DataFrame:
+    def publish(
+        self,
+        rows: DataFrame,
+        sort_by: Sequence[str] = (),
+        keep: int | None = None,
+        widen: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """Write and serve ``rows``, expire all but ``keep`` versions if given, and return the rows as stored."""
-        version = self.stage(rows, sort_by)
+        version = self.stage(rows, sort_by, widen)
         self._serve(version)
         if keep:
             self.expire(keep)
         return self.read(version)
 
-    def stage(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> int:
-        """Write ``rows`` as the next version without serving it, and return its number."""
+    def stage(
+        self, rows: DataFrame, sort_by: Sequence[str] = (), widen: Callable[[DataFrame], DataFrame] | None = None
+    ) -> int:
+        """Write ``rows`` by :func:`write_new` as the next version without serving it, and return its number."""
         version = max(self._written(), default=0) + 1
         name = f"v{version:06d}-{unique_name()}"
-        write_new(rows, self._path(name), self._partition_by, sort_by)
-        self._files.write_text(self._path(WRITTEN, name), rows.schema.toDDL())
+        write_new(rows, self._path(name), self._partition_by, sort_by, widen)
+        self._files.write_text(self._path(WRITTEN, name), (widen(rows) if widen else rows).schema.toDDL())
         self._own_versions.add(version)
         return version
 
