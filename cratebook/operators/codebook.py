@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratebook.operators.joins import lookup
@@ -12,6 +12,8 @@ Decoder = Callable[[DataFrame], DataFrame]
 
 # Every task gets the codebook, so it must not grow with the data.
 MAX_CODES = 10_000
+# Texts are numbered in this many separate lots, so that no task has to see them all.
+LOTS = 1_024
 
 
 def encode_texts(rows: DataFrame, columns: Sequence[str], code: str) -> tuple[DataFrame, Decoder]:
@@ -32,3 +34,14 @@ def encode_texts(rows: DataFrame, columns: Sequence[str], code: str) -> tuple[Da
 
     numbered = book.select(F.posexplode("entries").alias(code, "texts")).select(code, "texts.*")
     return lookup(rows, F.broadcast(numbered), columns, null_safe=True).drop(*columns), decode
+
+
+def numbered_texts(rows: DataFrame, columns: Sequence[str], code: str) -> DataFrame:
+    """Each combination of ``columns`` once, with a ``code`` of its own that is the same in every evaluation.
+
+    Unlike :func:`encode_texts` this stores and broadcasts nothing. It suits plans that group by the code and join
+    the texts back to few rows. All nulls get no code, so they fall into one group with rows that a left join missed.
+    """
+    lot = F.pmod(F.hash(*columns), F.lit(LOTS))
+    place = F.row_number().over(Window.partitionBy(lot).orderBy(*columns)).cast("bigint")
+    return rows.select(*columns).dropna("all").distinct().withColumn(code, place * LOTS + lot)

@@ -2,19 +2,24 @@
 
 An offer row counts once for every row of its product and every row of its supplier. These combined rows
 could far outnumber the input, so they are never built: repeated rows become weights.
+
+Rows are shuffled with two numbers, ``nation`` and ``kind``, in place of their group's three texts.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratebook.operators.codebook import numbered_texts
 from cratebook.operators.joins import lookup
 from cratebook.operators.quantiles import with_cumulative_counts
 from cratebook.operators.unions import union_all
 from cratebook.sources.dimensions import with_nation
 
 KIND = ("p_type", "p_container")
-GROUP = ("n_name", *KIND)
-AMOUNTS = ("retailprice", "supplycost")
+GROUP_TEXTS = ("n_name", *KIND)
+GROUP = ("nation", "kind")
+PRICE, COST = 0, 1
+AMOUNTS = {"retailprice": PRICE, "supplycost": COST}
 
 
 def summarise_parts(offers: DataFrame, parts: DataFrame, suppliers: DataFrame, nations: DataFrame) -> DataFrame:
@@ -23,22 +28,29 @@ def summarise_parts(offers: DataFrame, parts: DataFrame, suppliers: DataFrame, n
     Offers without a known product, supplier or nation stay, under nulls. The ``mean_`` columns are exact
     medians, from a histogram that has at most one row per cent of the price range, however large the group.
     """
-    amounts = _weighted_amounts(offers, parts, with_nation(suppliers, "s_nationkey", nations))
+    nation_codes, kind_codes = numbered_texts(nations, ["n_name"], "nation"), numbered_texts(parts, KIND, "kind")
+    amounts = _weighted_amounts(
+        offers,
+        lookup(parts, kind_codes, KIND, null_safe=True),
+        lookup(with_nation(suppliers, "s_nationkey", nations), nation_codes, "n_name"),
+    )
     totals = (F.sum(name).alias(name) for name in ("weight", "size", "products"))
     histogram = amounts.groupBy(*GROUP, "amount", "value").agg(*totals)
     counted = with_cumulative_counts(
         histogram.withColumn("weight", F.expr("nvl2(value, weight, NULL)")), [*GROUP, "amount"], "value"
     )
     figures = ["coalesce(sum(products), 0) AS parts_count", "sum(size) AS size"]
-    for amount in AMOUNTS:
-        own = f"FILTER (WHERE amount = '{amount}')"
+    for amount, tag in AMOUNTS.items():
+        own = f"FILTER (WHERE amount = {tag})"
         figures += [
             f"sum(value * weight) {own} / sum(weight) {own} AS avg_{amount}",
             f"min(if(counted * 2 >= value_count, value, NULL)) {own} AS mean_{amount}",
             f"min(value) {own} AS min_{amount}",
             f"max(value) {own} AS max_{amount}",
         ]
-    return counted.groupBy(*(F.col(name).alias(name.upper()) for name in GROUP)).agg(*map(F.expr, figures))
+    groups = counted.groupBy(*GROUP).agg(*map(F.expr, figures))
+    named = lookup(lookup(groups, kind_codes, "kind"), nation_codes, "nation")
+    return named.select(*(F.col(name).alias(name.upper()) for name in GROUP_TEXTS), *groups.drop(*GROUP).columns)
 
 
 def _weighted_amounts(offers: DataFrame, parts: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -47,22 +59,22 @@ def _weighted_amounts(offers: DataFrame, parts: DataFrame, suppliers: DataFrame)
     Costs and prices are weighed apart, so a product's many costs never meet its many prices.
     """
     placed = (
-        lookup(offers, suppliers.groupBy("s_suppkey", "n_name").count(), {"ps_suppkey": "s_suppkey"})
-        .groupBy("ps_partkey", "n_name", "ps_supplycost")
+        lookup(offers, suppliers.groupBy("s_suppkey", "nation").count(), {"ps_suppkey": "s_suppkey"})
+        .groupBy("ps_partkey", "nation", "ps_supplycost")
         .agg(F.expr("sum(coalesce(count, 1)) AS offer_rows"))
     )
-    kinds = parts.groupBy("p_partkey", *KIND).count()
+    kinds = parts.groupBy("p_partkey", "kind").count()
     costs = lookup(placed, kinds, {"ps_partkey": "p_partkey"}).selectExpr(
-        *GROUP, "'supplycost' AS amount", "ps_supplycost AS value", "offer_rows * coalesce(count, 1) AS weight"
+        *GROUP, f"{COST} AS amount", "ps_supplycost AS value", "offer_rows * coalesce(count, 1) AS weight"
     )
 
-    offered = placed.groupBy("ps_partkey", "n_name").agg(F.expr("sum(offer_rows) AS offer_rows"))
+    offered = placed.groupBy("ps_partkey", "nation").agg(F.expr("sum(offer_rows) AS offer_rows"))
     # One extra row per product and kind, without a price, counts the distinct products.
-    products = kinds.selectExpr("p_partkey", *KIND, "least(count, 1) AS products")
-    listings = union_all([parts.select("p_partkey", *KIND, "p_retailprice", "p_size"), products])
+    products = kinds.selectExpr("p_partkey", "kind", "least(count, 1) AS products")
+    listings = union_all([parts.select("p_partkey", "kind", "p_retailprice", "p_size"), products])
     prices = lookup(listings, offered, {"p_partkey": "ps_partkey"}, "inner").selectExpr(
         *GROUP,
-        "'retailprice' AS amount",
+        f"{PRICE} AS amount",
         "p_retailprice AS value",
         "offer_rows AS weight",
         "offer_rows * p_size AS size",

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cratebook.marts.refresh import touched_orders
-from cratebook.marts.reports import CUSTOMERS_MART, LINEITEMS_MART, MARTS, ORDERS_MART
+from cratebook.marts.reports import CUSTOMERS_MART, LINEITEMS_MART, MARTS, ORDERS_MART, PARTS_MART
 from cratebook.operators.bloom import might_match
 from cratebook.sources.raw import RawLayer
 from cratebook.sources.tables import LINEITEM
-from tests.support.session import executed_plan, shuffling_session
+from tests.support.session import executed_plan, fixed_plan_session, plan_steps, shuffling_session
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +35,13 @@ def test_the_line_items_report_is_one_aggregate_around_one_shuffle_of_one_scan(l
     assert steps == ["Aggregate", "Exchange", "Aggregate", "FileScan"]
 
 
+def test_the_parts_report_shuffles_offers_and_histograms_without_texts(spark, awkward_lake):
+    report = PARTS_MART.report(RawLayer(fixed_plan_session(spark), awkward_lake))
+    shuffled = [step.schema().catalogString() for step in plan_steps(report, "Exchange")]
+    as_many_as_offers = [columns for columns in shuffled if re.search("ps_partkey|value", columns)]
+    assert as_many_as_offers and not any("string" in columns for columns in as_many_as_offers)
+
+
 def test_an_upsert_filters_and_aggregates_the_lines_below_their_only_shuffle(large):
     plan = executed_plan(touched_orders(large.read(LINEITEM), "2025-01-01"))
     down_to_the_lines, _, scan = plan.partition("FileScan")

@@ -107,6 +107,19 @@ def test_a_product_weighs_once_per_offer_and_an_unknown_one_is_not_counted(raw):
     )
 
 
+def test_parts_are_grouped_by_their_texts_with_nulls_and_shared_nation_names(spark, tmp_path):
+    kinds = [(1, "TIN", None), (1, None, "TIN"), (2, None, None), (3, "", ""), (3, "", "")]
+    offers = [(part, supplier, float(part + supplier)) for part in (1, 2, 3, 9) for supplier in (1, 2, 3, 9)]
+    tables = {
+        PART: records("p_partkey p_type p_container p_retailprice p_size", *((*kind, 5.0, 1) for kind in kinds)),
+        PARTSUPP: records("ps_partkey ps_suppkey ps_supplycost", *offers, *offers[:3], (1, 1, None)),
+        SUPPLIER: records("s_suppkey s_nationkey", (1, 1), (2, 2), (3, 3), (3, None)),
+        NATION: records("n_nationkey n_name", (1, "ALBY"), (2, "ALBY"), (3, None)),
+    }
+    lake = write_lake(tmp_path / "lake", tables)
+    assert_matches_sql(PARTS_MART.report(RawLayer(spark, lake)), DEFINITIONS["parts_report"], lake)
+
+
 @pytest.mark.parametrize("mart", MARTS, ids=lambda mart: mart.name)
 def test_inputs_may_have_upper_case_names_and_timestamps_for_dates(spark, awkward_lake, tmp_path, mart):
     for table in mart.inputs:
