warehouse_star_load: place facts by bucket sizes, without a sampling pass

Symptom: Each load ran the stage before the fact write twice.
Evidence: The range shuffle sampled its input, which repeated the scan of raw lines and stored facts and the join with orders: 5.9 million rows and 44 MB of shuffle read.
Fix: Count lines per key bucket where they were counted in total, and compute each row's writing task from those counts. A huge order is still split. Files stay sorted, but two files of one bucket may now overlap in keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1544 -> 1409 s, shuffle 5.90 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 4.66 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 252 MB; at 6 GB of input CPU 7112 -> 6017 s, shuffle 44.68 -> 46.31 GB, spill 3.16 -> 2.79 GB, read 41.52 -> 28.33 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1387 -> 1394 s, shuffle 5.80 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 4.58 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 252 MB.

@@ -8,6 +8,7 @@ Only keys go through the joins with orders and dimensions. A line's measures and
 from the raw table to the task that writes its fact.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from cratebook.operators.ordered import position, sliced_window
 from cratebook.operators.unions import union_all
 from cratebook.operators.versions import latest
 from cratebook.parallel import run_each
-from cratebook.sinks.buckets import BUCKET, BucketedTable, key_bucket
+from cratebook.sinks.buckets import BUCKET, BucketedTable, key_bucket, writing_task
 from cratebook.sinks.catalog import MART_SCHEMA, ExternalTable
 from cratebook.sinks.versions import versioned_table
 from cratebook.sources.raw import RawLayer
@@ -39,6 +40,8 @@ FACT_COLUMNS = """l_orderkey bigint, l_linenumber int, customer_key bigint, supp
     l_commitdate date, l_receiptdate date"""
 MEMBER = ("surrogate_key", "source_key", "first_load", "state")
 LINES_PER_TASK = 500_000
+# An order's lines are written together in runs of this many, so that only a huge order is split.
+LINES_PER_RUN = 1_000
 # A line with more raw rows than this is reduced to its latest before they would meet in one task.
 MANY_VERSIONS = 1_000
 
@@ -70,16 +73,14 @@ class Star:
         members = dict(zip(DIMENSIONS, run_each(self.spark, load_members, DIMENSIONS), strict=True))
 
         def with_delivery(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-            size = stored.count() + delivered.count()
-            tasks = max(size // LINES_PER_TASK, self.spark.sparkContext.defaultParallelism)
-            links = _line_links(delivered, headers, members)
-            return _replace_lines(stored, _line_values(lines, crowded), links, tasks)
+            links = _line_links(named, delivered, members)
+            return _replace_lines(stored, _line_values(lines, crowded), links, _lines_per_bucket(stored, delivered))
 
         if self.facts.exists():
-            self.facts.merge(named, with_delivery)
+            self.facts.merge(headers, with_delivery)
         else:
             no_facts = self.spark.range(0).to(self.facts.schema).drop(BUCKET)
-            self.facts.create(with_delivery(no_facts, named))
+            self.facts.create(with_delivery(no_facts, headers))
         self._table("fact_lines").recreate(self.facts.folder, self.facts.schema, partition_by=BUCKET)
 
     def members_with_facts(self) -> DataFrame:
@@ -140,17 +141,24 @@ def _delivered_rows(raw: RawLayer, since: str | None) -> tuple[DataFrame, DataFr
 def _source_keys(lines: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Three stored tables, from one pass over ``lines`` and one over ``orders``.
 
-    They hold each line's supplier and product; the customer and date of each order with
+    They hold each line's supplier and product; the number of ``lines``, customer and date of each order with
     lines; and the keys of the lines with more than ``MANY_VERSIONS`` rows.
     """
     versions = F.count("*").alias("versions")
     named = materialize(latest(lines, LINEITEM.key, LINEITEM.loaded_at, ["l_suppkey", "l_partkey"], versions))
     current = latest(orders, ORDERS.key, ORDERS.loaded_at, ["o_custkey", "o_orderdate"])
-    headers = current.join(named.selectExpr("l_orderkey AS o_orderkey").distinct(), "o_orderkey")
+    with_lines = named.groupBy("l_orderkey").agg(F.count("*").alias("lines"))
+    headers = with_lines.join(current.withColumnRenamed("o_orderkey", "l_orderkey"), "l_orderkey", "left")
     crowded = named.where(F.col("versions") > MANY_VERSIONS).select(*LINEITEM.key)
     return named, *materialize_all(headers, crowded)
 
 
+def _lines_per_bucket(stored: DataFrame, headers: DataFrame) -> dict[int, int]:
+    """How many ``stored`` and delivered lines each bucket of the facts has."""
+    counts = union_all([stored.selectExpr("l_orderkey", "1 AS lines"), headers.select("l_orderkey", "lines")])
+    return dict(counts.groupBy(key_bucket("l_orderkey")).sum("lines").collect())  # under 2,000 rows
+
+
 def _line_links(named: DataFrame, headers: DataFrame, members: dict[RawTable, DataFrame]) -> DataFrame:
     """Each line's ``links``: its three surrogate keys and its order's date."""
 
@@ -159,7 +167,7 @@ def _line_links(named: DataFrame, headers: DataFrame, members: dict[RawTable, Da
         return lookup(rows, keys, {DIMENSIONS[table]: "source_key"})
 
     lines = with_surrogate(with_surrogate(named, SUPPLIER), PART)
-    linked = lookup(lines, with_surrogate(headers, CUSTOMER), {"l_orderkey": "o_orderkey"}).fillna(0, SURROGATE_KEYS)
+    linked = lookup(lines, with_surrogate(headers, CUSTOMER), "l_orderkey").fillna(0, SURROGATE_KEYS)
     return linked.select(*LINEITEM.key, F.struct(*LINE_LINKS).alias("links"))
 
 
@@ -171,13 +179,15 @@ def _line_values(lines: DataFrame, crowded: DataFrame) -> DataFrame:
     return lines.select(*LINEITEM.key, LINEITEM.loaded_at, F.struct(*LINE_VALUES).alias("values"))
 
 
-def _replace_lines(stored: DataFrame, values: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
-    """Facts from ``links`` and their latest ``values``, and the other ``stored`` ones, in ``tasks`` key ranges."""
+def _replace_lines(stored: DataFrame, values: DataFrame, links: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Facts from ``links`` and their latest ``values``, and the other ``stored`` ones, in tasks by bucket ``sizes``."""
+    tasks = max(math.ceil(sum(sizes.values()) / LINES_PER_TASK), stored.sparkSession.sparkContext.defaultParallelism)
+    task = writing_task("l_orderkey", sizes, tasks, "l_orderkey", F.expr(f"l_linenumber div {LINES_PER_RUN}"))
     content = [name for name in stored.columns if name not in LINEITEM.key]
     parts = union_all([values, links, stored.select(*LINEITEM.key, F.struct(*content).alias("stored"))])
     facts = latest(
-        parts.repartitionByRange(tasks, *LINEITEM.key),
-        LINEITEM.key,
+        parts.withColumn("task", task).repartitionById(tasks, "task"),
+        [*LINEITEM.key, "task"],
         LINEITEM.loaded_at,
         ["values"],
         *(F.first(part, ignorenulls=True).alias(part) for part in ("links", "stored")),

@@ -1,6 +1,7 @@
 """Keyed Parquet tables in which a merge rewrites only the buckets that hold a touched key."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,23 @@ def key_bucket(key: str) -> Column:
     return F.expr(f"int(floor({e_folds} * {BUCKETS_PER_E_FOLD}))")
 
 
+def writing_task(key: str, sizes: Mapping[int, int], tasks: int, *together: Column | str) -> Column:
+    """Which of ``tasks`` evenly loaded tasks writes a row, given the ``sizes`` of the buckets of ``key``.
+
+    A task takes neighbouring buckets. A bucket that spans several tasks is dealt among them by a hash of
+    ``together``. Unlike a range shuffle, this does not compute the rows an extra time for a sample.
+    """
+    buckets, total = range(min(sizes, default=0), max(sizes, default=0) + 1), sum(sizes.values()) or 1
+    rows_before = accumulate((sizes.get(bucket, 0) for bucket in buckets), initial=0)
+    borders, place = F.lit([rows * tasks / total for rows in rows_before]), key_bucket(key) - buckets.start
+    share = F.hash(*together) / 2**32 + 0.5
+    return (borders[place] * (1 - share) + borders[place + 1] * share).cast("int")
+
+
 class BucketedTable:
     """One row per ``key``, stored in one folder per key bucket. It takes one writer at a time.
 
-    With ``clustered``, the rows to store come in even ranges of ``key`` and are written where they lie.
+    With ``clustered``, the rows to store come in even tasks of few buckets each and are written where they lie.
     """
 
     def __init__(self, spark: SparkSession, folder: str, columns: str, key: str, clustered: bool = False):

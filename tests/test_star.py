@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrameWriter
 
 from cratebook.marts.star import MANY_VERSIONS, warehouse_star_load
+from cratebook.sinks.buckets import key_bucket, writing_task
 from cratebook.sources.tables import LINEITEM, ORDERS
 from tests.support.compare import assert_rows
 from tests.support.lakes import records, write_lake
@@ -82,3 +83,28 @@ def test_copies_null_keys_and_lines_without_a_header_give_one_fact_per_line(spar
         spark.table(f"{schema}.fact_lines").select(*LINEITEM.key, "customer_key", "supplier_key"),
         [(-far, 1, 0, 1), (0, 1, 1, 0), (0, 2, 1, 2), (far, 1, 0, 1)],
     )
+
+
+def test_facts_are_not_computed_a_second_time_to_sample_key_ranges(spark, tmp_path, out_dir, schema, monkeypatch):
+    partitionings, write = set(), DataFrameWriter.parquet
+
+    def watching(writer: DataFrameWriter, folder: str) -> None:
+        if "l_extendedprice" in writer._df.columns:
+            partitionings.update(step.outputPartitioning().toString() for step in plan_steps(writer._df, "Exchange"))
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watching)
+    # The first load finds no rows at all.
+    lake = write_lake(tmp_path / "lake", {LINEITEM: records("l_orderkey l_linenumber l_loaded_at", (1, 1, LATE))})
+    warehouse_star_load(fixed_plan_session(spark), lake, out_dir, schema)
+    assert_rows(spark.table(f"{schema}.fact_lines").select(*LINEITEM.key), [(1, 1)])
+    assert partitionings and not any(name.startswith("rangepartitioning") for name in partitionings)
+
+
+def test_writing_tasks_are_even_and_hold_few_buckets_beside_a_huge_order(spark):
+    lines = spark.range(30_000).selectExpr("if(id % 3 = 0, 7, (id - 10000) * 100) AS key", "id AS line")
+    sizes, tasks = dict(lines.groupBy(key_bucket("key")).count().collect()), 10
+    placed = lines.select(key_bucket("key"), writing_task("key", sizes, tasks, "key", "line").alias("task"))
+    loads = dict(placed.groupBy("task").count().collect())
+    assert set(loads) == set(range(tasks)) and max(loads.values()) < 3_300
+    assert placed.distinct().count() < len(sizes) + tasks
