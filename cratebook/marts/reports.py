@@ -62,20 +62,19 @@ class Mart:
         """Replace the report's folder, serve its table from there and return that.
 
         Wherever this stops, the table gives all old or all new rows: it never points at a folder that is
-        being moved or written. A first report is written straight to its place.
+        being moved or written. The rows are stored before they are sorted, because a sort samples its input
+        and would otherwise read and aggregate the report's last shuffle twice.
         """
-        spark, folder, rows = raw.spark, self.folder(out_dir), self.report(raw)
-        system, interim = Files(spark, folder), None
+        spark, folder = raw.spark, self.folder(out_dir)
+        system, interim = Files(spark, folder), files.join(out_dir, STAGED, self.name, unique_name())
+        write_new(self.report(raw), interim)
         if system.exists(folder):
-            interim = files.join(out_dir, STAGED, self.name, unique_name())
-            write_new(rows, interim)
             ExternalTable(spark, schema, self.name).serve(interim, self.row_type)
             set_aside(spark, folder)
-            rows = spark.read.schema(self.row_type).parquet(interim)
+        rows = spark.read.schema(self.row_type).parquet(interim)
         write_new(self.in_file_order(rows, max_files), folder)
         table = self.declare(spark, out_dir, schema)
-        if interim:
-            system.remove(interim)
+        system.remove(interim)
         if logger.isEnabledFor(logging.INFO):
             logger.info("published %s.%s: %d rows in %s", schema, self.name, table.count(), folder)
         return table

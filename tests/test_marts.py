@@ -5,7 +5,7 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from cratebook.marts.batch import BatchFailedError, Outcome, describe_marts, run_batch
@@ -20,7 +20,7 @@ from cratebook.sources.tables import CUSTOMER, LINEITEM, ORDERS, PARTSUPP
 from tests.support.compare import assert_matches_sql, assert_rows, fetch, rows_of
 from tests.support.jobs import DEFINITIONS
 from tests.support.lakes import deliver, records, write_lake
-from tests.support.session import executed_plan
+from tests.support.session import executed_plan, fixed_plan_session, plan_steps
 from tests.support.stored import data_files, is_ascending
 
 NEW_YEAR = datetime(2025, 1, 1)
@@ -52,6 +52,21 @@ def test_the_file_cap_can_be_lifted(many_partitions, awkward_lake, out_dir, sche
     assert is_ascending(files, "L_ORDERKEY")
 
 
+def test_a_first_report_is_aggregated_once_and_sorted_from_stored_rows(
+    spark, awkward_lake, out_dir, schema, monkeypatch
+):
+    writes, write = [], DataFrameWriter.parquet
+
+    def watching(writer: DataFrameWriter, folder: str) -> None:
+        writes.append([name for name in ("ObjectHashAggregate", "Sort") if list(plan_steps(writer._df, name))])
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watching)
+    lineitems_report(fixed_plan_session(spark), awkward_lake, out_dir, schema)
+    assert writes == [["ObjectHashAggregate"], ["Sort"]]
+    assert not data_files(out_dir, "_staged")
+
+
 def test_a_rerun_replaces_the_rows(spark, awkward_lake, out_dir, schema):
     SUPPLIERS_MART.publish(RawLayer(spark, awkward_lake).as_of("2024-01-01"), out_dir, schema).collect()
     suppliers_report(spark, awkward_lake, out_dir, schema)
