@@ -28,6 +28,8 @@ def summarise_parts(offers: DataFrame, parts: DataFrame, suppliers: DataFrame, n
     Offers without a known product, supplier or nation stay, under nulls. The ``mean_`` columns are exact
     medians, from a histogram that has at most one row per cent of the price range, however large the group.
     """
+    # A row without a key matches no offer and needs no kind. This also keeps a constant kind usable as a join key.
+    parts = parts.withColumns({name: F.when(F.isnotnull("p_partkey"), F.col(name)) for name in KIND})
     nation_codes, kind_codes = numbered_texts(nations, ["n_name"], "nation"), numbered_texts(parts, KIND, "kind")
     amounts = _weighted_amounts(
         offers,
